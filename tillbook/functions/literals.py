@@ -1,0 +1,13 @@
+"""Constants too long to build one element at a time."""
+
+import json
+from collections.abc import Iterable
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_literal(values: Iterable[Any], element_type: str) -> Column:
+    """A constant array that reaches Spark in one piece and is decoded once, by the optimizer."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -36,6 +36,12 @@ def known_categories(dimension: DataFrame) -> DataFrame:
     return dimension.select(F.col("id").alias("category_id")).distinct()
 
 
+def flag_known(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Add `is_known`: whether the dimension has the row's category. No row is lost or repeated."""
+    known = known_categories(dimension).withColumn("is_known", F.lit(True))
+    return lookup_join(rows, known, ["category_id"], "left").fillna({"is_known": False})
+
+
 def name_totals(totals: DataFrame, dimension: DataFrame) -> DataFrame:
     """Turn `daily_totals` into curated rows.
 

@@ -3,6 +3,9 @@
 A set is only extended while it is frequent, and only with the larger items of a basket that holds
 it. Extensions stream straight into partial counts, so nothing but counts is shuffled and a popular
 item has no task of its own, as it would in parallel FP-growth.
+
+The input has a sorted array of distinct `items` and the number of `baskets` just like it, and is
+read once per level. Results have a sorted `itemset` and the number of `baskets` that hold it.
 """
 
 from collections.abc import Iterator
@@ -22,13 +25,8 @@ def _extend(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
-    """Yield the sets of one item, two items and so on that at least `min_baskets` baskets hold.
-
-    The input has a sorted array of distinct `items` and the number of `baskets` just like it, and
-    is read once per level. Each level has a sorted `itemset` and its number of `baskets`. Levels
-    are computed as they are asked for, and the last one is empty.
-    """
+def itemset_levels(baskets: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
+    """Yield the frequent sets of one item, of two items and so on, for as long as is asked."""
     prefixes = baskets.select(
         F.slice("items", 1, 0).alias("itemset"), F.col("items").alias("rest"), "baskets"
     )
@@ -37,6 +35,16 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> Iterator[DataFram
         counts = candidates.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
         level = materialize(counts.where(F.col("baskets") >= min_baskets), "itemsets")
         yield level
-        if level.isEmpty():
-            return
-        prefixes = lookup_join(candidates, level.select("itemset"), ["itemset"], "left_semi")
+        prefixes = candidates
+        if min_baskets > 1:
+            prefixes = lookup_join(candidates, level.select("itemset"), ["itemset"], "left_semi")
+
+
+def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """All sets, of any size, that at least `min_baskets` baskets hold."""
+    levels = itemset_levels(baskets, min_baskets)
+    found = level = next(levels)
+    while not level.isEmpty():
+        level = next(levels)
+        found = found.unionByName(level)
+    return found

@@ -10,18 +10,17 @@ from tillbook.workspace import materialize
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """The `in_weight`, `out_weight` and `score` of each `node`.
 
-    `edges` has one row per `source` and `target`, with a positive `weight`. Jumps, and the mass of
-    nodes without outgoing edges, spread evenly. Iteration ends once the scores move by at most
-    `tolerance` in total. A graph that is measured to be small, as one between categories usually
-    is, is iterated in memory, which saves a Spark job per step.
+    `edges` has one row per `source` and `target`, with a positive `weight`, and is read many
+    times. Jumps, and the mass of nodes without outgoing edges, spread evenly. Iteration ends once
+    the scores move by at most `tolerance` in total. A graph that is measured to be small, as one
+    between categories usually is, is iterated in memory, which saves a Spark job per step.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    edges = materialize(edges, "edges")
     nodes = materialize(_with_weights(nodes, edges), "nodes")
     if nodes.isEmpty():
         return nodes.withColumn("score", F.lit(0.0))

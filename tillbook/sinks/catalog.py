@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.filesystem import qualified
 from tillbook.session import overriding
 from tillbook.workspace import scratch_path, unique_name
 
@@ -16,7 +17,8 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     """Create a database unless it exists, in the catalog's warehouse folder or at `location`."""
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
     if location:
-        spark.sql(f"{statement} LOCATION :location", {"name": name, "location": location})
+        arguments = {"name": name, "location": qualified(spark, location)}
+        spark.sql(f"{statement} LOCATION :location", arguments)
     else:
         spark.sql(statement, {"name": name})
 
@@ -34,6 +36,14 @@ def describe(spark: SparkSession, table: str) -> dict[str, Any]:
     return json.loads(result.first()[0])
 
 
+def require_external_within(spark: SparkSession, table: str, folder: str) -> None:
+    """Refuse to alter a table of the expected name that belongs to someone else's files."""
+    description = describe(spark, table)
+    location = qualified(spark, description.get("location", "/")) + "/"
+    if description["type"] != "EXTERNAL" or not location.startswith(qualified(spark, folder) + "/"):
+        raise ValueError(f"{table} already exists and is not an external table on {folder}")
+
+
 def append_to_table(rows: DataFrame, table: str) -> None:
     """Add rows to a table, matching columns by name. The table is created if it is absent."""
     spark = rows.sparkSession

@@ -4,7 +4,8 @@ from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.filesystem import child_names
@@ -45,8 +46,9 @@ def replace_days(curated: DataFrame, path: str, days: Iterable[date | None]) ->
     `curated` must lie within those days and is read twice. A stored day for which it has no rows
     is emptied, which a dynamic overwrite alone would not do.
     """
+    replaced = set(days) & stored_days(curated.sparkSession, path)
     _write(curated, path, "dynamic")
-    stale = (set(days) & stored_days(curated.sparkSession, path)) - days_of(curated)
+    stale = replaced - days_of(curated) if replaced else set()
     no_rows = curated.select(*schemas.CURATED_COLUMNS).drop("transaction_date").limit(0)
     for day in stale:
         no_rows.write.mode("overwrite").parquet(f"{path}/{PARTITION_PREFIX}{day or _NO_DATE}")
@@ -57,6 +59,12 @@ def days_of(rows: DataFrame) -> set[date | None]:
     return {row[0] for row in rows.select("transaction_date").distinct().collect()}
 
 
+def on_days(days: set[date | None]) -> Column:
+    """Whether `transaction_date` is one of the given days, where None stands for undated rows."""
+    day = F.col("transaction_date")
+    return F.when(day.isNull(), None in days).otherwise(day.isin(days - {None}))
+
+
 def partition_day(name: str) -> date | None:
     """The day that a partition's name stands for; None for the partition of undated rows."""
     value = name.removeprefix(PARTITION_PREFIX)

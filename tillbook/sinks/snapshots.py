@@ -13,7 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.filesystem import read_note, write_note
+from tillbook.filesystem import qualified, read_note, write_note
+from tillbook.workspace import scratch_path
 
 _SLOTS = 3
 _MANIFEST = "_manifest.json"
@@ -45,7 +46,7 @@ class SnapshotTable:
 
     def location(self) -> str:
         """The plain Parquet folder that holds the current version."""
-        return self._folder(self._current()["version"])
+        return qualified(self.spark, self._folder(self._current()["version"]))
 
     def deliveries(self) -> list[str]:
         """The deliveries recorded with the current version."""
@@ -72,3 +73,8 @@ class SnapshotTable:
             "deliveries": list(deliveries),
         }
         write_note(self.spark, f"{folder}/{_MANIFEST}", manifest)
+
+
+def scratch_table(spark: SparkSession, label: str) -> SnapshotTable:
+    """A new snapshot table in the working space."""
+    return SnapshotTable(spark, scratch_path(spark, label))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
+from tillbook.functions.days import PUBLISHED_DAYS
 from tillbook.operators.curation import curate
 
 
@@ -56,3 +57,8 @@ class Dataset:
     def curated(self) -> DataFrame:
         """The daily category totals of the till feed, computed on demand."""
         return curate(self.transactions, self.dimension)
+
+    @property
+    def published(self) -> DataFrame:
+        """The curated rows of the days that the published table declares."""
+        return self.curated.where(PUBLISHED_DAYS.holds())

@@ -26,14 +26,13 @@ def stored_table(spark: SparkSession, database: str, schema: str) -> SnapshotTab
 def read_dimension(spark: SparkSession, database: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """The id, name and description of every row of `<schema>.dim_category`.
 
-    `database` is a JDBC URL, the path of a folder with the table in `<schema>/dim_category`, or
-    the name of a Spark catalog such as `spark_catalog`.
+    `database` is a JDBC URL, the path of a folder that `jobs.dimension` maintains, or the name of
+    a Spark catalog such as `spark_catalog`.
     """
     if database.startswith("jdbc:"):
         rows = spark.read.jdbc(database, table_name(schema))
     elif "/" in database:
-        table = stored_table(spark, database, schema)
-        rows = table.read() if table.exists() else spark.read.parquet(table.path)
+        rows = stored_table(spark, database, schema).read()
     else:
         rows = spark.read.table(f"{database}.{table_name(schema)}")
     return rows.select(F.col("id").cast("bigint"), "name", "description")
