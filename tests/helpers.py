@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.awkward_data import SCHEMAS, as_table
 
@@ -21,7 +22,8 @@ def sale(id_, amount, day="2024-03-01", category=1, customer="ann", landed_at=LA
 
 def frame(spark, table, rows):
     """Rows as a DataFrame with the schema of one of the six input tables."""
-    return spark.createDataFrame(as_table(table, rows))
+    data = as_table(table, rows)
+    return spark.createDataFrame(data, from_arrow_schema(data.schema, prefer_timestamp_ntz=True))
 
 
 def feed(spark, *sales):

@@ -1,0 +1,459 @@
+"""The jobs as commands: each opens the tables that its settings name and runs one job."""
+
+from collections.abc import Callable, Mapping
+from datetime import date
+from functools import partial
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook import schemas
+from tillbook.filesystem import require_only
+from tillbook.functions.days import PUBLISHED_DAYS, DayRange
+from tillbook.jobs import backfill as backfilling
+from tillbook.jobs import corrections, incremental, intake, reporting, warehouse
+from tillbook.jobs import publish as publishing
+from tillbook.jobs.curate import curate_raw_folder, curate_with_statement
+from tillbook.jobs.dimension import create_dimension, reload_dimension
+from tillbook.jobs.end_to_end import RunSettings, run_all
+from tillbook.jobs.validate import inspect_folder
+from tillbook.named_queries import named_queries
+from tillbook.plans import reconciliation, sales
+from tillbook.sinks.catalog import overwrite_table
+from tillbook.sinks.csv_files import export_csv
+from tillbook.sinks.curated_folder import read_folder
+from tillbook.sinks.snapshots import SnapshotTable
+from tillbook.sources.dimension import DEFAULT_SCHEMA, read_dimension
+from tillbook.sources.raw_json import stream_lines
+from tillbook.sources.replay import stream_table
+from tillbook.streaming import records, sessions, totals
+from tillbook.streaming.runner import StreamRun, wait_for
+
+Command = Callable[..., None]
+Choice = TypeVar("Choice")
+
+COMMANDS: dict[str, Command] = {}
+
+_FILES_PER_BATCH = 10_000
+
+
+def _command(function: Command) -> Command:
+    COMMANDS[function.__name__.replace("_", "-")] = function
+    return function
+
+
+def _choose(choices: Mapping[str, Choice], name: str) -> Choice:
+    if name not in choices:
+        raise ValueError(f"{name!r} is not one of: {', '.join(sorted(choices))}")
+    return choices[name]
+
+
+def _feed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path)
+
+
+def _deliver(rows: DataFrame, csv_path: str | None) -> None:
+    if csv_path:
+        export_csv(rows, csv_path)
+    else:
+        rows.show(truncate=False)
+
+
+def _published(spark: SparkSession, database: str, curated_path: str | None) -> str:
+    """The published table's name. A catalog that has forgotten it gets it from `curated_path`."""
+    table = f"{database}.{publishing.CURATED_TABLE}"
+    if curated_path and not spark.catalog.tableExists(table):
+        publishing.publish(spark, curated_path, database)
+    return table
+
+
+@_command
+def run(
+    spark: SparkSession,
+    raw_path: str,
+    loads_path: str,
+    dimension_database: str,
+    curated_path: str,
+    database: str,
+    report_path: str,
+    dimension_schema: str = DEFAULT_SCHEMA,
+    initial_dimension_path: str | None = None,
+    first_day: date = PUBLISHED_DAYS.first,
+    last_day: date = PUBLISHED_DAYS.last,
+) -> None:
+    """Load the dimension, curate, validate, publish and report sales by category."""
+    settings = RunSettings(
+        raw_path=raw_path,
+        loads_path=loads_path,
+        dimension_database=dimension_database,
+        curated_path=curated_path,
+        database=database,
+        report_path=report_path,
+        dimension_schema=dimension_schema,
+        initial_dimension_path=initial_dimension_path,
+        published_days=DayRange(first_day, last_day),
+    )
+    run_all(spark, settings).show(truncate=False)
+
+
+@_command
+def load_dimension(
+    spark: SparkSession,
+    dimension_database: str,
+    dimension_schema: str = DEFAULT_SCHEMA,
+    initial_dimension_path: str | None = None,
+    loads_path: str | None = None,
+) -> None:
+    """Create the category table if it is absent, and reload it by id."""
+    initial_rows = None
+    if initial_dimension_path:
+        initial_rows = spark.read.schema(schemas.DIMENSION).parquet(initial_dimension_path)
+    create_dimension(spark, dimension_database, dimension_schema, initial_rows)
+    if loads_path:
+        loads = spark.read.schema(schemas.CATEGORY_LOADS).parquet(loads_path)
+        reload_dimension(loads, dimension_database, dimension_schema)
+
+
+@_command
+def curate(
+    spark: SparkSession,
+    raw_path: str,
+    curated_path: str,
+    dimension_database: str,
+    dimension_schema: str = DEFAULT_SCHEMA,
+) -> None:
+    """Replace the curated folder with the daily category totals of the raw JSON-lines files."""
+    curate_raw_folder(spark, raw_path, curated_path, dimension_database, dimension_schema)
+
+
+@_command
+def curate_fetched(
+    spark: SparkSession, transactions_path: str, statements_path: str, curated_path: str
+) -> None:
+    """Replace the curated folder, taking the dimension from fetched pages of tagged records."""
+    pages = spark.read.schema(schemas.STATEMENT_PAGES).parquet(statements_path)
+    curate_with_statement(_feed(spark, transactions_path), pages, curated_path)
+
+
+@_command
+def validate(spark: SparkSession, curated_path: str, csv_path: str | None = None) -> None:
+    """List the curated folder's files; fail if it is empty or has the wrong schema."""
+    inspection = inspect_folder(spark, curated_path)
+    if inspection.is_empty:
+        raise ValueError(f"{curated_path} holds no curated rows")
+    _deliver(inspection.files.orderBy("file_path"), csv_path)
+
+
+@_command
+def publish(
+    spark: SparkSession,
+    curated_path: str,
+    database: str,
+    first_day: date = PUBLISHED_DAYS.first,
+    last_day: date = PUBLISHED_DAYS.last,
+) -> None:
+    """Register the curated folder as the external table curated_transactions."""
+    publishing.publish(spark, curated_path, database, DayRange(first_day, last_day))
+
+
+@_command
+def report(
+    spark: SparkSession,
+    name: str,
+    database: str,
+    curated_path: str | None = None,
+    csv_path: str | None = None,
+    since: date | None = None,
+) -> None:
+    """Run a report on the published table: by-category, top-five, daily, monthly or rows."""
+    reports = {
+        "by-category": sales.sales_by_category,
+        "top-five": sales.top_categories,
+        "daily": partial(sales.daily_trend, since=since),
+        "monthly": sales.monthly_sales,
+        "rows": sales.curated_rows,
+    }
+    chosen = _choose(reports, name)
+    _deliver(chosen(spark.table(_published(spark, database, curated_path))), csv_path)
+
+
+@_command
+def sql(
+    spark: SparkSession,
+    statement: str,
+    database: str,
+    curated_path: str | None = None,
+    csv_path: str | None = None,
+) -> None:
+    """Run any Spark SQL statement with the published table's database as the current one."""
+    _published(spark, database, curated_path)
+    spark.catalog.setCurrentDatabase(database)
+    _deliver(spark.sql(statement), csv_path)
+
+
+@_command
+def analyze(spark: SparkSession, curated_path: str, csv_path: str | None = None) -> None:
+    """Give each category's total and average of daily averages over the whole curated folder."""
+    _deliver(reporting.analyze_folder(spark, curated_path), csv_path)
+
+
+@_command
+def digest(
+    spark: SparkSession,
+    database: str,
+    table_path: str,
+    first_day: date,
+    last_day: date,
+    curated_path: str | None = None,
+) -> None:
+    """Store the daily sales digests of a range of days, replacing only those."""
+    published = spark.table(_published(spark, database, curated_path))
+    digests = SnapshotTable(spark, table_path)
+    reporting.store_digests(published, digests, DayRange(first_day, last_day))
+
+
+@_command
+def dashboard(
+    spark: SparkSession, database: str, table: str, curated_path: str | None = None
+) -> None:
+    """Replace a catalog table with the sales by month and category and all their subtotals."""
+    published = spark.table(_published(spark, database, curated_path))
+    overwrite_table(sales.dashboard_totals(published), table)
+
+
+@_command
+def load_warehouse(
+    spark: SparkSession, curated_path: str, table: str, mode: str = "upsert"
+) -> None:
+    """Load the curated folder into a catalog table in the mode append, replace or upsert."""
+    loaders = {
+        "append": warehouse.append_folder,
+        "replace": warehouse.replace_with_folder,
+        "upsert": warehouse.upsert_folder,
+    }
+    _choose(loaders, mode)(spark, curated_path, table)
+
+
+@_command
+def repair_warehouse(spark: SparkSession, table: str, csv_path: str | None = None) -> None:
+    """Remove repeated rows from a warehouse table and list the rows that still conflict."""
+    _deliver(warehouse.remove_repeats(spark, table).where("conflicting"), csv_path)
+
+
+@_command
+def reconcile_warehouse(
+    spark: SparkSession, curated_path: str, table: str, csv_path: str | None = None
+) -> None:
+    """List the days and categories in which a warehouse table and the curated folder differ."""
+    compared = reconciliation.compare_totals(read_folder(spark, curated_path), spark.table(table))
+    _deliver(compared.where("status <> 'equal'"), csv_path)
+
+
+@_command
+def refresh(
+    spark: SparkSession,
+    transactions_path: str,
+    delivery_path: str,
+    curated_path: str,
+    dimension_database: str,
+    dimension_schema: str = DEFAULT_SCHEMA,
+) -> None:
+    """Rebuild the curated days that a delivery, which is already part of the feed, touches."""
+    dimension = read_dimension(spark, dimension_database, dimension_schema)
+    feed, delivery = _feed(spark, transactions_path), _feed(spark, delivery_path)
+    incremental.refresh_days(feed, delivery, dimension, curated_path)
+
+
+@_command
+def merge(
+    spark: SparkSession,
+    delivery_path: str,
+    delivery_id: str,
+    table_path: str,
+    dimension_database: str,
+    dimension_schema: str = DEFAULT_SCHEMA,
+) -> None:
+    """Add a delivery's totals to a stored table of curated rows, once."""
+    dimension = read_dimension(spark, dimension_database, dimension_schema)
+    table = SnapshotTable(spark, table_path)
+    incremental.merge_delivery(table, delivery_id, _feed(spark, delivery_path), dimension)
+
+
+@_command
+def upsert_transactions(
+    spark: SparkSession,
+    delivery_path: str,
+    delivery_id: str,
+    table_path: str,
+    unidentified_path: str,
+) -> None:
+    """Upsert a delivery into the table of each transaction's latest version, once."""
+    table, delivery = SnapshotTable(spark, table_path), _feed(spark, delivery_path)
+    corrections.upsert_transactions(table, delivery_id, delivery, unidentified_path)
+
+
+@_command
+def backfill(
+    spark: SparkSession,
+    transactions_path: str,
+    curated_path: str,
+    first_day: date,
+    last_day: date,
+    dimension_database: str,
+    dimension_schema: str = DEFAULT_SCHEMA,
+) -> None:
+    """Backfill a range of curated days by month, skipping the months that are complete."""
+    dimension = read_dimension(spark, dimension_database, dimension_schema)
+    days = DayRange(first_day, last_day)
+    backfilling.backfill(_feed(spark, transactions_path), dimension, curated_path, days)
+    backfilling.backfill_status(spark, curated_path).orderBy("month").show(truncate=False)
+
+
+@_command
+def quarantine(
+    spark: SparkSession,
+    transactions_path: str,
+    output_path: str,
+    dimension_database: str,
+    dimension_schema: str = DEFAULT_SCHEMA,
+) -> None:
+    """Split the till feed into sound rows and faulty rows with their reasons."""
+    dimension = read_dimension(spark, dimension_database, dimension_schema)
+    intake.quarantine(_feed(spark, transactions_path), dimension, output_path)
+
+
+@_command
+def parse_lines(spark: SparkSession, lines_path: str, output_path: str) -> None:
+    """Parse a table of raw lines into typed rows, keeping the text of malformed ones."""
+    intake.store_parsed_lines(spark.read.schema(schemas.RAW_LINES).parquet(lines_path), output_path)
+
+
+@_command
+def stream_curate(
+    spark: SparkSession,
+    raw_path: str,
+    curated_path: str,
+    checkpoint_path: str,
+    dimension_database: str,
+    dimension_schema: str = DEFAULT_SCHEMA,
+    interval: str | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
+) -> None:
+    """Keep the curated folder current as raw JSON-lines files land."""
+    dimension = read_dimension(spark, dimension_database, dimension_schema)
+    lines = stream_lines(spark, raw_path, files_per_batch)
+    stream_run = StreamRun(checkpoint_path, interval)
+    wait_for(totals.start_curation(lines, dimension, curated_path, stream_run))
+
+
+@_command
+def stream_feed_health(
+    spark: SparkSession,
+    lines_path: str,
+    table_path: str,
+    checkpoint_path: str,
+    dimension_database: str,
+    dimension_schema: str = DEFAULT_SCHEMA,
+    alert_share: float = 0.05,
+    interval: str | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
+) -> None:
+    """Keep a table of the share of each day's raw lines that curation would lose."""
+    dimension = read_dimension(spark, dimension_database, dimension_schema)
+    lines = stream_table(spark, lines_path, schemas.RAW_LINES, files_per_batch)
+    table, stream_run = SnapshotTable(spark, table_path), StreamRun(checkpoint_path, interval)
+    wait_for(totals.start_feed_health(lines, dimension, table, stream_run, alert_share))
+
+
+@_command
+def stream_sliding_sales(
+    spark: SparkSession,
+    transactions_path: str,
+    table_path: str,
+    checkpoint_path: str,
+    dimension_database: str,
+    dimension_schema: str = DEFAULT_SCHEMA,
+    window_days: int = 7,
+    interval: str | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
+) -> None:
+    """Keep a table of each category's sales over a sliding window of days."""
+    dimension = read_dimension(spark, dimension_database, dimension_schema)
+    feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
+    table, stream_run = SnapshotTable(spark, table_path), StreamRun(checkpoint_path, interval)
+    wait_for(totals.start_sliding_sales(feed, dimension, table, stream_run, window_days))
+
+
+@_command
+def stream_closed_days(
+    spark: SparkSession,
+    transactions_path: str,
+    table_path: str,
+    diverted_path: str,
+    checkpoint_path: str,
+    open_days: int = 7,
+    interval: str | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
+) -> None:
+    """Keep a table of daily totals that close after some days, diverting later rows."""
+    feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
+    table, stream_run = SnapshotTable(spark, table_path), StreamRun(checkpoint_path, interval)
+    wait_for(*totals.start_closed_days(feed, table, diverted_path, stream_run, open_days))
+
+
+@_command
+def stream_sessions(
+    spark: SparkSession,
+    transactions_path: str,
+    table_path: str,
+    checkpoint_path: str,
+    max_gap_days: int = 7,
+    interval: str | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
+) -> None:
+    """Keep a table of each customer's spells of activity."""
+    feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
+    table, stream_run = SnapshotTable(spark, table_path), StreamRun(checkpoint_path, interval)
+    wait_for(sessions.start_sessions(feed, table, stream_run, max_gap_days))
+
+
+@_command
+def stream_drop_resends(
+    spark: SparkSession,
+    transactions_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    interval: str | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
+) -> None:
+    """Append each arriving record to a folder once, however often it is sent."""
+    feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
+    stream_run = StreamRun(checkpoint_path, interval)
+    wait_for(stream_run.append_to_folder(records.without_resends(feed), output_path))
+
+
+@_command
+def stream_refunds(
+    spark: SparkSession,
+    transactions_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    max_days: int = 30,
+    interval: str | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
+) -> None:
+    """Append each match of a refund with a purchase that it may reverse to a folder."""
+    feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
+    stream_run = StreamRun(checkpoint_path, interval)
+    wait_for(stream_run.append_to_folder(records.refund_matches(feed, max_days), output_path))
+
+
+@_command
+def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> None:
+    """Run a named query on a dataset folder, and show its result or store it as Parquet."""
+    rows = _choose(named_queries(), name)(spark, data_dir)
+    if output_path:
+        require_only(spark, output_path, "part-")
+        rows.write.mode("overwrite").parquet(output_path)
+    else:
+        rows.show(truncate=False)

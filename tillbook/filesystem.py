@@ -34,6 +34,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Refuse to replace a folder that holds anything but earlier output, named with `prefix`.
+
+    Such a folder is most likely a mistyped setting. Markers and checksums are disregarded.
+    """
+    names = child_names(spark, folder)
+    foreign = [name for name in names if not name.startswith((prefix, "_", "."))]
+    if foreign:
+        raise ValueError(f"Refusing to replace {folder}: {min(foreign)} is not this job's output")
+
+
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Store a small record of progress as one line of JSON."""
     filesystem, location = _locate(spark, path)

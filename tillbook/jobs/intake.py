@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.filesystem import require_only
 from tillbook.functions.days import parse_day
 from tillbook.functions.money import to_money
 from tillbook.operators.curation import flag_known
@@ -30,6 +31,7 @@ class Split:
 
 
 def _write_split(rows: DataFrame, is_faulty: Column, path: str) -> Split:
+    require_only(rows.sparkSession, path, "verdict=")
     judged = rows.withColumn("verdict", F.when(is_faulty, "faulty").otherwise("sound"))
     writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("verdict").parquet(path)

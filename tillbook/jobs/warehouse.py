@@ -21,8 +21,21 @@ def replace_with_folder(spark: SparkSession, curated_path: str, table: str) -> N
     overwrite_table(read_folder(spark, curated_path), table)
 
 
+def _upsert(curated: DataFrame, table: str) -> None:
+    spark = curated.sparkSession
+    if spark.catalog.tableExists(table):
+        rewrite_table(replace_keys(spark.table(table), curated, WAREHOUSE_KEY), table)
+    else:
+        append_to_table(curated, table)
+
+
+def upsert_folder(spark: SparkSession, curated_path: str, table: str) -> None:
+    """Replace a table's rows for every day and category in the curated folder; safe to repeat."""
+    _upsert(read_folder(spark, curated_path), table)
+
+
 def upsert_totals(curated: DataFrame, table: str) -> DataFrame:
-    """Replace the table's rows for every day and category in `curated`; safe to repeat.
+    """Upsert curated rows into an existing table, as `upsert_folder` does, and report on it.
 
     Returns the table afterwards, with the `action` that each row saw: inserted, updated or kept.
     """
@@ -35,7 +48,7 @@ def upsert_totals(curated: DataFrame, table: str) -> DataFrame:
     actions = sides.groupBy(*WAREHOUSE_KEY).agg(action.alias("action")).dropna(subset="action")
     actions = materialize(actions, "actions")
 
-    rewrite_table(replace_keys(stored, incoming, WAREHOUSE_KEY), table)
+    _upsert(incoming, table)
     labelled = lookup_join(spark.table(table), actions, WAREHOUSE_KEY, "left", nulls_match=True)
     return labelled.fillna({"action": "kept"})
 

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.filesystem import require_only
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -30,5 +32,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder `path` with the rows as CSV, and return what the files hold."""
+    require_only(rows.sparkSession, path, "part-")
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.filesystem import child_names
+from tillbook.filesystem import child_names, require_only
 from tillbook.session import overriding, parallelism
 
 PARTITION_PREFIX = "transaction_date="
@@ -29,14 +29,8 @@ def _write(curated: DataFrame, path: str, overwrite_mode: str) -> None:
 
 
 def replace_folder(curated: DataFrame, path: str) -> None:
-    """Make `curated` the whole content of the folder; days that it lacks disappear.
-
-    A folder that holds anything but curated days is refused: it is probably a mistyped setting.
-    """
-    names = child_names(curated.sparkSession, path)
-    foreign = [name for name in names if not name.startswith((PARTITION_PREFIX, "_", "."))]
-    if foreign:
-        raise ValueError(f"{path} is not a curated folder: it holds {min(foreign)}")
+    """Make `curated` the whole content of the folder; days that it lacks disappear."""
+    require_only(curated.sparkSession, path, PARTITION_PREFIX)
     _write(curated, path, "static")
 
 

@@ -61,9 +61,11 @@ def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     }
     bad_amount = json_text.is_given(record["amount"]) & F.col("amount").isNull()
     bad_category = json_text.is_given(record["category_id"]) & F.col("category_id").isNull()
+    # This is how an object with a repeated name shows when it stands in place of a number.
+    unreadable = record[json_text.UNPARSED].isNotNull()
     return (
         parsed.withColumns({name: F.when(F.col("_is_object"), fields[name]) for name in fields})
         .withColumn("broken", ~F.col("_is_object") & ~F.col("blank"))
-        .withColumn("malformed", F.col("broken") | bad_amount | bad_category)
+        .withColumn("malformed", F.col("broken") | bad_amount | bad_category | unreadable)
         .drop("_record", "_is_object")
     )
