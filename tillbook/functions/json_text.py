@@ -3,29 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNPARSED = "_unparsed"
-
+_UNPARSED = "_unparsed"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": UNPARSED,
+    "columnNameOfCorruptRecord": _UNPARSED,
 }
 _WHITE_SPACE = " \t\r\n"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_PLAIN_VALUE = r'(")[^"\\\x00-\x1f]*+(")(?!\s*+:)'
+_DIGITS = r"([1-9])[0-9]*+"
 
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return line.rlike(r"^[ \t]*+\z")
+    return ~line.startswith("{") & line.rlike(r"^[ \t]*+\z")
 
 
-def parse_object(text: Column, *fields: str) -> Column:
-    """A struct of the declared fields, plus `UNPARSED`, which is set if the parser met an error."""
-    return F.from_json(text, ", ".join([*fields, f"{UNPARSED} string"]), _STRICT)
+def parse_object(text: Column, **types: str) -> Column:
+    """A struct of the fields with the given names and types; see `is_clean` for how it went."""
+    fields = [f"{name} {kind}" for name, kind in (types | {_UNPARSED: "string"}).items()]
+    return F.from_json(text, ", ".join(fields), _STRICT)
 
 
-def _is_clean(parsed: Column) -> Column:
-    return parsed[UNPARSED].isNull()
+def is_clean(parsed: Column) -> Column:
+    """Whether `parse_object` met neither bad syntax nor a value of the wrong type."""
+    return parsed[_UNPARSED].isNull()
 
 
 def is_one_object(text: Column, parsed: Column | None = None) -> Column:
@@ -37,19 +41,18 @@ def is_one_object(text: Column, parsed: Column | None = None) -> Column:
 
     Passing the text's `parse_object` result saves parsing well-formed text a second time.
     """
-    body = F.rtrim(text, F.lit(_WHITE_SPACE))
-    well_formed = _is_clean(parse_object(text))
+    well_formed = is_clean(parse_object(text))
     if parsed is not None:
-        well_formed = _is_clean(parsed) | well_formed
-    shortened = F.left(body, F.length(body) - 1)
-    nothing_follows = ~shortened.contains("}") | ~_is_clean(parse_object(shortened))
-    return F.when(body.endswith("}") & well_formed, nothing_follows).otherwise(False)
+        well_formed = is_clean(parsed) | well_formed
+    closes_once = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    body = F.rtrim(text, F.lit(_WHITE_SPACE))
+    needs_last_brace = body.endswith("}") & ~is_clean(parse_object(F.left(body, F.length(body) - 1)))
+    return F.when(~well_formed, False).when(closes_once, True).otherwise(needs_last_brace)
 
 
 def as_number(value: Column) -> Column:
     """A variant as a double if it is a JSON number; null for quoted numbers and all else."""
-    kind = F.schema_of_variant(value)
-    is_number = F.substring(kind, 1, 6).isin("BIGINT", "DOUBLE", "DECIMA")
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     return F.when(is_number, value.try_cast("double"))
 
 
@@ -63,13 +66,21 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def shape(text: Column) -> Column:
+    """A text with its plain string values emptied and its runs of digits cut short.
+
+    Field names, types and any syntax error stay as they are, yet millions of lines share a shape.
+    """
+    return F.regexp_replace(text, f'{_PLAIN_VALUE}|("{_CONTENT}")|{_DIGITS}', "$1$2$3$4")
+
+
 def field_types(text: Column) -> Column:
     """The top-level `(field, json_type)` pairs of a JSON object; a repeated name's last one wins.
 
     Read as text, the string "1" and the number 1 look alike, so every string literal first gets a
     leading `s`. That marks the field names as well, and is taken off them again.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+    marked = F.regexp_replace(text, f'"({_CONTENT})"', '"s$1"')
     entries = F.map_entries(F.from_json(marked, "map<string,string>", _STRICT))
     nothing = F.array().cast("array<struct<field:string,json_type:string>>")
 

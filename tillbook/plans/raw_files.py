@@ -36,15 +36,20 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 def field_variants(lines: DataFrame) -> DataFrame:
     """Every top-level field and JSON type in the feed, when it was seen, and the type to declare."""
-    line = F.col("line_text")
+    shape = F.col("shape")
+    shapes = lines.groupBy(json_text.shape(F.col("line_text")).alias("shape")).agg(
+        F.count("*").alias("line_count"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+    fields = F.when(json_text.is_one_object(shape), json_text.field_types(shape))
     variants = (
-        lines.where(json_text.is_one_object(line))
-        .select("landed_at", F.inline(json_text.field_types(line)))
+        shapes.select("*", F.inline(fields))
         .groupBy("field", "json_type")
         .agg(
-            F.count("*").alias("line_count"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
+            F.sum("line_count").alias("line_count"),
+            F.min("first_landed_at").alias("first_landed_at"),
+            F.max("last_landed_at").alias("last_landed_at"),
         )
     )
     types = F.array_remove(F.collect_set("json_type").over(Window.partitionBy("field")), "null")

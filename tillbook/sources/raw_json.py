@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import json_text
 
-# The numbers are parsed as variants, so that one of the wrong type spoils only its own field.
-_DECLARED_FIELDS = (
-    "transaction_id string",
-    "amount variant",
-    "date string",
-    "category_id variant",
-    "customer_id string",
-)
+_DECLARED_TYPES = {
+    "transaction_id": "string",
+    "amount": "double",
+    "date": "string",
+    "category_id": "bigint",
+    "customer_id": "string",
+}
+_NUMBER_READERS = {"amount": json_text.as_number, "category_id": json_text.as_integer}
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.rtrim("value", F.lit("\r")).alias("line_text"))
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+    return text.select(without_return.alias("line_text"))
 
 
 def read_lines(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -42,30 +44,35 @@ def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     JSON object; all its fields are null. A line is `malformed` if it is broken, or if its amount
     or category has the wrong type, which nulls only that field. The date stays text.
     """
-    line, record = F.col("line_text"), F.col("_record")
+    line, record, reread = F.col("line_text"), F.col("_record"), F.col("_reread")
     flagged = lines.withColumn("blank", json_text.is_blank(line))
     if not keep_blank:
         flagged = flagged.where(~F.col("blank"))
 
+    # The few lines that do not fit the declared types are read again with their numbers as
+    # variants. That is several times slower, but it shows which field, if any, is at fault.
+    fits = json_text.is_clean(record)
+    loose_types = _DECLARED_TYPES | dict.fromkeys(_NUMBER_READERS, "variant")
+    salvaged = {name: reread[name] for name in _DECLARED_TYPES}
+    mistyped = ~json_text.is_clean(reread)
+    for name, read in _NUMBER_READERS.items():
+        salvaged[name] = read(reread[name])
+        mistyped |= json_text.is_given(reread[name]) & salvaged[name].isNull()
+
     # Behind a generator a line is parsed once; a plain column would be copied into every filter.
     parsed = flagged.withColumn(
-        "_record", F.explode(F.array(json_text.parse_object(line, *_DECLARED_FIELDS)))
-    ).withColumn("_is_object", json_text.is_one_object(line, record))
-
+        "_record", F.explode(F.array(json_text.parse_object(line, **_DECLARED_TYPES)))
+    ).withColumns(
+        {
+            "_is_object": json_text.is_one_object(line, record),
+            "_reread": F.when(~fits, json_text.parse_object(line, **loose_types)),
+        }
+    )
+    is_object = F.col("_is_object")
     fields = {
-        "transaction_id": record["transaction_id"],
-        "amount": json_text.as_number(record["amount"]),
-        "date": record["date"],
-        "category_id": json_text.as_integer(record["category_id"]),
-        "customer_id": record["customer_id"],
+        name: F.when(is_object, F.when(fits, record[name]).otherwise(salvaged[name]))
+        for name in _DECLARED_TYPES
     }
-    bad_amount = json_text.is_given(record["amount"]) & F.col("amount").isNull()
-    bad_category = json_text.is_given(record["category_id"]) & F.col("category_id").isNull()
-    # This is how an object with a repeated name shows when it stands in place of a number.
-    unreadable = record[json_text.UNPARSED].isNotNull()
-    return (
-        parsed.withColumns({name: F.when(F.col("_is_object"), fields[name]) for name in fields})
-        .withColumn("broken", ~F.col("_is_object") & ~F.col("blank"))
-        .withColumn("malformed", F.col("broken") | bad_amount | bad_category | unreadable)
-        .drop("_record", "_is_object")
-    )
+    broken = ~is_object & ~F.col("blank")
+    flags = {"broken": broken, "malformed": broken | mistyped}
+    return parsed.withColumns(fields | flags).drop("_record", "_is_object", "_reread")
