@@ -69,3 +69,18 @@ def nothing_fits_broadcast(spark):
     limits = {"spark.tillbook.broadcast_bytes": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with overriding(spark, limits):
         yield
+
+
+@pytest.fixture
+def tiny_groups(spark):
+    """Make a handful of rows count as more than one task should hold."""
+    limits = {"spark.tillbook.group_rows": "4", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    with overriding(spark, limits):
+        yield
+
+
+@pytest.fixture(params=["whole_groups", "split_groups"])
+def any_group_limit(request):
+    """Run a test once with its groups left whole and once with them split."""
+    if request.param == "split_groups":
+        request.getfixturevalue("tiny_groups")

@@ -1,13 +1,19 @@
 """The rules of curation, the shape of its plan, and the main job."""
 
+import contextlib
+import itertools
 import json
+import math
+import random
 from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_rows, categories, columns, data_files, feed, plan_of, sale
 from tillbook.functions.days import DayRange, parse_day
+from tillbook.functions.money import to_money
 from tillbook.jobs.curate import curate_raw_folder
 from tillbook.operators.curation import curate
 from tillbook.session import overriding
@@ -28,6 +34,39 @@ def test_only_exact_real_days_parse(spark):
     assert_rows(parsed, [*zip(real, real), *[(text, None) for text in unreal]])
 
 
+def test_day_parsing_agrees_with_python_on_every_two_character_change(spark):
+    def strict(text):
+        with contextlib.suppress(ValueError):
+            return text if date.fromisoformat(text).isoformat() == text else None
+
+    texts = set()
+    for places in itertools.combinations(range(10), 2):
+        for changes in itertools.product(["", *"01-+ T\t\x7f\u00e9"], repeat=2):
+            characters = dict(enumerate("2024-02-19")) | dict(zip(places, changes))
+            texts.add("".join(characters.values()))
+    parsed = columns(spark, text=list(texts)).select("text", parse_day("text").cast("string"))
+    assert_rows(parsed, [(text, strict(text)) for text in texts])
+
+
+def test_rounding_to_cents_agrees_with_decimal_arithmetic(spark):
+    def cents(amount):
+        if not abs(amount) < 1e16:
+            return None
+        return Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    chance = random.Random(6)
+    amounts = [0.0, -0.0, 0.1 + 0.2, 1.005, -2.675, 1e12, 1e16, 1e308, math.inf, math.nan]
+    for _ in range(5000):
+        amounts.append(round(chance.uniform(-1, 1) * 10 ** chance.randrange(14), chance.randrange(5)))
+    found = columns(spark, amount=amounts).select(to_money("amount")).collect()
+    assert [row[0] for row in found] == list(map(cents, amounts))
+
+
+def test_a_range_of_days_reaches_the_file_scan(spark, small_dir):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "LessThanOrEqual(date,2024-12-31)" in plan_of(Dataset(spark, small_dir).published)
+
+
 def test_a_range_of_days_splits_into_months():
     months = DayRange(date(2023, 12, 30), MARCH_1).months()
     assert [(month.first.day, len(month)) for month in months] == [(30, 2), (1, 31), (1, 29), (1, 1)]

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pytest
 
 from tests.helpers import assert_rows, duckdb_on, feed, sale
 from tillbook.expected_sql import with_shared_relations
@@ -25,6 +26,7 @@ def clip_exactly(amounts):
         kept = near
 
 
+@pytest.mark.usefixtures("any_group_limit")
 def test_clipping_equals_exact_arithmetic(spark):
     chance = random.Random(8)
     amounts = {

@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, columns, plan_of
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_itemsets
-from tillbook.operators.joins import (
-    BROADCAST_LIMIT_SETTING,
-    equi_join,
-    fits_broadcast,
-    salted_join,
-)
+from tillbook.operators.joins import equi_join, salted_join
 from tillbook.operators.pagerank import pagerank
 from tillbook.operators.ranking import distribution, leaders, percentile
 from tillbook.operators.running import SlicedGroups, number_rows
 from tillbook.session import overriding
+from tillbook.sizing import BROADCAST_LIMIT_SETTING, measure
+from tillbook.workspace import materialize_measured
 
 
 @pytest.fixture
@@ -47,9 +44,19 @@ def half_hot(spark):
 
 def test_broadcast_check_measures_bytes_rather_than_rows(spark):
     with overriding(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
-        assert fits_broadcast(columns(spark, text=["x", None, "y"]))
-        assert not fits_broadcast(columns(spark, text=["x" * 2000]))
-        assert not fits_broadcast(columns(spark, numbers=[list(range(200))]))
+        assert measure(columns(spark, text=["x", None, "y"])).fits_broadcast
+        assert not measure(columns(spark, text=["x" * 2000])).fits_broadcast
+        assert not measure(columns(spark, numbers=[list(range(200))])).fits_broadcast
+        assert not measure(columns(spark, nested=[{"texts": ["x" * 2000]}])).fits_broadcast
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_a_table_is_measured_while_it_is_stored(spark, count):
+    rows = spark.range(count).withColumn("text", F.lit("four"))
+    stored = materialize_measured(rows, "example", ids=F.count_if(F.col("id") > 0))
+    assert (stored.row_count, stored.size_bytes) == (count, measure(rows).size_bytes)
+    assert stored.figures == {"ids": max(count - 1, 0)}
+    assert_rows(stored.rows, rows.collect())
 
 
 @pytest.mark.parametrize(
@@ -69,6 +76,7 @@ def test_salted_join_spreads_a_hot_key(spark):
     assert largest_task_share(joined) < 0.3
 
 
+@pytest.mark.usefixtures("tiny_groups")
 def test_running_totals_equal_brute_force_with_ties_and_nulls(spark):
     chance = random.Random(5)
     rows = [
@@ -88,20 +96,21 @@ def test_running_totals_equal_brute_force_with_ties_and_nulls(spark):
     assert_rows(result.select("g", "o", "v", "running_v", "group_v"), map(expected, rows))
 
 
-@pytest.mark.usefixtures("eight_tasks")
+@pytest.mark.usefixtures("eight_tasks", "tiny_groups")
 @pytest.mark.parametrize("order", ["id", "0"], ids=["distinct", "all_tied"])
 def test_running_totals_spread_a_hot_group(spark, order):
     groups = SlicedGroups(half_hot(spark).withColumn("o", F.expr(order)), "key", ["o"])
     assert largest_task_share(groups.running_totals({"rows": F.lit(1)})) < 0.3
 
 
-@pytest.mark.usefixtures("eight_tasks")
+@pytest.mark.usefixtures("eight_tasks", "tiny_groups")
 def test_rows_are_numbered_without_meeting_in_one_task(spark):
     numbered = number_rows(spark.range(500).withColumn("o", -F.col("id")), ["o"])
     assert_rows(numbered, [(n, -n, 500 - n) for n in range(500)])
     assert largest_task_share(numbered) < 0.3
 
 
+@pytest.mark.usefixtures("any_group_limit")
 def test_percentiles_equal_numpy(spark):
     chance = random.Random(2)
     samples = {size: [chance.randrange(-50, 50) for _ in range(size)] for size in (1, 2, 11, 400)}
@@ -123,6 +132,7 @@ def check_components(spark, groups, links):
     assert_rows(connected_components(frame, "a", "b"), expected)
 
 
+@pytest.mark.usefixtures("any_group_limit")
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain, hub, cycle = random.Random(1).sample(range(60), 60), range(100, 400), (500, 501, 502)
     links = [*itertools.pairwise(chain), *[(250, node) for node in hub], (7000, 7000)]
@@ -130,9 +140,10 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     check_components(spark, [chain, hub, cycle], links)
 
 
-@pytest.mark.usefixtures("nothing_fits_broadcast")
+@pytest.mark.usefixtures("nothing_fits_broadcast", "tiny_groups")
 def test_components_of_a_graph_too_large_to_broadcast(spark):
-    check_components(spark, [(1, 2, 3, 4), (8, 9)], [(4, 3), (2, 3), (1, 2), (9, 8)])
+    links = [(4, 3), (2, 3), (1, 2), (9, 8), *itertools.pairwise(range(10, 16))]
+    check_components(spark, [(1, 2, 3, 4), (8, 9), range(10, 16)], links)
 
 
 def check_pagerank(spark, damping, tolerance):

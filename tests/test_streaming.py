@@ -123,17 +123,19 @@ def test_the_alert_needs_a_share_strictly_above_the_limit(feed, teas):
     assert_rows(feed.table.read(), expected)
 
 
-def test_a_late_row_joins_two_sessions(feed):
+@pytest.mark.parametrize("batches_per_merge", [2, 9])
+def test_a_late_row_joins_two_sessions(spark, feed, batches_per_merge):
+    table = sessions.SessionTable(spark, feed.output, batches_per_merge=batches_per_merge)
     first = [sale("a", 1.0), sale("b", 2.0, "2024-03-15"), sale("c", None, "2024-03-23")]
     waves = [[*first, sale("d", 4.0, customer="bob")], [sale("e", 8.0, "2024-03-08")]]
     waves.append([sale("f", 16.0, "2024-03-02")])
-    feed.deliver(waves, lambda rows: [sessions.start_sessions(rows, feed.table, feed.run)])
+    feed.deliver(waves, lambda rows: [sessions.start_sessions(rows, table, feed.run)])
     expected = [
         ("ann", march(1), march(15), 4, Decimal("27.00")),
         ("ann", march(23), march(23), 1, None),
         ("bob", march(1), march(1), 1, Decimal("4.00")),
     ]
-    assert_rows(feed.table.read(), expected)
+    assert_rows(table.read(), expected)
 
 
 def test_resends_are_dropped_across_restarts_but_corrections_pass(spark, feed):

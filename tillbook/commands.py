@@ -413,8 +413,8 @@ def stream_sessions(
 ) -> None:
     """Keep a table of each customer's spells of activity."""
     feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
-    table, stream_run = SnapshotTable(spark, table_path), StreamRun(checkpoint_path, interval)
-    wait_for(sessions.start_sessions(feed, table, stream_run, max_gap_days))
+    table = sessions.SessionTable(spark, table_path, max_gap_days)
+    wait_for(sessions.start_sessions(feed, table, StreamRun(checkpoint_path, interval)))
 
 
 @_command

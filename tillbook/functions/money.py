@@ -4,18 +4,36 @@ Amounts arrive and leave as doubles, but a sum of doubles depends on the order o
 on how the data is partitioned. All arithmetic in between is therefore done in decimal cents.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Below this size a double tells all amounts in cents apart, with room to spare.
+_PLAIN_AMOUNT_LIMIT = 1e12
+
+
+def _in_cents(amount: str, decimal_type: str) -> Column:
+    """Cast a double to a decimal with two places.
+
+    Spark does that by printing the double, which is slow. An amount that is whole cents, as nearly
+    all are, gets the same result by arithmetic.
+    """
+    value = F.col(amount)
+    cents = F.rint(value * 100)
+    is_plain = (cents / 100 == value) & (F.abs(value) < _PLAIN_AMOUNT_LIMIT)
+    plain = cents.cast("bigint").cast("decimal(15,0)") * Decimal("0.01")
+    return F.when(is_plain, plain).otherwise(value.try_cast(decimal_type))
+
 
 def to_money(amount: str) -> Column:
     """An amount rounded half-up to cents; null if it is not finite or exceeds decimal(18,2)."""
-    return F.col(amount).try_cast("decimal(18,2)")
+    return _in_cents(amount, "decimal(18,2)")
 
 
 def sum_totals(total: str = "total_amount") -> Column:
     """Exact sum of totals stored as doubles, which may be larger than any single amount."""
-    return F.sum(F.col(total).try_cast("decimal(28,2)"))
+    return F.sum(_in_cents(total, "decimal(28,2)"))
 
 
 def or_zero(money: Column | str) -> Column:

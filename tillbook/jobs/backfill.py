@@ -53,7 +53,7 @@ def backfill(
 
     in_pending_month = F.lit(False)
     for month in pending:
-        in_pending_month |= F.col("date").between(month.first.isoformat(), month.last.isoformat())
+        in_pending_month |= month.holds_text()
     curated = materialize(curate(transactions.where(in_pending_month), dimension), "backfill")
 
     run = 1 + max(completed.values(), default=0)

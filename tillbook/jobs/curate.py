@@ -13,7 +13,7 @@ from tillbook.sinks.curated_folder import replace_folder
 from tillbook.sources.dimension import DEFAULT_SCHEMA, read_dimension
 from tillbook.sources.raw_json import parse_lines, read_lines
 from tillbook.sources.statements import latest_dimension
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +31,17 @@ class CurationRun:
 def _rebuild(transactions: DataFrame, dimension: DataFrame, curated_path: str) -> CurationRun:
     # The counts travel with the totals: the feed is read once, and a retried task counts once.
     counts = [F.count("*").alias("raw_rows"), F.count_if("malformed").alias("malformed_rows")]
-    totals = materialize(daily_totals(transactions, *counts), "totals")
-    raw_rows, malformed_rows = totals.agg(F.sum("raw_rows"), F.sum("malformed_rows")).first()
+    totals = materialize_measured(
+        daily_totals(transactions, *counts),
+        "totals",
+        raw_rows=F.sum("raw_rows"),
+        malformed_rows=F.sum("malformed_rows"),
+    )
     run = CurationRun(
-        raw_rows=raw_rows or 0,
-        malformed_rows=malformed_rows or 0,
+        raw_rows=totals.figures["raw_rows"] or 0,
+        malformed_rows=totals.figures["malformed_rows"] or 0,
         dimension_rows=dimension.count(),
-        curated=name_totals(totals, dimension),
+        curated=name_totals(totals.rows, dimension),
     )
     log.info("Raw rows: %d, of which malformed: %d", run.raw_rows, run.malformed_rows)
     log.info("Dimension rows: %d", run.dimension_rows)

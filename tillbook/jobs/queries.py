@@ -161,7 +161,7 @@ def category_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_customer_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily customer sketches, and estimate each period's customers from them alone."""
     stored = scratch_table(spark, "customer_sketches")
-    stored.replace(sketches.daily_customer_sketches(Dataset(spark, data_dir).transactions))
+    sketches.store_customer_sketches(Dataset(spark, data_dir).transactions, stored)
     return sketches.customer_reach(stored.read())
 
 

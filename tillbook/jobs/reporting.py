@@ -11,7 +11,7 @@ from tillbook.plans import sales
 from tillbook.sinks.csv_files import export_csv
 from tillbook.sinks.curated_folder import batched_listing, read_folder
 from tillbook.sinks.snapshots import SnapshotTable
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +29,10 @@ def export_report(spark: SparkSession, table: str, report: Report, csv_path: str
 
 def analyze_folder(spark: SparkSession, curated_path: str) -> DataFrame:
     """Totals and averages per category over the whole folder, days that are not published too."""
-    averages = materialize(sales.category_averages(read_folder(spark, curated_path)), "averages")
-    log.info("Curated rows: %d", averages.agg(F.sum("curated_rows")).first()[0] or 0)
-    return averages.orderBy(*sales.best_first())
+    averages = sales.category_averages(read_folder(spark, curated_path))
+    averages = materialize_measured(averages, "averages", curated_rows=F.sum("curated_rows"))
+    log.info("Curated rows: %d", averages.figures["curated_rows"] or 0)
+    return averages.rows.orderBy(*sales.best_first())
 
 
 def store_digests(published: DataFrame, digests: SnapshotTable, report_days: DayRange) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.money import sum_totals
 from tillbook.sinks.curated_folder import batched_listing, read_folder, stored_days
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -69,8 +69,8 @@ def inspect_folder(spark: SparkSession, curated_path: str) -> Inspection:
             F.sum("transaction_count").alias("transaction_count"),
         )
     )
-    files = materialize(files, "files")
-    inspection = Inspection(files, files.count())
+    listing = materialize_measured(files, "files")
+    inspection = Inspection(listing.rows, listing.row_count)
     log.info("Data files in %s: %d", curated_path, inspection.file_count)
     if inspection.is_empty:
         log.warning("The curated output in %s is empty", curated_path)

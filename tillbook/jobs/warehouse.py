@@ -8,7 +8,7 @@ from tillbook.operators.merge import replace_keys
 from tillbook.schemas import CURATED_COLUMNS, WAREHOUSE_KEY
 from tillbook.sinks.catalog import append_to_table, overwrite_table, rewrite_table
 from tillbook.sinks.curated_folder import read_folder
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, materialize_measured
 
 
 def append_folder(spark: SparkSession, curated_path: str, table: str) -> None:
@@ -46,7 +46,7 @@ def upsert_totals(curated: DataFrame, table: str) -> DataFrame:
     )
     action = F.when(~F.max("is_stored"), "inserted").when(~F.min("is_stored"), "updated")
     actions = sides.groupBy(*WAREHOUSE_KEY).agg(action.alias("action")).dropna(subset="action")
-    actions = materialize(actions, "actions")
+    actions = materialize_measured(actions, "actions")
 
     _upsert(incoming, table)
     labelled = lookup_join(spark.table(table), actions, WAREHOUSE_KEY, "left", nulls_match=True)

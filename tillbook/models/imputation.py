@@ -15,7 +15,7 @@ from tillbook.operators.curation import flag_known
 from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.typed_rows import typed_rows
 from tillbook.schemas import RECORD_FIELDS
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize_measured
 
 # How many rows of the overall category mix are added to each customer's own.
 _PRIOR_ROWS = 10
@@ -41,14 +41,17 @@ def _predict(training: DataFrame, targets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("band_rows"))
         .withColumn("category_rows", F.sum("band_rows").over(Window.partitionBy("category_id")))
     )
-    bands = materialize(bands, "bands")
-    training_rows, most_common = bands.agg(
-        F.sum("band_rows"), F.max_by("category_id", F.struct("category_rows", "category_id"))
-    ).first()
+    measured = materialize_measured(
+        bands,
+        "bands",
+        training_rows=F.sum("band_rows"),
+        most_common=F.max_by("category_id", F.struct("category_rows", "category_id")),
+    )
+    training_rows, most_common = measured.figures["training_rows"], measured.figures["most_common"]
     if not training_rows:
         return targets.withColumn("predicted_category_id", F.lit(None).cast("bigint"))
 
-    join = join_for(bands)
+    bands, join = measured.rows, join_for(measured)
     general = bands.groupBy("band").agg(_best(F.lit(0), training_rows).alias("general"))
     habits = training.groupBy("customer_id", "category_id").agg(F.count("*").alias("own_rows"))
     candidates = targets.select("customer_id", "band").distinct().join(habits, "customer_id")
@@ -58,7 +61,8 @@ def _predict(training: DataFrame, targets: DataFrame) -> DataFrame:
         .agg(_best(F.col("own_rows"), training_rows).alias("personal"))
     )
     guessed = join(targets, general, ["band"], "left")
-    guessed = lookup_join(guessed, materialize(personal, "guesses"), ["customer_id", "band"], "left")
+    personal = materialize_measured(personal, "guesses")
+    guessed = lookup_join(guessed, personal, ["customer_id", "band"], "left")
     best = F.greatest("personal", "general")["category_id"]
     return guessed.withColumn("predicted_category_id", F.coalesce(best, F.lit(most_common)))
 

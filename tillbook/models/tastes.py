@@ -1,70 +1,84 @@
-"""Clustering customers by the mix of categories that they buy, and recommending from it."""
+"""Clustering customers by the mix of categories that they buy, and recommending from it.
+
+Every category is an axis, and a customer is a sparse vector of their shares. Rows are counted per
+customer and category first, so even the largest account has at most one entry per axis.
+"""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.literals import array_literal
 from tillbook.operators.curation import known_categories
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.running import number_rows
 from tillbook.operators.typed_rows import typed_rows
-from tillbook.workspace import materialize
+from tillbook.sizing import Measured
+from tillbook.workspace import materialize_measured
 
-# Rarer ids get no axis of their own: every centre is near zero there, so they decide nothing.
-_MAX_AXES = 4096
 _SEED = 7
 
 
-def _profiles(rows: DataFrame, min_rows: int) -> DataFrame:
-    """Per customer, their `row_count` and a map of their rows `per_category`."""
+def _axes(categories: DataFrame) -> Measured:
+    """Number distinct categories as `axis`, from 0 in the order of their ids."""
+    # The axis is stored as a placeholder, so that the measured size allows for it.
+    stored = materialize_measured(categories.withColumn("axis", F.lit(0)), "axes")
+    axis = (F.col("position") - 1).cast("int").alias("axis")
+    return replace(stored, rows=number_rows(stored, ["category_id"]).select("category_id", axis))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has a function for dense vectors only, but it reads sparse ones from JSON."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
+
+
+def _profiles(
+    rows: DataFrame, axes: Measured, min_rows: int, scale: Callable[[Column], Column]
+) -> Measured:
+    """Per customer: their `row_count`, the axes that they `bought` from and their `features`."""
+    counts = rows.groupBy("customer_id", "category_id").count()
+    shares = F.transform("entries.count", lambda count: scale(count / F.col("row_count")))
     profiles = (
-        rows.groupBy("customer_id", "category_id")
-        .count()
+        lookup_join(counts, axes, ["category_id"])
         .groupBy("customer_id")
         .agg(
             F.sum("count").alias("row_count"),
-            F.map_from_entries(F.collect_list(F.struct("category_id", "count"))).alias(
-                "per_category"
-            ),
+            F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("entries"),
+        )
+        .where(F.col("row_count") >= min_rows)
+        .select(
+            "customer_id",
+            "row_count",
+            F.col("entries.axis").alias("bought"),
+            _sparse_vector(axes.row_count, F.col("entries.axis"), shares).alias("features"),
         )
     )
-    return materialize(profiles.where(F.col("row_count") >= min_rows), "profiles")
+    return materialize_measured(profiles, "profiles")
 
 
-def _by_popularity(profiles: DataFrame, count: int) -> list[int]:
-    """Up to `count` category ids, those with the most customers first."""
-    bought = profiles.select(F.explode(F.map_keys("per_category")).alias("category_id"))
-    ranked = bought.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
-    return [row.category_id for row in ranked.take(count)]
-
-
-def _cluster(
-    profiles: DataFrame, axes: list[int], clusters: int, scale: Callable[[Column], Column]
-) -> tuple[KMeansModel, DataFrame]:
-    """Fit k-means to the scaled category shares; return it and the profiles with a `segment`."""
-
-    def share(category: Column) -> Column:
-        rows = F.coalesce(F.col("per_category")[category], F.lit(0))
-        return scale(rows / F.col("row_count"))
-
-    shares = F.transform(array_literal(axes, "bigint"), share)
-    points = profiles.withColumn("features", array_to_vector(shares))
-    model = KMeans(k=clusters, maxIter=25, tol=1e-3, seed=_SEED, predictionCol="segment").fit(points)
-    return model, model.transform(points)
+def _fit(profiles: DataFrame, clusters: int) -> KMeansModel:
+    means = KMeans(k=clusters, maxIter=25, tol=1e-3, seed=_SEED, predictionCol="segment")
+    return means.fit(profiles)
 
 
 def segment_customers(transactions: DataFrame, segments: int = 8, min_rows: int = 5) -> DataFrame:
     """Put every customer with at least `min_rows` categorised rows into a `segment`."""
-    profiles = _profiles(typed_rows(transactions, "customer_id", "category_id"), min_rows)
-    axes = _by_popularity(profiles, _MAX_AXES)
-    if not axes:
-        return profiles.select("customer_id", "row_count", F.lit(0).alias("segment"))
-    _, segmented = _cluster(profiles, axes, segments, scale=lambda share: share)
+    rows = typed_rows(transactions, "customer_id", "category_id")
+    axes = _axes(rows.select("category_id").distinct())
+    profiles = _profiles(rows, axes, min_rows, scale=lambda share: share)
+    segmented = profiles.rows.withColumn("segment", F.lit(0))
+    if profiles.row_count:
+        segmented = _fit(profiles.rows, segments).transform(profiles.rows)
     return segmented.select("customer_id", "row_count", "segment")
 
 
@@ -76,20 +90,21 @@ def recommend_categories(
     Customers are grouped into `tastes` and are offered what their group buys most. Grouping uses
     the square roots of their shares, so that one favourite category does not hide the others.
     """
-    known = known_categories(dimension)
     history = typed_rows(transactions, "customer_id").where(F.col("transaction_date") <= until)
-    profiles = _profiles(lookup_join(history, known, ["category_id"], "left_semi"), min_rows=1)
-    categories = _by_popularity(profiles, known.count())
-
-    rankings, grouped = [], profiles.withColumn("segment", F.lit(0))
-    if categories:
-        model, grouped = _cluster(profiles, categories, tastes, scale=F.sqrt)
-        orders = np.argsort(-np.array(model.clusterCenters()), axis=1, kind="stable")
-        rankings = np.array(categories)[orders].tolist()
-
-    ranking = F.get(array_literal(rankings, "array<bigint>"), F.col("segment"))
-    bought = F.map_keys("per_category")
-    shortlist = F.slice(ranking, 1, F.size(bought) + count)
-    offers = F.slice(F.array_except(shortlist, bought), 1, count)
-    offered = grouped.select("customer_id", F.posexplode(offers).alias("index", "category_id"))
-    return offered.select("customer_id", (F.col("index") + 1).alias("position"), "category_id")
+    sold = history.select("category_id").distinct()
+    axes = _axes(sold.join(known_categories(dimension), "category_id"))
+    profiles = _profiles(history, axes, min_rows=1, scale=F.sqrt)
+
+    rankings, grouped = [], profiles.rows.withColumn("segment", F.lit(0))
+    if profiles.row_count:
+        model = _fit(profiles.rows, tastes)
+        rankings = np.argsort(-np.array(model.clusterCenters()), axis=1, kind="stable").tolist()
+        grouped = model.transform(profiles.rows)
+
+    ranking = F.get(array_literal(rankings, "array<int>"), F.col("segment"))
+    shortlist = F.slice(ranking, 1, F.size("bought") + count)
+    offers = F.slice(F.array_except(shortlist, "bought"), 1, count)
+    offered = grouped.select("customer_id", F.posexplode(offers).alias("index", "axis"))
+    return lookup_join(offered, axes, ["axis"]).select(
+        "customer_id", (F.col("index") + 1).alias("position"), "category_id"
+    )

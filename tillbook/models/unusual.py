@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.typed_rows import typed_rows
 from tillbook.schemas import RECORD_FIELDS
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize_measured
 
 # How many rows of everyone's buying are added to a customer's own.
 _PRIOR_ROWS = 5
@@ -39,17 +39,18 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
         F.sum(size * size).alias("size_squares"),
     )
     customer_rows = F.sum("rows").over(Window.partitionBy("customer_id"))
-    habits = materialize(habits.withColumn("customer_rows", customer_rows), "habits")
-    all_rows = habits.agg(F.sum("rows")).first()[0] or 1
+    habits = habits.withColumn("customer_rows", customer_rows)
+    habits = materialize_measured(habits, "habits", all_rows=F.sum("rows"))
+    all_rows = habits.figures["all_rows"] or 1
 
     usual_size = F.try_divide(F.sum("size_sum"), F.sum("sizes"))
     variance = F.try_divide(F.sum("size_squares"), F.sum("sizes")) - usual_size**2
-    norms = habits.groupBy("category_id").agg(
+    norms = habits.rows.groupBy("category_id").agg(
         (F.sum("rows") / all_rows).alias("usual_share"),
         usual_size.alias("usual_size"),
         F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2))).alias("spread"),
     )
-    rows = lookup_join(rows, habits.drop("size_squares"), _HABIT, nulls_match=True)
+    rows = lookup_join(rows, habits, _HABIT, nulls_match=True)
     rows = lookup_join(rows, norms, ["category_id"], nulls_match=True)
 
     other_sizes = F.col("size_sum") - size + _PRIOR_ROWS * F.col("usual_size")

@@ -3,28 +3,61 @@
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of passes grows with the logarithm of the longest chain, the number of edges never grows,
 and each step is a minimum and a join, so the neighbours of a hub are never gathered in one place.
+Between passes every task also collapses the part of the graph that it holds, which saves passes.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_for
-from tillbook.workspace import materialize
+from tillbook.operators.joins import Join, join_for
+from tillbook.sizing import group_row_limit
+from tillbook.workspace import materialize, materialize_measured
+
+
+def _collapse_within_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each bounded run of a task's edges with stars that connect the same nodes."""
+    limit = group_row_limit(edges.sparkSession)
+
+    def stars(held: pa.Table) -> pa.RecordBatch:
+        nodes = pa.chunked_array(held["high"].chunks + held["low"].chunks).unique().sort()
+        high, low = (pc.index_in(held[end], nodes).to_numpy() for end in ("high", "low"))
+        root = np.arange(len(nodes))
+        while (root[high] != root[low]).any():
+            np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
+            while (root[root] != root).any():
+                root = root[root]
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        return pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= limit:
+                yield stars(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield stars(pa.Table.from_batches(held))
+
+    return edges.distinct().mapInArrow(collapse, edges.schema)
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", node)
 
 
-def _large_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Hand every node's larger neighbours on to its smallest neighbour."""
     joined = join(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Attach every node and its smaller neighbours to the smallest of them."""
     joined = join(edges, _lowest_neighbours(edges, "high"), ["high"])
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
@@ -43,9 +76,10 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    edges = materialize(edges.distinct(), "edges")
-    join = join_for(edges)
+    first_pass = materialize_measured(_collapse_within_tasks(edges), "edges")
+    edges, join = first_pass.rows, join_for(first_pass)
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges, join), join).distinct(), "edges")
+        shortened = _small_star(_large_star(edges, join), join)
+        edges = materialize(_collapse_within_tasks(shortened), "edges")
     nodes = F.explode(F.array("high", "low"))
     return edges.select(nodes.alias("node"), F.col("low").alias("component")).distinct()

@@ -8,13 +8,13 @@ The input has a sorted array of distinct `items` and the number of `baskets` jus
 read once per level. Results have a sorted `itemset` and the number of `baskets` that hold it.
 """
 
-from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup_join
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize_measured
 
 
 def _extend(prefixes: DataFrame) -> DataFrame:
@@ -25,26 +25,18 @@ def _extend(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def itemset_levels(baskets: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
-    """Yield the frequent sets of one item, of two items and so on, for as long as is asked."""
+def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """All sets, of any size, that at least `min_baskets` baskets hold."""
     prefixes = baskets.select(
         F.slice("items", 1, 0).alias("itemset"), F.col("items").alias("rest"), "baskets"
     )
+    levels = []
     while True:
         candidates = _extend(prefixes)
         counts = candidates.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
-        level = materialize(counts.where(F.col("baskets") >= min_baskets), "itemsets")
-        yield level
-        prefixes = candidates
-        if min_baskets > 1:
-            prefixes = lookup_join(candidates, level.select("itemset"), ["itemset"], "left_semi")
-
-
-def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """All sets, of any size, that at least `min_baskets` baskets hold."""
-    levels = itemset_levels(baskets, min_baskets)
-    found = level = next(levels)
-    while not level.isEmpty():
-        level = next(levels)
-        found = found.unionByName(level)
-    return found
+        level = materialize_measured(counts.where(F.col("baskets") >= min_baskets), "itemsets")
+        levels.append(level.rows)
+        # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
+        if level.row_count <= len(levels):
+            return reduce(DataFrame.unionByName, levels)
+        prefixes = lookup_join(candidates, level, ["itemset"], "left_semi")

@@ -5,43 +5,18 @@ All of them support the join types `inner`, `left`, `left_semi` and `left_anti`.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tillbook.session import parallelism
+from tillbook.sizing import Measured, measure
 
-BROADCAST_LIMIT_SETTING = "spark.tillbook.broadcast_bytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
-_FIELD_BYTES = 8
+Join = Callable[..., DataFrame]
 
 _HOT_KEY_SAMPLE = 0.05
 _MIN_HOT_KEY_SHARE = 0.001
 
 
-def _bytes_of(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        # A nested value takes at least two characters of JSON for each slot it takes in memory.
-        content = F.octet_length(F.to_json(value)) * (_FIELD_BYTES // 2)
-    elif isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.octet_length(value)
-    else:
-        return F.lit(_FIELD_BYTES)
-    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table's uncompressed size and compare it with `spark.tillbook.broadcast_bytes`.
-
-    This reads the table, so materialize one that is expensive to compute.
-    """
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    row_bytes = sum(map(_bytes_of, table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
-
-
 def equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
@@ -87,17 +62,18 @@ def salted_join(
     return equi_join(salted, repeated, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
-def join_for(lookup: DataFrame) -> Callable[..., DataFrame]:
+def join_for(lookup: DataFrame | Measured) -> Join:
     """The join to use for `lookup` and any smaller table, so that a loop measures only once."""
-    return _broadcast_join if fits_broadcast(lookup) else salted_join
+    return _broadcast_join if measure(lookup).fits_broadcast else salted_join
 
 
 def lookup_join(
     facts: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Measured,
     on: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
     """Broadcast `lookup` if it is measured to be small enough, else use `salted_join`."""
-    return join_for(lookup)(facts, lookup, on, how, nulls_match)
+    lookup = measure(lookup)
+    return join_for(lookup)(facts, lookup.rows, on, how, nulls_match)

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import fits_broadcast, lookup_join
+from tillbook.operators.joins import lookup_join
+from tillbook.sizing import measure
 
 
 def replace_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,7 +28,7 @@ def combine_keys(
     the incoming keys can be broadcast, only the stored rows that they touch are shuffled.
     """
     keys = incoming.select(key)
-    if not fits_broadcast(keys):
+    if not measure(keys).fits_broadcast:
         return combine(stored.unionByName(incoming))
     touched = stored.join(F.broadcast(keys), key, "left_semi")
     untouched = stored.join(F.broadcast(keys), key, "left_anti")

@@ -5,8 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import fits_broadcast, join_for
-from tillbook.workspace import materialize
+from tillbook.operators.joins import join_for
+from tillbook.sizing import measure
+from tillbook.workspace import materialize, materialize_measured
 
 
 def pagerank(
@@ -21,12 +22,12 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    nodes = materialize(_with_weights(nodes, edges), "nodes")
-    if nodes.isEmpty():
-        return nodes.withColumn("score", F.lit(0.0))
-    is_small = fits_broadcast(edges.unionByName(nodes, allowMissingColumns=True))
+    weighted = materialize_measured(_with_weights(nodes, edges), "nodes")
+    if not weighted.row_count:
+        return weighted.rows.withColumn("score", F.lit(0.0))
+    is_small = weighted.fits_broadcast and measure(edges).fits_broadcast
     iterate = _iterate_in_memory if is_small else _iterate_with_joins
-    return iterate(nodes, edges, damping, tolerance)
+    return iterate(weighted.rows, edges, damping, tolerance)
 
 
 def _with_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:

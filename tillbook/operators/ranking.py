@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.running import SlicedGroups
-from tillbook.workspace import materialize
+from tillbook.sizing import Measured
+from tillbook.workspace import materialize_measured
 
 
-def value_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
+def value_counts(rows: DataFrame, group: str, value: str) -> Measured:
     """How many `copies` of each value each group has, stored for repeated reading."""
-    return materialize(rows.groupBy(group, value).agg(F.count("*").alias("copies")), "counts")
+    counts = rows.groupBy(group, value).agg(F.count("*").alias("copies"))
+    return materialize_measured(counts, "counts")
 
 
 def distribution(rows: DataFrame, group: str, value: str) -> DataFrame:
@@ -24,23 +26,22 @@ def distribution(rows: DataFrame, group: str, value: str) -> DataFrame:
     return groups.running_totals({"rows": F.col("copies"), "sum": F.col("copies") * F.col(value)})
 
 
-def value_at(value: str, position: Column) -> Column:
-    """Aggregate a group's `distribution` to the value at an ascending position, counted from 1."""
-    return F.min(F.when(F.col("running_rows") >= position, F.col(value)))
+def _first_value(value: str, reached: Column) -> Column:
+    return F.min(F.when(reached, F.col(value)))
 
 
 def value_at_share(value: str, parts: int, out_of: int) -> Column:
     """Aggregate a `distribution` of n rows to the value at position ceil(n * parts / out_of)."""
-    reached = F.col("running_rows") * out_of >= F.col("group_rows") * parts
-    return F.min(F.when(reached, F.col(value)))
+    return _first_value(value, F.col("running_rows") * out_of >= F.col("group_rows") * parts)
 
 
 def percentile(value: str, percent: int) -> Column:
     """Aggregate a `distribution` to a percentile, interpolated linearly between neighbours."""
-    offset = ((F.col("group_rows") - 1) * percent).cast("decimal(20,0)") / 100
-    lower = value_at(value, F.floor(offset) + 1)
-    upper = value_at(value, F.ceil(offset) + 1)
-    return (lower + (upper - lower) * F.max(offset % 1)).cast("double")
+    # Positions count from 0 and in hundredths, which keeps them whole numbers.
+    position = (F.col("group_rows") - 1) * percent
+    lower = _first_value(value, F.col("running_rows") * 100 > position)
+    upper = _first_value(value, (F.col("running_rows") - 1) * 100 >= position)
+    return (lower + (upper - lower) * F.max(position % 100).cast("int") / 100).cast("double")
 
 
 def leaders(

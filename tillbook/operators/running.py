@@ -7,12 +7,14 @@ evenly they are spread, never the result.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import equi_join
 from tillbook.session import parallelism
+from tillbook.sizing import Measured, group_row_limit, measure
 
 _CUTS_PER_TASK = 16
 _MAX_CUTS = 100_000
@@ -21,32 +23,59 @@ _MAX_CUTS = 100_000
 _HITS_OF_LARGE_GROUP = 4
 
 
-def _count_below(cuts: Column, cut_count: int, key: Column) -> Column:
-    """How many entries of a sorted array are smaller than `key`, by binary search."""
+def _slice_of(key: Column, cuts: Column, cut_count: int) -> Column:
+    """Twice the number of sorted cuts below a key, by binary search, plus one if it is a cut."""
     steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
 
     def advance(below: Column, step: Column) -> Column:
         return F.when(F.get(cuts, below + step - 1) < key, below + step).otherwise(below)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    def number(below: Column) -> Column:
+        return 2 * below + F.get(cuts, below).eqNullSafe(key).cast("int")
+
+    return F.aggregate(steps, F.lit(0), advance, number)
 
 
 class SlicedGroups:
     """Rows in groups, each in ascending `order` with nulls first, with the large groups sliced.
 
-    `rows` is read several times, so materialize it if it is expensive to compute.
+    `table` is read several times, so materialize it if it is expensive to compute.
 
     Attributes:
+        has_slices: whether any group is large.
         is_sliced: whether a row belongs to a large group.
         window: partitions the result of `running_totals` by group and slice without a shuffle.
     """
 
-    def __init__(self, rows: DataFrame, group: str, order: Sequence[str]):
-        self._rows, self._group, self._order = rows, group, list(order)
-        self.window = Window.partitionBy(group, "_slice", "_spread")
-        self.is_sliced, self._slice = self._choose_slices()
+    def __init__(self, table: DataFrame | Measured, group: str, order: Sequence[str]):
+        is_measured = isinstance(table, Measured)
+        self._rows = table.rows if is_measured else table
+        self._group, self._order = group, list(order)
+        large_groups = self._sample_large_groups(table.row_count if is_measured else table.count())
+        self.has_slices = bool(large_groups)
+        if self.has_slices:
+            self.is_sliced, self._slice = self._cut(large_groups)
+            self.window = Window.partitionBy(group, "_slice", "_spread")
+        else:
+            self.is_sliced, self.window = F.lit(False), Window.partitionBy(group)
+
+    def _sample_large_groups(self, row_count: int) -> list[Row]:
+        """The groups too large for one task, each with its keys in a sample of bounded size."""
+        spark = self._rows.sparkSession
+        limit = group_row_limit(spark)
+        if row_count <= limit:
+            return []
+        share = min(_CUTS_PER_TASK * parallelism(spark), _MAX_CUTS, row_count) / row_count
+        return (
+            self._rows.select(self._group, *self._order)
+            .sample(share, seed=0)
+            .groupBy(self._group)
+            .agg(F.collect_list(F.to_json(F.struct(self._group, *self._order))).alias("hits"))
+            .where(F.size("hits") >= max(_HITS_OF_LARGE_GROUP, limit * share))
+            .collect()
+        )
 
-    def _choose_slices(self) -> tuple[Column, Column]:
+    def _cut(self, large_groups: list[Row]) -> tuple[Column, Column]:
         """Expressions for whether a row's group is sliced and, if so, for the row's slice.
 
         Even slices lie between two cuts. An odd slice holds the rows equal to a cut, so a mass of
@@ -54,17 +83,6 @@ class SlicedGroups:
         """
         keys = self._rows.select(self._group, *self._order)
         key = F.struct(*keys.columns)
-        wanted = min(_CUTS_PER_TASK * parallelism(keys.sparkSession), _MAX_CUTS)
-        large_groups = (
-            keys.sample(wanted / max(keys.count(), wanted), seed=0)
-            .groupBy(self._group)
-            .agg(F.collect_list(F.to_json(key)).alias("hits"))
-            .where(F.size("hits") >= _HITS_OF_LARGE_GROUP)
-            .collect()
-        )
-        if not large_groups:
-            return F.lit(False), F.lit(0)
-
         names = [name for name, _ in large_groups]
         group = F.col(self._group)
         is_sliced = F.when(group.isNull(), None in names).otherwise(
@@ -74,8 +92,7 @@ class SlicedGroups:
         cuts = F.sort_array(
             F.from_json(F.lit(f"[{','.join(hits)}]"), f"array<{keys.schema.simpleString()}>")
         )
-        below = _count_below(cuts, len(hits), key)
-        return is_sliced, 2 * below + F.get(cuts, below).eqNullSafe(key).cast("int")
+        return is_sliced, _slice_of(key, cuts, len(hits))
 
     def running_totals(self, measures: Mapping[str, Column]) -> DataFrame:
         """Add `running_<name>` and `group_<name>` for every measure, which must not be null.
@@ -83,12 +100,21 @@ class SlicedGroups:
         The running total covers the group's rows up to this one, all tied rows included; the
         group total covers the whole group.
         """
-        sliced = self._rows.withColumn("_slice", F.when(self.is_sliced, self._slice))
-        all_tied = F.col("_slice") % 2 == 1
         up_to_row = self.window.orderBy(*self._order)
         whole_slice = up_to_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        if not self.has_slices:
+            frames = {"running": up_to_row, "group": whole_slice}
+            return self._rows.withColumns(
+                {
+                    f"{kind}_{name}": F.sum(measure).over(frame)
+                    for name, measure in measures.items()
+                    for kind, frame in frames.items()
+                }
+            )
 
         # Tied rows take their totals from the slice table alone, so they need not meet in a task.
+        sliced = self._rows.withColumn("_slice", F.when(self.is_sliced, self._slice))
+        all_tied = F.col("_slice") % 2 == 1
         rows = sliced.withColumn("_spread", F.when(all_tied, F.spark_partition_id()))
         local, totals = {}, {}
         for name, measure in measures.items():
@@ -123,8 +149,11 @@ class SlicedGroups:
         return sums.select(self._group, "_slice", *totals)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], group: str | None = None) -> DataFrame:
+def number_rows(
+    table: DataFrame | Measured, order: Sequence[str], group: str | None = None
+) -> DataFrame:
     """Add `position`, counting from 1 in an order without ties, overall or within each group."""
-    grouped = rows if group else rows.withColumn("_all", F.lit(0))
+    table = measure(table)
+    grouped = table if group else replace(table, rows=table.rows.withColumn("_all", F.lit(0)))
     counted = SlicedGroups(grouped, group or "_all", order).running_totals({"rows": F.lit(1)})
-    return counted.select(*rows.columns, F.col("running_rows").alias("position"))
+    return counted.select(*table.rows.columns, F.col("running_rows").alias("position"))

@@ -3,13 +3,12 @@
 Prices repeat, so these work on counts per distinct amount rather than on transactions.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.days import month_of
 from tillbook.functions.money import ratio
+from tillbook.operators.clipping import sigma_clip
 from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.ranking import (
     distribution,
@@ -19,10 +18,7 @@ from tillbook.operators.ranking import (
     value_counts,
 )
 from tillbook.operators.typed_rows import typed_rows
-from tillbook.workspace import materialize
-
-# Clipping passes that are chained into one Spark job before progress is stored and checked.
-_PASSES_PER_CHECK = 4
+from tillbook.workspace import materialize, materialize_measured
 
 
 def _purchases(transactions: DataFrame) -> DataFrame:
@@ -56,7 +52,7 @@ def outliers(transactions: DataFrame) -> DataFrame:
         .groupBy("category_id")
         .agg((upper + 3 * (upper - lower)).alias("fence"))
     )
-    fenced = lookup_join(purchases, materialize(fences, "fences"), ["category_id"])
+    fenced = lookup_join(purchases, materialize_measured(fences, "fences"), ["category_id"])
     return fenced.where(F.col("money") > F.col("fence")).select(
         "transaction_id",
         F.col("money").cast("double").alias("amount"),
@@ -82,8 +78,9 @@ def largest_per_month(transactions: DataFrame, count: int = 3) -> DataFrame:
         "customer_id",
     )
     top = leaders(rows.select(*amount).distinct().dropna(), group, [F.desc("money")], count, "place")
-    candidates = lookup_join(rows, materialize(top.drop("place"), "amounts"), amount, "left_semi")
-    candidates = materialize(candidates.distinct(), "candidates")
+    top = materialize_measured(top, "amounts")
+    join = join_for(top)
+    candidates = materialize(join(rows, top.rows, amount, "left_semi").distinct(), "candidates")
 
     down_to_here = F.sum("count").over(Window.partitionBy(*group).orderBy(F.desc("money")))
     ranks = (
@@ -92,7 +89,7 @@ def largest_per_month(transactions: DataFrame, count: int = 3) -> DataFrame:
         .select(*amount, (down_to_here - F.col("count") + 1).alias("amount_rank"))
         .where(F.col("amount_rank") <= count)
     )
-    return lookup_join(candidates, ranks, amount).select(
+    return join(candidates, ranks, amount).select(
         *group,
         F.col("amount_rank").cast("int"),
         "transaction_id",
@@ -102,78 +99,19 @@ def largest_per_month(transactions: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def _moments(pivot: Column) -> list[Column]:
-    """Aggregates that describe the kept amounts of a category.
-
-    Deviations are whole cents from a nearby `pivot`. That keeps their sums exact for small groups,
-    where an amount can lie right on the limit, and avoids cancellation in large ones.
-    """
-    cents = ((F.col("money") - pivot) * 100).cast("double")
-    return [
-        F.sum("copies").alias("kept_rows"),
-        F.sum(F.col("copies") * F.col("money")).alias("kept_sum"),
-        F.min("money").alias("lowest"),
-        F.max("money").alias("highest"),
-        F.max(pivot).alias("pivot"),
-        F.sum(F.col("copies") * cents).alias("deviations"),
-        F.sum(F.col("copies") * cents * cents).alias("squares"),
-    ]
-
-
-def _clip_once(
-    counts: DataFrame, state: DataFrame, limit: float, join: Callable[..., DataFrame]
-) -> DataFrame:
-    """Discard once. The kept amounts always form an interval, so its ends are all to remember."""
-    rows, deviations = F.col("kept_rows"), F.col("deviations")
-    cents = ((F.col("money") - F.col("pivot")) * 100).cast("double")
-    spread = rows * F.col("squares") - deviations**2
-    is_near = (rows * cents - deviations) ** 2 <= limit**2 * spread
-    all_equal = (F.col("lowest") == F.col("highest")) | (spread <= 0)
-    still_kept = F.col("money").between(F.col("lowest"), F.col("highest")) & (is_near | all_equal)
-
-    discarded_any = F.sum("copies") < F.max(rows)
-    return (
-        join(counts, state, ["category_id"])
-        .where(still_kept)
-        .groupBy("category_id", "all_rows", "raw_mean")
-        .agg(
-            *_moments(pivot=F.col("lowest")),
-            (F.max("rounds") + discarded_any.cast("int")).alias("rounds"),
-            discarded_any.alias("is_moving"),
-        )
-    )
-
-
 def clipped_averages(transactions: DataFrame, limit: float = 4.0) -> DataFrame:
     """Each category's mean purchase after discarding extreme amounts until none are left.
 
     An amount is extreme if it lies over `limit` population standard deviations from the mean of
-    the remaining ones. `rounds` counts the passes that discarded any.
+    the remaining ones. `rounds` counts the times that any were discarded.
     """
-    if limit <= 1:
-        raise ValueError(f"limit must be above 1, or every amount could go; got {limit}")
-    counts = value_counts(_purchases(transactions), "category_id", "money")
-    start = counts.groupBy("category_id").agg(*_moments(pivot=F.lit(0)))
-    start = start.withColumns(
-        {
-            "all_rows": F.col("kept_rows"),
-            "raw_mean": ratio("kept_sum", "kept_rows"),
-            "rounds": F.lit(0),
-            "is_moving": F.lit(True),
-        }
-    )
-    join = join_for(start)
-    moving, settled = start, start.limit(0)
-    while not moving.isEmpty():
-        for _ in range(_PASSES_PER_CHECK):
-            moving = _clip_once(counts, moving, limit, join)
-        state = materialize(moving, "clipping")
-        moving, settled = state.where("is_moving"), settled.unionByName(state.where("NOT is_moving"))
-    return settled.select(
+    cents = _purchases(transactions).withColumn("value", (F.col("money") * 100).cast("bigint"))
+    clipped = sigma_clip(value_counts(cents, "category_id", "value").rows, "category_id", limit)
+    return clipped.select(
         "category_id",
         "kept_rows",
         (F.col("all_rows") - F.col("kept_rows")).alias("discarded_rows"),
-        "rounds",
-        "raw_mean",
-        ratio("kept_sum", "kept_rows").alias("clipped_mean"),
+        F.col("rounds").cast("int"),
+        (F.col("raw_mean") / 100).alias("raw_mean"),
+        (F.col("kept_mean") / 100).alias("clipped_mean"),
     )

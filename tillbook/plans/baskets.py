@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
-from tillbook.operators.itemsets import frequent_itemsets, itemset_levels
+from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import join_for
 from tillbook.operators.pagerank import pagerank
 from tillbook.operators.typed_rows import GUEST_ACCOUNT, typed_rows
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, materialize_measured
 
 
 def _baskets(transactions: DataFrame, guest: str) -> DataFrame:
@@ -28,24 +28,35 @@ def _baskets(transactions: DataFrame, guest: str) -> DataFrame:
     )
 
 
-def _distinct_baskets(transactions: DataFrame, guest: str) -> tuple[DataFrame, int]:
-    """Each distinct basket with its number of `baskets`, and the number of all baskets."""
-    counted = _baskets(transactions, guest).groupBy("items").agg(F.count("*").alias("baskets"))
-    counted = materialize(counted, "baskets")
-    return counted, counted.agg(F.sum("baskets")).first()[0] or 0
+def _distinct_baskets(transactions: DataFrame, guest: str) -> DataFrame:
+    """Each distinct basket with its number of `baskets`."""
+    return _baskets(transactions, guest).groupBy("items").agg(F.count("*").alias("baskets"))
 
 
 def pair_affinity(transactions: DataFrame, guest: str = GUEST_ACCOUNT) -> DataFrame:
-    """Support, confidence and lift of every two categories that share a basket."""
-    baskets, total = _distinct_baskets(transactions, guest)
-    levels = itemset_levels(baskets, min_baskets=1)
-    singles, pairs = next(levels), next(levels)
-
-    join = join_for(singles)
-    for index, side in enumerate("ab"):
+    """Support, confidence and lift of every two categories that share a basket.
+
+    A category is also counted with itself, which gives its own baskets in the same pass, and each
+    basket adds to the total through its first category. Only the counts are shuffled.
+    """
+    is_alone = F.col("category_a") == F.col("category_b")
+    from_here = F.slice("items", F.col("index") + 1, F.size("items"))
+    counts = (
+        _distinct_baskets(transactions, guest)
+        .select("*", F.posexplode("items").alias("index", "category_a"))
+        .withColumn("category_b", F.explode(from_here))
+        .groupBy("category_a", "category_b")
+        .agg(
+            F.sum("baskets").alias("baskets"),
+            F.sum(F.when(is_alone & (F.col("index") == 0), F.col("baskets"))).alias("as_first"),
+        )
+    )
+    counts = materialize_measured(counts, "counts", total=F.sum("as_first"))
+    pairs, total, join = counts.rows.where(~is_alone), counts.figures["total"], join_for(counts)
+    for side in "ab":
         category = f"category_{side}"
-        alone = singles.select(F.col("itemset")[0].alias(category), F.col("baskets").alias(side))
-        pairs = join(pairs.withColumn(category, F.col("itemset")[index]), alone, [category])
+        alone = counts.rows.where(is_alone).select(category, F.col("baskets").alias(side))
+        pairs = join(pairs, alone, [category])
     return pairs.select(
         "category_a",
         "category_b",
@@ -64,8 +75,10 @@ def frequent_sets(
     guest: str = GUEST_ACCOUNT,
 ) -> DataFrame:
     """Every set of two or more categories in at least that share and that number of baskets."""
-    baskets, total = _distinct_baskets(transactions, guest)
-    sets = frequent_itemsets(baskets, max(math.ceil(total * min_support), min_baskets))
+    baskets = _distinct_baskets(transactions, guest)
+    baskets = materialize_measured(baskets, "baskets", total=F.sum("baskets"))
+    total = baskets.figures["total"] or 0
+    sets = frequent_itemsets(baskets.rows, max(math.ceil(total * min_support), min_baskets))
     return sets.where(F.size("itemset") > 1).select(
         F.array_join(F.col("itemset").cast("array<string>"), ",").alias("category_ids"),
         F.size("itemset").alias("set_size"),

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.days import DayRange, month_of
 from tillbook.functions.money import or_zero, ratio
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.ranking import distribution, leaders, value_at_share
 from tillbook.operators.running import SlicedGroups
 from tillbook.operators.typed_rows import typed_rows
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, materialize_measured
 
 _VISIT = ("customer_id", "transaction_date")
 _ACTIVITY_WINDOWS = (1, 7, 30)
@@ -121,23 +121,21 @@ def running_spend(transactions: DataFrame) -> DataFrame:
     customers = SlicedGroups(rows, "customer_id", ["day", "transaction_id"])
     running = customers.running_totals({"rows": F.lit(1), "amount": or_zero("money")})
 
-    # A slice cannot see the day before its first, so sliced customers look their days up.
     earlier_days = customers.window.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    sliced_days = (
-        rows.where(customers.is_sliced)
-        .select(*_VISIT)
-        .distinct()
-        .withColumn("looked_up", F.lag("transaction_date").over(_by_day()))
-    )
-    running = running.withColumn("seen_before", F.max("transaction_date").over(earlier_days))
-    previous_day = F.coalesce("looked_up", "seen_before")
-    return lookup_join(running, materialize(sliced_days, "days"), _VISIT, "left").select(
+    running = running.withColumn("previous_day", F.max("transaction_date").over(earlier_days))
+    if customers.has_slices:
+        # A slice cannot see the day before its first, so sliced customers look their days up.
+        days = rows.where(customers.is_sliced).select(*_VISIT).distinct()
+        days = days.withColumn("looked_up", F.lag("transaction_date").over(_by_day()))
+        running = lookup_join(running, materialize_measured(days, "days"), _VISIT, "left")
+        running = running.withColumn("previous_day", F.coalesce("looked_up", "previous_day"))
+    return running.select(
         *_VISIT,
         "transaction_id",
         "amount",
         "running_rows",
         F.col("running_amount").cast("double"),
-        F.datediff("transaction_date", previous_day).alias("days_since_previous"),
+        F.datediff("transaction_date", "previous_day").alias("days_since_previous"),
     )
 
 
@@ -210,9 +208,9 @@ def linked_accounts(transactions: DataFrame) -> DataFrame:
         .where(F.col("smallest") < F.col("largest"))
         .drop("largest")
     )
-    links = lookup_join(bookings, materialize(rebooked, "rebooked"), ["transaction_id"])
-    members = materialize(connected_components(links, "customer_id", "smallest"), "members")
-    sized = lookup_join(members, members.groupBy("component").count(), ["component"])
+    links = lookup_join(bookings, materialize_measured(rebooked, "rebooked"), ["transaction_id"])
+    members = materialize_measured(connected_components(links, "customer_id", "smallest"), "members")
+    sized = join_for(members)(members.rows, members.rows.groupBy("component").count(), ["component"])
 
     accounts = bookings.select("customer_id").distinct()
     return accounts.join(sized, F.col("customer_id") == F.col("node"), "left").select(

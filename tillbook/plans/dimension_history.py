@@ -9,7 +9,7 @@ from tillbook.operators.curation import daily_totals
 from tillbook.operators.joins import join_for
 from tillbook.operators.running import number_rows
 from tillbook.sources.statements import decode_records
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize_measured
 
 
 def key_audit(dimension: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -84,9 +84,9 @@ def sales_by_name_then(transactions: DataFrame, dimension: DataFrame, loads: Dat
 def changes_between_fetches(pages: DataFrame) -> DataFrame:
     """The `(id, name)` pairs that each fetch `added` to the one before it or `removed` from it."""
     fetches = pages.groupBy("statement_id").agg(F.max("fetched_at").alias("fetched_at"))
-    numbered = number_rows(materialize(fetches, "fetches"), ["fetched_at", "statement_id"])
-    order = materialize(numbered.drop("fetched_at"), "order")
-    join = join_for(order)
+    numbered = number_rows(materialize_measured(fetches, "fetches"), ["fetched_at", "statement_id"])
+    numbered = materialize_measured(numbered.drop("fetched_at"), "order")
+    order, join = numbered.rows, join_for(numbered)
 
     # A pair is entered at its own fetch and at the next. One that is entered once has changed.
     records = decode_records(pages, numbers_as_text=False).dropna(subset="id")

@@ -9,6 +9,7 @@ from tillbook.operators.curation import known_categories
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.typed_rows import GUEST_ACCOUNT, typed_rows
 from tillbook.schemas import RECORD_FIELDS
+from tillbook.workspace import materialize_measured
 
 
 def _month() -> Column:
@@ -74,12 +75,19 @@ def resend_inflation(transactions: DataFrame) -> DataFrame:
 
 
 def double_charges(transactions: DataFrame, guest: str = GUEST_ACCOUNT) -> DataFrame:
-    """Purchases that one customer was charged for on one day under several transaction ids."""
+    """Purchases that one customer was charged for on one day under several transaction ids.
+
+    A plain count first finds the few purchases with several rows; only their ids are compared.
+    """
     purchase = ["customer_id", "transaction_date", "category_id", "money"]
-    return (
+    charges = (
         typed_rows(transactions, "transaction_id", "category_id", "transaction_date")
         .where((F.col("customer_id") != guest) & (F.col("money") > 0))
         .select(*purchase, "transaction_id")
+    )
+    repeated = charges.groupBy(*purchase).count().where(F.col("count") > 1).drop("count")
+    return (
+        lookup_join(charges, materialize_measured(repeated, "repeated"), purchase, "left_semi")
         .distinct()
         .groupBy(*purchase)
         .agg(F.count("*").alias("charges"), F.min("transaction_id").alias("first_transaction_id"))

@@ -58,12 +58,12 @@ def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_sales_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's average daily sales, one column per weekday."""
-    return sales.weekday_averages(Dataset(spark, data_dir).curated, PUBLISHED_DAYS)
+    return sales.weekday_averages(Dataset(spark, data_dir).published, PUBLISHED_DAYS)
 
 
 def partition_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily partition that the published table declares, and which have no data."""
-    return sales.partition_calendar(Dataset(spark, data_dir).curated, PUBLISHED_DAYS)
+    return sales.partition_calendar(Dataset(spark, data_dir).published, PUBLISHED_DAYS)
 
 
 def moving_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_sales_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear trend through each category's daily sales."""
-    return trends.linear_trends(Dataset(spark, data_dir).curated, PUBLISHED_DAYS)
+    return trends.linear_trends(Dataset(spark, data_dir).published, PUBLISHED_DAYS)
 
 
 def category_amount_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import json_text
 from tillbook.functions.days import parse_day
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.running import number_rows
 from tillbook.sources.raw_json import parse_lines
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize_measured
 
 # Hexadecimal digits of a digest that are added up as one number; 15 of them fit a bigint.
 _LIMB_DIGITS = 15
@@ -75,10 +75,10 @@ def _files_alike(lines: DataFrame, fingerprint: Column) -> DataFrame:
         F.count("*").alias("line_count"),
         F.min("landed_at").alias("landed_at"),
     )
-    files, content = materialize(files, "files"), ["fingerprint", "line_count"]
-    first = F.min_by("source_file", F.struct("landed_at", "source_file"))
-    originals = files.groupBy(*content).agg(F.when(F.count("*") > 1, first).alias("original_file"))
-    alike = lookup_join(files, originals.dropna(subset="original_file"), content)
+    files, content = materialize_measured(files, "files"), ["fingerprint", "line_count"]
+    first = F.when(F.count("*") > 1, F.min_by("source_file", F.struct("landed_at", "source_file")))
+    originals = files.rows.groupBy(*content).agg(first.alias("original_file"))
+    alike = join_for(files)(files.rows, originals.dropna(subset="original_file"), content)
     return alike.select("source_file", "original_file", "line_count")
 
 
@@ -90,10 +90,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     SHA-256 of each line together with its position.
     """
     suspects = _files_alike(lines, _wide_sum(F.xxhash64("line_text"))).select("source_file")
-    digests = lookup_join(lines, materialize(suspects, "suspects"), ["source_file"]).select(
+    digests = lookup_join(lines, materialize_measured(suspects, "suspects"), ["source_file"]).select(
         "source_file", "line_no", "landed_at", F.sha2("line_text", 256).alias("digest")
     )
-    numbered = number_rows(materialize(digests, "digests"), ["line_no"], group="source_file")
+    numbered = number_rows(materialize_measured(digests, "digests"), ["line_no"], "source_file")
     placed = numbered.withColumn("digest", F.sha2(F.concat_ws(":", "position", "digest"), 256))
     limbs = [
         F.conv(F.substring("digest", 1 + limb * _LIMB_DIGITS, _LIMB_DIGITS), 16, 10)

@@ -1,14 +1,17 @@
 """Estimates from mergeable sketches, whose size does not grow with the number of customers."""
 
-from pyspark.sql import Column, DataFrame, Window
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.days import month_of
 from tillbook.operators.curation import known_categories
 from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.typed_rows import typed_rows
-from tillbook.session import parallelism
-from tillbook.workspace import materialize
+from tillbook.session import overriding, parallelism
+from tillbook.sinks.snapshots import SnapshotTable
+from tillbook.workspace import materialize, materialize_measured
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 _HLL_LOG_REGISTERS = 13
@@ -16,6 +19,10 @@ _HLL_LOG_REGISTERS = 13
 _THETA_LOG_ENTRIES = 12
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
+# Bytes that a task may fill with unfinished sketches, and roughly the most that one of them takes.
+_SKETCH_MEMORY = 128 * 1024 * 1024
+_HLL_BYTES = 2**_HLL_LOG_REGISTERS
+_THETA_BYTES = 16 * 2**_THETA_LOG_ENTRIES
 
 _PERIODS = ("week", "month", "quarter", "year")
 
@@ -29,23 +36,33 @@ def _month() -> Column:
     return month_of("transaction_date").alias("month")
 
 
+def _sketching_in_memory(spark: SparkSession, sketch_bytes: int) -> AbstractContextManager[None]:
+    """Within the block, a task holds as many sketches as fit; at 128 it would sort all its rows."""
+    groups = str(_SKETCH_MEMORY // sketch_bytes)
+    return overriding(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": groups})
+
+
 def monthly_customers(transactions: DataFrame) -> DataFrame:
     """The exact rows and the estimated distinct customers per month and category."""
     sketch = F.hll_sketch_agg(_customer(), _HLL_LOG_REGISTERS)
-    return (
+    estimates = (
         typed_rows(transactions, "customer_id", "category_id", "transaction_date")
         .groupBy(_month(), "category_id")
         .agg(F.count("*").alias("row_count"), F.hll_sketch_estimate(sketch).alias("customers"))
     )
+    with _sketching_in_memory(transactions.sparkSession, _HLL_BYTES):
+        return materialize(estimates, "estimates")
 
 
-def daily_customer_sketches(transactions: DataFrame) -> DataFrame:
-    """A sketch of the customers of each day and category, to store beside the curated totals."""
-    return (
+def store_customer_sketches(transactions: DataFrame, table: SnapshotTable) -> None:
+    """Store a sketch of the customers of each day and category, for `customer_reach`."""
+    daily_sketches = (
         typed_rows(transactions, "customer_id", "transaction_date")
         .groupBy("transaction_date", "category_id")
         .agg(F.hll_sketch_agg(_customer(), _HLL_LOG_REGISTERS).alias("sketch"))
     )
+    with _sketching_in_memory(transactions.sparkSession, _HLL_BYTES):
+        table.replace(daily_sketches)
 
 
 def customer_reach(daily_sketches: DataFrame) -> DataFrame:
@@ -109,18 +126,19 @@ def audience_overlap(transactions: DataFrame, dimension: DataFrame) -> DataFrame
         .groupBy("category_id")
         .agg(F.theta_sketch_agg(_customer(), _THETA_LOG_ENTRIES).alias("sketch"))
     )
-    audiences = materialize(audiences, "audiences")
+    with _sketching_in_memory(transactions.sparkSession, _THETA_BYTES):
+        measured = materialize_measured(audiences, "audiences")
+    audiences, join = measured.rows, join_for(measured)
     before = Window.orderBy("category_id").rowsBetween(Window.unboundedPreceding, -1)
     pairs = (
         audiences.select("category_id", F.collect_list("category_id").over(before).alias("smaller"))
         .repartition(parallelism(audiences.sparkSession), "category_id")
         .select(F.explode("smaller").alias("category_a"), F.col("category_id").alias("category_b"))
     )
-    join = join_for(audiences)
     for side in "ab":
         pairs = join(pairs, audiences.toDF(f"category_{side}", side), [f"category_{side}"])
 
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    either = F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_LOG_ENTRIES + 2))
+    either = F.theta_sketch_estimate("a") + F.theta_sketch_estimate("b") - shared
     jaccard = F.least(shared / either, F.lit(1.0))
     return pairs.select("category_a", "category_b", jaccard.alias("jaccard"))

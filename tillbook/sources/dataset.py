@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.functions.days import PUBLISHED_DAYS
+from tillbook.functions.days import PUBLISHED_DAYS, DayRange
 from tillbook.operators.curation import curate
 
 
@@ -58,7 +58,11 @@ class Dataset:
         """The daily category totals of the till feed, computed on demand."""
         return curate(self.transactions, self.dimension)
 
+    def curated_in(self, days: DayRange) -> DataFrame:
+        """The curated rows of some days, for which only those days' part of the feed is read."""
+        return curate(self.transactions.where(days.holds_text()), self.dimension)
+
     @property
     def published(self) -> DataFrame:
         """The curated rows of the days that the published table declares."""
-        return self.curated.where(PUBLISHED_DAYS.holds())
+        return self.curated_in(PUBLISHED_DAYS)

@@ -49,30 +49,24 @@ def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     if not keep_blank:
         flagged = flagged.where(~F.col("blank"))
 
-    # The few lines that do not fit the declared types are read again with their numbers as
-    # variants. That is several times slower, but it shows which field, if any, is at fault.
+    # A value of the wrong type spoils only its own field, but does not say which. The few lines
+    # with one have their numbers read again as variants, which is slower and shows their types.
     fits = json_text.is_clean(record)
-    loose_types = _DECLARED_TYPES | dict.fromkeys(_NUMBER_READERS, "variant")
-    salvaged = {name: reread[name] for name in _DECLARED_TYPES}
+    variants = json_text.parse_object(line, **dict.fromkeys(_NUMBER_READERS, "variant"))
+    fields = {name: record[name] for name in _DECLARED_TYPES}
     mistyped = ~json_text.is_clean(reread)
     for name, read in _NUMBER_READERS.items():
-        salvaged[name] = read(reread[name])
-        mistyped |= json_text.is_given(reread[name]) & salvaged[name].isNull()
+        fields[name] = F.when(fits, record[name]).otherwise(read(reread[name]))
+        mistyped |= json_text.is_given(reread[name]) & read(reread[name]).isNull()
 
     # Behind a generator a line is parsed once; a plain column would be copied into every filter.
     parsed = flagged.withColumn(
         "_record", F.explode(F.array(json_text.parse_object(line, **_DECLARED_TYPES)))
     ).withColumns(
-        {
-            "_is_object": json_text.is_one_object(line, record),
-            "_reread": F.when(~fits, json_text.parse_object(line, **loose_types)),
-        }
+        {"_is_object": json_text.is_one_object(line, record), "_reread": F.when(~fits, variants)}
     )
     is_object = F.col("_is_object")
-    fields = {
-        name: F.when(is_object, F.when(fits, record[name]).otherwise(salvaged[name]))
-        for name in _DECLARED_TYPES
-    }
+    columns = {name: F.when(is_object, value) for name, value in fields.items()}
     broken = ~is_object & ~F.col("blank")
     flags = {"broken": broken, "malformed": broken | mistyped}
-    return parsed.withColumns(fields | flags).drop("_record", "_is_object", "_reread")
+    return parsed.withColumns(columns | flags).drop("_record", "_is_object", "_reread")

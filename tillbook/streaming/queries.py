@@ -62,8 +62,9 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving purchases into sessions that more than a week of silence separates."""
-    data, table = Dataset(spark, data_dir), scratch_table(spark, "sessions")
-    wait_for(sessions.start_sessions(_transactions(data), table, _new_run(spark)))
+    transactions = _transactions(Dataset(spark, data_dir))
+    table = sessions.SessionTable(spark, scratch_path(spark, "sessions"))
+    wait_for(sessions.start_sessions(transactions, table, _new_run(spark)))
     return table.read().withColumn("total_amount", F.col("total_amount").cast("double"))
 
 

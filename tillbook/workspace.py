@@ -4,7 +4,9 @@ import functools
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tillbook.sizing import Measured, size_aggregates
 
 
 @functools.cache
@@ -42,3 +44,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, label: str, **figures: Column) -> Measured:
+    """Like `materialize`, and take the table's size and any further aggregates as it is written.
+
+    They are taken in the writing tasks themselves, where Spark counts a retried task only once.
+    """
+    observation = Observation()
+    aggregates = [*size_aggregates(rows), *[value.alias(name) for name, value in figures.items()]]
+    stored = materialize(rows.observe(observation, *aggregates), label)
+    taken = dict(observation.get)
+    return Measured(stored, taken.pop("row_count"), taken.pop("size_bytes"), taken)
