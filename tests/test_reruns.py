@@ -4,8 +4,9 @@ from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, categories, data_files, feed, frame, sale
+from tests.helpers import assert_rows, categories, columns, data_files, feed, frame, sale
 from tillbook.functions.days import DayRange
 from tillbook.jobs import backfill, corrections, incremental, intake, reporting, warehouse
 from tillbook.jobs.dimension import create_dimension, literal_load, reload_dimension
@@ -13,6 +14,7 @@ from tillbook.jobs.queries import load_category_dimension
 from tillbook.operators.curation import curate
 from tillbook.sinks.catalog import append_to_table, overwrite_table, scratch_database
 from tillbook.sinks.curated_folder import read_folder, replace_folder
+from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.sinks.snapshots import SnapshotTable
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.dimension import read_dimension
@@ -128,7 +130,8 @@ def test_a_delivery_is_merged_exactly_once(spark, table, teas):
     assert table.read().collect() == [(MARCH_1, 1, "Teas", 0.3, 2, "updated")]
 
 
-def test_corrections_are_upserted_once_and_in_any_order(spark, tmp_path, table):
+def test_corrections_are_upserted_once_and_in_any_order(spark, tmp_path):
+    table = corrections.transaction_table(spark, f"{tmp_path}/latest")
     newer = feed(spark, sale("a", None, landed_at=datetime(2024, 9, 1)), sale(None, 7.0))
     older = feed(spark, sale("a", 1.0), sale("b", 2.0))
     for delivery_id, delivery in [("2024/09", newer), ("2024/06", older), ("2024/09", newer)]:
@@ -139,6 +142,29 @@ def test_corrections_are_upserted_once_and_in_any_order(spark, tmp_path, table):
     assert_rows(aside, [(7.0, "2024/09")])
 
 
+def test_a_keyed_table_is_rewritten_only_now_and_then_and_survives_stops(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def add(number):
+        table.add(columns(spark, key=[0, number], n=[1, 1]), f"delivery {number}")
+
+    table = KeyedTable(spark, str(tmp_path), "key", add_up, max_waiting=2)
+    add(1)
+    first_files = data_files(tmp_path / "merged")
+    stop_at("tillbook.sinks.keyed_table.write_note", lambda: add(2))
+    assert_rows(table.read(), [(0, 1), (1, 1)])
+    add(2)
+    assert data_files(tmp_path / "merged") == first_files
+
+    stop_at("tillbook.sinks.snapshots.write_note", lambda: add(3))
+    for number in (3, 4, 5, 2):
+        add(number)
+    expected = [(0, 5), *[(number, 1) for number in range(1, 6)]]
+    assert_rows(table.read(), expected)
+    assert_rows(spark.read.parquet(table.compact()), expected)
+
+
 def test_a_backfill_skips_complete_months_and_replaces_unfinished_ones(spark, tmp_path, teas):
     transactions = feed(spark, *[sale("a", 1.0, f"2024-0{month}-15") for month in (1, 2, 3, 5)])
     days, record = DayRange(date(2024, 1, 1), date(2024, 4, 30)), backfill.write_note

@@ -22,7 +22,7 @@ from tillbook.sinks.catalog import overwrite_table, scratch_database
 from tillbook.sinks.csv_files import export_csv
 from tillbook.sinks.curated_folder import read_folder, replace_days, replace_folder
 from tillbook.sinks.snapshots import SnapshotTable
-from tillbook.workspace import scratch_path, unique_name
+from tillbook.workspace import materialize, scratch_path, unique_name, working_space
 
 DAYS = [None, date(2023, 12, 31), date(2024, 1, 1), date(2024, 12, 31), date(2025, 1, 1)]
 ROWS = [(day, 1, "Teas", 1.5, 2) for day in DAYS]
@@ -47,6 +47,17 @@ def test_working_space_on_a_cluster_is_the_shared_checkpoint_folder():
         scratch_path(cluster_session({}), "x")
 
 
+def test_a_run_gives_back_its_own_working_space_and_no_other(spark):
+    earlier = materialize(spark.range(1), "earlier")
+    with pytest.raises(ZeroDivisionError), working_space():
+        (file,) = materialize(spark.range(1, numPartitions=1), "own").inputFiles()
+        database = scratch_database(spark)
+        raise ZeroDivisionError
+    assert not Path(file.removeprefix("file://")).parent.exists()
+    assert not spark.catalog.databaseExists(database)
+    assert_rows(earlier, [(0,)])
+
+
 def test_overridden_settings_are_put_back(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     with overriding(spark, {"spark.sql.shuffle.partitions": "77", "spark.tillbook.example": "1"}):

@@ -5,6 +5,7 @@ takes back the commit of the latest batch, which is what a stop just after stori
 """
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -123,9 +124,9 @@ def test_the_alert_needs_a_share_strictly_above_the_limit(feed, teas):
     assert_rows(feed.table.read(), expected)
 
 
-@pytest.mark.parametrize("batches_per_merge", [2, 9])
-def test_a_late_row_joins_two_sessions(spark, feed, batches_per_merge):
-    table = sessions.SessionTable(spark, feed.output, batches_per_merge=batches_per_merge)
+@pytest.mark.parametrize("max_waiting", [1, 9])
+def test_a_late_row_joins_two_sessions(spark, feed, max_waiting):
+    table = replace(sessions.session_table(spark, feed.output), max_waiting=max_waiting)
     first = [sale("a", 1.0), sale("b", 2.0, "2024-03-15"), sale("c", None, "2024-03-23")]
     waves = [[*first, sale("d", 4.0, customer="bob")], [sale("e", 8.0, "2024-03-08")]]
     waves.append([sale("f", 16.0, "2024-03-02")])

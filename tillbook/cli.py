@@ -20,6 +20,7 @@ from tillbook.filesystem import require_apart
 from tillbook.named_queries import named_queries
 from tillbook.session import create_session
 from tillbook.settings import require
+from tillbook.workspace import working_space
 
 _PARSERS: dict[type, Callable[[str], object]] = {date: date.fromisoformat, int: int, float: float}
 
@@ -81,7 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         spark = create_session(f"tillbook {name}")
-        COMMANDS[name](spark, **resolve_settings(spark, COMMANDS[name], options))
+        with working_space():
+            COMMANDS[name](spark, **resolve_settings(spark, COMMANDS[name], options))
     except Exception as error:
         traceback.print_exc()
         print(f"tillbook {name} failed: {error}", file=sys.stderr)

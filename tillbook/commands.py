@@ -288,7 +288,7 @@ def upsert_transactions(
     unidentified_path: str,
 ) -> None:
     """Upsert a delivery into the table of each transaction's latest version, once."""
-    table, delivery = SnapshotTable(spark, table_path), _feed(spark, delivery_path)
+    table, delivery = corrections.transaction_table(spark, table_path), _feed(spark, delivery_path)
     corrections.upsert_transactions(table, delivery_id, delivery, unidentified_path)
 
 
@@ -413,7 +413,7 @@ def stream_sessions(
 ) -> None:
     """Keep a table of each customer's spells of activity."""
     feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
-    table = sessions.SessionTable(spark, table_path, max_gap_days)
+    table = sessions.session_table(spark, table_path, max_gap_days)
     wait_for(sessions.start_sessions(feed, table, StreamRun(checkpoint_path, interval)))
 
 

@@ -6,14 +6,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and without a trailing slash, fit for comparing."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toString().rstrip("/")
 
 
@@ -28,7 +29,7 @@ def require_apart(spark: SparkSession, **paths: str) -> None:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders directly below a folder; none if it does not exist."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
@@ -47,7 +48,7 @@ def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
 
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Store a small record of progress as one line of JSON."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.create(location, True)
     try:
         stream.write(json.dumps(content).encode())
@@ -57,7 +58,7 @@ def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read what `write_note` stored. A note that a stop cut short counts as never written."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     if not filesystem.exists(location):
         return None
     stream = filesystem.open(location)

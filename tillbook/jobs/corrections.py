@@ -3,11 +3,10 @@
 import logging
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.merge import combine_keys
-from tillbook.sinks.snapshots import SnapshotTable
+from tillbook.sinks.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -23,16 +22,20 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     return latest.select("transaction_id", *[f"latest.{field}" for field in _FIELDS], "deliveries")
 
 
+def transaction_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table at `path` with the latest version of each transaction."""
+    return KeyedTable(spark, path, "transaction_id", _latest_versions)
+
+
 def upsert_transactions(
-    table: SnapshotTable, delivery_id: str, delivery: DataFrame, unidentified_path: str
+    table: KeyedTable, delivery_id: str, delivery: DataFrame, unidentified_path: str
 ) -> bool:
     """Upsert a delivery by transaction id; `deliveries` counts how often each id has come.
 
     Rows without an id cannot be matched and go to a folder per delivery in `unidentified_path`.
     Returns False, having changed nothing, if a delivery of this id was upserted before.
     """
-    upserted = table.deliveries()
-    if delivery_id in upserted:
+    if delivery_id in table.deliveries():
         log.info("Delivery %s is already upserted", delivery_id)
         return False
 
@@ -43,9 +46,5 @@ def upsert_transactions(
     versions = delivery.where(has_id).select(
         "transaction_id", *_FIELDS, F.lit(1).alias("deliveries")
     )
-    if table.exists():
-        rows = combine_keys(table.read(), versions, "transaction_id", _latest_versions)
-    else:
-        rows = _latest_versions(versions)
-    table.replace(rows, [*upserted, delivery_id])
+    table.add(versions, delivery_id)
     return True

@@ -16,7 +16,9 @@ from tillbook.jobs.dimension import create_dimension, reload_dimension
 from tillbook.jobs.end_to_end import RunSettings, run_all
 from tillbook.jobs.publish import CURATED_TABLE, publish
 from tillbook.jobs.validate import inspect_folder
+from tillbook.operators.category_loads import last_valid_loads
 from tillbook.operators.curation import curate
+from tillbook.operators.merge import replace_keys
 from tillbook.plans import dimension_history, reconciliation, sales, sketches
 from tillbook.schemas import RECORD_FIELDS
 from tillbook.sinks.catalog import overwrite_table, scratch_database
@@ -25,7 +27,7 @@ from tillbook.sinks.snapshots import scratch_table
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.dimension import DEFAULT_SCHEMA, stored_table
 from tillbook.sources.replay import restore_raw_folder
-from tillbook.workspace import scratch_path, unique_name
+from tillbook.workspace import scratch_path
 
 # Rows that landed on this day or later form the new delivery of the incremental jobs.
 NEW_DELIVERY_FROM = date(2025, 1, 1)
@@ -78,7 +80,7 @@ def curate_with_fetched_dimension(spark: SparkSession, data_dir: str) -> DataFra
 def load_category_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the category table and reload it by id from the submitted loads."""
     data = Dataset(spark, data_dir)
-    database, schema = scratch_path(spark, "warehouse"), unique_name(DEFAULT_SCHEMA)
+    database, schema = scratch_path(spark, "warehouse"), scratch_database(spark)
     create_dimension(spark, database, schema, initial_rows=data.dimension)
     return reload_dimension(data.category_loads, database, schema)
 
@@ -102,7 +104,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
         loads_path=data.path_of("category_loads"),
         initial_dimension_path=data.path_of("dim_category"),
         dimension_database=scratch_path(spark, "warehouse"),
-        dimension_schema=unique_name(DEFAULT_SCHEMA),
+        dimension_schema=scratch_database(spark),
         curated_path=scratch_path(spark, "curated"),
         database=scratch_database(spark),
         report_path=scratch_path(spark, "report"),
@@ -214,6 +216,15 @@ def refresh_touched_dates(
     return read_folder(spark, path).withColumn("refreshed", on_days(touched))
 
 
+def refresh_reloaded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate with the first dimension, then bring only the reloaded categories up to date."""
+    data = Dataset(spark, data_dir)
+    path, loaded = _curated_folder(data), last_valid_loads(data.category_loads)
+    reloaded = replace_keys(data.dimension.drop("created_at"), loaded, ["id"])
+    incremental.refresh_categories(data.transactions, loaded, reloaded, path)
+    return read_folder(spark, path)
+
+
 def merge_new_delivery(
     spark: SparkSession, data_dir: str, new_from: date = NEW_DELIVERY_FROM
 ) -> DataFrame:
@@ -228,7 +239,8 @@ def upsert_corrected_transactions(
     spark: SparkSession, data_dir: str, new_from: date = NEW_DELIVERY_FROM
 ) -> DataFrame:
     """Store the latest version of each earlier transaction, then upsert the new delivery."""
-    table, unidentified = scratch_table(spark, "latest"), scratch_path(spark, "unidentified")
+    table = corrections.transaction_table(spark, scratch_path(spark, "latest"))
+    unidentified = scratch_path(spark, "unidentified")
     for delivery_id, delivery in _deliveries(Dataset(spark, data_dir), new_from).items():
         corrections.upsert_transactions(table, delivery_id, delivery, unidentified)
     return table.read()

@@ -1,4 +1,4 @@
-"""Audits of the till feed: what curation drops, counts twice or learns about late."""
+"""Audits of the till feed: what curation drops, nets out, counts twice or learns about late."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,6 +97,22 @@ def double_charges(transactions: DataFrame, guest: str = GUEST_ACCOUNT) -> DataF
     )
 
 
+def refund_rates(transactions: DataFrame) -> DataFrame:
+    """Gross sales and refunds per month and category, which the curated totals show only net."""
+    money = F.col("money")
+    return (
+        typed_rows(transactions, "transaction_date", "category_id")
+        .groupBy(_month(), "category_id")
+        .agg(
+            F.count_if(money > 0).alias("purchases"),
+            F.count_if(money < 0).alias("refunds"),
+            _total(F.when(money > 0, money), "gross_sales"),
+            _total(F.when(money < 0, F.abs(money)), "refunded"),
+        )
+        .withColumn("refund_rate", ratio("refunded", "gross_sales"))
+    )
+
+
 def arrival_delays(transactions: DataFrame) -> DataFrame:
     """The share of each month's rows that had landed a given number of days after their sale."""
     delay = F.datediff(landed_day(), "transaction_date").alias("delay_days")

@@ -172,6 +172,11 @@ def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.double_charges(Dataset(spark, data_dir).transactions)
 
 
+def monthly_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's monthly gross sales is refunded."""
+    return feed_audit.refund_rates(Dataset(spark, data_dir).transactions)
+
+
 def arrival_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each month is after a given delay, to choose how far refreshes reach back."""
     return feed_audit.arrival_delays(Dataset(spark, data_dir).transactions)
@@ -203,6 +208,11 @@ def duplicate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.duplicate_files(Dataset(spark, data_dir).lines)
 
 
+def overlapping_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat lines of an earlier file, such as an upload that was redone in part."""
+    return raw_files.overlapping_files(Dataset(spark, data_dir).lines)
+
+
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids and look-alike names in the dimension, and the rows that repeats add."""
     data = Dataset(spark, data_dir)

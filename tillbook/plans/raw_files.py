@@ -101,3 +101,30 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     ]
     copies = _files_alike(placed, F.array(*map(_wide_sum, limbs)))
     return copies.where(F.col("source_file") != F.col("original_file"))
+
+
+def overlapping_files(lines: DataFrame) -> DataFrame:
+    """Per file and each `original_file` that delivered some of its lines first: how many.
+
+    This finds partial and reordered uploads, which are no `duplicate_files`. Lines meet by their
+    SHA-256, and each is tied to its first file alone, however many others repeat it. Blank lines
+    do not count.
+    """
+    arrival = F.struct("landed_at", "source_file")
+    digests = lines.where(~json_text.is_blank(F.col("line_text"))).select(
+        "source_file", "landed_at", F.unhex(F.sha2("line_text", 256)).alias("digest")
+    )
+    shared = (
+        digests.groupBy("digest")
+        .agg(
+            F.min(arrival)["source_file"].alias("original_file"),
+            (F.min("source_file") < F.max("source_file")).alias("is_shared"),
+        )
+        .where("is_shared")
+    )
+    return (
+        lookup_join(digests, materialize_measured(shared, "shared_lines"), ["digest"])
+        .where(F.col("source_file") != F.col("original_file"))
+        .groupBy("source_file", "original_file")
+        .agg(F.count("*").alias("repeated_lines"))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.filesystem import qualified
 from tillbook.session import overriding
-from tillbook.workspace import scratch_path, unique_name
+from tillbook.workspace import on_release, scratch_path, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ def scratch_database(spark: SparkSession) -> str:
     """Create an empty database in the working space, where a run disturbs no other table."""
     name = unique_name("tillbook")
     create_database(spark, name, scratch_path(spark, "database"))
+    on_release(lambda: spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": name}))
     return name
 
 

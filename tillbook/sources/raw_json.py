@@ -7,6 +7,7 @@ array of objects, or two objects on one line, for several transactions.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.filesystem import qualified
 from tillbook.functions import json_text
 
 _DECLARED_TYPES = {
@@ -20,21 +21,33 @@ _NUMBER_READERS = {"amount": json_text.as_number, "category_id": json_text.as_in
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
+def _as_lines(text: DataFrame, raw_path: str) -> DataFrame:
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
-    return text.select(without_return.alias("line_text"))
+    # Spark gives the path as a URI, in which a plus sign stands for itself rather than a space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    after_folder = len(qualified(text.sparkSession, raw_path)) + 2
+    return text.select(
+        F.substr(path, F.lit(after_folder)).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        without_return.alias("line_text"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    )
 
 
 def read_lines(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The lines of all files below a folder, nested folders included, as `line_text`."""
-    return _as_lines(spark.read.options(**_FILE_OPTIONS).text(raw_path))
+    """The lines of all files below a folder, nested folders included, as `line_text`.
+
+    Each comes with its `source_file` below the folder, the time at which that file was last
+    changed as `landed_at`, and the `block_start` in bytes of the part of the file that it is from.
+    """
+    return _as_lines(spark.read.options(**_FILE_OPTIONS).text(raw_path), raw_path)
 
 
 def stream_lines(spark: SparkSession, raw_path: str, files_per_batch: int) -> DataFrame:
     """Like `read_lines`, but as a stream that picks files up as they land."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_FILE_OPTIONS)
-    return _as_lines(reader.text(raw_path))
+    return _as_lines(reader.text(raw_path), raw_path)
 
 
 def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:

@@ -63,11 +63,17 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving purchases into sessions that more than a week of silence separates."""
     transactions = _transactions(Dataset(spark, data_dir))
-    table = sessions.SessionTable(spark, scratch_path(spark, "sessions"))
+    table = sessions.session_table(spark, scratch_path(spark, "sessions"))
     wait_for(sessions.start_sessions(transactions, table, _new_run(spark)))
     return table.read().withColumn("total_amount", F.col("total_amount").cast("double"))
 
 
+def stream_ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert raw JSON-lines files to typed Parquet records as they land, each file once."""
+    lines = replay_raw_files(Dataset(spark, data_dir).lines)
+    return _appended(records.as_transactions(lines)).select(*schemas.RECORD_FIELDS)
+
+
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each transaction record on once, although senders deliver it again."""
     return _appended(records.without_resends(_transactions(Dataset(spark, data_dir))))

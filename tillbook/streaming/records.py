@@ -1,8 +1,8 @@
-"""Streams that must remember single records: dropping resends and matching refunds.
+"""Streams of single records: typing raw lines, dropping resends and matching refunds.
 
-A copy or a purchase counts however late it lands, so nothing may be forgotten. Their state grows
-with the number of distinct records; `StreamRun.append_to_folder` keeps it in RocksDB, spread by
-key over all executors.
+A copy or a purchase counts however late it lands, so the last two may forget nothing. Their state
+grows with the number of distinct records; `StreamRun.append_to_folder` keeps it in RocksDB, spread
+by key over all executors.
 """
 
 from collections.abc import Iterator
@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.typed_rows import typed_rows
 from tillbook.schemas import RECORD_FIELDS
+from tillbook.sources.raw_json import parse_lines
 
 # Ways to split purchases that are alike. It shapes saved state: change it only with a new one.
 _PURCHASE_SALTS = 8
 
 
+def as_transactions(lines: DataFrame) -> DataFrame:
+    """Raw lines as rows of the till feed, which later jobs can read without parsing JSON again."""
+    objects = parse_lines(lines).where(~F.col("broken"))
+    return objects.select(*RECORD_FIELDS, "source_file", "landed_at")
+
+
 def _thin_out(rows: DataFrame) -> DataFrame:
     """Drop copies that lie close together, before any shuffle.
 

@@ -1,29 +1,20 @@
 """Grouping each customer's arriving purchases into spells of activity.
 
 A row that lands months late can still join two sessions, so no session is ever final and no
-watermark applies. Sessions can be merged with one another, though. Each batch therefore stores
-only its own, and they are merged with the earlier ones when the table is read and, every so many
-batches, for good. A customer has at most one session per day, which bounds the largest account.
+watermark applies. Sessions can be merged with one another, though, so each batch only adds its own
+to a keyed table. A customer has at most one session per day, which bounds the largest account.
 """
 
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.filesystem import child_names, read_note, write_note
-from tillbook.operators.merge import combine_keys
 from tillbook.operators.typed_rows import typed_rows
-from tillbook.sinks.snapshots import SnapshotTable
+from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.streaming.runner import StreamRun
 
-_BATCH_NOTE = "_batch.json"
-_SESSIONS = (
-    "customer_id string, first_day date, last_day date, row_count bigint, "
-    "total_amount decimal(38,2)"
-)
-
 
 def _single_days(transactions: DataFrame) -> DataFrame:
     day = F.col("transaction_date")
@@ -54,56 +45,15 @@ def _merge_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class SessionTable:
-    """All sessions, open ones included, with exact totals, stored below `path`.
-
-    Attributes:
-        max_gap_days: the longest distance between two days of one session.
-        batches_per_merge: how many batches are kept apart before the whole table is rewritten.
-    """
-
-    spark: SparkSession
-    path: str
-    max_gap_days: int = 7
-    batches_per_merge: int = 48
-
-    @property
-    def _merged(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/merged")
-
-    def _last_merged_batch(self) -> int:
-        return max(map(int, self._merged.deliveries()), default=-1)
-
-    def _recent_folders(self) -> list[str]:
-        """The complete batches since the last merge. Their folders are reused after the next."""
-        recent, last_merged = f"{self.path}/recent", self._last_merged_batch()
-        folders = (f"{recent}/{name}" for name in child_names(self.spark, recent))
-        notes = {folder: read_note(self.spark, f"{folder}/{_BATCH_NOTE}") for folder in folders}
-        return [folder for folder, note in notes.items() if note and note["batch"] > last_merged]
-
-    def _merge(self, spells: DataFrame) -> DataFrame:
-        return _merge_spells(spells, self.max_gap_days)
+def session_table(spark: SparkSession, path: str, max_gap_days: int = 7) -> KeyedTable:
+    """The table at `path` of all sessions, open ones included, with exact totals."""
+    return KeyedTable(spark, path, "customer_id", partial(_merge_spells, max_gap_days=max_gap_days))
 
-    def read(self) -> DataFrame:
-        """The sessions of all batches that have been added."""
-        recent = self.spark.read.schema(_SESSIONS).parquet(*self._recent_folders())
-        if not self._merged.exists():
-            return self._merge(recent)
-        return combine_keys(self._merged.read(), recent, "customer_id", self._merge)
 
-    def add(self, transactions: DataFrame, batch: int) -> None:
-        """Add the batch of the given number. Adding the latest one again changes nothing."""
-        waiting = batch - self._last_merged_batch()
-        if waiting < 1:
-            return
-        folder = f"{self.path}/recent/{waiting}"
-        self._merge(_single_days(transactions)).write.mode("overwrite").parquet(folder)
-        write_note(self.spark, f"{folder}/{_BATCH_NOTE}", {"batch": batch})
-        if waiting >= self.batches_per_merge:
-            self._merged.replace(self.read(), [str(batch)])
+def start_sessions(transactions: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
+    """Keep a `session_table` current as transactions arrive."""
 
+    def store(batch: DataFrame, number: int) -> None:
+        table.add(_single_days(batch), f"batch {number}")
 
-def start_sessions(transactions: DataFrame, table: SessionTable, run: StreamRun) -> StreamingQuery:
-    """Keep the table of sessions current as transactions arrive."""
-    return run.for_each_batch(transactions, "append", table.add)
+    return run.for_each_batch(transactions, "append", store)

@@ -3,11 +3,17 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillbook.filesystem import locate
 from tillbook.sizing import Measured, size_aggregates
 
+_clean_ups: ContextVar[ExitStack | None] = ContextVar("clean_ups", default=None)
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -29,10 +35,37 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def working_space() -> Iterator[None]:
+    """Give back, when the block ends, the working space that was taken within it.
+
+    Results that are still lazy may read from that space, so store or collect them in the block.
+    """
+    with ExitStack() as clean_ups:
+        clean_ups.callback(_clean_ups.reset, _clean_ups.set(clean_ups))
+        yield
+
+
+def on_release(clean_up: Callable[[], object]) -> None:
+    """Run `clean_up` when the enclosing `working_space` ends, if there is one."""
+    if clean_ups := _clean_ups.get():
+        clean_ups.callback(clean_up)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path below `spark.checkpoint.dir`, grouped by application for housekeeping."""
+    """An unused path below `spark.checkpoint.dir`, grouped by application for housekeeping.
+
+    Its last part is a name invented here, so releasing it can only remove what this run wrote.
+    """
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/tillbook/{application}/{unique_name(label)}"
+    path = f"{_shared_folder(spark)}/tillbook/{application}/{unique_name(label)}"
+
+    def remove() -> None:
+        filesystem, own_folder = locate(spark, path)
+        filesystem.delete(own_folder, True)
+
+    on_release(remove)
+    return path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
