@@ -147,7 +147,7 @@ def _loads():
 
 
 def _pages(chance):
-    odd_fields = [None, (None, None, None), (7, "flagged", True), (8, None, False), (None, "9", None)]
+    odd_fields = [None, (None,) * 3, (7, "flagged", True), (8, None, False), (None, "9", None)]
     pages = []
     for statement in range(8):
         fetched_at = datetime(2024, 5, 1 + statement // 2, microsecond=statement // 4)

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import csv
 import math
 import os
 from datetime import datetime
@@ -54,6 +55,17 @@ def data_files(folder):
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}
 
 
+def csv_rows(folder):
+    """The rows of a folder's CSV files, headers included."""
+    paths = sorted(Path(folder).glob("part-*.csv"))
+    return [row for path in paths for row in csv.reader(path.read_text().splitlines())]
+
+
+def options(**settings):
+    """Settings as command-line options."""
+    return [f"--{name.replace('_', '-')}={value}" for name, value in settings.items()]
+
+
 def plan_of(rows):
     """The physical plan as text; the final one if the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -1,6 +1,5 @@
 """The command line: settings, exit codes and a whole run."""
 
-import csv
 import json
 import subprocess
 import sys
@@ -9,21 +8,13 @@ from unittest.mock import patch
 
 import pytest
 
+from tests.helpers import csv_rows, options
 from tillbook.cli import main
 from tillbook.named_queries import named_queries
 from tillbook.session import overriding
 from tillbook.workspace import unique_name
 
 
-def options(**settings):
-    return [f"--{name.replace('_', '-')}={value}" for name, value in settings.items()]
-
-
-def csv_rows(folder):
-    paths = sorted(Path(folder).glob("part-*.csv"))
-    return [row for path in paths for row in csv.reader(path.read_text().splitlines())]
-
-
 def test_the_module_lists_every_query():
     command = [sys.executable, "-m", "tillbook", "list-queries"]
     output = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True)
@@ -77,5 +68,4 @@ def test_a_failed_stage_stops_the_run_and_a_restart_finishes_it(spark, awkward_d
 
     statement = "SELECT count(*) AS days FROM curated_transactions"
     assert main(["sql", *options(statement=statement, database=database, csv_path=report)]) == 0
-    spark.catalog.setCurrentDatabase("default")
     assert csv_rows(report) == [["days"], ["2"]]

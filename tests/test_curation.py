@@ -5,15 +5,15 @@ import itertools
 import json
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_rows, categories, columns, data_files, feed, plan_of, sale
-from tillbook.functions.days import DayRange, parse_day
-from tillbook.functions.money import to_money
+from tillbook.functions.days import DayRange, day_block, days_in_block, parse_day
+from tillbook.functions.money import as_money, sum_money, to_cents
 from tillbook.jobs.curate import curate_raw_folder
 from tillbook.operators.curation import curate
 from tillbook.session import overriding
@@ -57,11 +57,28 @@ def test_rounding_to_cents_agrees_with_decimal_arithmetic(spark):
     chance = random.Random(6)
     amounts = [0.0, -0.0, 0.1 + 0.2, 1.005, -2.675, 1e12, 1e16, 1e308, math.inf, math.nan]
     for _ in range(5000):
-        amounts.append(round(chance.uniform(-1, 1) * 10 ** chance.randrange(14), chance.randrange(5)))
-    found = columns(spark, amount=amounts).select(to_money("amount")).collect()
+        amount = chance.uniform(-1, 1) * 10 ** chance.randrange(14)
+        amounts.append(round(amount, chance.randrange(5)))
+    found = columns(spark, amount=amounts).select(as_money(to_cents("amount"))).collect()
     assert [row[0] for row in found] == list(map(cents, amounts))
 
 
+def test_sums_of_cents_are_exact_at_any_size_and_sign(spark):
+    chance = random.Random(9)
+    cents = [chance.randrange(-(10**digits) + 1, 10**digits) for digits in [*range(1, 19)] * 20]
+    cents += [10**18 - 1] * 50
+    total = columns(spark, cents=[*cents, None]).agg(sum_money()).first()[0]
+    assert total == Decimal(sum(cents)) / 100
+
+
+def test_distinct_days_are_counted_across_blocks_and_before_1970(spark):
+    chance = random.Random(7)
+    days = [date(1970, 1, 1) + timedelta(chance.randrange(-200, 200)) for _ in range(600)]
+    blocks = columns(spark, day=[*days, None]).groupBy(day_block("day"))
+    counts = blocks.agg(days_in_block("day").alias("days")).collect()
+    assert sum(row.days for row in counts) == len(set(days))
+
+
 def test_a_range_of_days_reaches_the_file_scan(spark, small_dir):
     with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "LessThanOrEqual(date,2024-12-31)" in plan_of(Dataset(spark, small_dir).published)
@@ -69,7 +86,8 @@ def test_a_range_of_days_reaches_the_file_scan(spark, small_dir):
 
 def test_a_range_of_days_splits_into_months():
     months = DayRange(date(2023, 12, 30), MARCH_1).months()
-    assert [(month.first.day, len(month)) for month in months] == [(30, 2), (1, 31), (1, 29), (1, 1)]
+    starts_and_lengths = [(month.first.day, len(month)) for month in months]
+    assert starts_and_lengths == [(30, 2), (1, 31), (1, 29), (1, 1)]
     with pytest.raises(ValueError, match="after its end"):
         DayRange(MARCH_1, date(2024, 1, 1))
 

@@ -31,7 +31,7 @@ def test_clipping_equals_exact_arithmetic(spark):
     chance = random.Random(8)
     amounts = {
         "long tail": [round(chance.lognormvariate(3, 1.4), 2) + 1 for _ in range(1500)],
-        "one outlier per pass": [1.0] * 30 + [2.0] * 30 + [10.0**power for power in range(2, 16, 2)],
+        "one outlier per pass": [1.0, 2.0] * 30 + [10.0**power for power in range(2, 16, 2)],
         "exactly on the limit": [100.0] * 16 + [100.01],
         "just past the limit": [100.0] * 17 + [100.01],
         "large and on the limit": [1e12] * 16 + [1e12 + 1],

@@ -7,9 +7,11 @@ from collections import Counter
 import pytest
 
 from tests.helpers import LANDED, assert_rows, frame, plan_of
+from tillbook.jobs.archive import archive_lines
 from tillbook.operators.curation import curate
 from tillbook.plans.raw_files import field_variants
 from tillbook.schemas import RECORD_FIELDS
+from tillbook.session import overriding
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.raw_json import parse_lines, read_lines
 
@@ -93,7 +95,8 @@ def expected_row(text):
     id_, amount, day, category, customer = map(record.get, RECORD_FIELDS)
     number = float(amount) if type(amount) in (int, float) else None
     integer = category if type(category) is int and -(2**63) <= category < 2**63 else None
-    malformed = (amount is not None and number is None) or (category is not None and integer is None)
+    bad_amount = amount is not None and number is None
+    malformed = bad_amount or (category is not None and integer is None)
     return (as_text(id_), number, as_text(day), integer, as_text(customer), False, malformed)
 
 
@@ -134,6 +137,17 @@ def test_files_are_read_from_nested_folders_with_any_line_ending(spark, tmp_path
     assert_rows(parsed.select("amount"), [(1.0,), (2.0,), (3.0,)])
 
 
+def test_archived_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
+    files = {"2024/a b+c%.json": [f"line {number}" for number in range(500)], "b.json": ["", "x"]}
+    for name, texts in files.items():
+        (tmp_path / "raw feed" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw feed" / name).write_text("\n".join(texts))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        archive_lines(spark, f"{tmp_path}/raw feed", f"{tmp_path}/lines")
+    expected = [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/lines").drop("landed_at"), expected)
+
+
 def test_curation_parses_the_declared_fields_once(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     plan = plan_of(curate(parse_lines(data.lines), data.dimension))

@@ -1,6 +1,7 @@
 """Jobs that maintain stored data can be repeated, and can be stopped halfway without harm."""
 
 from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -12,8 +13,10 @@ from tillbook.jobs import backfill, corrections, incremental, intake, reporting,
 from tillbook.jobs.dimension import create_dimension, literal_load, reload_dimension
 from tillbook.jobs.queries import load_category_dimension
 from tillbook.operators.curation import curate
+from tillbook.plans.reconciliation import compare_totals
 from tillbook.sinks.catalog import append_to_table, overwrite_table, scratch_database
 from tillbook.sinks.curated_folder import read_folder, replace_folder
+from tillbook.sinks.feed_by_day import add_delivery, read_feed_by_day
 from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.sinks.snapshots import SnapshotTable
 from tillbook.sources.dataset import Dataset
@@ -60,8 +63,9 @@ def test_a_dimension_load_survives_a_stop_and_a_repeat(spark, tmp_path):
     assert_rows(read_dimension(spark, database, schema), [(1, "Teas", None), (2, "Rugs", None)])
     for _ in range(2):
         reload_dimension(load, database, schema)
+    expected = [(1, "Teas", None), (2, "Mats", "woven")]
     for source in (database, "spark_catalog"):
-        assert_rows(read_dimension(spark, source, schema), [(1, "Teas", None), (2, "Mats", "woven")])
+        assert_rows(read_dimension(spark, source, schema), expected)
     rejected = spark.read.parquet(f"{database}/{schema}/dim_category_rejected")
     assert_rows(rejected.select("reasons"), [("name_too_long",), ("missing_id,missing_name",)])
 
@@ -119,6 +123,46 @@ def test_a_refresh_rewrites_only_the_touched_days(spark, tmp_path, teas):
     assert kept.startswith("transaction_date=2024-03-01")
 
 
+def test_a_refresh_opens_no_other_day_of_a_feed_by_day(spark, tmp_path, teas):
+    by_day, curated = f"{tmp_path}/feed", f"{tmp_path}/curated"
+    delivery = feed(spark, sale("c", 4.0, "2024-03-02"), sale("d", 8.0, "n/a"))
+    add_delivery(feed(spark, sale("a", 1.0), sale("b", 2.0, "2024-03-02")), "1", by_day)
+    for _ in range(2):
+        add_delivery(delivery, "2024/03", by_day)
+    for path in Path(by_day, "transaction_date=2024-03-01").rglob("part-*"):
+        # Deliberately corrupted: reading this file would fail the refresh.
+        path.write_text("not Parquet")
+    incremental.refresh_days(read_feed_by_day(spark, by_day), delivery, teas, curated)
+    totals = read_folder(spark, curated).select("transaction_date", "total_amount")
+    assert_rows(totals, [(MARCH_2, 6.0), (None, 8.0)])
+
+
+def test_a_reload_rewrites_only_the_days_whose_rows_it_changes(spark, tmp_path, teas):
+    transactions = feed(spark, sale("a", 1.0), sale("b", 2.0, "2024-03-02", category=2))
+    replace_folder(curate(transactions, teas), str(tmp_path))
+    reloaded = categories(spark, (1, "Teas"), (2, "Rugs"))
+    for touched in ({MARCH_2}, set()):
+        days = incremental.refresh_categories(transactions, reloaded, reloaded, str(tmp_path))
+        assert days == touched
+    assert_rows(read_folder(spark, str(tmp_path)), curate(transactions, reloaded).collect())
+
+
+def test_reconciliation_tells_the_four_states_apart(spark):
+    curated = [(None, 1, "Teas", None, 1), (MARCH_1, 1, "Teas", 0.3, 2)]
+    curated += [(MARCH_2, 1, "Teas", 5.0, 1), (MARCH_3, 1, "Teas", 7.0, 1)]
+    stored = [curated[0], (MARCH_1, 1, "Old", 0.1, 1), (MARCH_1, 1, "Teas", 0.2, 1)]
+    stored += [curated[2], curated[2], (MARCH_3, 2, "Rugs", 1.0, 0)]
+    compared = compare_totals(*[frame(spark, "warehouse_totals", s) for s in (curated, stored)])
+    expected = [
+        (None, 1, None, 1, None, 1, "equal"),
+        (MARCH_1, 1, 0.3, 2, 0.3, 2, "equal"),
+        (MARCH_2, 1, 5.0, 1, 10.0, 2, "differs"),
+        (MARCH_3, 1, 7.0, 1, None, None, "missing"),
+        (MARCH_3, 2, None, None, 1.0, 0, "extra"),
+    ]
+    assert_rows(compared, expected)
+
+
 def test_a_delivery_is_merged_exactly_once(spark, table, teas):
     def merge(delivery_id, amount):
         return incremental.merge_delivery(table, delivery_id, feed(spark, sale("a", amount)), teas)

@@ -15,6 +15,7 @@ from tests.awkward_data import ODD_NAMES
 from tests.helpers import assert_rows, columns, data_files, frame, plan_of
 from tillbook.functions.days import DayRange
 from tillbook.jobs.publish import publish
+from tillbook.jobs.reporting import run_statement
 from tillbook.jobs.validate import SchemaMismatch, inspect_folder
 from tillbook.plans import sales
 from tillbook.session import overriding
@@ -133,6 +134,19 @@ def test_the_daily_trend_does_not_read_earlier_partitions(spark, folder):
     assert "category_name" not in plan_of(trend)
 
 
+def test_statements_may_quote_names_as_standard_sql_does(spark, folder):
+    database = unique_name("sales")
+    publish(spark, folder, database)
+    statement = f"""
+        SELECT CAST(DATE_TRUNC('month', transaction_date) AS DATE) AS "month", SUM(total_amount)
+        FROM "{database}"."curated_transactions"
+        WHERE transaction_date >= DATE '2024-06-01'
+        GROUP BY DATE_TRUNC('month', transaction_date)
+    """
+    assert_rows(run_statement(spark, statement, database), [(date(2024, 12, 1), 1.5)])
+    assert spark.catalog.currentDatabase() == "default"
+
+
 def test_publishing_refuses_to_take_over_another_table(spark, folder):
     database = scratch_database(spark)
     overwrite_table(spark.range(1), f"{database}.curated_transactions")

@@ -15,13 +15,21 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tillbook.commands import COMMANDS, Command
+from tillbook.commands import curation, reports, streams, upkeep
+from tillbook.discovery import public_functions
 from tillbook.filesystem import require_apart
 from tillbook.named_queries import named_queries
 from tillbook.session import create_session
 from tillbook.settings import require
 from tillbook.workspace import working_space
 
+Command = Callable[..., None]
+
+COMMANDS: dict[str, Command] = {
+    name.replace("_", "-"): command
+    for name, command in public_functions(curation, reports, upkeep, streams).items()
+}
+
 _PARSERS: dict[type, Callable[[str], object]] = {date: date.fromisoformat, int: int, float: float}
 
 

@@ -37,6 +37,20 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def day_block(day: str = "transaction_date") -> Column:
+    """The number of the block of 64 days that a day lies in; see `days_in_block`."""
+    return F.shiftright(F.unix_date(day), 6)
+
+
+def days_in_block(day: str = "transaction_date") -> Column:
+    """The number of distinct days in a group that lies within one `day_block`.
+
+    Each day is one bit of a number, so a group is shuffled as one row and not one per day.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.unix_date(day), 64))
+    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
+
+
 def landed_day() -> Column:
     """The calendar day on which a row's file arrived."""
     return F.col("landed_at").cast("date")
@@ -80,13 +94,12 @@ class DayRange:
         """Whether a date column is in the range. On a partition column this prunes partitions."""
         return F.col(day).between(self.first, self.last)
 
-    def holds_text(self, text: str = "date") -> Column:
-        """Whether a text column names a day of the range.
+    def may_hold(self, text: str = "date") -> Column:
+        """A test of unparsed text that all days of the range pass, and no other real day.
 
         Real days sort as their texts do, so the file scan can skip by the text's own statistics.
         """
-        in_order = F.col(text).between(self.first.isoformat(), self.last.isoformat())
-        return in_order & parse_day(text).isNotNull()
+        return F.col(text).between(self.first.isoformat(), self.last.isoformat())
 
     def each_day(self) -> Column:
         """A generator that repeats a row once for every day of the range."""

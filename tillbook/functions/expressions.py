@@ -1,4 +1,4 @@
-"""Constants too long to build one element at a time."""
+"""Ways to keep long constants and costly expressions cheap."""
 
 import json
 from collections.abc import Iterable
@@ -11,3 +11,11 @@ from pyspark.sql import functions as F
 def array_literal(values: Iterable[Any], element_type: str) -> Column:
     """A constant array that reaches Spark in one piece and is decoded once, by the optimizer."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def evaluated_once(value: Column) -> Column:
+    """A value to add as a column, which filters on that column then read instead of recomputing.
+
+    Spark copies a plain column's expression into every filter, but stops at a generator.
+    """
+    return F.explode(F.array(value))

@@ -46,7 +46,8 @@ def is_one_object(text: Column, parsed: Column | None = None) -> Column:
         well_formed = is_clean(parsed) | well_formed
     closes_once = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     body = F.rtrim(text, F.lit(_WHITE_SPACE))
-    needs_last_brace = body.endswith("}") & ~is_clean(parse_object(F.left(body, F.length(body) - 1)))
+    cut_short = F.left(body, F.length(body) - 1)
+    needs_last_brace = body.endswith("}") & ~is_clean(parse_object(cut_short))
     return F.when(~well_formed, False).when(closes_once, True).otherwise(needs_last_brace)
 
 

@@ -1,7 +1,8 @@
 """Exact money.
 
 Amounts arrive and leave as doubles, but a sum of doubles depends on the order of its terms and so
-on how the data is partitioned. All arithmetic in between is therefore done in decimal cents.
+on how the data is partitioned. In between, a single amount is therefore a whole number of cents,
+which costs no more to handle than a double, and a sum is a decimal.
 """
 
 from decimal import Decimal
@@ -11,29 +12,51 @@ from pyspark.sql import functions as F
 
 # Below this size a double tells all amounts in cents apart, with room to spare.
 _PLAIN_AMOUNT_LIMIT = 1e12
+_BILLION = 10**9
+_CENT = Decimal("0.01")
 
 
-def _in_cents(amount: str, decimal_type: str) -> Column:
-    """Cast a double to a decimal with two places.
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
-    Spark does that by printing the double, which is slow. An amount that is whole cents, as nearly
-    all are, gets the same result by arithmetic.
+
+def to_cents(amount: str) -> Column:
+    """An amount rounded half-up to cents; null if it is not finite or exceeds decimal(18,2).
+
+    Spark rounds a double by printing it, which is slow. An amount that is whole cents already, as
+    nearly all are, gets the same result by arithmetic.
     """
     value = F.col(amount)
     cents = F.rint(value * 100)
     is_plain = (cents / 100 == value) & (F.abs(value) < _PLAIN_AMOUNT_LIMIT)
-    plain = cents.cast("bigint").cast("decimal(15,0)") * Decimal("0.01")
-    return F.when(is_plain, plain).otherwise(value.try_cast(decimal_type))
+    rounded = value.try_cast("decimal(18,2)") * 100
+    return F.when(is_plain, cents.cast("bigint")).otherwise(rounded.cast("bigint"))
+
+
+def as_money(cents: Column | str = "cents") -> Column:
+    """One amount in cents as a decimal(18,2)."""
+    return (_column(cents) * _CENT).cast("decimal(18,2)")
 
 
-def to_money(amount: str) -> Column:
-    """An amount rounded half-up to cents; null if it is not finite or exceeds decimal(18,2)."""
-    return _in_cents(amount, "decimal(18,2)")
+def as_amount(cents: Column | str = "cents") -> Column:
+    """A number of cents as the double nearest to that amount."""
+    return (_column(cents) * _CENT).cast("double")
+
+
+def sum_money(cents: Column | str = "cents") -> Column:
+    """The exact sum of amounts in cents, as a decimal(28,2); null if all of them are.
+
+    Billions of cents and the rest are added up apart. That has the range of a sum of decimals,
+    yet every row costs only two additions of whole numbers.
+    """
+    cents = _column(cents)
+    billions = F.sum(F.call_function("div", cents, F.lit(_BILLION))).cast("decimal(19,0)")
+    return ((billions * _BILLION + F.sum(cents % _BILLION)) * _CENT).cast("decimal(28,2)")
 
 
 def sum_totals(total: str = "total_amount") -> Column:
     """Exact sum of totals stored as doubles, which may be larger than any single amount."""
-    return F.sum(_in_cents(total, "decimal(28,2)"))
+    return F.sum(F.col(total).try_cast("decimal(28,2)"))
 
 
 def or_zero(money: Column | str) -> Column:
@@ -43,5 +66,4 @@ def or_zero(money: Column | str) -> Column:
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """`part / whole` in full double precision; null where `whole` is zero."""
-    part, whole = (F.col(side) if isinstance(side, str) else side for side in (part, whole))
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+    return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.filesystem import child_names, read_note, write_note
 from tillbook.functions.days import DayRange, month_of
-from tillbook.operators.curation import curate
+from tillbook.operators.curation import curate_days
 from tillbook.plans.sales import total_sales, total_transactions
 from tillbook.sinks.curated_folder import read_folder, replace_days
 from tillbook.workspace import materialize
@@ -51,11 +51,7 @@ def backfill(
     if not pending:
         return pending
 
-    in_pending_month = F.lit(False)
-    for month in pending:
-        in_pending_month |= month.holds_text()
-    curated = materialize(curate(transactions.where(in_pending_month), dimension), "backfill")
-
+    curated = materialize(curate_days(transactions, dimension, *pending), "backfill")
     run = 1 + max(completed.values(), default=0)
     for month in pending:
         replace_days(curated.where(month.holds()), curated_path, month)

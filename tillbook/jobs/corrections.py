@@ -4,27 +4,16 @@ import logging
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillbook.operators.versions import as_versions, latest_versions, without_id
 from tillbook.sinks.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
-# The greatest version wins. Every field takes part, so the order of arrival never decides a tie.
-_VERSION_ORDER = ("landed_at", "source_file", "amount", "date", "category_id", "customer_id")
-_FIELDS = ("amount", "date", "category_id", "customer_id", "source_file", "landed_at")
-
-
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    latest = versions.groupBy("transaction_id").agg(
-        F.max(F.struct(*_VERSION_ORDER)).alias("latest"), F.sum("deliveries").alias("deliveries")
-    )
-    return latest.select("transaction_id", *[f"latest.{field}" for field in _FIELDS], "deliveries")
-
 
 def transaction_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table at `path` with the latest version of each transaction."""
-    return KeyedTable(spark, path, "transaction_id", _latest_versions)
+    return KeyedTable(spark, path, "transaction_id", latest_versions)
 
 
 def upsert_transactions(
@@ -39,12 +28,7 @@ def upsert_transactions(
         log.info("Delivery %s is already upserted", delivery_id)
         return False
 
-    has_id = F.col("transaction_id").isNotNull()
     aside = f"{unidentified_path}/delivery={quote(delivery_id, safe='')}"
-    delivery.where(~has_id).write.mode("overwrite").parquet(aside)
-
-    versions = delivery.where(has_id).select(
-        "transaction_id", *_FIELDS, F.lit(1).alias("deliveries")
-    )
-    table.add(versions, delivery_id)
+    without_id(delivery).write.mode("overwrite").parquet(aside)
+    table.add(as_versions(delivery), delivery_id)
     return True

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.filesystem import require_apart
-from tillbook.operators.curation import daily_totals, name_totals, preview
+from tillbook.operators.curation import daily_totals, distinct_category_names, name_totals, preview
 from tillbook.settings import require
 from tillbook.sinks.curated_folder import replace_folder
 from tillbook.sources.dimension import DEFAULT_SCHEMA, read_dimension
 from tillbook.sources.raw_json import parse_lines, read_lines
 from tillbook.sources.statements import latest_dimension
-from tillbook.workspace import materialize, materialize_measured
+from tillbook.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,9 @@ class CurationRun:
 
 
 def _rebuild(transactions: DataFrame, dimension: DataFrame, curated_path: str) -> CurationRun:
+    # The dimension is fetched first and only once: it may be unreachable, or change meanwhile.
+    names = distinct_category_names(dimension)
+    names = materialize_measured(names, "names", total=F.sum("repeats"))
     # The counts travel with the totals: the feed is read once, and a retried task counts once.
     counts = [F.count("*").alias("raw_rows"), F.count_if("malformed").alias("malformed_rows")]
     totals = materialize_measured(
@@ -40,8 +43,8 @@ def _rebuild(transactions: DataFrame, dimension: DataFrame, curated_path: str) -
     run = CurationRun(
         raw_rows=totals.figures["raw_rows"] or 0,
         malformed_rows=totals.figures["malformed_rows"] or 0,
-        dimension_rows=dimension.count(),
-        curated=name_totals(totals.rows, dimension),
+        dimension_rows=names.figures["total"] or 0,
+        curated=name_totals(totals.rows, names.rows),
     )
     log.info("Raw rows: %d, of which malformed: %d", run.raw_rows, run.malformed_rows)
     log.info("Dimension rows: %d", run.dimension_rows)
@@ -78,5 +81,5 @@ def curate_with_statement(
     transactions: DataFrame, statement_pages: DataFrame, curated_path: str
 ) -> CurationRun:
     """Replace the curated folder, taking the dimension from the latest fetched statement."""
-    dimension = materialize(latest_dimension(statement_pages), "dimension")
+    dimension = latest_dimension(statement_pages)
     return _rebuild(transactions.withColumn("malformed", F.lit(False)), dimension, curated_path)

@@ -24,6 +24,7 @@ from tillbook.sources.dimension import DEFAULT_SCHEMA, stored_table, table_name
 
 log = logging.getLogger(__name__)
 
+_CATEGORY = "id bigint, name string, description string"
 _DEFINITION = f"""
     CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) (
         id BIGINT NOT NULL,
@@ -53,11 +54,22 @@ def create_dimension(
     return table
 
 
+def _submitted_now(categories: DataFrame) -> DataFrame:
+    position = {"load_no": F.lit(1).cast("bigint"), "row_no": F.monotonically_increasing_id()}
+    return categories.withColumns(position).withColumn("loaded_at", F.localtimestamp())
+
+
 def literal_load(spark: SparkSession, rows: Iterable[tuple[int, str, str | None]]) -> DataFrame:
     """One load, submitted now, of `(id, name, description)` rows that are written out in code."""
-    numbered = [(1, row_no, *row) for row_no, row in enumerate(rows, start=1)]
-    schema = "load_no bigint, row_no bigint, id bigint, name string, description string"
-    return spark.createDataFrame(numbered, schema).withColumn("loaded_at", F.localtimestamp())
+    return _submitted_now(spark.createDataFrame(rows, _CATEGORY))
+
+
+def read_loads(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of loads, or one load as a `.csv` file headed `id,name,description`."""
+    if not path.endswith(".csv"):
+        return spark.read.schema(schemas.CATEGORY_LOADS).parquet(path)
+    strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return _submitted_now(spark.read.csv(path, _CATEGORY, escape='"', multiLine=True, **strict))
 
 
 def reload_dimension(loads: DataFrame, database: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
@@ -78,3 +90,19 @@ def reload_dimension(loads: DataFrame, database: str, schema: str = DEFAULT_SCHE
 
     flags = incoming.select("id", F.lit(True).alias("reloaded"))
     return table.read().join(flags, "id", "left").fillna({"reloaded": False})
+
+
+def prepare_dimension(
+    spark: SparkSession,
+    database: str,
+    schema: str = DEFAULT_SCHEMA,
+    initial_path: str | None = None,
+    loads_path: str | None = None,
+) -> None:
+    """Create the table, starting from a Parquet table if one is given, and apply any loads."""
+    initial_rows = None
+    if initial_path:
+        initial_rows = spark.read.schema(schemas.DIMENSION).parquet(initial_path)
+    create_dimension(spark, database, schema, initial_rows)
+    if loads_path:
+        reload_dimension(read_loads(spark, loads_path), database, schema)

@@ -4,11 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook import schemas
 from tillbook.filesystem import qualified, require_apart
 from tillbook.functions.days import PUBLISHED_DAYS, DayRange
 from tillbook.jobs.curate import curate_raw_folder
-from tillbook.jobs.dimension import create_dimension, reload_dimension
+from tillbook.jobs.dimension import prepare_dimension
 from tillbook.jobs.publish import publish
 from tillbook.jobs.reporting import export_report
 from tillbook.jobs.validate import inspect_folder
@@ -23,7 +22,7 @@ class RunSettings:
 
     Attributes:
         raw_path: folder of JSON-lines files.
-        loads_path: Parquet table of category loads.
+        loads_path: Parquet table of category loads, or a CSV file of categories.
         dimension_database: folder in which the category table is kept.
         curated_path: folder to replace with the curated rows.
         database: catalog database in which to publish them.
@@ -63,12 +62,7 @@ def run_all(spark: SparkSession, settings: RunSettings) -> DataFrame:
     """
     settings.check(spark)
     dimension = (qualified(spark, settings.dimension_database), settings.dimension_schema)
-    if settings.initial_dimension_path:
-        rows = spark.read.schema(schemas.DIMENSION).parquet(settings.initial_dimension_path)
-        create_dimension(spark, *dimension, initial_rows=rows)
-    loads = spark.read.schema(schemas.CATEGORY_LOADS).parquet(settings.loads_path)
-    reload_dimension(loads, *dimension)
-
+    prepare_dimension(spark, *dimension, settings.initial_dimension_path, settings.loads_path)
     curate_raw_folder(spark, settings.raw_path, settings.curated_path, *dimension)
     inspect_folder(spark, settings.curated_path)
     table = publish(spark, settings.curated_path, settings.database, settings.published_days)

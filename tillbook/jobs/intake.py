@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.filesystem import require_only
 from tillbook.functions.days import parse_day
-from tillbook.functions.money import to_money
+from tillbook.functions.money import to_cents
 from tillbook.operators.curation import flag_known
 from tillbook.schemas import RECORD_FIELDS
 from tillbook.sources.raw_json import parse_lines
@@ -68,7 +68,7 @@ def quarantine(transactions: DataFrame, dimension: DataFrame, path: str) -> Spli
     reasons = F.concat_ws(
         ",",
         F.when(F.col("transaction_id").isNull(), "missing_id"),
-        F.when(to_money("amount").isNull(), "bad_amount"),
+        F.when(to_cents("amount").isNull(), "bad_amount"),
         F.when(parse_day("date").isNull(), "bad_date"),
         F.when(~has_category, "missing_category"),
         F.when(has_category & ~F.col("is_known"), "unknown_category"),

@@ -21,8 +21,8 @@ _DEFINITION = f"""
 
 def _alter_partitions(spark: SparkSession, table: str, action: str, days: set[date]) -> None:
     if days:
-        separator = " " if action == "ADD" else ", "
-        partitions = separator.join(f"PARTITION (transaction_date = '{day}')" for day in sorted(days))
+        clauses = [f"PARTITION (transaction_date = '{day}')" for day in sorted(days)]
+        partitions = (" " if action == "ADD" else ", ").join(clauses)
         spark.sql(f"ALTER TABLE IDENTIFIER(:table) {action} {partitions}", {"table": table})
 
 

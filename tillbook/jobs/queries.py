@@ -19,10 +19,11 @@ from tillbook.jobs.validate import inspect_folder
 from tillbook.operators.category_loads import last_valid_loads
 from tillbook.operators.curation import curate
 from tillbook.operators.merge import replace_keys
-from tillbook.plans import dimension_history, reconciliation, sales, sketches
+from tillbook.plans import dimension_history, sales, sketches
 from tillbook.schemas import RECORD_FIELDS
 from tillbook.sinks.catalog import overwrite_table, scratch_database
 from tillbook.sinks.curated_folder import on_days, read_folder, replace_folder
+from tillbook.sinks.feed_by_day import add_delivery, read_feed_by_day
 from tillbook.sinks.snapshots import scratch_table
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.dimension import DEFAULT_SCHEMA, stored_table
@@ -195,16 +196,6 @@ def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.remove_repeats(spark, table)
 
 
-def reconcile_warehouse(
-    spark: SparkSession, data_dir: str, new_from: date = NEW_DELIVERY_FROM
-) -> DataFrame:
-    """Compare the curated rows with the warehouse as its load before the new delivery left it."""
-    data = Dataset(spark, data_dir)
-    last_append = curate(_deliveries(data, new_from)["earlier"], data.dimension)
-    stored = data.warehouse_totals.unionByName(last_append)
-    return reconciliation.compare_totals(data.curated, stored)
-
-
 def refresh_touched_dates(
     spark: SparkSession, data_dir: str, new_from: date = NEW_DELIVERY_FROM
 ) -> DataFrame:
@@ -216,6 +207,13 @@ def refresh_touched_dates(
     return read_folder(spark, path).withColumn("refreshed", on_days(touched))
 
 
+def partition_feed_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the till feed out by day of sale, so that a refresh reads only the days it rebuilds."""
+    path = scratch_path(spark, "feed")
+    add_delivery(Dataset(spark, data_dir).transactions, "history", path)
+    return read_feed_by_day(spark, path)
+
+
 def refresh_reloaded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate with the first dimension, then bring only the reloaded categories up to date."""
     data = Dataset(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.days import DayRange
 from tillbook.plans import sales
+from tillbook.session import overriding
 from tillbook.sinks.csv_files import export_csv
 from tillbook.sinks.curated_folder import batched_listing, read_folder
 from tillbook.sinks.snapshots import SnapshotTable
@@ -17,6 +18,8 @@ log = logging.getLogger(__name__)
 
 Report = Callable[[DataFrame], DataFrame]
 
+_STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
 
 def export_report(spark: SparkSession, table: str, report: Report, csv_path: str) -> DataFrame:
     """Run a report on a published table and replace `csv_path` with the result.
@@ -27,6 +30,17 @@ def export_report(spark: SparkSession, table: str, report: Report, csv_path: str
         return export_csv(report(spark.table(table)), csv_path)
 
 
+def run_statement(spark: SparkSession, statement: str, database: str) -> DataFrame:
+    """Run SQL in a database. As in standard SQL, double quotes enclose names rather than text."""
+    earlier_database = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        with overriding(spark, _STANDARD_SQL):
+            return spark.sql(statement)
+    finally:
+        spark.catalog.setCurrentDatabase(earlier_database)
+
+
 def analyze_folder(spark: SparkSession, curated_path: str) -> DataFrame:
     """Totals and averages per category over the whole folder, days that are not published too."""
     averages = sales.category_averages(read_folder(spark, curated_path))

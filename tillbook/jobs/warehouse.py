@@ -64,5 +64,6 @@ def remove_repeats(spark: SparkSession, table: str) -> DataFrame:
     rewrite_table(counted.drop("copies"), table)
 
     keys = counted.groupBy(*WAREHOUSE_KEY).agg((F.count("*") > 1).alias("conflicting"))
-    flagged = lookup_join(counted, keys.where("conflicting"), WAREHOUSE_KEY, "left", nulls_match=True)
+    conflicts = materialize_measured(keys.where("conflicting"), "conflicts")
+    flagged = lookup_join(counted, conflicts, WAREHOUSE_KEY, "left", nulls_match=True)
     return flagged.fillna({"conflicting": False})

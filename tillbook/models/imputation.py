@@ -25,7 +25,8 @@ _NO_AMOUNT_BAND = -100
 
 
 def _price_band() -> Column:
-    return F.coalesce(F.floor(F.log(F.abs("money")) * _BANDS_PER_E), F.lit(_NO_AMOUNT_BAND))
+    band = F.floor(F.log(F.abs("cents") / 100) * _BANDS_PER_E)
+    return F.coalesce(band, F.lit(_NO_AMOUNT_BAND))
 
 
 def _best(own_rows: Column, training_rows: int) -> Column:

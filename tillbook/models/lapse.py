@@ -7,12 +7,12 @@ the cutoff. Nothing dated after the cutoff reaches its training or its inputs.
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.plans.customers import shopping_days
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize_measured
 
 _LOOKBACKS = (30, 90, 180)
 # Older visits count as this old, so that one wrongly dated row does not distort a customer.
@@ -40,11 +40,27 @@ def _histories(transactions: DataFrame, cutoffs: list[date], horizon_days: int)
     )
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     recency, tenure = (F.least(days, F.lit(_MAX_AGE)) for days in ("recency_days", "tenure_days"))
     missed_visits = recency * F.col("visits") / (tenure - recency + _SPAN_PADDING)
     counts = [recency, missed_visits, *[F.col(f"visits_{days}d") for days in _LOOKBACKS]]
-    return array_to_vector(F.array(*map(F.log1p, counts)))
+    return [F.log1p(count) for count in counts]
+
+
+def _fitted_probability(training: DataFrame) -> Column:
+    """Fit a logistic regression and return it as a plain expression of a history's columns.
+
+    The model object is not sent to tasks: it holds on to the session, which cannot be serialized
+    once it has served an `Observation`.
+    """
+    features = _features()
+    labelled = training.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("lapsed").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(labelled)
+    terms = (feature * weight for feature, weight in zip(features, model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def predict_lapse(transactions: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
@@ -53,17 +69,17 @@ def predict_lapse(transactions: DataFrame, cutoff: date, horizon_days: int = 90)
     With too little history to have seen both outcomes, everyone gets the smoothed past rate.
     """
     training_cutoff = cutoff - timedelta(horizon_days)
-    histories = _histories(transactions, [training_cutoff, cutoff], horizon_days)
-    histories = materialize(histories, "histories").withColumn("features", _features())
-    training = histories.where(F.col("cutoff") == training_cutoff)
-    customers = histories.where(F.col("cutoff") == cutoff)
-
-    known, lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()
+    is_training = F.col("cutoff") == training_cutoff
+    histories = materialize_measured(
+        _histories(transactions, [training_cutoff, cutoff], horizon_days),
+        "histories",
+        known=F.count_if(is_training),
+        lapsed=F.count_if(is_training & F.col("lapsed")),
+    )
+    known, lapsed = histories.figures["known"], histories.figures["lapsed"]
     probability = F.lit((lapsed + 1) / (known + 2))
     if 0 < lapsed < known:
-        labelled = training.select("features", F.col("lapsed").cast("double").alias("label"))
-        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(labelled)
-        customers, probability = model.transform(customers), vector_to_array("probability")[1]
-    return customers.select(
+        probability = _fitted_probability(histories.rows.where(is_training))
+    return histories.rows.where(~is_training).select(
         "customer_id", "recency_days", "lapsed", probability.alias("lapse_probability")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.literals import array_literal
+from tillbook.functions.expressions import array_literal
 from tillbook.operators.curation import known_categories
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.running import number_rows
@@ -73,7 +73,7 @@ def _fit(profiles: DataFrame, clusters: int) -> KMeansModel:
 
 def segment_customers(transactions: DataFrame, segments: int = 8, min_rows: int = 5) -> DataFrame:
     """Put every customer with at least `min_rows` categorised rows into a `segment`."""
-    rows = typed_rows(transactions, "customer_id", "category_id")
+    rows = transactions.select("customer_id", "category_id").dropna()
     axes = _axes(rows.select("category_id").distinct())
     profiles = _profiles(rows, axes, min_rows, scale=lambda share: share)
     segmented = profiles.rows.withColumn("segment", F.lit(0))

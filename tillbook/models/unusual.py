@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup_join
-from tillbook.operators.typed_rows import typed_rows
+from tillbook.operators.typed_rows import priced_rows
 from tillbook.schemas import RECORD_FIELDS
 from tillbook.workspace import materialize_measured
 
@@ -30,7 +30,8 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
     `score` is their joint negative log-likelihood: `amount_z² / 2 + category_surprise`. Rows
     without a customer share one anonymous profile.
     """
-    rows = typed_rows(transactions).select(*RECORD_FIELDS, F.log1p(F.abs("money")).alias("size"))
+    log_amount = F.log1p(F.abs("cents") / 100)
+    rows = priced_rows(transactions).select(*RECORD_FIELDS, log_amount.alias("size"))
     size = F.col("size")
     habits = rows.groupBy(*_HABIT).agg(
         F.count("*").alias("rows"),

@@ -1,10 +1,10 @@
 """Looking up the named queries, each a function of a session and a dataset folder."""
 
-import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.discovery import public_functions
 from tillbook.jobs import queries as jobs
 from tillbook.models import queries as models
 from tillbook.plans import queries as plans
@@ -15,9 +15,4 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def named_queries() -> dict[str, Query]:
     """The public functions of all `queries` modules, by name."""
-    return {
-        name: function
-        for module in (jobs, plans, models, streaming)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return public_functions(jobs, plans, models, streaming)

@@ -25,7 +25,7 @@ _PROGRESS = "lowest bigint, highest bigint, rounds bigint, kept_rows bigint, kep
 
 
 def _cells(values: DataFrame, group: str) -> DataFrame:
-    """Sum the values within each group's interval into cells, as offsets from the cell's `start`."""
+    """Sum the values in each group's interval into cells, as offsets from the cell's `start`."""
     value, lowest, highest = F.col("value"), F.col("lowest"), F.col("highest")
     width = F.floor((highest - lowest) / group_row_limit(values.sparkSession)) + 1
     offset = (value - lowest) % width

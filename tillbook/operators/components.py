@@ -28,7 +28,8 @@ def _collapse_within_tasks(edges: DataFrame) -> DataFrame:
         high, low = (pc.index_in(held[end], nodes).to_numpy() for end in ("high", "low"))
         root = np.arange(len(nodes))
         while (root[high] != root[low]).any():
-            np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
+            ends = root[high], root[low]
+            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
             while (root[root] != root).any():
                 root = root[root]
         leaves = np.flatnonzero(root != np.arange(len(nodes)))

@@ -4,31 +4,45 @@ The join is an inner join on an unenforced key. Transactions without a known cat
 and an id that the dimension repeats counts its transactions once per repeat.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.functions.days import DayRange
+from tillbook.functions.money import sum_money
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.typed_rows import typed_rows
 
 
-def total_columns() -> list[Column]:
-    """The measures of a group of typed rows: its exact total and its number of transaction ids."""
-    return [
-        F.sum("money").alias("total_amount"),
-        F.count("transaction_id").alias("transaction_count"),
-    ]
-
-
 def daily_totals(transactions: DataFrame, *more_measures: Column) -> DataFrame:
     """Exact totals per day and category id, in a batch or a stream. Nulls form groups."""
-    groups = typed_rows(transactions).groupBy("transaction_date", "category_id")
-    return groups.agg(*total_columns(), *more_measures)
+    return (
+        typed_rows(transactions)
+        .groupBy("transaction_date", "category_id")
+        .agg(
+            sum_money().alias("total_amount"),
+            F.count("transaction_id").alias("transaction_count"),
+            *more_measures,
+        )
+    )
 
 
 def category_names(dimension: DataFrame) -> DataFrame:
-    """Every dimension row as `(category_id, category_name)`."""
-    return dimension.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    """Every dimension row as `category_id` and `category_name`, with its `repeats` set to 1."""
+    return dimension.select(
+        F.col("id").alias("category_id"),
+        F.col("name").alias("category_name"),
+        F.lit(1).alias("repeats"),
+    )
+
+
+def distinct_category_names(dimension: DataFrame) -> DataFrame:
+    """Like `category_names`, but identical rows come once and `repeats` counts them."""
+    names = category_names(dimension).groupBy("category_id", "category_name")
+    return names.agg(F.sum("repeats").alias("repeats"))
 
 
 def known_categories(dimension: DataFrame) -> DataFrame:
@@ -42,18 +56,19 @@ def flag_known(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     return lookup_join(rows, known, ["category_id"], "left").fillna({"is_known": False})
 
 
-def name_totals(totals: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Turn `daily_totals` into curated rows.
+def name_totals(totals: DataFrame, names: DataFrame) -> DataFrame:
+    """Turn `daily_totals` into curated rows, given the dimension's `category_names`.
 
-    Spark broadcasts the dimension if its size allows. If not, the shuffle is still even, because
-    no category has more totals than there are days.
+    Spark broadcasts the names if their size allows. If not, the shuffle is still even, because no
+    category has more totals than there are days.
     """
+    repeats = F.col("repeats")
     return (
-        totals.join(category_names(dimension), "category_id")
+        totals.join(names, "category_id")
         .groupBy(*schemas.CURATED_KEY)
         .agg(
-            F.sum("total_amount").cast("double").alias("total_amount"),
-            F.sum("transaction_count").alias("transaction_count"),
+            F.sum(F.col("total_amount") * repeats).cast("double").alias("total_amount"),
+            F.sum(F.col("transaction_count") * repeats).alias("transaction_count"),
         )
     )
 
@@ -63,7 +78,13 @@ def curate(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
 
     Transactions are summed before the join, so no transaction is ever shuffled or joined.
     """
-    return name_totals(daily_totals(transactions), dimension)
+    return name_totals(daily_totals(transactions), category_names(dimension))
+
+
+def curate_days(transactions: DataFrame, dimension: DataFrame, *ranges: DayRange) -> DataFrame:
+    """The curated rows of one or more ranges of days. The scan skips the rest of the feed."""
+    candidates = transactions.where(reduce(or_, (days.may_hold() for days in ranges)))
+    return curate(candidates, dimension).where(reduce(or_, (days.holds() for days in ranges)))
 
 
 def enrich(transactions: DataFrame, dimension: DataFrame) -> DataFrame:

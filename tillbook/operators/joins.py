@@ -59,7 +59,10 @@ def salted_join(
     spread = F.when(key_hash.isin(hot_keys), ways).otherwise(1)
     salted = facts.withColumn("_salt", F.spark_partition_id() % spread)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return equi_join(salted, repeated, [*on, "_salt"], how, nulls_match).drop("_salt")
+    # With the hash mixed in, the first key alone orders most rows, which speeds up the sort.
+    mixed = key_hash.bitwiseXOR(F.col("_salt"))
+    sides = (side.withColumn("_salt", mixed) for side in (salted, repeated))
+    return equi_join(*sides, ["_salt", *on], how, nulls_match).drop("_salt")
 
 
 def join_for(lookup: DataFrame | Measured) -> Join:

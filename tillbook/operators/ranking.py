@@ -23,7 +23,8 @@ def distribution(rows: DataFrame, group: str, value: str) -> DataFrame:
     `group_rows` and `group_sum` are the count and the sum of the whole group.
     """
     groups = SlicedGroups(value_counts(rows, group, value), group, [value])
-    return groups.running_totals({"rows": F.col("copies"), "sum": F.col("copies") * F.col(value)})
+    weighted = F.col("copies").cast("decimal(15,0)") * F.col(value)
+    return groups.running_totals({"rows": F.col("copies"), "sum": weighted})
 
 
 def _first_value(value: str, reached: Column) -> Column:
@@ -41,7 +42,8 @@ def percentile(value: str, percent: int) -> Column:
     position = (F.col("group_rows") - 1) * percent
     lower = _first_value(value, F.col("running_rows") * 100 > position)
     upper = _first_value(value, (F.col("running_rows") - 1) * 100 >= position)
-    return (lower + (upper - lower) * F.max(position % 100).cast("int") / 100).cast("double")
+    part = F.max(position % 100).cast("decimal(2,0)") / 100
+    return (lower + (upper - lower) * part).cast("double")
 
 
 def leaders(

@@ -23,17 +23,21 @@ _MAX_CUTS = 100_000
 _HITS_OF_LARGE_GROUP = 4
 
 
-def _slice_of(key: Column, cuts: Column, cut_count: int) -> Column:
-    """Twice the number of sorted cuts below a key, by binary search, plus one if it is a cut."""
-    steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
+def _with_slices(rows: DataFrame, key: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add `_slice`: twice the number of sorted cuts below the key, plus one if it is a cut.
 
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, below + step - 1) < key, below + step).otherwise(below)
-
-    def number(below: Column) -> Column:
-        return 2 * below + F.get(cuts, below).eqNullSafe(key).cast("int")
-
-    return F.aggregate(steps, F.lit(0), advance, number)
+    Even slices thus lie between two cuts. An odd slice holds the rows equal to a cut, so a mass of
+    tied rows, which the sample is bound to hit, gets a slice of its own. A null key has no slice.
+    The binary search is written out step by step, which keeps it within generated code.
+    """
+    searched = rows.withColumns({"_key": key, "_slice": F.when(key.isNotNull(), 0)})
+    key, below = F.col("_key"), F.col("_slice")
+    for power in reversed(range(cut_count.bit_length())):
+        further = below + 2**power
+        is_beyond = F.get(cuts, further - 1) < key
+        searched = searched.withColumn("_slice", F.when(is_beyond, further).otherwise(below))
+    is_cut = F.get(cuts, below).eqNullSafe(key)
+    return searched.withColumn("_slice", 2 * below + is_cut.cast("int")).drop("_key")
 
 
 class SlicedGroups:
@@ -53,11 +57,12 @@ class SlicedGroups:
         self._group, self._order = group, list(order)
         large_groups = self._sample_large_groups(table.row_count if is_measured else table.count())
         self.has_slices = bool(large_groups)
+        # `_part` is a hash. It leads because it sorts much faster than ids with a common prefix.
         if self.has_slices:
-            self.is_sliced, self._slice = self._cut(large_groups)
-            self.window = Window.partitionBy(group, "_slice", "_spread")
+            self.is_sliced, self._sliced = self._cut(large_groups)
+            self.window = Window.partitionBy("_part", group, "_slice")
         else:
-            self.is_sliced, self.window = F.lit(False), Window.partitionBy(group)
+            self.is_sliced, self.window = F.lit(False), Window.partitionBy("_part", group)
 
     def _sample_large_groups(self, row_count: int) -> list[Row]:
         """The groups too large for one task, each with its keys in a sample of bounded size."""
@@ -75,12 +80,8 @@ class SlicedGroups:
             .collect()
         )
 
-    def _cut(self, large_groups: list[Row]) -> tuple[Column, Column]:
-        """Expressions for whether a row's group is sliced and, if so, for the row's slice.
-
-        Even slices lie between two cuts. An odd slice holds the rows equal to a cut, so a mass of
-        tied rows, which the sample is bound to hit, gets a slice of its own.
-        """
+    def _cut(self, large_groups: list[Row]) -> tuple[Column, DataFrame]:
+        """Whether a row's group is sliced, and the rows with their slices."""
         keys = self._rows.select(self._group, *self._order)
         key = F.struct(*keys.columns)
         names = [name for name, _ in large_groups]
@@ -92,7 +93,7 @@ class SlicedGroups:
         cuts = F.sort_array(
             F.from_json(F.lit(f"[{','.join(hits)}]"), f"array<{keys.schema.simpleString()}>")
         )
-        return is_sliced, _slice_of(key, cuts, len(hits))
+        return is_sliced, _with_slices(self._rows, F.when(is_sliced, key), cuts, len(hits))
 
     def running_totals(self, measures: Mapping[str, Column]) -> DataFrame:
         """Add `running_<name>` and `group_<name>` for every measure, which must not be null.
@@ -104,7 +105,7 @@ class SlicedGroups:
         whole_slice = up_to_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         if not self.has_slices:
             frames = {"running": up_to_row, "group": whole_slice}
-            return self._rows.withColumns(
+            return self._rows.withColumn("_part", F.hash(self._group)).withColumns(
                 {
                     f"{kind}_{name}": F.sum(measure).over(frame)
                     for name, measure in measures.items()
@@ -113,9 +114,9 @@ class SlicedGroups:
             )
 
         # Tied rows take their totals from the slice table alone, so they need not meet in a task.
-        sliced = self._rows.withColumn("_slice", F.when(self.is_sliced, self._slice))
         all_tied = F.col("_slice") % 2 == 1
-        rows = sliced.withColumn("_spread", F.when(all_tied, F.spark_partition_id()))
+        spread = F.when(all_tied, F.spark_partition_id())
+        rows = self._sliced.withColumn("_part", F.hash(self._group, "_slice", spread))
         local, totals = {}, {}
         for name, measure in measures.items():
             running, whole = f"running_{name}", f"group_{name}"
@@ -133,8 +134,7 @@ class SlicedGroups:
     def _slice_totals(self, measures: Mapping[str, Column]) -> DataFrame:
         """Per slice of a large group: what its rows carry in, and the total of the group."""
         sums = (
-            self._rows.where(self.is_sliced)
-            .withColumn("_slice", self._slice)
+            self._sliced.where(self.is_sliced)
             .groupBy(self._group, "_slice")
             .agg(*[F.sum(measure).alias(f"_own_{name}") for name, measure in measures.items()])
         )

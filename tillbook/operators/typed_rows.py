@@ -4,20 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.days import parse_day
-from tillbook.functions.money import to_money
+from tillbook.functions.expressions import evaluated_once
+from tillbook.functions.money import to_cents
 
 # The account under which tills book all shoppers who do not identify themselves.
 GUEST_ACCOUNT = "CU000000000"
 
 
-def typed_rows(transactions: DataFrame, *required: str) -> DataFrame:
-    """Add the parsed `transaction_date` and the exact amount `money` to raw transactions.
+def priced_rows(transactions: DataFrame, *required: str) -> DataFrame:
+    """Add the exact amount in `cents` to raw transactions.
 
     Rows with a null in any `required` column, be it a raw or an added one, are left out.
     """
-    rows = transactions.withColumns(
-        {"transaction_date": parse_day("date"), "money": to_money("amount")}
-    )
+    rows = transactions.withColumn("cents", to_cents("amount"))
     for column in required:
         rows = rows.where(F.col(column).isNotNull())
     return rows
+
+
+def typed_rows(transactions: DataFrame, *required: str) -> DataFrame:
+    """Like `priced_rows`, and add the parsed `transaction_date` as well."""
+    dated = transactions.withColumn("transaction_date", evaluated_once(parse_day("date")))
+    return priced_rows(dated, *required)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.days import month_of
-from tillbook.functions.money import ratio
+from tillbook.functions.money import as_amount, ratio
 from tillbook.operators.clipping import sigma_clip
 from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.ranking import (
@@ -17,49 +17,49 @@ from tillbook.operators.ranking import (
     value_at_share,
     value_counts,
 )
-from tillbook.operators.typed_rows import typed_rows
+from tillbook.operators.typed_rows import priced_rows, typed_rows
 from tillbook.workspace import materialize, materialize_measured
 
 
 def _purchases(transactions: DataFrame) -> DataFrame:
-    return typed_rows(transactions, "category_id").where(F.col("money") > 0)
+    return priced_rows(transactions, "category_id").where(F.col("cents") > 0)
 
 
 def amount_statistics(transactions: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and percentiles, refunds included."""
     mean = ratio("group_sum", "group_rows")
-    squares = F.sum(F.col("copies") * (F.col("money").cast("double") - mean) ** 2)
+    squares = F.sum(F.col("copies") * ((F.col("cents") - mean) / 100) ** 2)
     return (
-        distribution(typed_rows(transactions, "money"), "category_id", "money")
+        distribution(priced_rows(transactions, "cents"), "category_id", "cents")
         .groupBy("category_id")
         .agg(
             F.sum("copies").alias("amount_count"),
-            F.max(mean).alias("mean_amount"),
+            F.max(mean / 100).alias("mean_amount"),
             F.sqrt(ratio(squares, F.sum("copies") - 1)).alias("stddev_amount"),
-            F.min("money").cast("double").alias("min_amount"),
-            *[percentile("money", percent).alias(f"p{percent}") for percent in (50, 90, 99)],
-            F.max("money").cast("double").alias("max_amount"),
+            as_amount(F.min("cents")).alias("min_amount"),
+            *[(percentile("cents", part) / 100).alias(f"p{part}") for part in (50, 90, 99)],
+            as_amount(F.max("cents")).alias("max_amount"),
         )
     )
 
 
 def outliers(transactions: DataFrame) -> DataFrame:
-    """Purchases above their category's `fence`: three interquartile ranges over the top quartile."""
+    """Purchases above their category's `fence`: 3 interquartile ranges over the top quartile."""
     purchases = _purchases(transactions)
-    lower, upper = value_at_share("money", 1, 4), value_at_share("money", 3, 4)
+    lower, upper = value_at_share("cents", 1, 4), value_at_share("cents", 3, 4)
     fences = (
-        distribution(purchases, "category_id", "money")
+        distribution(purchases, "category_id", "cents")
         .groupBy("category_id")
         .agg((upper + 3 * (upper - lower)).alias("fence"))
     )
     fenced = lookup_join(purchases, materialize_measured(fences, "fences"), ["category_id"])
-    return fenced.where(F.col("money") > F.col("fence")).select(
+    return fenced.where(F.col("cents") > F.col("fence")).select(
         "transaction_id",
-        F.col("money").cast("double").alias("amount"),
+        as_amount().alias("amount"),
         "date",
         "category_id",
         "customer_id",
-        F.col("fence").cast("double"),
+        as_amount("fence").alias("fence"),
     )
 
 
@@ -68,21 +68,21 @@ def largest_per_month(transactions: DataFrame, count: int = 3) -> DataFrame:
 
     Amounts are ranked rather than transactions, so any number of ties stays spread over tasks.
     """
-    group, amount = ["month", "category_id"], ["month", "category_id", "money"]
+    group, amount = ["month", "category_id"], ["month", "category_id", "cents"]
     rows = typed_rows(transactions, "category_id").select(
         month_of("transaction_date").alias("month"),
         "category_id",
-        "money",
+        "cents",
         "transaction_id",
         "transaction_date",
         "customer_id",
     )
-    top = leaders(rows.select(*amount).distinct().dropna(), group, [F.desc("money")], count, "place")
-    top = materialize_measured(top, "amounts")
+    amounts = rows.select(*amount).distinct().dropna()
+    top = materialize_measured(leaders(amounts, group, [F.desc("cents")], count, "place"), "top")
     join = join_for(top)
     candidates = materialize(join(rows, top.rows, amount, "left_semi").distinct(), "candidates")
 
-    down_to_here = F.sum("count").over(Window.partitionBy(*group).orderBy(F.desc("money")))
+    down_to_here = F.sum("count").over(Window.partitionBy(*group).orderBy(F.desc("cents")))
     ranks = (
         candidates.groupBy(*amount)
         .count()
@@ -95,7 +95,7 @@ def largest_per_month(transactions: DataFrame, count: int = 3) -> DataFrame:
         "transaction_id",
         "transaction_date",
         "customer_id",
-        F.col("money").cast("double").alias("amount"),
+        as_amount().alias("amount"),
     )
 
 
@@ -105,7 +105,7 @@ def clipped_averages(transactions: DataFrame, limit: float = 4.0) -> DataFrame:
     An amount is extreme if it lies over `limit` population standard deviations from the mean of
     the remaining ones. `rounds` counts the times that any were discarded.
     """
-    cents = _purchases(transactions).withColumn("value", (F.col("money") * 100).cast("bigint"))
+    cents = _purchases(transactions).withColumnRenamed("cents", "value")
     clipped = sigma_clip(value_counts(cents, "category_id", "value").rows, "category_id", limit)
     return clipped.select(
         "category_id",

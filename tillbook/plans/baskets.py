@@ -89,8 +89,8 @@ def frequent_sets(
 
 def flow_rank(transactions: DataFrame, guest: str = GUEST_ACCOUNT) -> DataFrame:
     """Rank categories by the PageRank of the flow from each basket to its customer's next one."""
-    by_day = Window.partitionBy("customer_id").orderBy("transaction_date")
-    steps = _baskets(transactions, guest).select("items", F.lead("items").over(by_day).alias("next"))
+    next_items = F.lead("items").over(Window.partitionBy("customer_id").orderBy("transaction_date"))
+    steps = _baskets(transactions, guest).select("items", next_items.alias("next"))
 
     # A customer's last basket leads nowhere, but its categories still belong to the graph.
     flows = (

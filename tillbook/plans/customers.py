@@ -5,17 +5,18 @@ to one row per day, month or category, or slices the account, before a task sees
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.functions.days import DayRange, month_of
-from tillbook.functions.money import or_zero, ratio
+from tillbook.functions.days import DayRange, day_block, days_in_block, month_of
+from tillbook.functions.money import as_money, or_zero, ratio, sum_money
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.ranking import distribution, leaders, value_at_share
 from tillbook.operators.running import SlicedGroups
-from tillbook.operators.typed_rows import typed_rows
+from tillbook.operators.typed_rows import priced_rows, typed_rows
 from tillbook.workspace import materialize, materialize_measured
 
 _VISIT = ("customer_id", "transaction_date")
@@ -33,25 +34,30 @@ def shopping_days(transactions: DataFrame) -> DataFrame:
 
 def summaries(transactions: DataFrame) -> DataFrame:
     """One lifetime summary per customer: totals, active days and the favourite category."""
-    # One scan gives each customer a row per day and a row per category.
+    # One scan gives each customer a row per block of days and a row per category.
+    customer, category = F.col("customer_id"), F.col("category_id")
+    per_category = F.grouping(category) == 0
     cells = (
         typed_rows(transactions, "customer_id")
-        .groupingSets([_VISIT, ("customer_id", "category_id")], *_VISIT, "category_id")
+        .withColumn("block", day_block())
+        .groupingSets([[customer, "block"], [customer, category]], customer, "block", category)
         .agg(
-            (F.grouping("category_id") == 0).alias("per_category"),
             F.count("*").alias("rows"),
-            F.count("transaction_id").alias("ids"),
-            F.sum("money").alias("spent"),
+            F.min("transaction_date").alias("first_day"),
+            F.max("transaction_date").alias("last_day"),
+            F.when(~per_category, F.count("transaction_id")).alias("ids"),
+            F.when(~per_category, sum_money()).alias("spent"),
+            F.when(~per_category, days_in_block()).alias("days"),
         )
     )
-    per_category, category = F.col("per_category"), F.col("category_id")
-    preference = F.when(category.isNotNull(), F.struct(-F.col("rows"), category))
+    # Most rows, then smallest id, as one number: with a struct Spark would sort all the cells.
+    preference = category - F.col("rows").cast("decimal(16,0)") * Decimal(2**64)
     return cells.groupBy("customer_id").agg(
-        F.sum(F.when(per_category, F.col("ids"))).alias("transaction_count"),
-        F.sum(F.when(per_category, F.col("spent"))).cast("double").alias("total_amount"),
-        F.min("transaction_date").alias("first_day"),
-        F.max("transaction_date").alias("last_day"),
-        F.count("transaction_date").alias("active_days"),
+        F.sum("ids").alias("transaction_count"),
+        F.sum("spent").cast("double").alias("total_amount"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.sum("days").alias("active_days"),
         F.count(category).alias("categories"),
         F.min_by(category, preference).alias("favourite_category_id"),
     )
@@ -63,16 +69,21 @@ def rfm_scores(transactions: DataFrame, as_of: date) -> DataFrame:
     A customer passes one fifth of the others exactly by beating the value at that fifth, so four
     exact cut values per measure replace a ranking of all customers.
     """
-    customers = (
+    blocks = (
         typed_rows(transactions, "customer_id")
         .where(F.col("transaction_date") <= as_of)
-        .groupBy("customer_id")
+        .groupBy("customer_id", day_block())
         .agg(
-            F.datediff(F.lit(as_of), F.max("transaction_date")).alias("recency_days"),
-            F.count_distinct("transaction_date").alias("frequency"),
-            or_zero(F.sum("money")).alias("monetary"),
+            F.max("transaction_date").alias("last_day"),
+            days_in_block().alias("days"),
+            sum_money().alias("spent"),
         )
     )
+    customers = blocks.groupBy("customer_id").agg(
+        F.datediff(F.lit(as_of), F.max("last_day")).alias("recency_days"),
+        F.sum("days").alias("frequency"),
+        or_zero(F.sum("spent")).alias("monetary"),
+    )
     customers = materialize(customers, "customers")
     merits = {
         "r_score": -F.col("recency_days"),
@@ -94,7 +105,7 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     months = (
         typed_rows(transactions, *_VISIT)
         .groupBy("customer_id", month_of("transaction_date").alias("month"))
-        .agg(F.sum("money").alias("spent"))
+        .agg(sum_money().alias("spent"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
@@ -116,10 +127,10 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
 def running_spend(transactions: DataFrame) -> DataFrame:
     """Every dated transaction with its customer's spend so far and days since they last shopped."""
     rows = typed_rows(transactions, *_VISIT).select(
-        *_VISIT, "transaction_id", "amount", "money", F.unix_date("transaction_date").alias("day")
+        *_VISIT, "transaction_id", "amount", "cents", F.unix_date("transaction_date").alias("day")
     )
     customers = SlicedGroups(rows, "customer_id", ["day", "transaction_id"])
-    running = customers.running_totals({"rows": F.lit(1), "amount": or_zero("money")})
+    running = customers.running_totals({"rows": F.lit(1), "amount": as_money(or_zero("cents"))})
 
     earlier_days = customers.window.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     running = running.withColumn("previous_day", F.max("transaction_date").over(earlier_days))
@@ -142,9 +153,9 @@ def running_spend(transactions: DataFrame) -> DataFrame:
 def top_per_category(transactions: DataFrame, count: int = 10) -> DataFrame:
     """Each category's biggest customers and their share of its sales, anonymous ones included."""
     spends = (
-        typed_rows(transactions, "category_id")
+        priced_rows(transactions, "category_id")
         .groupBy("category_id", "customer_id")
-        .agg(or_zero(F.sum("money")).alias("spend"))
+        .agg(or_zero(sum_money()).alias("spend"))
     )
     totals = spends.groupBy("category_id").agg(F.sum("spend").alias("category_total"))
 
@@ -209,8 +220,9 @@ def linked_accounts(transactions: DataFrame) -> DataFrame:
         .drop("largest")
     )
     links = lookup_join(bookings, materialize_measured(rebooked, "rebooked"), ["transaction_id"])
-    members = materialize_measured(connected_components(links, "customer_id", "smallest"), "members")
-    sized = join_for(members)(members.rows, members.rows.groupBy("component").count(), ["component"])
+    members = materialize_measured(connected_components(links, "customer_id", "smallest"), "groups")
+    sizes = members.rows.groupBy("component").count()
+    sized = join_for(members)(members.rows, sizes, ["component"])
 
     accounts = bookings.select("customer_id").distinct()
     return accounts.join(sized, F.col("customer_id") == F.col("node"), "left").select(

@@ -53,7 +53,9 @@ def versions(loads: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_name_then(transactions: DataFrame, dimension: DataFrame, loads: DataFrame) -> DataFrame:
+def sales_by_name_then(
+    transactions: DataFrame, dimension: DataFrame, loads: DataFrame
+) -> DataFrame:
     """Monthly sales under the name that each category had on the day of sale.
 
     Daily totals and names are merged into one timeline per category, along which the latest name

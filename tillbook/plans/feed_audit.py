@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.days import landed_day, month_of
-from tillbook.functions.money import or_zero, ratio
+from tillbook.functions.money import as_money, or_zero, ratio, sum_money
 from tillbook.operators.curation import known_categories
 from tillbook.operators.joins import lookup_join
-from tillbook.operators.typed_rows import GUEST_ACCOUNT, typed_rows
+from tillbook.operators.typed_rows import GUEST_ACCOUNT, priced_rows, typed_rows
 from tillbook.schemas import RECORD_FIELDS
-from tillbook.workspace import materialize_measured
+from tillbook.workspace import materialize, materialize_measured
 
 
 def _month() -> Column:
@@ -17,7 +17,7 @@ def _month() -> Column:
 
 
 def _total(money: Column, name: str) -> Column:
-    return or_zero(F.sum(money)).cast("double").alias(name)
+    return or_zero(money).cast("double").alias(name)
 
 
 def unmatched_categories(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def unmatched_categories(transactions: DataFrame, dimension: DataFrame) -> DataF
         .agg(
             F.count("*").alias("dropped_rows"),
             F.count("transaction_id").alias("dropped_transactions"),
-            F.sum("money").cast("double").alias("dropped_amount"),
+            sum_money().cast("double").alias("dropped_amount"),
             F.min("transaction_date").alias("first_day"),
             F.max("transaction_date").alias("last_day"),
         )
@@ -63,14 +63,18 @@ def column_profile(transactions: DataFrame) -> DataFrame:
 def resend_inflation(transactions: DataFrame) -> DataFrame:
     """How far resent records inflate monthly category totals. Rows without an id are no resends."""
     records = typed_rows(transactions.groupBy(*RECORD_FIELDS).agg(F.count("*").alias("copies")))
-    copies, money = F.col("copies"), F.col("money")
-    genuine = F.when(F.col("transaction_id").isNull(), copies).otherwise(1)
-    return records.groupBy(_month(), "category_id").agg(
-        F.sum(copies).alias("all_rows"),
-        _total(money * copies, "all_amount"),
-        F.sum(genuine).alias("clean_rows"),
-        _total(money * genuine, "clean_amount"),
-        _total(money * (copies - genuine), "inflation"),
+    copies, genuine, money = F.col("copies"), F.col("genuine"), F.col("money")
+    alike = (
+        records.withColumn("genuine", F.when(F.col("transaction_id").isNull(), copies).otherwise(1))
+        .groupBy(_month(), "category_id", copies, genuine)
+        .agg(F.count("*").alias("records"), sum_money().alias("money"))
+    )
+    return alike.groupBy("month", "category_id").agg(
+        F.sum(F.col("records") * copies).alias("all_rows"),
+        _total(F.sum(money * copies), "all_amount"),
+        F.sum(F.col("records") * genuine).alias("clean_rows"),
+        _total(F.sum(money * genuine), "clean_amount"),
+        _total(F.sum(money * (copies - genuine)), "inflation"),
     )
 
 
@@ -79,10 +83,10 @@ def double_charges(transactions: DataFrame, guest: str = GUEST_ACCOUNT) -> DataF
 
     A plain count first finds the few purchases with several rows; only their ids are compared.
     """
-    purchase = ["customer_id", "transaction_date", "category_id", "money"]
+    purchase = ["customer_id", "transaction_date", "category_id", "cents"]
     charges = (
         typed_rows(transactions, "transaction_id", "category_id", "transaction_date")
-        .where((F.col("customer_id") != guest) & (F.col("money") > 0))
+        .where((F.col("customer_id") != guest) & (F.col("cents") > 0))
         .select(*purchase, "transaction_id")
     )
     repeated = charges.groupBy(*purchase).count().where(F.col("count") > 1).drop("count")
@@ -92,22 +96,47 @@ def double_charges(transactions: DataFrame, guest: str = GUEST_ACCOUNT) -> DataF
         .groupBy(*purchase)
         .agg(F.count("*").alias("charges"), F.min("transaction_id").alias("first_transaction_id"))
         .where(F.col("charges") > 1)
-        .withColumn("overcharge", (F.col("money") * (F.col("charges") - 1)).cast("double"))
-        .withColumnRenamed("money", "amount")
+        .select(
+            "customer_id",
+            "transaction_date",
+            "category_id",
+            as_money().alias("amount"),
+            "charges",
+            "first_transaction_id",
+            (as_money() * (F.col("charges") - 1)).cast("double").alias("overcharge"),
+        )
+    )
+
+
+def customer_id_variants(transactions: DataFrame) -> DataFrame:
+    """Ids that differ only in case or outer spaces from an `account_id` that the feed also has.
+
+    Analyses compare ids verbatim, so each of these splits one customer's history in two.
+    """
+    customer, account = F.col("customer_id"), F.col("account_id")
+    spellings = (
+        priced_rows(transactions, "customer_id")
+        .groupBy(customer)
+        .agg(F.count("*").alias("row_count"), _total(sum_money(), "total_amount"))
+        .withColumn("account_id", F.upper(F.trim(customer)))
     )
+    spellings = materialize(spellings, "spellings")
+    accounts = spellings.where(customer == account).select(account)
+    variants = spellings.where(customer != account).join(accounts, "account_id")
+    return variants.select(customer, account, "row_count", "total_amount")
 
 
 def refund_rates(transactions: DataFrame) -> DataFrame:
     """Gross sales and refunds per month and category, which the curated totals show only net."""
-    money = F.col("money")
+    cents = F.col("cents")
     return (
         typed_rows(transactions, "transaction_date", "category_id")
         .groupBy(_month(), "category_id")
         .agg(
-            F.count_if(money > 0).alias("purchases"),
-            F.count_if(money < 0).alias("refunds"),
-            _total(F.when(money > 0, money), "gross_sales"),
-            _total(F.when(money < 0, F.abs(money)), "refunded"),
+            F.count_if(cents > 0).alias("purchases"),
+            F.count_if(cents < 0).alias("refunds"),
+            _total(sum_money(F.when(cents > 0, cents)), "gross_sales"),
+            _total(sum_money(F.when(cents < 0, -cents)), "refunded"),
         )
         .withColumn("refund_rate", ratio("refunded", "gross_sales"))
     )
@@ -128,14 +157,14 @@ def arrival_delays(transactions: DataFrame) -> DataFrame:
 
 def restatements(transactions: DataFrame) -> DataFrame:
     """How rows that landed after their month had ended changed that month's category figures."""
-    is_late, money = landed_day() > F.last_day("transaction_date"), F.col("money")
+    is_late, cents = landed_day() > F.last_day("transaction_date"), F.col("cents")
     return (
         typed_rows(transactions, "transaction_date")
         .groupBy(_month(), "category_id")
         .agg(
-            _total(F.when(~is_late, money), "reported_amount"),
-            _total(F.when(is_late, money), "late_amount"),
-            _total(money, "final_amount"),
+            _total(sum_money(F.when(~is_late, cents)), "reported_amount"),
+            _total(sum_money(F.when(is_late, cents)), "late_amount"),
+            _total(sum_money(), "final_amount"),
             F.count_if(is_late).alias("late_rows"),
             F.max("landed_at").alias("last_landed_at"),
         )

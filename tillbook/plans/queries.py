@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.days import PUBLISHED_DAYS
-from tillbook.operators import curation
+from tillbook.operators import curation, versions
 from tillbook.plans import (
     amounts,
     baskets,
@@ -31,6 +31,12 @@ def daily_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).curated
 
 
+def corrected_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated rows as they are once resends count once and corrections replace originals."""
+    data = Dataset(spark, data_dir)
+    return curation.curate(versions.corrected(data.transactions), data.dimension)
+
+
 def curated_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten curated rows."""
     return curation.preview(Dataset(spark, data_dir).curated)
@@ -172,6 +178,11 @@ def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.double_charges(Dataset(spark, data_dir).transactions)
 
 
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled customer ids, the accounts that they belong to and the sales booked on them."""
+    return feed_audit.customer_id_variants(Dataset(spark, data_dir).transactions)
+
+
 def monthly_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each category's monthly gross sales is refunded."""
     return feed_audit.refund_rates(Dataset(spark, data_dir).transactions)

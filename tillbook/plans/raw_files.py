@@ -35,7 +35,7 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 
 def field_variants(lines: DataFrame) -> DataFrame:
-    """Every top-level field and JSON type in the feed, when it was seen, and the type to declare."""
+    """Every top-level field and JSON type in the feed, when it came, and the type to declare."""
     shape = F.col("shape")
     shapes = lines.groupBy(json_text.shape(F.col("line_text")).alias("shape")).agg(
         F.count("*").alias("line_count"),
@@ -90,7 +90,8 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     SHA-256 of each line together with its position.
     """
     suspects = _files_alike(lines, _wide_sum(F.xxhash64("line_text"))).select("source_file")
-    digests = lookup_join(lines, materialize_measured(suspects, "suspects"), ["source_file"]).select(
+    their_lines = lookup_join(lines, materialize_measured(suspects, "suspects"), ["source_file"])
+    digests = their_lines.select(
         "source_file", "line_no", "landed_at", F.sha2("line_text", 256).alias("digest")
     )
     numbered = number_rows(materialize_measured(digests, "digests"), ["line_no"], "source_file")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero, to_money
+from tillbook.functions.money import or_zero, sum_money, to_cents
 from tillbook.operators.curation import category_names, daily_totals
 from tillbook.schemas import WAREHOUSE_KEY
 from tillbook.sources.raw_json import parse_lines
@@ -41,13 +41,13 @@ def account_for_lines(lines: DataFrame, dimension: DataFrame) -> DataFrame:
 def _sums_of(side: str) -> list[Column]:
     on_side = F.col("side") == side
     return [
-        F.sum(F.when(on_side, to_money("total_amount"))).alias(f"{side}_amount"),
+        sum_money(F.when(on_side, to_cents("total_amount"))).alias(f"{side}_amount"),
         F.sum(F.when(on_side, F.col("transaction_count"))).alias(f"{side}_count"),
     ]
 
 
 def compare_totals(curated: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """Per day and category id, whether the warehouse is `equal`, `differs`, `missing` or `extra`."""
+    """Both sides per day and category id, with a `status`: equal, differs, missing or extra."""
     sums = (
         curated.withColumn("side", F.lit("curated"))
         .unionByName(warehouse.withColumn("side", F.lit("warehouse")))

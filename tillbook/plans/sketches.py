@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.days import month_of
+from tillbook.functions.money import as_amount
 from tillbook.operators.curation import known_categories
 from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.typed_rows import typed_rows
@@ -84,14 +85,14 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of amounts per month and category."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx(
-        F.col("money").cast("double"), [percent / 100 for percent in percents], _QUANTILE_ACCURACY
+        "cents", [percent / 100 for percent in percents], _QUANTILE_ACCURACY
     )
     return (
-        typed_rows(transactions, "category_id", "transaction_date", "money")
+        typed_rows(transactions, "category_id", "transaction_date", "cents")
         .groupBy(_month(), "category_id")
         .agg(
             F.count("*").alias("amount_count"),
-            *[quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)],
+            *[as_amount(quantiles[at]).alias(f"p{percent}") for at, percent in enumerate(percents)],
         )
     )
 

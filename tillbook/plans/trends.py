@@ -41,7 +41,7 @@ def daily_series(curated: DataFrame, span: DayRange, active_in: DayRange) -> Dat
 
 
 def moving_sales(curated: DataFrame, year: DayRange) -> DataFrame:
-    """Daily sales with their trailing 7-day and 28-day averages and the total of the year so far."""
+    """Daily sales with their trailing 7-day and 28-day averages and the year's total so far."""
     last_7, last_28 = (_series().rowsBetween(1 - days, 0) for days in (7, 28))
     this_year = F.when(year.holds(), F.col("sales"))
     series = daily_series(curated, year.reaching_back(27), active_in=year).select(

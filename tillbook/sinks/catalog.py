@@ -86,8 +86,8 @@ def rewrite_table(rows: DataFrame, table: str) -> None:
     description = describe(spark, table)
     if description.get("partition_columns") or description.get("provider", "").lower() != "parquet":
         raise ValueError(f"Only an unpartitioned Parquet table can be rewritten, unlike {table}")
-    parent = description["location"].rstrip("/").rpartition("/")[0]
-    location = f"{parent}/{unique_name(description['table_name'])}"
+    earlier = description["location"].rstrip("/")
+    location = f"{earlier.rpartition('/')[0]}/{unique_name(description['table_name'])}"
     rows.to(spark.table(table).schema).write.parquet(location)
     point_table_at(spark, table, location)
-    log.info("%s moved to %s; its earlier rows stay in %s", table, location, description["location"])
+    log.info("%s moved to %s; its earlier rows stay in %s", table, location, earlier)

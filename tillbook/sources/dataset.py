@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.functions.days import PUBLISHED_DAYS, DayRange
-from tillbook.operators.curation import curate
+from tillbook.operators.curation import curate, curate_days
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class Dataset:
 
     def curated_in(self, days: DayRange) -> DataFrame:
         """The curated rows of some days, for which only those days' part of the feed is read."""
-        return curate(self.transactions.where(days.holds_text()), self.dimension)
+        return curate_days(self.transactions, self.dimension, days)
 
     @property
     def published(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.filesystem import qualified
 from tillbook.functions import json_text
+from tillbook.functions.expressions import evaluated_once
 
 _DECLARED_TYPES = {
     "transaction_id": "string",
@@ -72,9 +73,8 @@ def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
         fields[name] = F.when(fits, record[name]).otherwise(read(reread[name]))
         mistyped |= json_text.is_given(reread[name]) & read(reread[name]).isNull()
 
-    # Behind a generator a line is parsed once; a plain column would be copied into every filter.
     parsed = flagged.withColumn(
-        "_record", F.explode(F.array(json_text.parse_object(line, **_DECLARED_TYPES)))
+        "_record", evaluated_once(json_text.parse_object(line, **_DECLARED_TYPES))
     ).withColumns(
         {"_is_object": json_text.is_one_object(line, record), "_reread": F.when(~fits, variants)}
     )

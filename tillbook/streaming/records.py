@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import as_money
 from tillbook.operators.typed_rows import typed_rows
 from tillbook.schemas import RECORD_FIELDS
 from tillbook.sources.raw_json import parse_lines
@@ -61,32 +62,32 @@ def refund_matches(transactions: DataFrame, max_days: int = 30) -> DataFrame:
     rows = typed_rows(
         transactions, "transaction_id", "customer_id", "category_id", "transaction_date"
     )
-    alike = ["customer_id", "category_id", "amount"]
+    alike = ["customer_id", "category_id"]
 
     def side(name: str, belongs: Column) -> DataFrame:
         records = rows.where(belongs).select(
             F.col("transaction_id").alias(f"{name}_id"),
             F.col("transaction_date").alias(f"{name}_date"),
-            "customer_id",
-            "category_id",
-            F.abs("money").alias("amount"),
+            *alike,
+            F.abs("cents").alias("cents"),
         )
         return _thin_out(records).dropDuplicates()
 
     def period(day: Column | str) -> Column:
         return F.floor(F.unix_date(day) / (max_days + 1))
 
-    purchases = side("purchase", F.col("money") > 0).withColumns(
+    purchases = side("purchase", F.col("cents") > 0).withColumns(
         {"period": period("purchase_date"), "salt": F.pmod(F.hash("purchase_id"), _PURCHASE_SALTS)}
     )
     periods = F.sequence(period(F.date_sub("refund_date", max_days)), period("refund_date"))
     refunds = (
-        side("refund", F.col("money") < 0)
+        side("refund", F.col("cents") < 0)
         .withColumn("period", F.explode(periods))
         .withColumn("salt", F.explode(F.lit(list(range(_PURCHASE_SALTS)))))
     )
     return (
-        refunds.join(purchases, [*alike, "period", "salt"])
+        refunds.join(purchases, [*alike, "cents", "period", "salt"])
         .where(F.datediff("refund_date", "purchase_date").between(0, max_days))
-        .select("refund_id", "refund_date", "purchase_id", "purchase_date", *alike)
+        .withColumn("amount", as_money())
+        .select("refund_id", "refund_date", "purchase_id", "purchase_date", *alike, "amount")
     )

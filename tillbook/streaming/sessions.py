@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.money import sum_money
 from tillbook.operators.typed_rows import typed_rows
 from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.streaming.runner import StreamRun
 
+MAX_GAP_DAYS = 7
+
 
 def _single_days(transactions: DataFrame) -> DataFrame:
     day = F.col("transaction_date")
     return (
         typed_rows(transactions, "customer_id", "transaction_date")
         .groupBy("customer_id", day.alias("first_day"))
-        .agg(F.count("*").alias("row_count"), F.sum("money").alias("total_amount"))
+        .agg(F.count("*").alias("row_count"), sum_money().alias("total_amount"))
         .withColumn("last_day", F.col("first_day"))
     )
 
@@ -45,7 +48,7 @@ def _merge_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
     )
 
 
-def session_table(spark: SparkSession, path: str, max_gap_days: int = 7) -> KeyedTable:
+def session_table(spark: SparkSession, path: str, max_gap_days: int = MAX_GAP_DAYS) -> KeyedTable:
     """The table at `path` of all sessions, open ones included, with exact totals."""
     return KeyedTable(spark, path, "customer_id", partial(_merge_spells, max_gap_days=max_gap_days))
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.filesystem import read_note, write_note
 from tillbook.functions.days import landed_day
-from tillbook.functions.money import ratio
+from tillbook.functions.money import ratio, sum_money
 from tillbook.operators.curation import category_names, daily_totals, known_categories, name_totals
 from tillbook.operators.typed_rows import typed_rows
 from tillbook.sinks.curated_folder import on_days, replace_days
@@ -30,7 +30,8 @@ def _store_changed_days(totals: DataFrame, dimension: DataFrame, curated_path: s
     lines: dict[date | None, int] = dict(totals.groupBy("transaction_date").sum("lines").collect())
     written = read_note(spark, note_path) or {}
     changed = {day for day, count in lines.items() if written.get(str(day)) != count}
-    replace_days(name_totals(totals.where(on_days(changed)), dimension), curated_path, changed)
+    curated = name_totals(totals.where(on_days(changed)), category_names(dimension))
+    replace_days(curated, curated_path, changed)
     write_note(spark, note_path, {str(day): count for day, count in lines.items()})
 
 
@@ -70,7 +71,7 @@ def start_closed_days(
         rows.where(is_dated)
         .groupBy("transaction_date", "category_id")
         .agg(
-            F.sum(F.when(~is_late, F.col("money"))).cast("double").alias("total_amount"),
+            sum_money(F.when(~is_late, F.col("cents"))).cast("double").alias("total_amount"),
             F.count(F.when(~is_late, F.col("transaction_id"))).alias("transaction_count"),
             F.count_if(is_late).alias("late_rows"),
         )
