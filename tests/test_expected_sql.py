@@ -61,6 +61,7 @@ def test_on_a_full_year(spark, small_dir, name):
         "raw_column_profile",
         "run_reconciliation",
         "stream_curate_transactions",
+        "stream_refund_matches",
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name):
@@ -73,6 +74,7 @@ def test_on_empty_tables(spark, empty_dir, name):
     [
         "daily_category_totals",
         "enrich_transactions",
+        "stream_refund_matches",
         "unmatched_category_audit",
         "upsert_corrected_transactions",
         "upsert_curated_into_warehouse",

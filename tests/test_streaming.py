@@ -19,7 +19,7 @@ from tillbook.sinks.curated_folder import read_folder
 from tillbook.sinks.snapshots import SnapshotTable
 from tillbook.sources.raw_json import stream_lines
 from tillbook.sources.replay import replay_table, stream_table
-from tillbook.streaming import records, sessions, totals
+from tillbook.streaming import records, refunds, sessions, totals
 from tillbook.streaming.runner import StreamRun, wait_for
 
 
@@ -155,7 +155,17 @@ def test_a_refund_matches_purchases_that_land_before_or_after_it(spark, feed):
     late = [refund, sale("oldest", 5.001), sale("next day", 5.0, "2024-04-01"), sale("other", 6.0)]
     feed.deliver(
         [early, late],
-        lambda rows: [feed.run.append_to_folder(records.refund_matches(rows), feed.output)],
+        lambda rows: [refunds.start_refund_matching(rows, feed.output, feed.run)],
     )
     matched = spark.read.parquet(feed.output).select("purchase_id")
     assert_rows(matched, [("same day",), ("oldest",)])
+
+
+def test_a_refund_reaches_back_over_two_month_ends_and_resent_purchases_add_nothing(spark, feed):
+    purchase = sale("january", 5.0, "2023-01-31")
+    waves = [[purchase], [sale("refund", -5.0, "2023-03-01")], [sale("undated", 5.0, None)]]
+    feed.deliver(
+        [*waves, [purchase]],
+        lambda rows: [refunds.start_refund_matching(rows, feed.output, feed.run)],
+    )
+    assert_rows(spark.read.parquet(feed.output).select("purchase_id", "batch"), [("january", 1)])

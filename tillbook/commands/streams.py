@@ -7,7 +7,7 @@ from tillbook.sinks.snapshots import SnapshotTable
 from tillbook.sources.dimension import DEFAULT_SCHEMA, read_dimension
 from tillbook.sources.raw_json import stream_lines
 from tillbook.sources.replay import stream_table
-from tillbook.streaming import records, sessions, totals
+from tillbook.streaming import records, refunds, sessions, totals
 from tillbook.streaming.runner import StreamRun, wait_for
 
 _FILES_PER_BATCH = 10_000
@@ -136,4 +136,4 @@ def stream_refunds(
     """Append each match of a refund with a purchase that it may reverse to a folder."""
     feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
     stream_run = StreamRun(checkpoint_path, interval)
-    wait_for(stream_run.append_to_folder(records.refund_matches(feed, max_days), output_path))
+    wait_for(refunds.start_refund_matching(feed, output_path, stream_run, max_days))

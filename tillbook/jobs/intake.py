@@ -15,6 +15,7 @@ from tillbook.functions.days import parse_day
 from tillbook.functions.money import to_cents
 from tillbook.operators.curation import flag_known
 from tillbook.schemas import RECORD_FIELDS
+from tillbook.session import unsorted_writes
 from tillbook.sources.raw_json import parse_lines
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,8 @@ def _write_split(rows: DataFrame, is_faulty: Column, path: str) -> Split:
     require_only(rows.sparkSession, path, "verdict=")
     judged = rows.withColumn("verdict", F.when(is_faulty, "faulty").otherwise("sound"))
     writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("verdict").parquet(path)
+    with unsorted_writes(rows.sparkSession):
+        writer.partitionBy("verdict").parquet(path)
 
     stored = rows.sparkSession.read.schema(judged.schema).parquet(path)
     counts = dict(stored.groupBy("verdict").count().collect())

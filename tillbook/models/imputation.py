@@ -15,7 +15,7 @@ from tillbook.operators.curation import flag_known
 from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.typed_rows import typed_rows
 from tillbook.schemas import RECORD_FIELDS
-from tillbook.workspace import materialize_measured
+from tillbook.workspace import materialize, materialize_measured
 
 # How many rows of the overall category mix are added to each customer's own.
 _PRIOR_ROWS = 10
@@ -77,8 +77,6 @@ def impute_categories(transactions: DataFrame, dimension: DataFrame, until: date
     rows = typed_rows(flag_known(transactions, dimension)).withColumn("band", _price_band())
     is_known, day = F.col("is_known"), F.col("transaction_date")
     role = F.when(is_known, "holdout").otherwise("imputed").alias("role")
-    predicted = _predict(
-        training=rows.where(is_known & (day <= until)),
-        targets=rows.where(~is_known | (day > until)).select(*RECORD_FIELDS, "band", role),
-    )
+    targets = rows.where(~is_known | (day > until)).select(*RECORD_FIELDS, "band", role)
+    predicted = _predict(rows.where(is_known & (day <= until)), materialize(targets, "targets"))
     return predicted.select(*RECORD_FIELDS, "role", "predicted_category_id")

@@ -22,7 +22,8 @@ def distribution(rows: DataFrame, group: str, value: str) -> DataFrame:
     `copies` counts the rows with that value and `running_rows` those up to and including it.
     `group_rows` and `group_sum` are the count and the sum of the whole group.
     """
-    groups = SlicedGroups(value_counts(rows, group, value), group, [value])
+    counts = value_counts(rows, group, value)
+    groups = SlicedGroups(counts.rows, group, [value], counts.row_count)
     weighted = F.col("copies").cast("decimal(15,0)") * F.col(value)
     return groups.running_totals({"rows": F.col("copies"), "sum": weighted})
 

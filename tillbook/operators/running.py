@@ -7,7 +7,6 @@ evenly they are spread, never the result.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -43,7 +42,8 @@ def _with_slices(rows: DataFrame, key: Column, cuts: Column, cut_count: int) ->
 class SlicedGroups:
     """Rows in groups, each in ascending `order` with nulls first, with the large groups sliced.
 
-    `table` is read several times, so materialize it if it is expensive to compute.
+    `rows` are read several times, so materialize them if they are expensive to compute. Giving
+    their `row_count`, or a number somewhat above it, saves one of those passes.
 
     Attributes:
         has_slices: whether any group is large.
@@ -51,11 +51,11 @@ class SlicedGroups:
         window: partitions the result of `running_totals` by group and slice without a shuffle.
     """
 
-    def __init__(self, table: DataFrame | Measured, group: str, order: Sequence[str]):
-        is_measured = isinstance(table, Measured)
-        self._rows = table.rows if is_measured else table
-        self._group, self._order = group, list(order)
-        large_groups = self._sample_large_groups(table.row_count if is_measured else table.count())
+    def __init__(
+        self, rows: DataFrame, group: str, order: Sequence[str], row_count: int | None = None
+    ):
+        self._rows, self._group, self._order = rows, group, list(order)
+        large_groups = self._sample_large_groups(rows.count() if row_count is None else row_count)
         self.has_slices = bool(large_groups)
         # `_part` is a hash. It leads because it sorts much faster than ids with a common prefix.
         if self.has_slices:
@@ -154,6 +154,7 @@ def number_rows(
 ) -> DataFrame:
     """Add `position`, counting from 1 in an order without ties, overall or within each group."""
     table = measure(table)
-    grouped = table if group else replace(table, rows=table.rows.withColumn("_all", F.lit(0)))
-    counted = SlicedGroups(grouped, group or "_all", order).running_totals({"rows": F.lit(1)})
+    rows = table.rows.withColumn("_all", F.lit(0))
+    groups = SlicedGroups(rows, group or "_all", order, table.row_count)
+    counted = groups.running_totals({"rows": F.lit(1)})
     return counted.select(*table.rows.columns, F.col("running_rows").alias("position"))

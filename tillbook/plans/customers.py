@@ -129,7 +129,7 @@ def running_spend(transactions: DataFrame) -> DataFrame:
     rows = typed_rows(transactions, *_VISIT).select(
         *_VISIT, "transaction_id", "amount", "cents", F.unix_date("transaction_date").alias("day")
     )
-    customers = SlicedGroups(rows, "customer_id", ["day", "transaction_id"])
+    customers = SlicedGroups(rows, "customer_id", ["day", "transaction_id"], transactions.count())
     running = customers.running_totals({"rows": F.lit(1), "amount": as_money(or_zero("cents"))})
 
     earlier_days = customers.window.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)

@@ -1,10 +1,13 @@
 """Creating a Spark session and reading or overriding its settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Files that a task keeps open at once. If it meets more partitions, it sorts its remaining rows.
+_OPEN_FILES = 32
+
 
 def create_session(app_name: str) -> SparkSession:
     """Return a session for a job. Master, memory and partition counts come from the cluster."""
@@ -34,3 +37,8 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task writes a few partitions side by side instead of sorting its rows."""
+    return overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)})

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.session import unsorted_writes
 from tillbook.sources.raw_json import read_lines, stream_lines
 from tillbook.workspace import scratch_path
 
@@ -22,7 +23,8 @@ def restore_raw_folder(lines: DataFrame) -> str:
     """
     raw_path = scratch_path(lines.sparkSession, "raw")
     folder = F.concat(F.lit("/"), F.regexp_extract("source_file", "^([^/]*)/", 1))
-    lines.select("line_text", folder.alias("folder")).write.partitionBy("folder").text(raw_path)
+    with unsorted_writes(lines.sparkSession):
+        lines.select("line_text", folder.alias("folder")).write.partitionBy("folder").text(raw_path)
     return raw_path
 
 

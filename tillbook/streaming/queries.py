@@ -8,7 +8,7 @@ from tillbook.sinks.curated_folder import read_folder
 from tillbook.sinks.snapshots import scratch_table
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.replay import replay_raw_files, replay_table
-from tillbook.streaming import records, sessions, totals
+from tillbook.streaming import records, refunds, sessions, totals
 from tillbook.streaming.runner import StreamRun, wait_for
 from tillbook.workspace import scratch_path
 
@@ -81,4 +81,6 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving refunds to the purchases that they may reverse, whichever lands first."""
-    return _appended(records.refund_matches(_transactions(Dataset(spark, data_dir))))
+    transactions, path = _transactions(Dataset(spark, data_dir)), scratch_path(spark, "matches")
+    wait_for(refunds.start_refund_matching(transactions, path, _new_run(spark)))
+    return spark.read.parquet(path).drop("batch")

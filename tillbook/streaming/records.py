@@ -1,24 +1,14 @@
-"""Streams of single records: typing raw lines, dropping resends and matching refunds.
-
-A copy or a purchase counts however late it lands, so the last two may forget nothing. Their state
-grows with the number of distinct records; `StreamRun.append_to_folder` keeps it in RocksDB, spread
-by key over all executors.
-"""
+"""Streams of single records: typing raw lines and dropping resends."""
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import as_money
-from tillbook.operators.typed_rows import typed_rows
 from tillbook.schemas import RECORD_FIELDS
 from tillbook.sources.raw_json import parse_lines
 
-# Ways to split purchases that are alike. It shapes saved state: change it only with a new one.
-_PURCHASE_SALTS = 8
-
 
 def as_transactions(lines: DataFrame) -> DataFrame:
     """Raw lines as rows of the till feed, which later jobs can read without parsing JSON again."""
@@ -41,7 +31,11 @@ def _thin_out(rows: DataFrame) -> DataFrame:
 
 
 def without_resends(transactions: DataFrame) -> DataFrame:
-    """Each record with an id once; corrections differ and so pass. Rows without an id all pass."""
+    """Each record with an id once; corrections differ and so pass. Rows without an id all pass.
+
+    A copy counts however late it lands, so the state grows with the number of distinct records.
+    `StreamRun.append_to_folder` keeps it in RocksDB, spread by key over all executors.
+    """
     records, has_id = transactions.select(*RECORD_FIELDS), F.col("transaction_id").isNotNull()
     # State compares bytes, so the two zeros and the many NaNs each need a single spelling.
     same_amount = F.nanvl(F.col("amount") + 0.0, F.lit(float("nan")))
@@ -50,44 +44,3 @@ def without_resends(transactions: DataFrame) -> DataFrame:
         _thin_out(records.where(has_id)).withColumn("same_amount", same_amount).dropDuplicates(key)
     )
     return first_copies.drop("same_amount").unionByName(records.where(~has_id))
-
-
-def refund_matches(transactions: DataFrame, max_days: int = 30) -> DataFrame:
-    """Each refund with every purchase that it may reverse, whichever of them lands first.
-
-    They agree in customer, category and size, and the purchase is at most `max_days` older. The
-    join key also has a period of days and a salt, so that a refund is compared only with nearby
-    purchases and the guest account's many equal purchases are spread over tasks.
-    """
-    rows = typed_rows(
-        transactions, "transaction_id", "customer_id", "category_id", "transaction_date"
-    )
-    alike = ["customer_id", "category_id"]
-
-    def side(name: str, belongs: Column) -> DataFrame:
-        records = rows.where(belongs).select(
-            F.col("transaction_id").alias(f"{name}_id"),
-            F.col("transaction_date").alias(f"{name}_date"),
-            *alike,
-            F.abs("cents").alias("cents"),
-        )
-        return _thin_out(records).dropDuplicates()
-
-    def period(day: Column | str) -> Column:
-        return F.floor(F.unix_date(day) / (max_days + 1))
-
-    purchases = side("purchase", F.col("cents") > 0).withColumns(
-        {"period": period("purchase_date"), "salt": F.pmod(F.hash("purchase_id"), _PURCHASE_SALTS)}
-    )
-    periods = F.sequence(period(F.date_sub("refund_date", max_days)), period("refund_date"))
-    refunds = (
-        side("refund", F.col("cents") < 0)
-        .withColumn("period", F.explode(periods))
-        .withColumn("salt", F.explode(F.lit(list(range(_PURCHASE_SALTS)))))
-    )
-    return (
-        refunds.join(purchases, [*alike, "cents", "period", "salt"])
-        .where(F.datediff("refund_date", "purchase_date").between(0, max_days))
-        .withColumn("amount", as_money())
-        .select("refund_id", "refund_date", "purchase_id", "purchase_date", *alike, "amount")
-    )
