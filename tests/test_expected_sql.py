@@ -1,5 +1,7 @@
 """Every named query that SQL can state returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_matches_sql, plan_of
@@ -29,9 +31,20 @@ def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
+@pytest.fixture(scope="module")
+def checks_on_odd_rows(spark, awkward_dir, request):
+    """Planning takes the time here, not data, so the selected checks run side by side."""
+    selected = [test for test in request.session.items if test.function is test_on_odd_rows]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            name: pool.submit(check, spark.newSession(), name, awkward_dir)
+            for name in (test.callspec.params["name"] for test in selected)
+        }
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, awkward_dir, name):
-    plan = check(spark, name, awkward_dir)
+def test_on_odd_rows(checks_on_odd_rows, name):
+    plan = checks_on_odd_rows[name].result()
     for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert slow_operator not in plan
 

@@ -1,4 +1,4 @@
-"""Ways to keep long constants and costly expressions cheap."""
+"""Ways to keep long constants, costly expressions and sorts cheap."""
 
 import json
 from collections.abc import Iterable
@@ -19,3 +19,11 @@ def evaluated_once(value: Column) -> Column:
     Spark copies a plain column's expression into every filter, but stops at a generator.
     """
     return F.explode(F.array(value))
+
+
+def hash_first(*keys: str) -> list[Column | str]:
+    """The same groups as `keys`, for a window or aggregate that Spark computes by sorting.
+
+    A sort first compares eight bytes of its first key, in which ids hardly differ but hashes do.
+    """
+    return [F.hash(*keys), *keys]

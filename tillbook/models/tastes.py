@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.expressions import array_literal
+from tillbook.functions.expressions import array_literal, hash_first
 from tillbook.operators.curation import known_categories
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.running import number_rows
@@ -50,7 +50,7 @@ def _profiles(
     shares = F.transform("entries.count", lambda count: scale(count / F.col("row_count")))
     profiles = (
         lookup_join(counts, axes, ["category_id"])
-        .groupBy("customer_id")
+        .groupBy(hash_first("customer_id"))
         .agg(
             F.sum("count").alias("row_count"),
             F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("entries"),

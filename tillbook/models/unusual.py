@@ -8,6 +8,7 @@ being scored, so that an odd purchase cannot vouch for itself.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import hash_first
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.typed_rows import priced_rows
 from tillbook.schemas import RECORD_FIELDS
@@ -39,7 +40,7 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
         F.sum(size).alias("size_sum"),
         F.sum(size * size).alias("size_squares"),
     )
-    customer_rows = F.sum("rows").over(Window.partitionBy("customer_id"))
+    customer_rows = F.sum("rows").over(Window.partitionBy(hash_first("customer_id")))
     habits = habits.withColumn("customer_rows", customer_rows)
     habits = materialize_measured(habits, "habits", all_rows=F.sum("rows"))
     all_rows = habits.figures["all_rows"] or 1
@@ -51,6 +52,7 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
         usual_size.alias("usual_size"),
         F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2))).alias("spread"),
     )
+    norms = materialize_measured(norms, "norms")
     rows = lookup_join(rows, habits, _HABIT, nulls_match=True)
     rows = lookup_join(rows, norms, ["category_id"], nulls_match=True)
 

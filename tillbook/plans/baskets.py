@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import hash_first
 from tillbook.functions.money import ratio
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import join_for
@@ -23,7 +24,7 @@ def _baskets(transactions: DataFrame, guest: str) -> DataFrame:
     return (
         typed_rows(transactions, "transaction_date", "category_id")
         .where(F.col("customer_id") != guest)
-        .groupBy("customer_id", "transaction_date")
+        .groupBy(hash_first("customer_id", "transaction_date"))
         .agg(F.sort_array(F.collect_set("category_id")).alias("items"))
     )
 
@@ -89,8 +90,8 @@ def frequent_sets(
 
 def flow_rank(transactions: DataFrame, guest: str = GUEST_ACCOUNT) -> DataFrame:
     """Rank categories by the PageRank of the flow from each basket to its customer's next one."""
-    next_items = F.lead("items").over(Window.partitionBy("customer_id").orderBy("transaction_date"))
-    steps = _baskets(transactions, guest).select("items", next_items.alias("next"))
+    by_day = Window.partitionBy(hash_first("customer_id")).orderBy("transaction_date")
+    steps = _baskets(transactions, guest).withColumn("next", F.lead("items").over(by_day))
 
     # A customer's last basket leads nowhere, but its categories still belong to the graph.
     flows = (

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.days import DayRange, day_block, days_in_block, month_of
+from tillbook.functions.expressions import hash_first
 from tillbook.functions.money import as_money, or_zero, ratio, sum_money
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import join_for, lookup_join
@@ -24,7 +25,7 @@ _ACTIVITY_WINDOWS = (1, 7, 30)
 
 
 def _by_day() -> WindowSpec:
-    return Window.partitionBy("customer_id").orderBy("transaction_date")
+    return Window.partitionBy(hash_first("customer_id")).orderBy("transaction_date")
 
 
 def shopping_days(transactions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tillbook.functions.days import month_of
 from tillbook.functions.money import as_amount
 from tillbook.operators.curation import known_categories
 from tillbook.operators.joins import join_for, lookup_join
+from tillbook.operators.running import number_rows
 from tillbook.operators.typed_rows import typed_rows
 from tillbook.session import overriding, parallelism
 from tillbook.sinks.snapshots import SnapshotTable
@@ -129,15 +130,14 @@ def audience_overlap(transactions: DataFrame, dimension: DataFrame) -> DataFrame
     )
     with _sketching_in_memory(transactions.sparkSession, _THETA_BYTES):
         measured = materialize_measured(audiences, "audiences")
-    audiences, join = measured.rows, join_for(measured)
-    before = Window.orderBy("category_id").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = (
-        audiences.select("category_id", F.collect_list("category_id").over(before).alias("smaller"))
-        .repartition(parallelism(audiences.sparkSession), "category_id")
-        .select(F.explode("smaller").alias("category_a"), F.col("category_id").alias("category_b"))
+    numbered = number_rows(measured, ["category_id"])
+    smaller, larger = (numbered.toDF(f"category_{side}", side, "position") for side in "ab")
+    positions_before = (
+        larger.where(F.col("position") > 1)
+        .repartition(parallelism(transactions.sparkSession), "category_b")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("position") - 1)))
     )
-    for side in "ab":
-        pairs = join(pairs, audiences.toDF(f"category_{side}", side), [f"category_{side}"])
+    pairs = join_for(measured)(positions_before, smaller, ["position"])
 
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     either = F.theta_sketch_estimate("a") + F.theta_sketch_estimate("b") - shared
