@@ -1,6 +1,7 @@
 """Models beat simple baselines on held-out data, see nothing of it, and cope with odd rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, categories, duckdb_on, feed, sale
 from tillbook.expected_sql import with_shared_relations
-from tillbook.functions.days import PUBLISHED_DAYS
+from tillbook.functions.days import PUBLISHED_DAYS, DayRange
 from tillbook.models import forecast, imputation, lapse, queries, tastes, unusual
+from tillbook.operators.curation import curate
 from tillbook.sources.dataset import Dataset
 
 UNTIL = date(2024, 12, 31)
@@ -54,6 +56,20 @@ def test_the_forecast_beats_the_daily_mean(spark, medium_dir):
     assert errors.forecast_sales <= 0.9 * errors.baseline_sales
 
 
+def test_the_forecast_continues_a_weekly_pattern_despite_odd_rows(spark):
+    def sales_of(day):
+        return [sale("t", 10.0, str(day))] * (3 if day.weekday() == 5 else 1)
+
+    history = DayRange(date(2024, 11, 1), UNTIL)
+    sales = [row for day in history for row in sales_of(day)]
+    sales += [sale("in cents", 1000.0, "2024-12-30"), sale(None, None, "2024-12-29")]
+    curated = curate(feed(spark, *sales, sale("t", 9.0, None)), categories(spark, (1, "Teas")))
+    found = forecast.forecast_sales(curated, history, horizon_days=7)
+    week = DayRange(date(2025, 1, 1), date(2025, 1, 7))
+    expected = [(day, 10.0 * len(sales_of(day))) for day in week]
+    assert_rows(found.select("transaction_date", "forecast_sales"), expected)
+
+
 def test_the_forecast_does_not_see_its_own_days(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     with_future, without = (
@@ -80,6 +96,25 @@ def test_segments_are_tight_and_settled(spark, medium_dir):
     assert distances[np.arange(len(segments)), segments].sum() <= 0.8 * overall
 
 
+def test_planted_tastes_are_found_and_completed_despite_odd_rows(spark):
+    shelves = {"tea": [1, 2, 3, 4], "rug": [-1, 0, 7, 2**40]}
+    unbought = {f"{taste} {id_}": id_ for taste, ids in shelves.items() for id_ in ids}
+    sales = [
+        sale(None, None, category=id_, customer=customer)
+        for customer, missing in unbought.items()
+        for id_ in shelves[customer[:3]] * 2 + [None]
+        if id_ != missing
+    ]
+    transactions = feed(spark, *sales, sale("t", 1.0, customer=None))
+    found = tastes.segment_customers(transactions, segments=2).collect()
+    assert len(found) == 8 and {row.segment for row in found} == {0, 1}
+    assert len({(row.customer_id[:3], row.segment) for row in found}) == 2
+
+    dimension = categories(spark, *[(id_, "Any") for id_ in unbought.values()])
+    offers = tastes.recommend_categories(transactions, dimension, UNTIL, count=1, tastes=2)
+    assert_rows(offers.drop("position"), unbought.items())
+
+
 def test_fewer_customers_than_segments(spark):
     sales = [sale("t", None, None, 2**40, customer) for customer in ["ann", "", None] * 5]
     found = tastes.segment_customers(feed(spark, *sales, sale("t", 1.0, customer="rare")))
@@ -103,6 +138,18 @@ def test_lapse_probabilities_rank_well_and_are_calibrated(spark, medium_dir):
     assert rows.lapse_probability.mean() == pytest.approx(lapsed.mean(), abs=0.05)
 
 
+def test_customers_who_fell_silent_rank_above_regulars_despite_odd_rows(spark):
+    weeks = [str(day) for day in DayRange(date(2024, 1, 1), date(2025, 1, 31))][::7]
+    stays = {"": 57, "ann": 57, "ANN": 57, "bob": 12, "cy": 20, "dee": 30}
+    sales = [sale(None, None, day, None, id_) for id_, n in stays.items() for day in weeks[:n]]
+    sales += [sale("t", 1.0, day, customer="bob") for day in ("1970-01-01", "2099-12-31", "")]
+    found = lapse.predict_lapse(feed(spark, *sales, *sales), queries.CUTOFF)
+    assert_rows(
+        found.select("customer_id", "lapsed", F.col("lapse_probability") > 0.5),
+        [(id_, n < 57, n < 57) for id_, n in stays.items()],
+    )
+
+
 def test_lapse_probabilities_ignore_rows_after_the_cutoff(spark, small_dir):
     transactions = Dataset(spark, small_dir).transactions
     with_future, without = (
@@ -187,3 +234,25 @@ def test_every_odd_row_gets_a_finite_score(spark, awkward_dir):
     scored = queries.score_unusual_transactions(spark, awkward_dir).collect()
     assert len(scored) == Dataset(spark, awkward_dir).transactions.count()
     assert all(math.isfinite(row.score) and row.score >= 0 for row in scored)
+
+
+def test_scores_equal_brute_force_that_leaves_each_row_out(spark):
+    chance = random.Random(12)
+    choices = ([None, 0.0, 4.5, -80.0, 999.0], [None], [1, 1, 2, None], ["ann", "ann", "", None])
+    sales = [sale(str(number), *map(chance.choice, choices)) for number in range(120)]
+    sales.append(sale("only row", 3.0, category=9, customer="new"))
+
+    def sizes(rows):
+        return [math.log1p(abs(row[1])) for row in rows if row[1] is not None]
+
+    def score(row):
+        everyones = [other for other in sales if other[3] == row[3]]
+        own = [other for other in sales if other[4] == row[4] and other is not row]
+        habit = [other for other in own if other[3] == row[3]]
+        surprise = -math.log((len(habit) + 5 * len(everyones) / len(sales)) / (len(own) + 5))
+        expected = np.mean(sizes(habit) + [np.mean(sizes(everyones))] * 5)
+        spread = max(np.std(sizes(everyones)), 0.1)
+        return surprise + sum(((size - expected) / spread) ** 2 / 2 for size in sizes([row]))
+
+    found = unusual.score_transactions(feed(spark, *sales)).select("transaction_id", "score")
+    assert_rows(found, [(row[0], score(row)) for row in sales])

@@ -142,8 +142,11 @@ def test_a_reload_rewrites_only_the_days_whose_rows_it_changes(spark, tmp_path,
     replace_folder(curate(transactions, teas), str(tmp_path))
     reloaded = categories(spark, (1, "Teas"), (2, "Rugs"))
     for touched in ({MARCH_2}, set()):
-        days = incremental.refresh_categories(transactions, reloaded, reloaded, str(tmp_path))
-        assert days == touched
+        assert incremental.refresh_categories(transactions, reloaded, str(tmp_path)) == touched
+
+    # A stop in the middle of replacing a day leaves that day without its file.
+    next(tmp_path.glob("transaction_date=2024-03-01/part-*")).unlink()
+    assert incremental.refresh_categories(transactions, reloaded, str(tmp_path)) == {MARCH_1}
     assert_rows(read_folder(spark, str(tmp_path)), curate(transactions, reloaded).collect())
 
 

@@ -22,6 +22,7 @@ from tillbook.session import overriding
 from tillbook.sinks.catalog import overwrite_table, scratch_database
 from tillbook.sinks.csv_files import export_csv
 from tillbook.sinks.curated_folder import read_folder, replace_days, replace_folder
+from tillbook.sinks.feed_by_day import add_delivery
 from tillbook.sinks.snapshots import SnapshotTable
 from tillbook.workspace import materialize, scratch_path, unique_name, working_space
 
@@ -99,6 +100,14 @@ def test_replacing_days_keeps_other_files_and_empties_days_without_rows(spark, f
     assert len(before & data_files(folder)) == 3
 
 
+def test_a_busy_day_of_the_feed_is_written_by_several_tasks(spark, tmp_path):
+    day = F.when(F.col("id") % 1000 == 0, "2024-03-01").otherwise("2024-03-02")
+    delivery = spark.range(20_000, numPartitions=4).withColumn("date", day)
+    with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        add_delivery(delivery, "first", str(tmp_path))
+    assert len(data_files(tmp_path / "transaction_date=2024-03-02")) == 4
+
+
 def test_csv_is_read_back_without_loss_by_spark_and_by_another_tool(spark, tmp_path):
     names = [*ODD_NAMES, None, "name", "#", '"', '""', " ", "a\rb", "\\N", "\t"]
     rows = columns(spark, name=names, amount=[12345678.91] * len(names))

@@ -9,7 +9,6 @@ from tillbook.commands.common import choose, deliver, read_feed
 from tillbook.functions.days import DayRange
 from tillbook.jobs import archive, corrections, incremental, intake, warehouse
 from tillbook.jobs import backfill as backfilling
-from tillbook.jobs.dimension import read_loads
 from tillbook.plans import reconciliation
 from tillbook.sinks.curated_folder import read_folder
 from tillbook.sinks.feed_by_day import add_delivery
@@ -66,15 +65,13 @@ def refresh(
 def refresh_categories(
     spark: SparkSession,
     transactions_path: str,
-    loads_path: str,
     curated_path: str,
     dimension_database: str,
     dimension_schema: str = DEFAULT_SCHEMA,
 ) -> None:
-    """Bring the curated rows of the categories that a finished load changed up to date."""
+    """Rewrite the curated days whose rows a reload of the category table has changed."""
     dimension = read_dimension(spark, dimension_database, dimension_schema)
-    feed, loads = read_feed(spark, transactions_path), read_loads(spark, loads_path)
-    incremental.refresh_categories(feed, loads, dimension, curated_path)
+    incremental.refresh_categories(read_feed(spark, transactions_path), dimension, curated_path)
 
 
 def merge(

@@ -215,11 +215,11 @@ def partition_feed_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_reloaded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate with the first dimension, then bring only the reloaded categories up to date."""
+    """Curate with the first dimension, then rewrite only the days that its reloads change."""
     data = Dataset(spark, data_dir)
     path, loaded = _curated_folder(data), last_valid_loads(data.category_loads)
     reloaded = replace_keys(data.dimension.drop("created_at"), loaded, ["id"])
-    incremental.refresh_categories(data.transactions, loaded, reloaded, path)
+    incremental.refresh_categories(data.transactions, reloaded, path)
     return read_folder(spark, path)
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.frequent import frequent_values
 from tillbook.session import parallelism
 from tillbook.sizing import Measured, measure
 
@@ -53,8 +54,8 @@ def salted_join(
     """
     ways = parallelism(facts.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in on])
-    sample = facts.select(key_hash.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
-    hot_keys = sample.freqItems(["key"], max(0.25 / ways, _MIN_HOT_KEY_SHARE)).first()[0]
+    sample = facts.select(*on).sample(_HOT_KEY_SAMPLE, seed=0)
+    hot_keys = frequent_values(sample, key_hash, max(0.25 / ways, _MIN_HOT_KEY_SHARE))
 
     spread = F.when(key_hash.isin(hot_keys), ways).otherwise(1)
     salted = facts.withColumn("_salt", F.spark_partition_id() % spread)

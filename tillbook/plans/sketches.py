@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.days import month_of
 from tillbook.functions.money import as_amount
 from tillbook.operators.curation import known_categories
+from tillbook.operators.frequent import frequent_values
 from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.running import number_rows
 from tillbook.operators.typed_rows import typed_rows
@@ -106,7 +107,7 @@ def heavy_customers(transactions: DataFrame, min_share: float = 0.002) -> DataFr
     """
     customer = F.col("customer_id")
     rows = transactions.select(customer).dropna()
-    candidates = rows.freqItems(["customer_id"], min_share / 2).first()[0]
+    candidates = frequent_values(rows, customer, min_share / 2)
     # All other accounts are counted together under null, which completes the total.
     counts = rows.groupBy(F.when(customer.isin(candidates), customer).alias("customer_id")).count()
     return (
