@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from tests import awkward_data
 from tillbook.session import overriding
 
+_TASK_ATTEMPTS = 2
+
 # Small data is dominated by start-up costs: compiling code, and the process that Hadoop launches
 # for every local file and its checksum. These settings cut them without changing any result.
 _QUICK_START = {
@@ -29,7 +31,7 @@ _QUICK_START = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[2]")
+        SparkSession.builder.master(f"local[2,{_TASK_ATTEMPTS}]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "2")

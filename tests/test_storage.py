@@ -133,6 +133,13 @@ def test_publishing_shows_only_the_declared_days_and_never_touches_files(spark,
     assert data_files(folder) == files
 
 
+def test_a_day_that_is_written_after_publishing_is_visible(spark, folder):
+    table = publish(spark, folder, unique_name("sales"), DayRange(DAYS[2], date(2024, 1, 3)))
+    later = (date(2024, 1, 2), 2, "Rugs", 9.0, 1)
+    replace_folder(frame(spark, "warehouse_totals", [later]), folder)
+    assert_rows(sales.curated_rows(spark.table(table)), [later])
+
+
 def test_the_daily_trend_does_not_read_earlier_partitions(spark, folder):
     table = publish(spark, folder, unique_name("sales"))
     for path in Path(folder, "transaction_date=2024-01-01").glob("part-*"):
@@ -179,6 +186,13 @@ def test_validation_of_a_folder_without_days(spark, tmp_path, rows, caplog):
     assert inspection.is_empty == (not rows) == ("is empty" in caplog.text)
 
 
+def test_published_days_without_rows_stay_empty_and_are_flagged(spark, tmp_path):
+    days = DayRange(DAYS[1], DAYS[2])
+    publish(spark, str(tmp_path), unique_name("sales"), days)
+    replace_days(frame(spark, "warehouse_totals", []), str(tmp_path), days)
+    assert not data_files(tmp_path) and inspect_folder(spark, str(tmp_path)).is_empty
+
+
 def test_validation_finds_one_file_with_a_stray_column(spark, folder):
     stray = pa.table({"category_id": [1], "note": ["x"]})
     pq.write_table(stray, f"{folder}/transaction_date=2025-01-01/part-stray.parquet")

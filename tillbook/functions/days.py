@@ -78,9 +78,6 @@ class DayRange:
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(offset) for offset in range(len(self)))
 
-    def __contains__(self, day: date | None) -> bool:
-        return day is not None and self.first <= day <= self.last
-
     def reaching_back(self, days: int) -> "DayRange":
         """The same range with some more days before its start."""
         return DayRange(self.first - timedelta(days), self.last)

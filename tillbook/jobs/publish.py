@@ -8,7 +8,7 @@ from tillbook import schemas
 from tillbook.filesystem import qualified
 from tillbook.functions.days import PUBLISHED_DAYS, DayRange
 from tillbook.sinks.catalog import create_database, require_external_within
-from tillbook.sinks.curated_folder import partition_day, stored_days
+from tillbook.sinks.curated_folder import partition_day
 
 CURATED_TABLE = "curated_transactions"
 
@@ -29,21 +29,20 @@ def _alter_partitions(spark: SparkSession, table: str, action: str, days: set[da
 def publish(
     spark: SparkSession, curated_path: str, database: str, days: DayRange = PUBLISHED_DAYS
 ) -> str:
-    """Make exactly the written days within `days` visible by name, and return that name.
+    """Make the folder's rows within `days` visible by name, and return that name.
 
-    Only those days are registered as partitions, so other and undated rows stay in the folder
-    unseen. Publishing again picks up new days or bounds. No file is touched, neither now nor when
-    the table is dropped.
+    Every declared day is registered as a partition, so a day that is written later shows up
+    without publishing again, while other and undated rows stay in the folder unseen. No file is
+    touched, neither now nor when the table is dropped.
     """
     table = f"{database}.{CURATED_TABLE}"
     create_database(spark, database)
     spark.sql(_DEFINITION, {"table": table, "location": qualified(spark, curated_path)})
     require_external_within(spark, table, curated_path)
 
-    wanted = {day for day in stored_days(spark, curated_path) if day in days}
     partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table}).collect()
     registered = {partition_day(name) for (name,) in partitions}
-    _alter_partitions(spark, table, "ADD", wanted - registered)
-    _alter_partitions(spark, table, "DROP", registered - wanted)
+    _alter_partitions(spark, table, "ADD", set(days) - registered)
+    _alter_partitions(spark, table, "DROP", registered - set(days))
     spark.catalog.refreshTable(table)
     return table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.money import sum_totals
-from tillbook.sinks.curated_folder import batched_listing, read_folder, stored_days
+from tillbook.sinks.curated_folder import batched_listing, has_files, read_folder, stored_days
 from tillbook.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ class Inspection:
 
 def _read_checked(spark: SparkSession, curated_path: str) -> DataFrame:
     """Read the folder with the types that its files really have, and compare them."""
-    if not stored_days(spark, curated_path):
+    if not any(has_files(spark, curated_path, day) for day in stored_days(spark, curated_path)):
         return read_folder(spark, curated_path)
     with batched_listing(spark):
         stored = spark.read.option("mergeSchema", "true").parquet(curated_path)

@@ -15,6 +15,10 @@ PARTITION_PREFIX = "transaction_date="
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _partition_path(path: str, day: date | None) -> str:
+    return f"{path}/{PARTITION_PREFIX}{day or _NO_DATE}"
+
+
 def _write(curated: DataFrame, path: str, overwrite_mode: str) -> None:
     # A day has at most one row per dimension row, so one task and one file per day never skew.
     (
@@ -40,12 +44,14 @@ def replace_days(curated: DataFrame, path: str, days: Iterable[date | None]) ->
     `curated` must lie within those days and is read twice. A stored day for which it has no rows
     is emptied, which a dynamic overwrite alone would not do.
     """
-    replaced = set(days) & stored_days(curated.sparkSession, path)
+    spark = curated.sparkSession
+    replaced = set(days) & stored_days(spark, path)
     _write(curated, path, "dynamic")
-    stale = replaced - days_of(curated) if replaced else set()
-    no_rows = curated.select(*schemas.CURATED_COLUMNS).drop("transaction_date").limit(0)
-    for day in stale:
-        no_rows.write.mode("overwrite").parquet(f"{path}/{PARTITION_PREFIX}{day or _NO_DATE}")
+    without_rows = replaced - days_of(curated) if replaced else set()
+    nothing = curated.select(*schemas.CURATED_COLUMNS).drop("transaction_date").limit(0)
+    for day in without_rows:
+        if has_files(spark, path, day):
+            nothing.write.mode("overwrite").parquet(_partition_path(path, day))
 
 
 def days_of(rows: DataFrame) -> set[date | None]:
@@ -66,11 +72,16 @@ def partition_day(name: str) -> date | None:
 
 
 def stored_days(spark: SparkSession, path: str) -> set[date | None]:
-    """The days that have a partition in the folder."""
+    """The days that have a partition in the folder. That of a published day can be empty."""
     names = child_names(spark, path)
     return {partition_day(name) for name in names if name.startswith(PARTITION_PREFIX)}
 
 
+def has_files(spark: SparkSession, path: str, day: date | None) -> bool:
+    """Whether anything has been written to a day's partition."""
+    return bool(child_names(spark, _partition_path(path, day)))
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list partitions with one task per core instead of one task per day."""
     cores = str(spark.sparkContext.defaultParallelism)
