@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import as_table
 from tests.helpers import assert_rows, categories, data_files, sale
@@ -85,6 +86,24 @@ def test_curation_rewrites_only_the_days_that_new_files_touch(spark, feed, teas)
     assert kept.startswith("transaction_date=2024-03-01")
 
 
+def test_placeholder_dates_are_days_like_any_other(spark, feed, teas):
+    days = [date.min, date(1582, 10, 10), date.max]
+    sales = [sale(str(amount), amount, day.isoformat()) for day in days for amount in (5.0, -5.0)]
+    curated_path = str(feed.root / "curated")
+
+    def start(rows):
+        lines = rows.select(F.to_json(F.struct(*schemas.RECORD_FIELDS)).alias("line_text"))
+        return [
+            totals.start_curation(lines, teas, curated_path, feed.run.part("curation")),
+            refunds.start_refund_matching(rows, feed.output, feed.run),
+        ]
+
+    feed.deliver([sales[::2], sales[1::2]], start)
+    expected = [(day,) for day in days]
+    assert_rows(read_folder(spark, curated_path).select("transaction_date"), expected)
+    assert_rows(spark.read.parquet(feed.output).select("refund_date"), expected)
+
+
 def test_a_far_future_date_closes_no_other_day(spark, feed):
     in_time, too_late = datetime(2024, 3, 8, 23, 59), datetime(2024, 3, 9)
     waves = [

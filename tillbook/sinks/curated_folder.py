@@ -13,6 +13,7 @@ from tillbook.session import overriding, parallelism
 
 PARTITION_PREFIX = "transaction_date="
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_EPOCH = date(1970, 1, 1)
 
 
 def _partition_path(path: str, day: date | None) -> str:
@@ -61,8 +62,10 @@ def days_of(rows: DataFrame) -> set[date | None]:
 
 def on_days(days: set[date | None]) -> Column:
     """Whether `transaction_date` is one of the given days, where None stands for undated rows."""
-    day = F.col("transaction_date")
-    return F.when(day.isNull(), None in days).otherwise(day.isin(days - {None}))
+    # Days are sent as numbers: as dates, some before 1583 would shift on their way into Spark.
+    numbers = [(day - _EPOCH).days for day in days if day]
+    number = F.unix_date("transaction_date")
+    return F.when(number.isNull(), None in days).otherwise(number.isin(numbers))
 
 
 def partition_day(name: str) -> date | None:

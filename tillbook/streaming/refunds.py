@@ -6,12 +6,11 @@ storage instead, and is matched against only those months of the ledger that it
 them again for each batch suits hourly or daily batches, not batches of a few seconds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.filesystem import require_only
-from tillbook.functions.days import month_of
 from tillbook.functions.money import as_money
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.typed_rows import typed_rows
@@ -22,10 +21,14 @@ from tillbook.workspace import materialize_measured, working_space
 _ALIKE = ["customer_id", "category_id", "cents", "month"]
 
 
+def _month_number(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
 def _entries(transactions: DataFrame, max_days: int) -> DataFrame:
     """Each purchase under its `month`, and each refund under every month it reaches back to."""
     day, is_refund = F.col("transaction_date"), F.col("cents") < 0
-    reach = F.sequence(month_of(day - max_days), month_of(day), F.expr("INTERVAL 1 MONTH"))
+    earliest = F.when(is_refund, day - max_days).otherwise(day)
     return (
         typed_rows(transactions, "transaction_id", "customer_id", "category_id", "transaction_date")
         .where(F.col("cents") != 0)
@@ -35,7 +38,7 @@ def _entries(transactions: DataFrame, max_days: int) -> DataFrame:
             "customer_id",
             "category_id",
             F.abs("cents").alias("cents"),
-            F.explode(F.when(is_refund, reach).otherwise(F.array(month_of(day)))).alias("month"),
+            F.explode(F.sequence(_month_number(earliest), _month_number(day))).alias("month"),
             F.when(is_refund, "refund").otherwise("purchase").alias("side"),
         )
     )
