@@ -103,11 +103,12 @@ def rfm_scores(transactions: DataFrame, as_of: date) -> DataFrame:
 
 def cohort_retention(transactions: DataFrame) -> DataFrame:
     """For each month's new customers: how many are active in each later month, and their sales."""
+    customer = Window.partitionBy(hash_first("customer_id"))
     months = (
         typed_rows(transactions, *_VISIT)
         .groupBy("customer_id", month_of("transaction_date").alias("month"))
         .agg(sum_money().alias("spent"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .withColumn("cohort_month", F.min("month").over(customer))
     )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     cells = months.groupBy("cohort_month", months_since).agg(
@@ -162,7 +163,9 @@ def top_per_category(transactions: DataFrame, count: int = 10) -> DataFrame:
 
     # Anonymous sales rank last rather than being filtered first, so both uses share one scan.
     is_anonymous = F.col("customer_id").isNull()
-    order = [is_anonymous, F.desc("spend"), F.asc("customer_id")]
+    # Doubles compare much faster than wide decimals, which are then left only their ties.
+    by_spend = [F.col("spend").cast("double").desc(), F.desc("spend")]
+    order = [is_anonymous, *by_spend, F.asc("customer_id")]
     top = leaders(spends, ["category_id"], order, count, "spend_rank").where(~is_anonymous)
     return top.join(totals, "category_id").select(
         "category_id",

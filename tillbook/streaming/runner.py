@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.session import overriding, parallelism
 
+# State that is small enough to be output whole gains nothing from more files per batch than this.
+_SMALL_STATE_PARTITIONS = 32
+
 # State that grows with the feed is kept on disk, and only its changes are saved after a batch.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,21 +44,27 @@ class StreamRun:
     ) -> StreamingQuery:
         """Start handing batches to `store`, which must cope with getting its last one again."""
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(store)
-        return self._start(rows.sparkSession, writer, {})
+        partitions = parallelism(rows.sparkSession)
+        if output_mode == "complete":
+            partitions = min(partitions, _SMALL_STATE_PARTITIONS)
+        return self._start(rows.sparkSession, writer, partitions, {})
 
     def append_to_folder(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Start appending rows to a Parquet folder, in which Spark sees each exactly once."""
         writer = rows.writeStream.format("parquet").option("path", path)
-        return self._start(rows.sparkSession, writer, _LARGE_STATE)
+        return self._start(rows.sparkSession, writer, parallelism(rows.sparkSession), _LARGE_STATE)
 
     def _start(
-        self, spark: SparkSession, writer: DataStreamWriter, settings: dict[str, str]
+        self,
+        spark: SparkSession,
+        writer: DataStreamWriter,
+        partitions: int,
+        settings: dict[str, str],
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger)
         # A query copies the session's settings as it starts, and keeps its state partitions.
-        partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
-        with overriding(spark, partitions | settings):
+        with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions), **settings}):
             return writer.start()
 
 
