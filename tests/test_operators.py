@@ -110,6 +110,14 @@ def test_rows_are_numbered_without_meeting_in_one_task(spark):
     assert largest_task_share(numbered) < 0.3
 
 
+@pytest.mark.usefixtures("tiny_groups")
+def test_rows_are_numbered_with_as_many_cuts_as_a_large_cluster_needs(spark):
+    with overriding(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        numbered = number_rows(spark.range(50_000).withColumn("o", -F.col("id")), ["o"])
+        assert_rows(numbered, [(n, -n, 50_000 - n) for n in range(50_000)])
+    assert "NestedLoopJoin" not in plan_of(numbered)
+
+
 @pytest.mark.usefixtures("any_group_limit")
 def test_percentiles_equal_numpy(spark):
     chance = random.Random(2)

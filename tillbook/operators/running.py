@@ -8,35 +8,74 @@ evenly they are spread, never the result.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import evaluated_once
 from tillbook.operators.joins import equi_join
 from tillbook.session import parallelism
 from tillbook.sizing import Measured, group_row_limit, measure
+from tillbook.workspace import materialize_measured
 
 _CUTS_PER_TASK = 16
+# The size of the sample, which bounds every table that is broadcast here.
 _MAX_CUTS = 100_000
+_CUTS_PER_NODE = 128
 
 # A group that the sample hits less often than this fills a small part of one task at most.
 _HITS_OF_LARGE_GROUP = 4
 
 
-def _with_slices(rows: DataFrame, key: Column, cuts: Column, cut_count: int) -> DataFrame:
-    """Add `_slice`: twice the number of sorted cuts below the key, plus one if it is a cut.
-
-    Even slices thus lie between two cuts. An odd slice holds the rows equal to a cut, so a mass of
-    tied rows, which the sample is bound to hit, gets a slice of its own. A null key has no slice.
-    The binary search is written out step by step, which keeps it within generated code.
+def _sample_cuts(rows: DataFrame, group: str, key: Column, row_count: int) -> Measured:
+    """The distinct sampled keys of each large group as `_cut`, in order of `_index` from 0."""
+    spark, of_group = rows.sparkSession, Window.partitionBy(group)
+    share = min(_CUTS_PER_TASK * parallelism(spark), _MAX_CUTS, row_count) / row_count
+    cuts = (
+        rows.select(group, key.alias("_cut"))
+        .sample(share, seed=0)
+        .withColumn("_hits", F.count("*").over(of_group))
+        .where(F.col("_hits") >= max(_HITS_OF_LARGE_GROUP, group_row_limit(spark) * share))
+        .distinct()
+        .withColumn("_index", F.row_number().over(of_group.orderBy("_cut")) - 1)
+    )
+    return materialize_measured(cuts, "cuts")
+
+
+def _descend(rows: DataFrame, group: str, cuts: DataFrame, stride: int) -> DataFrame:
+    """Move `_index` on, in strides, to the last cut that is not above `_key`; add it as `_cut`."""
+    index, at = F.col("_index"), F.col("_at")
+    nodes = (
+        cuts.where(index % stride == 0)
+        .groupBy(group, (index - index % (stride * _CUTS_PER_NODE)).alias("_index"))
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_node"))
+    )
+    rows = equi_join(rows, F.broadcast(nodes), [group, "_index"], "left", nulls_match=True)
+    rows = rows.withColumn("_at", F.when(F.col("_node").isNotNull(), 0))
+    # The binary search is written out step by step, which keeps it within generated code.
+    for power in reversed(range((_CUTS_PER_NODE - 1).bit_length())):
+        is_reached = F.get("_node", at + 2**power) <= F.col("_key")
+        rows = rows.withColumn("_at", F.when(is_reached, at + 2**power).otherwise(at))
+    found = {"_index": index + at * stride, "_cut": F.get("_node", at)}
+    return rows.withColumns(found).drop("_node", "_at")
+
+
+def _with_slices(rows: DataFrame, group: str, key: Column, cuts: Measured) -> DataFrame:
+    """Add the `_slice` that a row's key falls in, found in a tree of cuts; null without cuts.
+
+    Even slices lie between two cuts. An odd slice holds the rows equal to a cut, so a mass of tied
+    rows, which the sample is bound to hit, gets a slice of its own.
     """
-    searched = rows.withColumns({"_key": key, "_slice": F.when(key.isNotNull(), 0)})
-    key, below = F.col("_key"), F.col("_slice")
-    for power in reversed(range(cut_count.bit_length())):
-        further = below + 2**power
-        is_beyond = F.get(cuts, further - 1) < key
-        searched = searched.withColumn("_slice", F.when(is_beyond, further).otherwise(below))
-    is_cut = F.get(cuts, below).eqNullSafe(key)
-    return searched.withColumn("_slice", 2 * below + is_cut.cast("int")).drop("_key")
+    strides = [1]
+    while strides[-1] * _CUTS_PER_NODE < cuts.row_count:
+        strides.append(strides[-1] * _CUTS_PER_NODE)
+    searched = rows.withColumns({"_key": key, "_index": F.lit(0)})
+    for stride in reversed(strides):
+        searched = _descend(searched, group, cuts.rows, stride)
+    key, cut = F.col("_key"), F.col("_cut")
+    side = F.when(key > cut, 2).when(key < cut, 0).otherwise(1)
+    # Copied into a filter, the expression would triple in size with every step of the search.
+    number = evaluated_once(2 * F.col("_index") + side)
+    return searched.select(*rows.columns, number.alias("_slice"))
 
 
 class SlicedGroups:
@@ -47,7 +86,7 @@ class SlicedGroups:
 
     Attributes:
         has_slices: whether any group is large.
-        is_sliced: whether a row belongs to a large group.
+        is_sliced: whether a row of `running_totals` belongs to a large group.
         window: partitions the result of `running_totals` by group and slice without a shuffle.
     """
 
@@ -55,45 +94,22 @@ class SlicedGroups:
         self, rows: DataFrame, group: str, order: Sequence[str], row_count: int | None = None
     ):
         self._rows, self._group, self._order = rows, group, list(order)
-        large_groups = self._sample_large_groups(rows.count() if row_count is None else row_count)
-        self.has_slices = bool(large_groups)
         # `_part` is a hash. It leads because it sorts much faster than ids with a common prefix.
-        if self.has_slices:
-            self.is_sliced, self._sliced = self._cut(large_groups)
+        self.window = Window.partitionBy("_part", group)
+        self.has_slices, self.is_sliced = False, F.lit(False)
+
+        row_count = rows.count() if row_count is None else row_count
+        if row_count <= group_row_limit(rows.sparkSession):
+            return
+        cuts = _sample_cuts(rows, group, F.struct(*order), row_count)
+        if cuts.row_count:
+            self._rows = _with_slices(rows, group, F.struct(*order), cuts)
             self.window = Window.partitionBy("_part", group, "_slice")
-        else:
-            self.is_sliced, self.window = F.lit(False), Window.partitionBy("_part", group)
-
-    def _sample_large_groups(self, row_count: int) -> list[Row]:
-        """The groups too large for one task, each with its keys in a sample of bounded size."""
-        spark = self._rows.sparkSession
-        limit = group_row_limit(spark)
-        if row_count <= limit:
-            return []
-        share = min(_CUTS_PER_TASK * parallelism(spark), _MAX_CUTS, row_count) / row_count
-        return (
-            self._rows.select(self._group, *self._order)
-            .sample(share, seed=0)
-            .groupBy(self._group)
-            .agg(F.collect_list(F.to_json(F.struct(self._group, *self._order))).alias("hits"))
-            .where(F.size("hits") >= max(_HITS_OF_LARGE_GROUP, limit * share))
-            .collect()
-        )
+            self.has_slices, self.is_sliced = True, F.col("_slice").isNotNull()
 
-    def _cut(self, large_groups: list[Row]) -> tuple[Column, DataFrame]:
-        """Whether a row's group is sliced, and the rows with their slices."""
-        keys = self._rows.select(self._group, *self._order)
-        key = F.struct(*keys.columns)
-        names = [name for name, _ in large_groups]
-        group = F.col(self._group)
-        is_sliced = F.when(group.isNull(), None in names).otherwise(
-            group.isin([name for name in names if name is not None])
-        )
-        hits = {hit for _, group_hits in large_groups for hit in group_hits}
-        cuts = F.sort_array(
-            F.from_json(F.lit(f"[{','.join(hits)}]"), f"array<{keys.schema.simpleString()}>")
-        )
-        return is_sliced, _with_slices(self._rows, F.when(is_sliced, key), cuts, len(hits))
+    def sliced_rows(self) -> DataFrame:
+        """The rows of the large groups."""
+        return self._rows.where(self.is_sliced)
 
     def running_totals(self, measures: Mapping[str, Column]) -> DataFrame:
         """Add `running_<name>` and `group_<name>` for every measure, which must not be null.
@@ -116,7 +132,7 @@ class SlicedGroups:
         # Tied rows take their totals from the slice table alone, so they need not meet in a task.
         all_tied = F.col("_slice") % 2 == 1
         spread = F.when(all_tied, F.spark_partition_id())
-        rows = self._sliced.withColumn("_part", F.hash(self._group, "_slice", spread))
+        rows = self._rows.withColumn("_part", F.hash(self._group, "_slice", spread))
         local, totals = {}, {}
         for name, measure in measures.items():
             running, whole = f"running_{name}", f"group_{name}"
@@ -134,7 +150,7 @@ class SlicedGroups:
     def _slice_totals(self, measures: Mapping[str, Column]) -> DataFrame:
         """Per slice of a large group: what its rows carry in, and the total of the group."""
         sums = (
-            self._sliced.where(self.is_sliced)
+            self.sliced_rows()
             .groupBy(self._group, "_slice")
             .agg(*[F.sum(measure).alias(f"_own_{name}") for name, measure in measures.items()])
         )
@@ -154,7 +170,8 @@ def number_rows(
 ) -> DataFrame:
     """Add `position`, counting from 1 in an order without ties, overall or within each group."""
     table = measure(table)
-    rows = table.rows.withColumn("_all", F.lit(0))
+    # Always 0, but not a literal, on which Spark would join with a nested loop.
+    rows = table.rows.withColumn("_all", F.hash(*order) % 1)
     groups = SlicedGroups(rows, group or "_all", order, table.row_count)
     counted = groups.running_totals({"rows": F.lit(1)})
     return counted.select(*table.rows.columns, F.col("running_rows").alias("position"))

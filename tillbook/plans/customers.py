@@ -37,7 +37,7 @@ def summaries(transactions: DataFrame) -> DataFrame:
     """One lifetime summary per customer: totals, active days and the favourite category."""
     # One scan gives each customer a row per block of days and a row per category.
     customer, category = F.col("customer_id"), F.col("category_id")
-    per_category = F.grouping(category) == 0
+    per_block = F.grouping("block") == 0
     cells = (
         typed_rows(transactions, "customer_id")
         .withColumn("block", day_block())
@@ -46,9 +46,9 @@ def summaries(transactions: DataFrame) -> DataFrame:
             F.count("*").alias("rows"),
             F.min("transaction_date").alias("first_day"),
             F.max("transaction_date").alias("last_day"),
-            F.when(~per_category, F.count("transaction_id")).alias("ids"),
-            F.when(~per_category, sum_money()).alias("spent"),
-            F.when(~per_category, days_in_block()).alias("days"),
+            F.when(per_block, F.count("transaction_id")).alias("ids"),
+            F.when(per_block, sum_money()).alias("spent"),
+            F.when(per_block, days_in_block()).alias("days"),
         )
     )
     # Most rows, then smallest id, as one number: with a struct Spark would sort all the cells.
@@ -138,7 +138,7 @@ def running_spend(transactions: DataFrame) -> DataFrame:
     running = running.withColumn("previous_day", F.max("transaction_date").over(earlier_days))
     if customers.has_slices:
         # A slice cannot see the day before its first, so sliced customers look their days up.
-        days = rows.where(customers.is_sliced).select(*_VISIT).distinct()
+        days = customers.sliced_rows().select(*_VISIT).distinct()
         days = days.withColumn("looked_up", F.lag("transaction_date").over(_by_day()))
         running = lookup_join(running, materialize_measured(days, "days"), _VISIT, "left")
         running = running.withColumn("previous_day", F.coalesce("looked_up", "previous_day"))
