@@ -46,16 +46,21 @@ def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
         raise ValueError(f"Refusing to replace {folder}: {min(foreign)} is not this job's output")
 
 
-def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Store a small record of progress as one line of JSON."""
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one file, without starting a Spark job."""
     filesystem, location = locate(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Store a small record of progress as one line of JSON."""
+    write_small_file(spark, path, json.dumps(content).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read what `write_note` stored. A note that a stop cut short counts as never written."""
     filesystem, location = locate(spark, path)

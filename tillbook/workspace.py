@@ -52,13 +52,17 @@ def on_release(clean_up: Callable[[], object]) -> None:
         clean_ups.callback(clean_up)
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's folder below `spark.checkpoint.dir`, which eases housekeeping."""
+    return f"{_shared_folder(spark)}/tillbook/{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path below `spark.checkpoint.dir`, grouped by application for housekeeping.
+    """An unused path in the application's folder.
 
     Its last part is a name invented here, so releasing it can only remove what this run wrote.
     """
-    application = spark.sparkContext.applicationId
-    path = f"{_shared_folder(spark)}/tillbook/{application}/{unique_name(label)}"
+    path = f"{application_folder(spark)}/{unique_name(label)}"
 
     def remove() -> None:
         filesystem, own_folder = locate(spark, path)
@@ -79,6 +83,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_outcome(
+    spark: SparkSession, label: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """Like `materialize`, and give back at once the working space that `compute` took."""
+    path = scratch_path(spark, label)
+    with working_space():
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(rows: DataFrame, label: str, **figures: Column) -> Measured:
     """Like `materialize`, and take the table's size and any further aggregates as it is written.
 
