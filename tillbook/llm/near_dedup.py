@@ -27,7 +27,7 @@ from tillbook.llm.inputs import texts_by_id, without_documents
 from tillbook.llm.tasks import map_batches, map_texts, text_slices
 from tillbook.llm.words import ShingleSets, Words
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import join_for, lookup_join
 from tillbook.session import parallelism
 from tillbook.sizing import Measured
 from tillbook.workspace import materialize, materialize_measured, materialize_outcome
@@ -161,8 +161,10 @@ class _Linker:
 
     def _link_remaining(self, entries: DataFrame, known: Measured) -> DataFrame:
         """Compare every document outside a bucket's largest component with all of the bucket."""
-        entries = lookup_join(entries.withColumn("node", F.col("doc_id")), known, ["node"], "left")
-        entries = entries.withColumn("component", F.coalesce("component", "doc_id"))
+        docs = entries.groupBy("doc_id", "n_shingles").agg(F.collect_list("bucket").alias("bucket"))
+        docs = lookup_join(docs.withColumn("node", F.col("doc_id")), known, ["node"], "left")
+        docs = materialize(docs.withColumn("component", F.coalesce("component", "node")), "placed")
+        entries = docs.withColumn("bucket", F.explode("bucket"))
         mixed = (
             entries.groupBy("bucket", "component")
             .count()
@@ -196,16 +198,17 @@ class _Linker:
             return materialize_measured(connected_components(links, "node", "component"), "linked")
 
         centres = entries.groupBy("bucket").agg(F.min("neighbour").alias("centre"))
-        entries = lookup_join(entries, materialize_measured(centres, "centres"), ["bucket"])
-        members = entries.select("centre", "doc_id", "n_shingles").distinct()
-        members = materialize(members, "members")
+        centres = materialize_measured(centres, "centres")
+        members = lookup_join(entries, centres, ["bucket"]).select("centre", "doc_id", "n_shingles")
+        members = materialize(members.distinct(), "members")
         sizes = members.groupBy("centre").agg(self._block_count(F.lit(True)).alias("blocks"))
         crowded = materialize_measured(sizes.where(F.col("blocks") > 2), "crowded")
 
         known = connect(self._link_next_blocks(members, crowded))
         if not crowded.row_count:
             return known
-        unfinished = lookup_join(entries, crowded, ["centre"], "left_semi").drop("centre")
+        buckets = lookup_join(centres.rows, crowded, ["centre"], "left_semi")
+        unfinished = join_for(centres)(entries, buckets, ["bucket"], "left_semi")
         further = materialize_measured(self._link_remaining(unfinished, known), "links")
         return connect(known.rows.unionByName(further.rows)) if further.row_count else known
 
