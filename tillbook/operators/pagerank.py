@@ -1,14 +1,17 @@
 """Weighted PageRank by power iteration."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_for
-from tillbook.sizing import measure
+from tillbook.sinks.snapshots import scratch_table
 from tillbook.workspace import materialize, materialize_measured
 
+# Steps that run as one plan before the scores are stored, which cuts their lineage.
+_STEPS_PER_TABLE = 6
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
@@ -17,17 +20,45 @@ def pagerank(
 
     `edges` has one row per `source` and `target`, with a positive `weight`, and is read many
     times. Jumps, and the mass of nodes without outgoing edges, spread evenly. Iteration ends once
-    the scores move by at most `tolerance` in total. A graph that is measured to be small, as one
-    between categories usually is, is iterated in memory, which saves a Spark job per step.
+    several steps together move the scores by at most `tolerance` in total.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    weighted = materialize_measured(_with_weights(nodes, edges), "nodes")
-    if not weighted.row_count:
-        return weighted.rows.withColumn("score", F.lit(0.0))
-    is_small = weighted.fits_broadcast and measure(edges).fits_broadcast
-    iterate = _iterate_in_memory if is_small else _iterate_with_joins
-    return iterate(weighted.rows, edges, damping, tolerance)
+    score, has_edges = F.col("score"), F.col("out_weight") > 0
+    weighted = _with_weights(nodes, edges)
+    weighted = materialize_measured(weighted, "nodes", linking=F.count_if(has_edges))
+    nodes, count, join = weighted.rows, weighted.row_count, join_for(weighted)
+    if not count:
+        return nodes.withColumn("score", F.lit(0.0))
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    edges = join(edges.withColumnRenamed("source", "node"), nodes, ["node"])
+    edges = materialize(edges.select("node", "target", share), "shares")
+
+    table, moved = scratch_table(nodes.sparkSession, "scores"), math.inf
+    scored = nodes.withColumn("score", F.lit(1 / count))
+    linking = weighted.figures["linking"] / count
+    figures = [
+        F.sum(score).alias("total"),
+        F.sum(F.when(has_edges, score).otherwise(0.0)).alias("linking"),
+        F.sum(F.abs(score - F.col("before"))).alias("moved"),
+    ]
+    while moved > tolerance:
+        # The mass that jumps is held fixed between tables; the scores converge all the same.
+        jumps = nodes.select("node", F.lit((1 - damping * linking) / count).alias("score"))
+        stepped, seen = scored.select("node", score), Observation()
+        for _ in range(_STEPS_PER_TABLE):
+            stepped = _step(join(edges, stepped, ["node"]), jumps)
+        compared = scored.withColumnRenamed("score", "before").join(stepped, "node")
+        table.replace(compared.observe(seen, *figures).drop("before"))
+        total, moved = seen.get["total"], seen.get["moved"]
+        scored = table.read().withColumn("score", score / total)
+        linking = seen.get["linking"] / total
+    return scored
+
+
+def _step(scored_edges: DataFrame, jumps: DataFrame) -> DataFrame:
+    followed = scored_edges.select("target", F.col("score") * F.col("share")).toDF("node", "score")
+    return followed.unionByName(jumps).groupBy("node").agg(F.sum("score").alias("score"))
 
 
 def _with_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -40,49 +71,3 @@ def _with_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .agg(F.sum("in_weight").alias("in_weight"), F.sum("out_weight").alias("out_weight"))
         .fillna(0, ["in_weight", "out_weight"])
     )
-
-
-def _iterate_in_memory(
-    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    node_table, edge_table = nodes.toArrow().sort_by("node"), edges.toArrow()
-    ids = node_table["node"].to_numpy()
-    source = np.searchsorted(ids, edge_table["source"].to_numpy())
-    target = np.searchsorted(ids, edge_table["target"].to_numpy())
-    share = edge_table["weight"].to_numpy() / node_table["out_weight"].to_numpy()[source]
-
-    scores, moved = np.full(len(ids), 1 / len(ids)), np.inf
-    while moved > tolerance:
-        followed = damping * np.bincount(target, scores[source] * share, minlength=len(ids))
-        updated = followed + (1 - followed.sum()) / len(ids)
-        scores, moved = updated, np.abs(updated - scores).sum()
-    return nodes.sparkSession.createDataFrame(node_table.append_column("score", pa.array(scores)))
-
-
-def _iterate_with_joins(
-    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    has_edges = F.col("out_weight") > 0
-    node_count, linking_nodes = nodes.agg(F.count("*"), F.count_if(has_edges)).first()
-    scored = nodes.withColumn("score", F.lit(1 / node_count))
-    linking_mass, moved = linking_nodes / node_count, np.inf
-    join = join_for(nodes)
-    while moved > tolerance:
-        senders = scored.where(has_edges).select(
-            F.col("node").alias("source"), (F.col("score") / F.col("out_weight")).alias("rate")
-        )
-        received = (
-            join(edges, senders, ["source"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("weight") * F.col("rate")).alias("received"))
-        )
-        jump = (1 - damping * linking_mass) / node_count
-        updated = damping * F.coalesce("received", F.lit(0.0)) + jump
-        step = scored.join(received, "node", "left").select(
-            *nodes.columns, updated.alias("score"), F.abs(updated - F.col("score")).alias("moved")
-        )
-        scored = materialize(step, "scores")
-        linking_mass, moved = scored.agg(
-            F.sum(F.when(has_edges, F.col("score")).otherwise(0.0)), F.sum("moved")
-        ).first()
-    return scored.drop("moved")
