@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, columns, plan_of
 from tillbook.operators.components import connected_components
+from tillbook.operators.frequent import frequent_values
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import equi_join, salted_join
 from tillbook.operators.pagerank import pagerank
@@ -169,8 +170,8 @@ def test_pagerank_solves_the_linear_system(spark):
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
-def test_pagerank_of_a_graph_too_large_for_memory(spark):
-    check_pagerank(spark, damping=0.5, tolerance=1e-4)
+def test_pagerank_of_a_graph_too_large_to_broadcast(spark):
+    check_pagerank(spark, damping=0.85, tolerance=1e-4)
 
 
 def test_frequent_itemsets_equal_brute_force(spark):
@@ -183,3 +184,17 @@ def test_frequent_itemsets_equal_brute_force(spark):
             counts.update(dict.fromkeys(itertools.combinations(items, size), weight))
     found = frequent_itemsets(columns(spark, items=baskets, baskets=weights), min_baskets=8)
     assert_rows(found, [(list(items), count) for items, count in counts.items() if count >= 8])
+
+
+def test_frequent_values_are_sought_in_all_tasks_of_the_scan(spark):
+    rows, tracker = spark.range(30_000, numPartitions=13), spark.sparkContext.statusTracker()
+    value = F.when(F.col("id") % 10 == 0, -1).when(F.col("id") % 10 > 2, F.col("id"))
+    spark.sparkContext.setJobGroup("frequent", "frequent")
+    try:
+        found = frequent_values(rows, value, min_share=0.1)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert list(found) == [-1] and 0.1 <= found[-1] <= 0.14
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("frequent"))
+    assert 13 in [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert frequent_values(rows.limit(0), value, min_share=0.1) == {}

@@ -1,14 +1,36 @@
 """Finding the values that dominate a column, in memory that does not grow with the data."""
 
+import math
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.session import parallelism
+# The sketches of the scan's tasks are merged in so many groups, and then those groups in one.
+_MERGE_GROUPS = 256
+# With so many counters for each value that can be frequent, counts err by a third of its share.
+_COUNTERS_PER_VALUE = 8
+_MAX_COUNTERS = 1_000_000
+SMALLEST_SHARE = _COUNTERS_PER_VALUE / _MAX_COUNTERS
 
 
-def frequent_values(rows: DataFrame, value: Column, min_share: float) -> list[Any]:
-    """Up to `1 / min_share` values, among them every one that has that share of the rows."""
-    # One task merges the sketches of all others, so their number must not grow with the input.
-    values = rows.select(value.alias("value")).coalesce(parallelism(rows.sparkSession))
-    return values.freqItems(["value"], min_share).first()[0]
+def frequent_values(rows: DataFrame, value: Column, min_share: float) -> dict[Any, float]:
+    """Every non-null value with `min_share` of the rows, and an upper bound of its share.
+
+    Values a little below that share may be included; there are never more than `2 / min_share`.
+    """
+    if not SMALLEST_SHARE <= min_share <= 1:
+        raise ValueError(f"min_share must lie between {SMALLEST_SHARE} and 1, not {min_share}")
+    counters, most = (F.lit(math.ceil(size / min_share)) for size in (_COUNTERS_PER_VALUE, 2))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    _, leading, total = (
+        rows.select(value.alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(F.call_function("approx_top_k_estimate", merged, most), F.sum("rows"))
+        .first()
+    ) or (None, [], 0)
+    shares = {item: count / total for item, count in leading if item is not None}
+    return {item: share for item, share in shares.items() if share >= min_share}

@@ -3,19 +3,22 @@
 All of them support the join types `inner`, `left`, `left_semi` and `left_anti`.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frequent import frequent_values
+from tillbook.operators.frequent import SMALLEST_SHARE, frequent_values
 from tillbook.session import parallelism
 from tillbook.sizing import Measured, measure
 
 Join = Callable[..., DataFrame]
 
 _HOT_KEY_SAMPLE = 0.05
-_MIN_HOT_KEY_SHARE = 0.001
+# A key is spread so that each part of it fills at most this much of an average task.
+_PART_OF_TASK = 0.25
 
 
 def equi_join(
@@ -39,6 +42,18 @@ def _broadcast_join(
     return equi_join(facts, F.broadcast(lookup), on, how, nulls_match)
 
 
+def _spread(sample: DataFrame, key_hash: Column) -> Column:
+    """Among how many tasks a key is dealt: a power of two that grows with its share of the rows."""
+    part = max(_PART_OF_TASK / parallelism(sample.sparkSession), SMALLEST_SHARE)
+    keys_by_spread = defaultdict(list)
+    for key, share in frequent_values(sample, key_hash, part).items():
+        keys_by_spread[2 ** math.ceil(math.log2(share / part))].append(key)
+    spread = F.lit(1)
+    for ways, keys in keys_by_spread.items():
+        spread = F.when(key_hash.isin(keys), ways).otherwise(spread)
+    return spread
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -46,18 +61,14 @@ def salted_join(
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """A shuffle join that spreads the facts of frequent keys over all tasks.
+    """A shuffle join that spreads the facts of frequent keys over several tasks.
 
     A sample decides which keys are spread, and only their lookup rows are repeated; the result
     does not depend on it. The salt is the input partition's number, which separates even identical
     rows and, unlike a random number, is the same when a lost task runs again.
     """
-    ways = parallelism(facts.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in on])
-    sample = facts.select(*on).sample(_HOT_KEY_SAMPLE, seed=0)
-    hot_keys = frequent_values(sample, key_hash, max(0.25 / ways, _MIN_HOT_KEY_SHARE))
-
-    spread = F.when(key_hash.isin(hot_keys), ways).otherwise(1)
+    spread = _spread(facts.select(*on).sample(_HOT_KEY_SAMPLE, seed=0), key_hash)
     salted = facts.withColumn("_salt", F.spark_partition_id() % spread)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     # With the hash mixed in, the first key alone orders most rows, which speeds up the sort.

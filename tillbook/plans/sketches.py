@@ -20,12 +20,13 @@ from tillbook.workspace import materialize, materialize_measured
 _HLL_LOG_REGISTERS = 13
 # 2^12 retained hashes give a Jaccard similarity with a standard error below 0.008.
 _THETA_LOG_ENTRIES = 12
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size gives a quantile's rank with a standard error below 0.08%.
+_KLL_SIZE = 1600
 # Bytes that a task may fill with unfinished sketches, and roughly the most that one of them takes.
 _SKETCH_MEMORY = 128 * 1024 * 1024
 _HLL_BYTES = 2**_HLL_LOG_REGISTERS
 _THETA_BYTES = 16 * 2**_THETA_LOG_ENTRIES
+_KLL_BYTES = 24 * _KLL_SIZE
 
 _PERIODS = ("week", "month", "quarter", "year")
 
@@ -85,29 +86,29 @@ def customer_reach(daily_sketches: DataFrame) -> DataFrame:
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of amounts per month and category."""
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx(
-        "cents", [percent / 100 for percent in percents], _QUANTILE_ACCURACY
-    )
-    return (
+    sketch = F.kll_sketch_agg_bigint("cents", _KLL_SIZE)
+    quantiles = [
+        as_amount(F.kll_sketch_get_quantile_bigint(sketch, F.lit(share))).alias(name)
+        for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items()
+    ]
+    estimates = (
         typed_rows(transactions, "category_id", "transaction_date", "cents")
         .groupBy(_month(), "category_id")
-        .agg(
-            F.count("*").alias("amount_count"),
-            *[as_amount(quantiles[at]).alias(f"p{percent}") for at, percent in enumerate(percents)],
-        )
+        .agg(F.count("*").alias("amount_count"), *quantiles)
     )
+    with _sketching_in_memory(transactions.sparkSession, _KLL_BYTES):
+        return materialize(estimates, "estimates")
 
 
 def heavy_customers(transactions: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The accounts that hold at least `min_share` of the rows with a customer.
 
-    A frequent-items sketch with `2 / min_share` counters cannot miss such an account. A second
-    pass counts just its candidates, which removes the false ones and leaves no error.
+    A frequent-items sketch cannot miss such an account. A second pass counts just its candidates,
+    which removes the false ones and leaves no error.
     """
     customer = F.col("customer_id")
     rows = transactions.select(customer).dropna()
-    candidates = frequent_values(rows, customer, min_share / 2)
+    candidates = list(frequent_values(rows, customer, min_share))
     # All other accounts are counted together under null, which completes the total.
     counts = rows.groupBy(F.when(customer.isin(candidates), customer).alias("customer_id")).count()
     return (

@@ -17,10 +17,13 @@ def create_session(app_name: str) -> SparkSession:
 def parallelism(spark: SparkSession) -> int:
     """Number of tasks to spread work over where adaptive execution cannot choose it.
 
-    This is the configured number of shuffle partitions, or the number of cores if none is set.
+    This is the number of shuffle partitions, as a cluster's cores come and go. Only a session on
+    one machine that sets none uses its cores.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.partition("[")[0] == "local" and spark.conf.get(setting, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(setting))
 
 
 @contextmanager
