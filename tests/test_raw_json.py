@@ -152,3 +152,26 @@ def test_curation_parses_the_declared_fields_once(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     plan = plan_of(curate(parse_lines(data.lines), data.dimension))
     assert plan.count("from_json(StructField(transaction_id") == 1
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    tokens = ["12345678.0", "12345678901234567.5", "1e400", "-0", "1.50", '[1.0E2,{"a,":-0.10}]']
+    texts = [f'{{"date":1.0, "x":{{"date":2.0}}, "d\\u0061te" : {token} }}' for token in tokens]
+    texts += ['{"date":"1.5\\t\\u0030"}', '{"date":"\\"x"}', '{"date":1.5,"date":null}']
+    lines = frame(spark, "raw_lines", [("f", no, text, LANDED) for no, text in enumerate(texts)])
+    expected = [*tokens, "1.5\t0", '"x', None]
+    assert_rows(parse_lines(lines).select("line_no", "date"), enumerate(expected))
+
+
+def test_a_byte_order_mark_is_ignored_on_any_line(spark, tmp_path):
+    (tmp_path / "joined.json").write_text('\ufeff{"amount":1}\n\ufeff{"amount":2}', "utf-8")
+    assert_rows(parse_lines(read_lines(spark, str(tmp_path))).select("amount"), [(1.0,), (2.0,)])
+
+
+def test_files_that_are_skipped_for_their_name_are_reported(spark, tmp_path, caplog):
+    for name in ("a.json", "_b.json", "_late/c.json", "x/y/.d.json", "x/_SUCCESS", "x/.e.crc"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("{}")
+    assert read_lines(spark, str(tmp_path)).count() == 1
+    skipped = [f"file:{tmp_path}/{name}" for name in ("_b.json", "_late", "x/y/.d.json")]
+    assert "Not reading 3 paths" in caplog.text and ", ".join(skipped) in caplog.text

@@ -35,6 +35,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders at any depth whose names start with `_` or `.`."""
+    filesystem, _ = locate(spark, folder)
+    found = []
+    while filesystem.globStatus(locate(spark, f"{folder}/*")[1]):
+        hidden = filesystem.globStatus(locate(spark, f"{folder}/[_.]*")[1])
+        found += [status.getPath().toString() for status in hidden]
+        folder += "/[^_.]*"
+    return found
+
+
 def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
     """Refuse to replace a folder that holds anything but earlier output, named with `prefix`.
 

@@ -14,6 +14,7 @@ _WHITE_SPACE = " \t\r\n"
 _CONTENT = r'(?:[^"\\]++|\\.)*+'
 _PLAIN_VALUE = r'(")[^"\\\x00-\x1f]*+(")(?!\s*+:)'
 _DIGITS = r"([1-9])[0-9]*+"
+_TOKEN = f'"{_CONTENT}"' + r'|[{}\[\],:]|[^\s"{}\[\],:]++'
 
 
 def is_blank(line: Column) -> Column:
@@ -67,6 +68,46 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def may_be_respelled(text: Column) -> Column:
+    """Whether a field that was parsed as text may have held a number, which Spark spells anew."""
+    return text.rlike(r'\A(?:[{\["]|-?[0-9]++\.|0\z)')
+
+
+def as_text(value: Column) -> Column:
+    """A value as it is written in JSON, but a string unescaped and a JSON null as null."""
+    unescaped = F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>"), 0)
+    return F.when(value.rlike('^["n]'), unescaped).otherwise(value)
+
+
+def members(text: Column) -> Column:
+    """The top-level members of a JSON object: their `name`, and `key` and `value` as written.
+
+    Only the white space between tokens is lost. This is slow, so use it on the few lines in need.
+    """
+
+    def add(state: Column, token: Column) -> Column:
+        # No token holds a raw tab or line feed, so these can mark the top level's separators.
+        mark = F.when(token == ":", "\t").when(token.isin(",", "}"), "\n")
+        written = F.coalesce(F.when(state["depth"] == 1, mark), token)
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        depth, marked = state["depth"] + step, F.concat(state["marked"], written)
+        return F.struct(depth.alias("depth"), marked.alias("marked"))
+
+    def member(line: Column) -> Column:
+        key, value = (F.substring_index(line, "\t", side) for side in (1, -1))
+        return F.struct(as_text(key).alias("name"), key.alias("key"), value.alias("value"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("marked"))
+    marked = F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, add)["marked"]
+    return F.transform(F.regexp_extract_all(marked, F.lit('"[^\n]++'), 0), member)
+
+
+def value_of(object_members: Column, name: str) -> Column:
+    """The written value of the last of the `members` with that name; null if there is none."""
+    named = F.filter(object_members, lambda member: member["name"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"]
+
+
 def shape(text: Column) -> Column:
     """A text with its plain string values emptied and its runs of digits cut short.
 

@@ -2,15 +2,25 @@
 
 Files are read as lines and parsed with a declared schema. Spark's JSON file reader would take an
 array of objects, or two objects on one line, for several transactions.
+
+Files and folders whose names start with `_` or `.` count as unfinished uploads and are not read. A
+warning names them. A byte-order mark at the start of a line is ignored, wherever the line stands.
 """
 
+import logging
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.filesystem import qualified
+from tillbook.filesystem import hidden_paths, qualified
 from tillbook.functions import json_text
 from tillbook.functions.expressions import evaluated_once
 
+log = logging.getLogger(__name__)
+
 _DECLARED_TYPES = {
     "transaction_id": "string",
     "amount": "double",
@@ -20,10 +30,25 @@ _DECLARED_TYPES = {
 }
 _NUMBER_READERS = {"amount": json_text.as_number, "category_id": json_text.as_integer}
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_TEXT_FIELDS = ("transaction_id", "date", "customer_id")
+_BYTE_ORDER_MARK = "\ufeff"
+
+# Markers and checksums that writers leave, and partition names, which Spark reads despite a `_`.
+_HARMLESS_NAME = re.compile(r"/(_SUCCESS|_spark_metadata|\.[^/]*\.crc|_[^/]*=[^/]*)$")
+_PATHS_IN_WARNING = 20
+
+
+def skipped_paths(spark: SparkSession, raw_path: str) -> list[str]:
+    """The files and folders below a raw folder that are not read and may yet hold sales."""
+    return sorted(path for path in hidden_paths(spark, raw_path) if not _HARMLESS_NAME.search(path))
 
 
 def _as_lines(text: DataFrame, raw_path: str) -> DataFrame:
-    line = F.col("value")
+    if skipped := skipped_paths(text.sparkSession, raw_path):
+        named = ", ".join(skipped[:_PATHS_IN_WARNING])
+        log.warning("Not reading %d paths whose names start with _ or .: %s", len(skipped), named)
+    line, mark = F.col("value"), F.lit(_BYTE_ORDER_MARK)
+    line = F.when(line.startswith(mark), F.ltrim(line, mark)).otherwise(line)
     without_return = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
     # Spark gives the path as a URI, in which a plus sign stands for itself rather than a space.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
@@ -73,13 +98,23 @@ def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
         fields[name] = F.when(fits, record[name]).otherwise(read(reread[name]))
         mistyped |= json_text.is_given(reread[name]) & read(reread[name]).isNull()
 
+    # A number in a text field has passed through a double, so it is taken from the line instead.
+    is_respelled = {name: json_text.may_be_respelled(record[name]) for name in _TEXT_FIELDS}
+    for name, is_doubtful in is_respelled.items():
+        as_written = json_text.as_text(json_text.value_of(F.col("_members"), name))
+        fields[name] = F.when(is_doubtful, as_written).otherwise(record[name])
+
     parsed = flagged.withColumn(
         "_record", evaluated_once(json_text.parse_object(line, **_DECLARED_TYPES))
     ).withColumns(
-        {"_is_object": json_text.is_one_object(line, record), "_reread": F.when(~fits, variants)}
+        {
+            "_is_object": json_text.is_one_object(line, record),
+            "_reread": F.when(~fits, variants),
+            "_members": F.when(reduce(or_, is_respelled.values()), json_text.members(line)),
+        }
     )
     is_object = F.col("_is_object")
     columns = {name: F.when(is_object, value) for name, value in fields.items()}
     broken = ~is_object & ~F.col("blank")
     flags = {"broken": broken, "malformed": broken | mistyped}
-    return parsed.withColumns(columns | flags).drop("_record", "_is_object", "_reread")
+    return parsed.withColumns(columns | flags).drop("_record", "_is_object", "_reread", "_members")
