@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward_data import ODD_NAMES
-from tests.helpers import assert_rows, columns, data_files, frame, plan_of
+from tests.helpers import assert_rows, columns, csv_rows, data_files, frame, plan_of
 from tillbook.functions.days import DayRange
 from tillbook.jobs.publish import publish
 from tillbook.jobs.reporting import run_statement
@@ -198,3 +198,31 @@ def test_validation_finds_one_file_with_a_stray_column(spark, folder):
     pq.write_table(stray, f"{folder}/transaction_date=2025-01-01/part-stray.parquet")
     with pytest.raises(SchemaMismatch, match="note"):
         inspect_folder(spark, folder)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        {"category_id": [1]},
+        {"category_id": [1], "category_name": ["x"], "total_amount": [1], "transaction_count": [1]},
+    ],
+    ids=["missing_columns", "wrong_type"],
+)
+def test_validation_names_a_faulty_file_among_good_ones(spark, folder, values):
+    pq.write_table(pa.table(values), f"{folder}/transaction_date=2025-01-01/part-odd.parquet")
+    with pytest.raises(SchemaMismatch, match="Faulty files: 1.*2025-01-01/part-odd.parquet"):
+        inspect_folder(spark, folder)
+
+
+def test_validation_lists_a_file_without_rows(spark, folder):
+    replace_days(frame(spark, "warehouse_totals", []), folder, [DAYS[1]])
+    files = inspect_folder(spark, folder).files.select("transaction_date", "curated_rows")
+    assert_rows(files, [(day, int(day != DAYS[1])) for day in DAYS])
+
+
+def test_csv_has_plain_decimals_that_lose_nothing(spark, tmp_path):
+    amounts = [12345678.91, -1e20, 0.00001234, 0.1 + 0.2, 5e-324, 1.7976931348623157e308]
+    rows = columns(spark, amount=amounts).coalesce(1)
+    assert [row.amount for row in export_csv(rows, str(tmp_path)).collect()] == amounts
+    written = [text for (text,) in csv_rows(tmp_path)]
+    assert written[1:4] == ["12345678.91", "-100000000000000000000.0", "0.00001234"]

@@ -1,18 +1,28 @@
 """Checking a finished run by inspecting what it left in the curated folder."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.functions.money import sum_totals
-from tillbook.sinks.curated_folder import batched_listing, has_files, read_folder, stored_days
+from tillbook.sinks.curated_folder import PARTITION_PREFIX, batched_listing
 from tillbook.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
+_EXAMINED = (
+    "path string, length bigint, problem string, "
+    "figures array<struct<total_amount:double,transaction_count:bigint>>"
+)
+
 
 class SchemaMismatch(ValueError):
     """The stored files do not have the curated columns and types."""
@@ -24,11 +34,7 @@ class Inspection:
 
     files: DataFrame
     file_count: int
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether the run wrote no rows at all."""
-        return self.file_count == 0
+    is_empty: bool
 
     def partitions(self) -> DataFrame:
         """The same figures per partition."""
@@ -41,37 +47,65 @@ class Inspection:
         )
 
 
-def _read_checked(spark: SparkSession, curated_path: str) -> DataFrame:
-    """Read the folder with the types that its files really have, and compare them."""
-    if not any(has_files(spark, curated_path, day) for day in stored_days(spark, curated_path)):
-        return read_folder(spark, curated_path)
+def _open_files(spark: SparkSession, curated_path: str) -> DataFrame:
+    """Each data file's figures, or its `problem`. A curated file is small, so it is read whole."""
+    curated, examined = (
+        to_arrow_schema(StructType.fromDDL(columns)) for columns in (schemas.CURATED, _EXAMINED)
+    )
+    # The date is not stored in the files: it lives in the names of their folders.
+    expected = {field.name: str(field.type) for field in curated if field.type != pa.date32()}
+
+    def examine(path: str, content: bytes) -> dict:
+        if not path.split("/")[-2].startswith(PARTITION_PREFIX):
+            return {"problem": "lies outside a day's folder"}
+        try:
+            rows = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
+        except (pa.ArrowInvalid, OSError):
+            return {"problem": "is not Parquet"}
+        found = {field.name: str(field.type).removeprefix("large_") for field in rows.schema}
+        if found != expected:
+            return {"problem": f"holds {found}, expected {expected}"}
+        return {"figures": rows.select(["total_amount", "transaction_count"]).to_pylist()}
+
+    def examine_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = [file | examine(file["path"], file["content"]) for file in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(files, examined)
+
     with batched_listing(spark):
-        stored = spark.read.option("mergeSchema", "true").parquet(curated_path)
-    # The date has no stored type: it lives in folder names, which `stored_days` has just parsed.
-    found = dict(stored.dtypes) | {"transaction_date": "date"}
-    if found != schemas.CURATED_TYPES:
-        raise SchemaMismatch(f"{curated_path} holds {found}, expected {schemas.CURATED_TYPES}")
-    return stored
+        files = spark.read.format("binaryFile").load(curated_path, recursiveFileLookup=True)
+    return files.select("path", "length", "content").mapInArrow(examine_all, _EXAMINED)
 
 
 def inspect_folder(spark: SparkSession, curated_path: str) -> Inspection:
-    """Check the schema of every file and list those with rows. An empty output is a warning."""
+    """List every data file and check its own columns and types. An empty output is a warning."""
+    day = F.regexp_extract("path", f"{PARTITION_PREFIX}([^/]*)/[^/]*$", 1).try_cast("date")
     files = (
-        _read_checked(spark, curated_path)
+        _open_files(spark, curated_path)
+        .select("path", "length", "problem", F.explode_outer("figures").alias("row"))
         .groupBy(
-            F.col("transaction_date").cast("date").alias("transaction_date"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_size").alias("size_bytes"),
+            day.alias("transaction_date"),
+            F.col("path").alias("file_path"),
+            F.col("length").alias("size_bytes"),
+            "problem",
         )
         .agg(
-            F.count("*").alias("curated_rows"),
-            sum_totals().cast("double").alias("total_amount"),
-            F.sum("transaction_count").alias("transaction_count"),
+            F.count("row").alias("curated_rows"),
+            sum_totals("row.total_amount").cast("double").alias("total_amount"),
+            F.sum("row.transaction_count").alias("transaction_count"),
         )
     )
-    listing = materialize_measured(files, "files")
-    inspection = Inspection(listing.rows, listing.row_count)
-    log.info("Data files in %s: %d", curated_path, inspection.file_count)
-    if inspection.is_empty:
+    listing = materialize_measured(
+        files,
+        "files",
+        curated_rows=F.sum("curated_rows"),
+        faulty=F.count("problem"),
+        first_fault=F.min(F.concat("file_path", F.lit(" "), "problem")),
+    )
+    if listing.figures["faulty"]:
+        raise SchemaMismatch("Faulty files: {faulty}. {first_fault}".format(**listing.figures))
+    is_empty = not listing.figures["curated_rows"]
+    log.info("Data files in %s: %d", curated_path, listing.row_count)
+    if is_empty:
         log.warning("The curated output in %s is empty", curated_path)
-    return inspection
+    return Inspection(listing.rows.drop("problem"), listing.row_count, is_empty)

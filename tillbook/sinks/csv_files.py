@@ -1,12 +1,14 @@
 """CSV in the dialect of RFC 4180, which other tools read back without loss.
 
 Files are UTF-8 and each starts with a header. Quotes are doubled and outer spaces are kept. A
-null is an empty field and empty text is `""`, so both differ from the word NULL.
+null is an empty field and empty text is `""`, so both differ from the word NULL. Numbers have no
+exponent.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.filesystem import require_only
@@ -21,6 +23,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# As many optional decimal places as the smallest double needs.
+_PLAIN_DECIMAL = "0.0" + "#" * 339
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -30,8 +34,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.schema(schema).csv(path)
 
 
+def with_plain_decimals(rows: DataFrame) -> DataFrame:
+    """The rows with each double as text in the form 12345678.9 rather than 1.23456789E7."""
+
+    def plain(name: str) -> Column:
+        text = F.col(name).cast("string")
+        spelled_out = F.call_function("format_number", F.col(name), F.lit(_PLAIN_DECIMAL))
+        return F.when(text.contains("E"), spelled_out).otherwise(text)
+
+    numbered = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    shown = [plain(name) if kind == "double" else name for name, kind in numbered.dtypes]
+    return numbered.select(*shown).toDF(*rows.columns)
+
+
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder `path` with the rows as CSV, and return what the files hold."""
     require_only(rows.sparkSession, path, "part-")
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    with_plain_decimals(rows).write.mode("overwrite").options(**_DIALECT).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
