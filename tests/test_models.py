@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, categories, duckdb_on, feed, sale
 from tillbook.expected_sql import with_shared_relations
 from tillbook.functions.days import PUBLISHED_DAYS, DayRange
-from tillbook.models import forecast, imputation, lapse, queries, tastes, unusual
+from tillbook.models import convergence, forecast, imputation, lapse, queries, tastes, unusual
 from tillbook.operators.curation import curate
 from tillbook.sources.dataset import Dataset
 
@@ -256,3 +256,17 @@ def test_scores_equal_brute_force_that_leaves_each_row_out(spark):
 
     found = unusual.score_transactions(feed(spark, *sales)).select("transaction_id", "score")
     assert_rows(found, [(row[0], score(row)) for row in sales])
+
+
+def test_a_category_that_has_not_sold_for_months_still_gets_a_forecast(spark):
+    sales = [sale("t", 10.0, str(day)) for day in PUBLISHED_DAYS] + [sale("t", 9.0, category=2)]
+    curated = curate(feed(spark, *sales), categories(spark, (1, "Teas"), (2, "Rugs")))
+    found = forecast.forecast_sales(curated, PUBLISHED_DAYS)
+    assert found.where("category_id = 2 AND forecast_sales > 0").count() == 31
+
+
+@pytest.mark.parametrize("query", [queries.customer_segments, queries.predict_customer_lapse])
+def test_a_fit_that_has_not_converged_fails(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(convergence, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        query(spark, small_dir)

@@ -82,6 +82,10 @@ class DayRange:
         """The same range with some more days before its start."""
         return DayRange(self.first - timedelta(days), self.last)
 
+    def reaching_ahead(self, days: int) -> "DayRange":
+        """The same range with some more days after its end."""
+        return DayRange(self.first, self.last + timedelta(days))
+
     def months(self) -> list["DayRange"]:
         """The range cut at the ends of months."""
         months = (list(days) for _, days in groupby(self, key=lambda day: day.month))

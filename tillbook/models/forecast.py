@@ -1,13 +1,11 @@
 """Forecasting each category's daily sales.
 
-A day's sales are taken as the store's traffic times the category's sales per store transaction.
-Traffic is forecast by weekday from the whole history. The category's rate comes from recent weeks,
-and since it is relative to traffic, a holiday rush does not distort it. Both are medians, which
-minimise absolute error and ignore amounts that were sent a hundred times too large.
+A day's sales are taken as the store's traffic, times the category's share of it, times the
+category's usual sale. All three are learnt from the whole history: traffic by weekday, and the
+share with more weight on recent days, so that it follows the seasons but not a holiday rush.
+Traffic and sale are medians, which ignore amounts that were sent a hundred times too large.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,36 +14,46 @@ from tillbook.functions.money import ratio
 from tillbook.plans.trends import daily_series
 from tillbook.workspace import materialize
 
-_RECENT_DAYS = 56
+HORIZON_DAYS = 31
 
 
-def forecast_sales(curated: DataFrame, history: DayRange, horizon_days: int = 31) -> DataFrame:
+def forecast_sales(
+    curated: DataFrame,
+    history: DayRange,
+    horizon_days: int = HORIZON_DAYS,
+    half_life_days: float = 28,
+) -> DataFrame:
     """Forecast the days after `history` for every category that has rows in it.
 
-    Each row also has the day's `actual_sales` and, as `baseline_sales`, the history's daily mean,
-    so that the forecast can be judged once the days have passed.
+    A day's weight in a category's share halves with every `half_life_days` of its age. Each row
+    also has the day's `actual_sales` and, as `baseline_sales`, the history's daily mean, so that
+    the forecast can be judged once the days have passed.
     """
-    span = DayRange(history.first, history.last + timedelta(horizon_days))
-    recent = DayRange(history.last, history.last).reaching_back(_RECENT_DAYS - 1)
+    span = history.reaching_ahead(horizon_days)
     curated = materialize(curated.where(span.holds()), "curated")
-    weekday = F.weekday("transaction_date").alias("weekday")
-    traffic = (
-        curated.where(history.holds())
-        .groupBy("transaction_date")
+    past, weekday = curated.where(history.holds()), F.weekday("transaction_date").alias("weekday")
+    usual_traffic = (
+        past.groupBy("transaction_date")
         .agg(F.sum("transaction_count").alias("traffic"))
+        .groupBy(weekday)
+        .agg(F.median("traffic").alias("usual_traffic"))
+    )
+
+    age = F.datediff(F.lit(history.last), "transaction_date")
+    weighted_count = F.sum(F.col("transaction_count") * F.pow(0.5, age / half_life_days))
+    rates = past.groupBy("category_id").agg(
+        (weighted_count * F.median(ratio("total_amount", "transaction_count"))).alias("rate")
     )
-    usual_traffic = traffic.groupBy(weekday).agg(F.median("traffic").alias("usual_traffic"))
+    rates = rates.withColumn("rate", ratio("rate", past.agg(weighted_count).scalar()))
 
     category = Window.partitionBy("category_id")
     past_sales = F.sum(F.when(history.holds(), F.col("sales"))).over(category)
-    rate = F.median(F.when(recent.holds(), ratio("sales", "traffic"))).over(category)
-    # The broadcast tables have one row per day of the history and one per weekday.
     return (
         daily_series(curated, span, active_in=history)
-        .join(F.broadcast(traffic), "transaction_date", "left")
-        .select("*", weekday, past_sales.alias("past_sales"), rate.alias("rate"))
+        .select("*", weekday, past_sales.alias("past_sales"))
         .where(~history.holds())
-        .join(F.broadcast(usual_traffic), "weekday", "left")
+        .join(rates, "category_id")
+        .join(usual_traffic, "weekday", "left")
         .select(
             "category_id",
             "transaction_date",

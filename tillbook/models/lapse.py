@@ -11,12 +11,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.models import convergence
 from tillbook.plans.customers import shopping_days
 from tillbook.workspace import materialize_measured
 
 _LOOKBACKS = (30, 90, 180)
-# Older visits count as this old, so that one wrongly dated row does not distort a customer.
-_MAX_AGE = 365
 # Days added to a customer's active span, so that a single visit does not look like a daily habit.
 _SPAN_PADDING = 30
 
@@ -41,7 +40,7 @@ def _histories(transactions: DataFrame, cutoffs: list[date], horizon_days: int)
 
 
 def _features() -> list[Column]:
-    recency, tenure = (F.least(days, F.lit(_MAX_AGE)) for days in ("recency_days", "tenure_days"))
+    recency, tenure = F.col("recency_days"), F.col("tenure_days")
     missed_visits = recency * F.col("visits") / (tenure - recency + _SPAN_PADDING)
     counts = [recency, missed_visits, *[F.col(f"visits_{days}d") for days in _LOOKBACKS]]
     return [F.log1p(count) for count in counts]
@@ -58,7 +57,9 @@ def _fitted_probability(training: DataFrame) -> Column:
         array_to_vector(F.array(*features)).alias("features"),
         F.col("lapsed").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(labelled)
+    regression = LogisticRegression(regParam=1e-3, maxIter=convergence.MAX_ITERATIONS, tol=1e-4)
+    model = regression.fit(labelled)
+    convergence.require_converged("lapse model", model.summary.totalIterations)
     terms = (feature * weight for feature, weight in zip(features, model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -14,7 +14,8 @@ CUTOFF = date(2024, 10, 31)
 
 def forecast_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each category's daily sales for the month after the published days."""
-    return forecast.forecast_sales(Dataset(spark, data_dir).curated, PUBLISHED_DAYS)
+    span = PUBLISHED_DAYS.reaching_ahead(forecast.HORIZON_DAYS)
+    return forecast.forecast_sales(Dataset(spark, data_dir).curated_in(span), PUBLISHED_DAYS)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.expressions import array_literal, hash_first
+from tillbook.models import convergence
 from tillbook.operators.curation import known_categories
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.running import number_rows
-from tillbook.operators.typed_rows import typed_rows
+from tillbook.operators.typed_rows import typed_rows_until
 from tillbook.sizing import Measured
 from tillbook.workspace import materialize_measured
 
@@ -67,8 +68,10 @@ def _profiles(
 
 
 def _fit(profiles: DataFrame, clusters: int) -> KMeansModel:
-    means = KMeans(k=clusters, maxIter=25, tol=1e-3, seed=_SEED, predictionCol="segment")
-    return means.fit(profiles)
+    means = KMeans(k=clusters, maxIter=convergence.MAX_ITERATIONS, tol=1e-3, seed=_SEED)
+    model = means.setPredictionCol("segment").fit(profiles)
+    convergence.require_converged("clustering", model.summary.numIter)
+    return model
 
 
 def segment_customers(transactions: DataFrame, segments: int = 8, min_rows: int = 5) -> DataFrame:
@@ -90,7 +93,7 @@ def recommend_categories(
     Customers are grouped into `tastes` and are offered what their group buys most. Grouping uses
     the square roots of their shares, so that one favourite category does not hide the others.
     """
-    history = typed_rows(transactions, "customer_id").where(F.col("transaction_date") <= until)
+    history = typed_rows_until(transactions, until, "customer_id")
     sold = history.select("category_id").distinct()
     axes = _axes(sold.join(known_categories(dimension), "category_id"))
     profiles = _profiles(history, axes, min_rows=1, scale=F.sqrt)

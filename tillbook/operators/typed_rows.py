@@ -1,5 +1,7 @@
 """The views of the raw feed that analyses start from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,9 @@ def typed_rows(transactions: DataFrame, *required: str) -> DataFrame:
     """Like `priced_rows`, and add the parsed `transaction_date` as well."""
     dated = transactions.withColumn("transaction_date", evaluated_once(parse_day("date")))
     return priced_rows(dated, *required)
+
+
+def typed_rows_until(transactions: DataFrame, last_day: date, *required: str) -> DataFrame:
+    """The `typed_rows` dated up to a day. Real days sort as their texts, so the scan can skip."""
+    candidates = transactions.where(F.col("date") <= last_day.isoformat())
+    return typed_rows(candidates, "transaction_date", *required)
