@@ -1,20 +1,22 @@
 """Jobs that maintain stored data can be repeated, and can be stopped halfway without harm."""
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, categories, columns, data_files, feed, frame, sale
+from tests.helpers import assert_rows, categories, columns, data_files, feed, frame, plan_of, sale
 from tillbook.functions.days import DayRange
 from tillbook.jobs import backfill, corrections, incremental, intake, reporting, warehouse
 from tillbook.jobs.dimension import create_dimension, literal_load, reload_dimension
 from tillbook.jobs.queries import load_category_dimension
-from tillbook.operators.curation import curate
+from tillbook.operators.curation import category_names, curate
 from tillbook.plans.reconciliation import compare_totals
 from tillbook.sinks.catalog import append_to_table, overwrite_table, scratch_database
+from tillbook.sinks.category_record import record_names
 from tillbook.sinks.curated_folder import read_folder, replace_folder
 from tillbook.sinks.feed_by_day import add_delivery, read_feed_by_day
 from tillbook.sinks.keyed_table import KeyedTable
@@ -145,6 +147,8 @@ def test_a_reload_rewrites_only_the_days_whose_rows_it_changes(spark, tmp_path,
         assert incremental.refresh_categories(transactions, reloaded, str(tmp_path)) == touched
 
     # A stop in the middle of replacing a day leaves that day without its file.
+    refresh = partial(incremental.refresh_categories, transactions, reloaded, str(tmp_path))
+    stop_at("tillbook.jobs.incremental.replace_days", refresh)
     next(tmp_path.glob("transaction_date=2024-03-01/part-*")).unlink()
     assert incremental.refresh_categories(transactions, reloaded, str(tmp_path)) == {MARCH_1}
     assert_rows(read_folder(spark, str(tmp_path)), curate(transactions, reloaded).collect())
@@ -261,3 +265,52 @@ def test_malformed_lines_are_kept_with_their_text(spark, tmp_path):
     split = intake.store_parsed_lines(frame(spark, "raw_lines", lines), str(tmp_path))
     assert (split.sound_rows, split.faulty_rows) == (1, 2)
     assert_rows(split.faulty.select("line_no", "line_text"), [(1, texts[1]), (2, texts[2])])
+
+
+def test_a_rename_opens_no_raw_file_and_other_reloads_still_count_right(spark, tmp_path):
+    sales = feed(spark, *[sale("a", 1.0, category=id_) for id_ in range(1, 6)])
+    unreadable = sales.where(F.raise_error("the feed was read").cast("boolean"))
+    twice = [(2, "Rugs"), (2, "Rugs"), (3, "Mats"), (3, "Pots")]
+    first = categories(spark, (1, "Teas"), *twice, (4, "Gone"))
+    replace_folder(curate(sales, first), str(tmp_path))
+    record_names(category_names(first), str(tmp_path))
+
+    renamed = categories(spark, (1, "Herbs"), *twice, (4, "Gone"))
+    recounted = categories(spark, (1, "Herbs"), (2, "Rugs"), (3, "Pans"), (5, "New"))
+    for transactions, dimension in [(unreadable, renamed), (sales, recounted)]:
+        incremental.refresh_categories(transactions, dimension, str(tmp_path))
+        assert_rows(read_folder(spark, str(tmp_path)), curate(sales, dimension).collect())
+
+
+def test_ten_warehouse_upserts_leave_three_folders(spark, tmp_path):
+    name = f"{scratch_database(spark)}.totals"
+    frame(spark, "warehouse_totals", []).write.saveAsTable(name, path=f"{tmp_path}/totals")
+    rows = [(MARCH_1, number, "Teas", 1.0, 1) for number in range(10)]
+    for row in rows:
+        warehouse.upsert_totals(frame(spark, "warehouse_totals", [row]), name)
+    assert_rows(spark.table(name), rows)
+    assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_a_partitioned_warehouse_table_changes_only_on_touched_days(spark, tmp_path):
+    name, undated = f"{scratch_database(spark)}.totals", (None, 1, "Teas", 1.0, 1)
+    old = [undated, undated, (MARCH_1, 1, "Teas", 2.0, 1), (MARCH_2, 2, "Rugs", 3.0, 1)]
+    stored = frame(spark, "warehouse_totals", old)
+    stored.write.partitionBy("transaction_date").saveAsTable(name, path=f"{tmp_path}/totals")
+    for amount in (4.0, 5.0, 6.0):
+        new = [(day, 1, "Teas", amount, 1) for day in (MARCH_2, MARCH_3)]
+        warehouse.upsert_totals(frame(spark, "warehouse_totals", new), name)
+    warehouse.remove_repeats(spark, name)
+    assert_rows(spark.table(name).select(*stored.columns), old[1:] + new)
+    assert len(list(tmp_path.glob("*/transaction_date=2024-03-01"))) == 1
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_a_large_delivery_does_not_shuffle_the_stored_transactions(spark, tmp_path):
+    table = corrections.transaction_table(spark, f"{tmp_path}/latest")
+    for delivery_id in "12":
+        delivery = feed(spark, sale("a", 1.0), sale(delivery_id, 2.0))
+        corrections.upsert_transactions(table, delivery_id, delivery, f"{tmp_path}/aside")
+    *ways_to_scans, _ = plan_of(table.read()).split("Bucketed: true")
+    assert len(ways_to_scans) == 2
+    assert not any("Exchange" in way.rpartition("Join")[2] for way in ways_to_scans)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.filesystem import require_apart
 from tillbook.operators.curation import daily_totals, distinct_category_names, name_totals, preview
 from tillbook.settings import require
+from tillbook.sinks.category_record import record_names
 from tillbook.sinks.curated_folder import replace_folder
 from tillbook.sources.dimension import DEFAULT_SCHEMA, read_dimension
 from tillbook.sources.raw_json import parse_lines, read_lines
@@ -49,6 +50,7 @@ def _rebuild(transactions: DataFrame, dimension: DataFrame, curated_path: str) -
     log.info("Raw rows: %d, of which malformed: %d", run.raw_rows, run.malformed_rows)
     log.info("Dimension rows: %d", run.dimension_rows)
     replace_folder(run.curated, curated_path)
+    record_names(names.rows, curated_path)
     return run
 
 

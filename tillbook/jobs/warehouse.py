@@ -24,7 +24,7 @@ def replace_with_folder(spark: SparkSession, curated_path: str, table: str) -> N
 def _upsert(curated: DataFrame, table: str) -> None:
     spark = curated.sparkSession
     if spark.catalog.tableExists(table):
-        rewrite_table(replace_keys(spark.table(table), curated, WAREHOUSE_KEY), table)
+        rewrite_table(replace_keys(spark.table(table), curated, WAREHOUSE_KEY), table, curated)
     else:
         append_to_table(curated, table)
 
@@ -61,7 +61,7 @@ def remove_repeats(spark: SparkSession, table: str) -> DataFrame:
     """
     counted = spark.table(table).groupBy(*CURATED_COLUMNS).agg(F.count("*").alias("copies"))
     counted = materialize(counted, "distinct_rows")
-    rewrite_table(counted.drop("copies"), table)
+    rewrite_table(counted.drop("copies"), table, changed=counted.where("copies > 1"))
 
     keys = counted.groupBy(*WAREHOUSE_KEY).agg((F.count("*") > 1).alias("conflicting"))
     conflicts = materialize_measured(keys.where("conflicting"), "conflicts")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup_join
-from tillbook.sizing import measure
 
 
 def replace_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,11 +24,8 @@ def combine_keys(
     """Fold incoming rows into stored rows that have the same non-null key.
 
     `combine` reduces the rows of each key and must leave already combined rows as they are. If
-    the incoming keys can be broadcast, only the stored rows that they touch are shuffled.
+    `stored` is bucketed by the key, only its rows that are touched are shuffled.
     """
     keys = incoming.select(key)
-    if not measure(keys).fits_broadcast:
-        return combine(stored.unionByName(incoming))
-    touched = stored.join(F.broadcast(keys), key, "left_semi")
-    untouched = stored.join(F.broadcast(keys), key, "left_anti")
+    touched, untouched = (stored.join(keys, key, how) for how in ("left_semi", "left_anti"))
     return untouched.unionByName(combine(touched.unionByName(incoming)))

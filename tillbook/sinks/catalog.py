@@ -2,13 +2,17 @@
 
 import json
 import logging
+import re
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.filesystem import qualified
+from tillbook.filesystem import qualified, require_only
 from tillbook.session import overriding
-from tillbook.workspace import on_release, scratch_path, unique_name
+from tillbook.sinks.curated_folder import days_of, on_days, partition_path, replace_days
+from tillbook.workspace import materialize, on_release, scratch_path, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -76,18 +80,47 @@ def point_table_at(spark: SparkSession, table: str, location: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def rewrite_table(rows: DataFrame, table: str) -> None:
-    """Replace the rows of an unpartitioned Parquet table with rows that derive from it.
+def _turn_folders(description: dict[str, Any]) -> list[str]:
+    """The two folders beside a table's first one, in which its rewritten rows take turns."""
+    first = re.sub(r"\.turn_[01]$", "", description["location"].rstrip("/"))
+    return [f"{first}.turn_{turn}" for turn in range(2)]
 
-    They go to a new folder beside the table's, and the catalog is switched over afterwards, so a
-    stop at any point leaves either the old table or the new one. The old folder stays as a backup.
+
+def _rewrite_days(rows: DataFrame, table: str, days: set[date | None], folders: list[str]) -> None:
+    spark = rows.sparkSession
+    in_first_turn = F.col("_metadata.file_path").rlike(r"\.turn_0/[^/]*/[^/]*$")
+    taken = days_of(spark.table(table).where(on_days(days) & in_first_turn))
+    rows = materialize(rows.where(on_days(days)), "days")
+    for folder, its_days in zip(folders, (days - taken, taken)):
+        replace_days(rows.where(on_days(its_days)), folder, its_days)
+        for day in its_days:
+            partition = f"PARTITION (transaction_date = {repr(str(day)) if day else 'NULL'})"
+            names = {"table": table, "location": partition_path(folder, day)}
+            for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
+                spark.sql(f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :location", names)
+    spark.catalog.refreshTable(table)
+
+
+def rewrite_table(rows: DataFrame, table: str, changed: DataFrame) -> None:
+    """Replace the curated rows of a Parquet table with rows that derive from it.
+
+    They go to a spare folder beside the table's, and the catalog is switched over afterwards, so a
+    stop at any point loses nothing. Two such folders take turns, so copies do not pile up. If the
+    table is partitioned by `transaction_date`, this is done only for the days of `changed`.
     """
     spark = rows.sparkSession
     description = describe(spark, table)
-    if description.get("partition_columns") or description.get("provider", "").lower() != "parquet":
-        raise ValueError(f"Only an unpartitioned Parquet table can be rewritten, unlike {table}")
-    earlier = description["location"].rstrip("/")
-    location = f"{earlier.rpartition('/')[0]}/{unique_name(description['table_name'])}"
-    rows.to(spark.table(table).schema).write.parquet(location)
-    point_table_at(spark, table, location)
-    log.info("%s moved to %s; its earlier rows stay in %s", table, location, earlier)
+    partitions, folders = description.get("partition_columns"), _turn_folders(description)
+    if description.get("provider", "").lower() != "parquet":
+        raise ValueError(f"Only a Parquet table can be rewritten, unlike {table}")
+    rows = rows.to(spark.table(table).schema)
+    if partitions == ["transaction_date"]:
+        _rewrite_days(rows, table, days_of(changed), folders)
+    elif partitions:
+        raise ValueError(f"{table} is partitioned by other columns than transaction_date")
+    else:
+        spare = folders[1] if description["location"].rstrip("/") == folders[0] else folders[0]
+        require_only(spark, spare, "part-")
+        rows.write.mode("overwrite").parquet(spare)
+        point_table_at(spark, table, spare)
+        log.info("%s now lies in %s", table, spare)

@@ -16,7 +16,8 @@ _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _EPOCH = date(1970, 1, 1)
 
 
-def _partition_path(path: str, day: date | None) -> str:
+def partition_path(path: str, day: date | None) -> str:
+    """The subfolder of a day, or of the undated rows."""
     return f"{path}/{PARTITION_PREFIX}{day or _NO_DATE}"
 
 
@@ -52,7 +53,7 @@ def replace_days(curated: DataFrame, path: str, days: Iterable[date | None]) ->
     nothing = curated.select(*schemas.CURATED_COLUMNS).drop("transaction_date").limit(0)
     for day in without_rows:
         if has_files(spark, path, day):
-            nothing.write.mode("overwrite").parquet(_partition_path(path, day))
+            nothing.write.mode("overwrite").parquet(partition_path(path, day))
 
 
 def days_of(rows: DataFrame) -> set[date | None]:
@@ -82,7 +83,7 @@ def stored_days(spark: SparkSession, path: str) -> set[date | None]:
 
 def has_files(spark: SparkSession, path: str, day: date | None) -> bool:
     """Whether anything has been written to a day's partition."""
-    return bool(child_names(spark, _partition_path(path, day)))
+    return bool(child_names(spark, partition_path(path, day)))
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

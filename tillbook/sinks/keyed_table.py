@@ -1,7 +1,8 @@
 """Keyed tables that grow with the feed and so are too large to rewrite for every delivery.
 
 A delivery is stored beside the table, at a cost that depends on its own size alone. Reading folds
-the waiting deliveries into the rows that they touch, and every so often that result is stored.
+the waiting deliveries into the rows that they touch. The table is bucketed by its key, so only
+those rows are shuffled. The result is stored once the deliveries are worth a rewrite.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.filesystem import child_names, read_note, write_note
 from tillbook.operators.merge import combine_keys
+from tillbook.session import parallelism
+from tillbook.sinks.buckets import Buckets
 from tillbook.sinks.snapshots import SnapshotTable
 
 _NOTE = "_delivery.json"
@@ -23,7 +26,9 @@ class KeyedTable:
     Attributes:
         key: the non-null column by which rows of different deliveries meet.
         combine: reduces the rows of each key; the result may not depend on how they were split.
-        max_waiting: the number of waiting deliveries at which the table is rewritten.
+        max_waiting: after every so many waiting deliveries, a rewrite is considered.
+        rewrite_share: it happens if their rows have reached this share of the table's, which
+            bounds the rows written for each row delivered.
     """
 
     spark: SparkSession
@@ -31,10 +36,15 @@ class KeyedTable:
     key: str
     combine: Callable[[DataFrame], DataFrame]
     max_waiting: int = 32
+    rewrite_share: float = 0.1
 
     @property
     def _merged(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/merged")
+        buckets = Buckets(self.key, parallelism(self.spark))
+        return SnapshotTable(self.spark, f"{self.path}/merged", buckets)
+
+    def _combine_by_bucket(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows).repartition(parallelism(self.spark), self.key)
 
     def _waiting(self) -> dict[str, str]:
         """The folder of each complete delivery that the merged rows do not include yet."""
@@ -54,22 +64,26 @@ class KeyedTable:
         if not folders:
             return merged
         waiting = self.spark.read.schema(merged.schema).parquet(*folders)
-        return combine_keys(merged, waiting, self.key, self.combine)
+        return combine_keys(merged, waiting, self.key, self._combine_by_bucket)
 
     def add(self, rows: DataFrame, delivery_id: str) -> None:
         """Upsert a delivery's rows, unless a delivery of this id has been added before."""
         if delivery_id in self.deliveries():
             return
         if not self._merged.exists():
-            self._merged.replace(self.combine(rows), [delivery_id])
+            self._merged.replace(self._combine_by_bucket(rows), [delivery_id])
             return
         position = len(self._waiting()) + 1
         folder = f"{self.path}/waiting/{position}"
         self.combine(rows).write.mode("overwrite").parquet(folder)
         write_note(self.spark, f"{folder}/{_NOTE}", {"id": delivery_id})
-        if position >= self.max_waiting:
+        if position % self.max_waiting == 0 and self._is_worth_rewriting():
             self.compact()
 
+    def _is_worth_rewriting(self) -> bool:
+        waiting = self.spark.read.parquet(*self._waiting().values())
+        return waiting.count() >= self.rewrite_share * self._merged.read().count()
+
     def compact(self) -> str:
         """Fold all waiting deliveries in, and return the plain Parquet folder with the result."""
         if self._waiting():

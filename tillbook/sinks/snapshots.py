@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.filesystem import qualified, read_note, write_note
+from tillbook.sinks.buckets import Buckets
 from tillbook.workspace import scratch_path
 
 _SLOTS = 3
@@ -22,10 +23,14 @@ _MANIFEST = "_manifest.json"
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table below `path` whose content is replaced entirely or not at all."""
+    """A table below `path` whose content is replaced entirely or not at all.
+
+    With `buckets`, versions are stored so that joins on their key do not shuffle the table.
+    """
 
     spark: SparkSession
     path: str
+    buckets: Buckets | None = None
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/slot_{version % _SLOTS}"
@@ -55,8 +60,10 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         """The rows of the current version."""
         manifest = self._current()
-        schema = StructType.fromJson(manifest["schema"])
-        return self.spark.read.schema(schema).parquet(self._folder(manifest["version"]))
+        schema, folder = StructType.fromJson(manifest["schema"]), self._folder(manifest["version"])
+        if layout := manifest.get("buckets"):
+            return Buckets(*layout).read(self.spark, folder, schema)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def replace(self, rows: DataFrame, deliveries: Sequence[str] = ()) -> None:
         """Make `rows`, which may derive from `read()`, the table's content.
@@ -66,11 +73,15 @@ class SnapshotTable:
         """
         version = 1 + max((manifest["version"] for manifest in self._manifests()), default=0)
         folder = self._folder(version)
-        rows.write.mode("overwrite").parquet(folder)
+        if self.buckets:
+            self.buckets.write(rows, folder)
+        else:
+            rows.write.mode("overwrite").parquet(folder)
         manifest = {
             "version": version,
             "schema": rows.schema.jsonValue(),
             "deliveries": list(deliveries),
+            "buckets": self.buckets,
         }
         write_note(self.spark, f"{folder}/{_MANIFEST}", manifest)
 
