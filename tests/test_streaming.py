@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from tests.awkward_data import as_table
 from tests.helpers import assert_rows, categories, data_files, sale
 from tillbook import schemas
+from tillbook.jobs.incremental import refresh_days
+from tillbook.session import overriding
 from tillbook.sinks.curated_folder import read_folder
+from tillbook.sinks.feed_by_day import read_feed_by_day
 from tillbook.sinks.snapshots import SnapshotTable
 from tillbook.sources.raw_json import stream_lines
 from tillbook.sources.replay import replay_table, stream_table
 from tillbook.streaming import records, refunds, sessions, totals
-from tillbook.streaming.runner import StreamRun, wait_for
+from tillbook.streaming.runner import StreamRun, state_partitions, wait_for
 
 
 def march(day):
@@ -188,3 +191,88 @@ def test_a_refund_reaches_back_over_two_month_ends_and_resent_purchases_add_noth
         lambda rows: [refunds.start_refund_matching(rows, feed.output, feed.run)],
     )
     assert_rows(spark.read.parquet(feed.output).select("purchase_id", "batch"), [("january", 1)])
+
+
+def corrupt(folder):
+    # Deliberately corrupted: opening one of these files would fail the job.
+    for path in list(folder.rglob("part-*")) or pytest.fail(f"{folder} has no files"):
+        path.write_text("not Parquet")
+
+
+def test_a_batch_opens_no_ledger_day_beyond_its_reach_and_repeats_no_old_match(spark, feed):
+    def land(name, *sales):
+        pq.write_table(as_table("raw_transactions", sales), feed.landing / f"{name}.parquet")
+        rows = stream_table(spark, str(feed.landing), schemas.RAW_TRANSACTIONS, 1)
+        wait_for(refunds.start_refund_matching(rows, feed.output, feed.run, max_days=5))
+
+    purchases = [sale(f"on {day}", 5.0, f"2024-03-{day}") for day in (14, 15, 21)]
+    land("first", *purchases, sale("old", -5.0, "2024-03-16"))
+    for day in (14, 21):
+        corrupt(feed.root / f"progress/ledger/transaction_date=2024-03-{day}")
+    land("second", sale("new", -5.0, "2024-03-20"))
+    matched = spark.read.parquet(feed.output).select("refund_id", "purchase_id", "batch")
+    assert_rows(matched, [("old", "on 14", 0), ("old", "on 15", 0), ("new", "on 15", 1)])
+
+
+@pytest.mark.parametrize("job", ["sessions", "refunds", "curation", "resends"])
+def test_new_progress_is_refused_for_an_old_output(spark, feed, teas, job):
+    pq.write_table(as_table("raw_transactions", [sale("a", 1.0)]), feed.landing / "1.parquet")
+    rows = stream_table(spark, str(feed.landing), schemas.RAW_TRANSACTIONS, 1)
+    lines = rows.select(F.to_json(F.struct(*schemas.RECORD_FIELDS)).alias("line_text"))
+    table = sessions.session_table(spark, feed.output)
+    start = {
+        "sessions": lambda run: sessions.start_sessions(rows, table, run),
+        "refunds": lambda run: refunds.start_refund_matching(rows, feed.output, run),
+        "curation": lambda run: totals.start_curation(lines, teas, feed.output, run),
+        "resends": lambda run: run.append_to_folder(records.without_resends(rows), feed.output),
+    }[job]
+    wait_for(start(feed.run))
+    files = data_files(feed.output)
+    with pytest.raises(ValueError, match="other saved progress"):
+        start(StreamRun(str(feed.root / "new progress")))
+    assert data_files(feed.output) == files
+
+
+def test_a_running_stream_survives_reloads_of_the_dimension(spark, feed, teas):
+    feed.table.replace(teas)
+    lines, run = stream_lines(spark, str(feed.landing), 1), replace(feed.run, interval="0 seconds")
+    query = totals.start_curation(lines, feed.table.read(), feed.output, run)
+    try:
+        for _ in range(3):
+            feed.table.replace(teas)
+        (feed.root / "a.json").write_text('{"amount":2,"category_id":1}')
+        (feed.root / "a.json").rename(feed.landing / "a.json")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(read_folder(spark, feed.output), [(None, 1, "Teas", 2.0, 0)])
+
+
+def test_state_is_partitioned_by_its_setting_and_never_by_cores(spark, feed):
+    unset = spark.newSession()
+    unset.conf.unset("spark.sql.shuffle.partitions")
+    assert state_partitions(unset) == 200
+
+    pq.write_table(as_table("raw_transactions", [sale("a", 1.0)]), feed.landing / "1.parquet")
+    rows = stream_table(spark, str(feed.landing), schemas.RAW_TRANSACTIONS, 1)
+    with overriding(spark, {"spark.tillbook.state_partitions": "5"}):
+        wait_for(feed.run.append_to_folder(records.without_resends(rows), feed.output))
+    assert len(list(feed.root.glob("progress/state/0/[0-9]*"))) == 5
+
+
+def test_ingest_sets_malformed_lines_aside_and_lets_a_refresh_prune(spark, feed, teas, caplog):
+    sales = [{"amount": 1, "date": day, "category_id": 1} for day in ("2024-03-01", "soon")]
+    # Deliberately malformed lines.
+    malformed = ['{"amount":"1"}', '{"amount":']
+    (feed.landing / "a.json").write_text("\n".join([*map(json.dumps, sales), *malformed]))
+    lines, aside = stream_lines(spark, str(feed.landing), 1), str(feed.root / "aside")
+    with caplog.at_level("INFO", "tillbook"):
+        wait_for(*records.start_ingest(lines, feed.output, aside, feed.run))
+    assert "Malformed lines in batch 0: 2" in caplog.text
+    kept = spark.read.parquet(aside).select("line_text", "broken")
+    assert_rows(kept, zip(malformed, [False, True]))
+
+    corrupt(feed.root / "output" / "transaction_date=2024-03-01")
+    stored, curated = read_feed_by_day(spark, feed.output), str(feed.root / "curated")
+    refresh_days(stored, stored.where("transaction_date IS NULL"), teas, curated)
+    assert_rows(read_folder(spark, curated), [(None, 1, "Teas", 1.0, 0)])

@@ -1,6 +1,6 @@
 """Commands that follow a landing folder. Without an `interval` they stop once it is worked off."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.sinks.snapshots import SnapshotTable
@@ -13,17 +13,24 @@ from tillbook.streaming.runner import StreamRun, wait_for
 _FILES_PER_BATCH = 10_000
 
 
+def _follow_feed(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """The till feed as a stream, be it laid out as delivered or by day."""
+    return stream_table(spark, path, schemas.FEED_BY_DAY, files_per_batch).drop("transaction_date")
+
+
 def stream_ingest(
     spark: SparkSession,
     raw_path: str,
     transactions_path: str,
+    malformed_path: str,
     checkpoint_path: str,
     interval: str | None = None,
     files_per_batch: int = _FILES_PER_BATCH,
 ) -> None:
     """Append the records of raw JSON-lines files to the typed till feed as the files land."""
-    transactions = records.as_transactions(stream_lines(spark, raw_path, files_per_batch))
-    wait_for(StreamRun(checkpoint_path, interval).append_to_folder(transactions, transactions_path))
+    lines = stream_lines(spark, raw_path, files_per_batch)
+    stream_run = StreamRun(checkpoint_path, interval)
+    wait_for(*records.start_ingest(lines, transactions_path, malformed_path, stream_run))
 
 
 def stream_curate(
@@ -74,7 +81,7 @@ def stream_sliding_sales(
 ) -> None:
     """Keep a table of each category's sales over a sliding window of days."""
     dimension = read_dimension(spark, dimension_database, dimension_schema)
-    feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
+    feed = _follow_feed(spark, transactions_path, files_per_batch)
     table, stream_run = SnapshotTable(spark, table_path), StreamRun(checkpoint_path, interval)
     wait_for(totals.start_sliding_sales(feed, dimension, table, stream_run, window_days))
 
@@ -90,7 +97,7 @@ def stream_closed_days(
     files_per_batch: int = _FILES_PER_BATCH,
 ) -> None:
     """Keep a table of daily totals that close after some days, diverting later rows."""
-    feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
+    feed = _follow_feed(spark, transactions_path, files_per_batch)
     table, stream_run = SnapshotTable(spark, table_path), StreamRun(checkpoint_path, interval)
     wait_for(*totals.start_closed_days(feed, table, diverted_path, stream_run, open_days))
 
@@ -105,7 +112,7 @@ def stream_sessions(
     files_per_batch: int = _FILES_PER_BATCH,
 ) -> None:
     """Keep a table of each customer's spells of activity."""
-    feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
+    feed = _follow_feed(spark, transactions_path, files_per_batch)
     table = sessions.session_table(spark, table_path, max_gap_days)
     wait_for(sessions.start_sessions(feed, table, StreamRun(checkpoint_path, interval)))
 
@@ -119,7 +126,7 @@ def stream_drop_resends(
     files_per_batch: int = _FILES_PER_BATCH,
 ) -> None:
     """Append each arriving record to a folder once, however often it is sent."""
-    feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
+    feed = _follow_feed(spark, transactions_path, files_per_batch)
     stream_run = StreamRun(checkpoint_path, interval)
     wait_for(stream_run.append_to_folder(records.without_resends(feed), output_path))
 
@@ -134,6 +141,6 @@ def stream_refunds(
     files_per_batch: int = _FILES_PER_BATCH,
 ) -> None:
     """Append each match of a refund with a purchase that it may reverse to a folder."""
-    feed = stream_table(spark, transactions_path, schemas.RAW_TRANSACTIONS, files_per_batch)
+    feed = _follow_feed(spark, transactions_path, files_per_batch)
     stream_run = StreamRun(checkpoint_path, interval)
     wait_for(refunds.start_refund_matching(feed, output_path, stream_run, max_days))

@@ -10,6 +10,8 @@ RAW_TRANSACTIONS = (
     "source_file string, landed_at timestamp_ntz"
 )
 
+FEED_BY_DAY = f"{RAW_TRANSACTIONS}, transaction_date date"
+
 RAW_LINES = "source_file string, line_no bigint, line_text string, landed_at timestamp_ntz"
 
 DIMENSION = "id bigint, name string, description string, created_at timestamp_ntz"

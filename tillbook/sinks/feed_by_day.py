@@ -33,5 +33,4 @@ def add_delivery(delivery: DataFrame, delivery_id: str, path: str) -> None:
 def read_feed_by_day(spark: SparkSession, path: str) -> DataFrame:
     """The rows of all deliveries, with `transaction_date` as a partition column."""
     with batched_listing(spark):
-        reader = spark.read.schema(f"{schemas.RAW_TRANSACTIONS}, transaction_date date")
-        return reader.parquet(path).drop("delivery")
+        return spark.read.schema(schemas.FEED_BY_DAY).parquet(path).drop("delivery")

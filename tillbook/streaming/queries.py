@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.sinks.curated_folder import read_folder
+from tillbook.sinks.feed_by_day import read_feed_by_day
 from tillbook.sinks.snapshots import scratch_table
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.replay import replay_raw_files, replay_table
@@ -21,13 +22,6 @@ def _transactions(data: Dataset) -> DataFrame:
     return replay_table(data.spark, data.path_of("raw_transactions"), schemas.RAW_TRANSACTIONS)
 
 
-def _appended(rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
-    path = scratch_path(spark, "appended")
-    wait_for(_new_run(spark).append_to_folder(rows, path))
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def stream_curate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the curated folder current as raw JSON-lines files land."""
     data, path = Dataset(spark, data_dir), scratch_path(spark, "curated")
@@ -70,13 +64,17 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert raw JSON-lines files to typed Parquet records as they land, each file once."""
-    lines = replay_raw_files(Dataset(spark, data_dir).lines)
-    return _appended(records.as_transactions(lines)).select(*schemas.RECORD_FIELDS)
+    lines, path = replay_raw_files(Dataset(spark, data_dir).lines), scratch_path(spark, "feed")
+    wait_for(*records.start_ingest(lines, path, scratch_path(spark, "malformed"), _new_run(spark)))
+    return read_feed_by_day(spark, path).select(*schemas.RECORD_FIELDS)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each transaction record on once, although senders deliver it again."""
-    return _appended(records.without_resends(_transactions(Dataset(spark, data_dir))))
+    rows = records.without_resends(_transactions(Dataset(spark, data_dir)))
+    path = scratch_path(spark, "passed")
+    wait_for(_new_run(spark).append_to_folder(rows, path))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stream_refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:

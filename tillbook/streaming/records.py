@@ -1,19 +1,51 @@
 """Streams of single records: typing raw lines and dropping resends."""
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.filesystem import require_only
+from tillbook.functions.days import parse_day
 from tillbook.schemas import RECORD_FIELDS
+from tillbook.sinks.curated_folder import PARTITION_PREFIX
 from tillbook.sources.raw_json import parse_lines
+from tillbook.streaming.runner import StreamRun
 
+log = logging.getLogger(__name__)
 
-def as_transactions(lines: DataFrame) -> DataFrame:
-    """Raw lines as rows of the till feed, which later jobs can read without parsing JSON again."""
-    objects = parse_lines(lines).where(~F.col("broken"))
-    return objects.select(*RECORD_FIELDS, "source_file", "landed_at")
+
+def start_ingest(
+    lines: DataFrame, transactions_path: str, malformed_path: str, run: StreamRun
+) -> list[StreamingQuery]:
+    """Append raw lines to the till feed, laid out by day, so that JSON is not parsed again.
+
+    Malformed lines are counted and kept with their text in `malformed_path`. Those that are
+    `broken` give no row of the feed; the others do, with null for the mistyped field.
+    """
+    require_only(lines.sparkSession, transactions_path, PARTITION_PREFIX)
+    require_only(lines.sparkSession, malformed_path, "batch=")
+
+    def set_aside(malformed: DataFrame, batch: int) -> None:
+        path = f"{malformed_path}/batch={batch}"
+        malformed.write.mode("overwrite").parquet(path)
+        count = malformed.sparkSession.read.schema(malformed.schema).parquet(path).count()
+        log.info("Malformed lines in batch %d: %d", batch, count)
+
+    parsed, origin = parse_lines(lines), ["source_file", "landed_at"]
+    feed = (
+        parsed.where(~F.col("broken"))
+        .select(*RECORD_FIELDS, *origin, parse_day("date").alias("transaction_date"))
+        .hint("rebalance", "transaction_date")
+    )
+    malformed = parsed.where("malformed").select(*origin, "line_text", "broken")
+    return [
+        run.append_to_folder(feed, transactions_path, "transaction_date"),
+        run.part("malformed").for_each_batch(malformed, "append", set_aside, malformed_path),
+    ]
 
 
 def _thin_out(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Matching refunds to the purchases that they may reverse, whichever of them lands first.
 
 A purchase counts however late its refund lands, so none may be forgotten. A join of two streams
-would hold the whole feed as executor state. Here each batch is added to a Parquet ledger on shared
-storage instead, and is matched against only those months of the ledger that it touches. Reading
-them again for each batch suits hourly or daily batches, not batches of a few seconds.
+would hold the whole feed as executor state. Here every distinct record is entered once in a Parquet
+ledger on shared storage instead, under its day. A batch opens only the days within its reach, keeps
+only the entries that are like one of its own, and forms only the pairs that have a new side.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,69 +12,79 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.filesystem import require_only
 from tillbook.functions.money import as_money
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.typed_rows import typed_rows
-from tillbook.session import unsorted_writes
+from tillbook.sinks.curated_folder import PARTITION_PREFIX, batched_listing, stored_days
+from tillbook.sizing import Measured
 from tillbook.streaming.runner import StreamRun
-from tillbook.workspace import materialize_measured, working_space
+from tillbook.workspace import materialize, materialize_measured, working_space
 
-_ALIKE = ["customer_id", "category_id", "cents", "month"]
+_ALIKE = ["customer_id", "category_id", "cents"]
 
 
-def _month_number(day: Column) -> Column:
-    return F.year(day) * 12 + F.month(day)
-
-
-def _entries(transactions: DataFrame, max_days: int) -> DataFrame:
-    """Each purchase under its `month`, and each refund under every month it reaches back to."""
-    day, is_refund = F.col("transaction_date"), F.col("cents") < 0
-    earliest = F.when(is_refund, day - max_days).otherwise(day)
+def _entries(transactions: DataFrame) -> DataFrame:
+    """The distinct purchases and refunds, each with the size of its amount in `cents`."""
+    identity = ["transaction_id", "transaction_date", "customer_id", "category_id"]
     return (
-        typed_rows(transactions, "transaction_id", "customer_id", "category_id", "transaction_date")
+        typed_rows(transactions, *identity)
         .where(F.col("cents") != 0)
-        .select(
-            "transaction_id",
-            day,
-            "customer_id",
-            "category_id",
-            F.abs("cents").alias("cents"),
-            F.explode(F.sequence(_month_number(earliest), _month_number(day))).alias("month"),
-            F.when(is_refund, "refund").otherwise("purchase").alias("side"),
-        )
+        .select(*identity, F.abs("cents").alias("cents"), (F.col("cents") < 0).alias("is_refund"))
+        .distinct()
     )
 
 
-def _enter(entries: DataFrame, batch: int, ledger_path: str) -> DataFrame:
-    """Store a batch, replacing any earlier attempt, and return all entries of its months."""
-    spark, entries = entries.sparkSession, entries.withColumn("batch", F.lit(batch))
-    months = [month for (month,) in entries.select("month").distinct().collect()]
-    if not months:
-        return entries
-    with unsorted_writes(spark):
-        writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("month", "side", "batch").parquet(ledger_path)
-    reader = spark.read.schema(entries.schema).option("basePath", ledger_path)
-    return reader.parquet(*[f"{ledger_path}/month={month}" for month in months])
+def _earlier_entries(arrived: Measured, batch: int, ledger_path: str, max_days: int) -> DataFrame:
+    """The entries of earlier batches that may equal or match one that has arrived."""
+    spark, reach = arrived.rows.sparkSession, set()
+    for day, is_refund in arrived.rows.select("transaction_date", "is_refund").distinct().collect():
+        first = day.toordinal() - (max_days if is_refund else 0)
+        reach.update(range(first, first + max_days + 1))
+    days = [day for day in stored_days(spark, ledger_path) if day.toordinal() in reach]
+    if not days:
+        return arrived.rows.limit(0)
+
+    schema = arrived.rows.withColumn("batch", F.lit(batch)).schema
+    with batched_listing(spark):
+        reader = spark.read.schema(schema).option("basePath", ledger_path)
+        ledger = reader.parquet(*(f"{ledger_path}/{PARTITION_PREFIX}{day}" for day in days))
+    ledger = ledger.where(F.col("batch") < batch).drop("batch")
+    keys = arrived.rows.select(*_ALIKE).distinct()
+    return materialize(join_for(arrived)(ledger, keys, _ALIKE, "left_semi"), "earlier")
+
+
+def _enter(new: DataFrame, batch: int, ledger_path: str) -> None:
+    """Store a batch's new entries, replacing any earlier attempt."""
+    (
+        new.withColumn("batch", F.lit(batch))
+        .hint("rebalance", "transaction_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("transaction_date", "batch")
+        .parquet(ledger_path)
+    )
+
 
+def _month_number(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
 
-def _records(entries: DataFrame, side: str) -> DataFrame:
-    """The distinct records of one side, each with the batch in which it first landed."""
-    identity = [F.col(f"transaction_{part}").alias(f"{side}_{part}") for part in ("id", "date")]
-    copies = entries.where(F.col("side") == side).groupBy(*_ALIKE, *identity)
-    return copies.agg(F.min("batch").alias(f"{side}_batch"))
 
+def _side(entries: DataFrame, name: str, is_refund: bool, days_back: int) -> DataFrame:
+    """One side of the matches, under every `month` that it reaches, which splits busy accounts."""
+    day = F.col("transaction_date")
+    return entries.where(F.col("is_refund") == is_refund).select(
+        *_ALIKE,
+        F.col("transaction_id").alias(f"{name}_id"),
+        day.alias(f"{name}_date"),
+        F.explode(F.sequence(_month_number(day - days_back), _month_number(day))).alias("month"),
+    )
 
-def _new_matches(ledger: DataFrame, batch: int, max_days: int) -> DataFrame:
-    """The matches whose later side first landed in the given batch, so resends add none.
 
-    Refunds are few, so they narrow the purchases down before those are made distinct.
-    """
-    refunds = materialize_measured(_records(ledger, "refund"), "refunds")
-    purchases = _records(lookup_join(ledger, refunds, _ALIKE, "left_semi"), "purchase")
+def _matches(with_refunds: DataFrame, with_purchases: DataFrame, max_days: int) -> DataFrame:
+    refunds = _side(with_refunds, "refund", is_refund=True, days_back=max_days)
+    purchases = _side(with_purchases, "purchase", is_refund=False, days_back=0)
     return (
-        lookup_join(purchases, refunds, _ALIKE)
+        lookup_join(purchases, refunds, [*_ALIKE, "month"])
         .where(F.datediff("refund_date", "purchase_date").between(0, max_days))
-        .where(F.greatest("refund_batch", "purchase_batch") == batch)
         .select(
             "refund_id",
             "refund_date",
@@ -93,15 +103,20 @@ def start_refund_matching(
     """Append each match once to `matches_path`, in a subfolder `batch=<number>`.
 
     A refund matches every purchase of the same customer, category and size that is at most
-    `max_days` older. The ledger lies with the saved progress, and `max_days` is part of it.
+    `max_days` older. The ledger lies with the saved progress.
     """
-    require_only(transactions.sparkSession, matches_path, "batch=")
     ledger_path = f"{run.checkpoint_path}/ledger"
+    require_only(transactions.sparkSession, matches_path, "batch=")
+    require_only(transactions.sparkSession, ledger_path, PARTITION_PREFIX)
 
     def store(batch: DataFrame, number: int) -> None:
-        ledger = _enter(_entries(batch, max_days), number, ledger_path)
         with working_space():
-            matches = _new_matches(ledger, number, max_days)
+            arrived = materialize_measured(_entries(batch), "arrived")
+            earlier = _earlier_entries(arrived, number, ledger_path, max_days)
+            new = materialize(arrived.rows.join(earlier, earlier.columns, "left_anti"), "new")
+            _enter(new, number, ledger_path)
+            of_new_refunds = _matches(new, new.unionByName(earlier), max_days)
+            matches = of_new_refunds.unionByName(_matches(earlier, new, max_days))
             matches.write.mode("overwrite").parquet(f"{matches_path}/batch={number}")
 
-    return run.part("progress").for_each_batch(transactions, "append", store)
+    return run.part("progress").for_each_batch(transactions, "append", store, adds_to=matches_path)

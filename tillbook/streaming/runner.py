@@ -6,7 +6,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillbook.session import overriding, parallelism
+from tillbook.filesystem import read_note, write_note
+from tillbook.session import overriding
+from tillbook.sinks.snapshots import SnapshotTable
+
+STATE_PARTITIONS_SETTING = "spark.tillbook.state_partitions"
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_OWNER = "_stream.json"
 
 # State that is small enough to be output whole gains nothing from more files per batch than this.
 _SMALL_STATE_PARTITIONS = 32
@@ -21,6 +28,11 @@ _LARGE_STATE = {
 }
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The parts of a new stream's state. They are fixed for its life, so cores have no say."""
+    return int(spark.conf.get(STATE_PARTITIONS_SETTING, None) or spark.conf.get(_PARTITIONS))
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """How a streaming job runs.
@@ -39,33 +51,62 @@ class StreamRun:
         """The run of one of a job's several queries."""
         return replace(self, checkpoint_path=f"{self.checkpoint_path}/{name}")
 
+    def own_copy(self, table: DataFrame, name: str) -> DataFrame:
+        """A copy of a static table with the job's progress, which no reload can pull away."""
+        copy = SnapshotTable(table.sparkSession, f"{self.checkpoint_path}/{name}")
+        copy.replace(table)
+        return copy.read()
+
     def for_each_batch(
-        self, rows: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]
+        self,
+        rows: DataFrame,
+        output_mode: str,
+        store: Callable[[DataFrame, int], None],
+        adds_to: str | None = None,
     ) -> StreamingQuery:
-        """Start handing batches to `store`, which must cope with getting its last one again."""
+        """Start handing batches to `store`, which must cope with getting its last one again.
+
+        If `store` builds on what earlier batches stored, `adds_to` names that folder.
+        """
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(store)
-        partitions = parallelism(rows.sparkSession)
+        partitions = state_partitions(rows.sparkSession)
         if output_mode == "complete":
             partitions = min(partitions, _SMALL_STATE_PARTITIONS)
-        return self._start(rows.sparkSession, writer, partitions, {})
+        return self._start(rows.sparkSession, writer, {_PARTITIONS: str(partitions)}, adds_to)
 
-    def append_to_folder(self, rows: DataFrame, path: str) -> StreamingQuery:
+    def append_to_folder(self, rows: DataFrame, path: str, *partition_by: str) -> StreamingQuery:
         """Start appending rows to a Parquet folder, in which Spark sees each exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", path)
-        return self._start(rows.sparkSession, writer, parallelism(rows.sparkSession), _LARGE_STATE)
+        writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+        settings = {_PARTITIONS: str(state_partitions(rows.sparkSession)), **_LARGE_STATE}
+        return self._start(rows.sparkSession, writer, settings, path)
+
+    def _require_own(self, spark: SparkSession, output_path: str) -> None:
+        """Batch numbers restart with new progress, which would lose or double an output's rows."""
+        owner = read_note(spark, f"{output_path}/{_OWNER}")
+        progress = read_note(spark, f"{self.checkpoint_path}/metadata") or {}
+        if owner and owner["id"] != progress.get("id"):
+            raise ValueError(
+                f"{output_path} was written with other saved progress than {self.checkpoint_path}. "
+                "Restore that progress, or start with a new output as well."
+            )
 
     def _start(
         self,
         spark: SparkSession,
         writer: DataStreamWriter,
-        partitions: int,
         settings: dict[str, str],
+        output_path: str | None,
     ) -> StreamingQuery:
+        if output_path:
+            self._require_own(spark, output_path)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger)
         # A query copies the session's settings as it starts, and keeps its state partitions.
-        with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions), **settings}):
-            return writer.start()
+        with overriding(spark, settings):
+            query = writer.start()
+        if output_path:
+            write_note(spark, f"{output_path}/{_OWNER}", {"id": query.id})
+        return query
 
 
 def wait_for(*queries: StreamingQuery) -> None:

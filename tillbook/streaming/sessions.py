@@ -59,4 +59,4 @@ def start_sessions(transactions: DataFrame, table: KeyedTable, run: StreamRun) -
     def store(batch: DataFrame, number: int) -> None:
         table.add(_single_days(batch), f"batch {number}")
 
-    return run.for_each_batch(transactions, "append", store)
+    return run.for_each_batch(transactions, "append", store, adds_to=table.path)

@@ -39,6 +39,7 @@ def start_curation(
     lines: DataFrame, dimension: DataFrame, curated_path: str, run: StreamRun
 ) -> StreamingQuery:
     """Keep the curated folder current as raw lines arrive, rewriting only the days they touch."""
+    dimension = run.own_copy(dimension, "dimension")
 
     def store(totals: DataFrame, _batch: int) -> None:
         totals.persist()
@@ -48,7 +49,7 @@ def start_curation(
             totals.unpersist()
 
     totals = daily_totals(parse_lines(lines), F.count("*").alias("lines"))
-    return run.for_each_batch(totals, "complete", store)
+    return run.for_each_batch(totals, "complete", store, adds_to=curated_path)
 
 
 def start_closed_days(
@@ -97,6 +98,7 @@ def start_sliding_sales(
     Windows are added up from daily totals, so a transaction is aggregated once, not once for
     each window that it falls in.
     """
+    dimension = run.own_copy(dimension, "dimension")
     first_days = F.sequence(F.date_sub("transaction_date", window_days - 1), "transaction_date")
     last_day = F.date_add("first_day", window_days - 1).alias("last_day")
 
@@ -122,6 +124,7 @@ def start_feed_health(
     alert_share: float = 0.05,
 ) -> StreamingQuery:
     """Keep, per day of landing, the share of lines that curation would lose, with an `alert`."""
+    dimension = run.own_copy(dimension, "dimension")
     known = known_categories(dimension).withColumn("is_known", F.lit(True))
     count, broken = F.col("count"), F.col("broken")
     is_unmatched = ~broken & F.col("is_known").isNull()
