@@ -3,14 +3,15 @@
 A day's sales are taken as the store's traffic, times the category's share of it, times the
 category's usual sale. All three are learnt from the whole history: traffic by weekday, and the
 share with more weight on recent days, so that it follows the seasons but not a holiday rush.
-Traffic and sale are medians, which ignore amounts that were sent a hundred times too large.
+Traffic and sale are medians, which ignore amounts that were sent a hundred times too large. A
+category that sells on few days is scaled down by that share, as its typical day is below its mean.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.days import DayRange
-from tillbook.functions.money import ratio
+from tillbook.functions.money import ratio, sum_totals
 from tillbook.plans.trends import daily_series
 from tillbook.workspace import materialize
 
@@ -31,20 +32,23 @@ def forecast_sales(
     """
     span = history.reaching_ahead(horizon_days)
     curated = materialize(curated.where(span.holds()), "curated")
-    past, weekday = curated.where(history.holds()), F.weekday("transaction_date").alias("weekday")
-    usual_traffic = (
-        past.groupBy("transaction_date")
-        .agg(F.sum("transaction_count").alias("traffic"))
-        .groupBy(weekday)
-        .agg(F.median("traffic").alias("usual_traffic"))
+    past = (
+        curated.where(history.holds())
+        .groupBy("transaction_date", "category_id")
+        .agg(sum_totals().alias("sales"), F.sum("transaction_count").alias("traffic"))
     )
+    store = past.groupBy("transaction_date").agg(F.sum("traffic").alias("traffic"))
+    weekday = F.weekday("transaction_date").alias("weekday")
+    usual_traffic = store.groupBy(weekday).agg(F.median("traffic").alias("usual_traffic"))
 
-    age = F.datediff(F.lit(history.last), "transaction_date")
-    weighted_count = F.sum(F.col("transaction_count") * F.pow(0.5, age / half_life_days))
-    rates = past.groupBy("category_id").agg(
-        (weighted_count * F.median(ratio("total_amount", "transaction_count"))).alias("rate")
+    weight = F.pow(0.5, F.datediff(F.lit(history.last), "transaction_date") / half_life_days)
+    # Divided by the store's, this is a category's share of the traffic times that of the days.
+    presence = F.sum(weight * F.col("traffic")) * F.sum(weight)
+    rates = (
+        past.groupBy("category_id")
+        .agg((presence * F.median(ratio("sales", "traffic"))).alias("rate"))
+        .withColumn("rate", ratio("rate", store.agg(presence).scalar()))
     )
-    rates = rates.withColumn("rate", ratio("rate", past.agg(weighted_count).scalar()))
 
     category = Window.partitionBy("category_id")
     past_sales = F.sum(F.when(history.holds(), F.col("sales"))).over(category)
