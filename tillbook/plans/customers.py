@@ -17,7 +17,7 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.ranking import distribution, leaders, value_at_share
 from tillbook.operators.running import SlicedGroups
-from tillbook.operators.typed_rows import priced_rows, typed_rows
+from tillbook.operators.typed_rows import priced_rows, typed_rows, typed_rows_until
 from tillbook.workspace import materialize, materialize_measured
 
 _VISIT = ("customer_id", "transaction_date")
@@ -71,8 +71,7 @@ def rfm_scores(transactions: DataFrame, as_of: date) -> DataFrame:
     exact cut values per measure replace a ranking of all customers.
     """
     blocks = (
-        typed_rows(transactions, "customer_id")
-        .where(F.col("transaction_date") <= as_of)
+        typed_rows_until(transactions, as_of, "customer_id")
         .groupBy("customer_id", day_block())
         .agg(
             F.max("transaction_date").alias("last_day"),

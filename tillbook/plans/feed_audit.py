@@ -111,19 +111,19 @@ def double_charges(transactions: DataFrame, guest: str = GUEST_ACCOUNT) -> DataF
 def customer_id_variants(transactions: DataFrame) -> DataFrame:
     """Ids that differ only in case or outer spaces from an `account_id` that the feed also has.
 
-    Analyses compare ids verbatim, so each of these splits one customer's history in two.
+    Analyses compare ids verbatim, so each of these splits one customer's history in two. The
+    account is the spelling with the most rows, or the first in code point order of several.
     """
-    customer, account = F.col("customer_id"), F.col("account_id")
-    spellings = (
+    customer = F.col("customer_id")
+    alike = Window.partitionBy(F.upper(F.trim(customer))).orderBy(F.desc("row_count"), customer)
+    return (
         priced_rows(transactions, "customer_id")
         .groupBy(customer)
         .agg(F.count("*").alias("row_count"), _total(sum_money(), "total_amount"))
-        .withColumn("account_id", F.upper(F.trim(customer)))
+        .withColumn("account_id", F.first(customer).over(alike))
+        .where(customer != F.col("account_id"))
+        .select(customer, "account_id", "row_count", "total_amount")
     )
-    spellings = materialize(spellings, "spellings")
-    accounts = spellings.where(customer == account).select(account)
-    variants = spellings.where(customer != account).join(accounts, "account_id")
-    return variants.select(customer, account, "row_count", "total_amount")
 
 
 def refund_rates(transactions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tillbook.functions.days import parse_day
 from tillbook.operators.joins import join_for, lookup_join
 from tillbook.operators.running import number_rows
 from tillbook.sources.raw_json import parse_lines
-from tillbook.workspace import materialize_measured
+from tillbook.workspace import materialize, materialize_measured
 
 # Hexadecimal digits of a digest that are added up as one number; 15 of them fit a bigint.
 _LIMB_DIGITS = 15
@@ -104,15 +104,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     return copies.where(F.col("source_file") != F.col("original_file"))
 
 
-def overlapping_files(lines: DataFrame) -> DataFrame:
-    """Per file and each `original_file` that delivered some of its lines first: how many.
-
-    This finds partial and reordered uploads, which are no `duplicate_files`. Lines meet by their
-    SHA-256, and each is tied to its first file alone, however many others repeat it. Blank lines
-    do not count.
-    """
+def _repeated_lines(lines: DataFrame) -> DataFrame:
+    """Lines meet by their SHA-256, and each is tied to its first file alone."""
     arrival = F.struct("landed_at", "source_file")
-    digests = lines.where(~json_text.is_blank(F.col("line_text"))).select(
+    digests = lines.select(
         "source_file", "landed_at", F.unhex(F.sha2("line_text", 256)).alias("digest")
     )
     shared = (
@@ -129,3 +124,34 @@ def overlapping_files(lines: DataFrame) -> DataFrame:
         .groupBy("source_file", "original_file")
         .agg(F.count("*").alias("repeated_lines"))
     )
+
+
+def overlapping_files(lines: DataFrame, upload_share: float = 0.25) -> DataFrame:
+    """Per file and each `original_file` that delivered some of its lines first: how many, and why.
+
+    `repeated_share` is their part of the file's `line_count`; blank lines do not count. The `kind`
+    is `stray_lines`, such as resent records, unless they make up `upload_share` of the shorter
+    file. Then it is `whole_copy` if the file is as long as the original and has no line of its
+    own, and otherwise `partial_upload`.
+    """
+    lines = lines.where(~json_text.is_blank(F.col("line_text")))
+    sizes = lines.groupBy("source_file").agg(F.count("*").alias("line_count"))
+    sizes = materialize_measured(sizes, "sizes")
+    repeated, own, original = F.col("repeated_lines"), F.col("line_count"), F.col("original_lines")
+    overlaps = _repeated_lines(lines).join(sizes.rows, "source_file")
+    nothing_new = F.sum(repeated).over(Window.partitionBy("source_file")) == own
+    overlaps = materialize(overlaps.withColumn("nothing_new", nothing_new), "overlaps")
+    kind = (
+        F.when(repeated < upload_share * F.least(own, original), "stray_lines")
+        .when(F.col("nothing_new") & (own == original), "whole_copy")
+        .otherwise("partial_upload")
+    )
+    originals = sizes.rows.toDF("original_file", "original_lines")
+    return join_for(sizes)(overlaps, originals, ["original_file"]).select(
+        "source_file",
+        "original_file",
+        repeated,
+        own,
+        (repeated / own).alias("repeated_share"),
+        kind.alias("kind"),
+    )

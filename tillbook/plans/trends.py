@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.days import DayRange
 from tillbook.functions.money import or_zero, ratio, sum_totals
 
+# How far the daily series look back; `curated` must reach that far before the days reported.
+TRAILING_DAYS = 28
+
 
 def _series() -> WindowSpec:
     return Window.partitionBy("category_id").orderBy("transaction_date")
@@ -56,7 +59,7 @@ def moving_sales(curated: DataFrame, year: DayRange) -> DataFrame:
 
 
 def sales_anomalies(
-    curated: DataFrame, days: DayRange, baseline_days: int = 28, threshold: float = 3.0
+    curated: DataFrame, days: DayRange, baseline_days: int = TRAILING_DAYS, threshold: float = 3.0
 ) -> DataFrame:
     """The days whose sales lie over `threshold` standard deviations from those just before."""
     span = days.reaching_back(baseline_days)
