@@ -72,14 +72,18 @@ def partition_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.partition_calendar(Dataset(spark, data_dir).published, PUBLISHED_DAYS)
 
 
+def _with_trailing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).curated_in(PUBLISHED_DAYS.reaching_back(trends.TRAILING_DAYS))
+
+
 def moving_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily series per category, with trailing averages and year-to-date sales."""
-    return trends.moving_sales(Dataset(spark, data_dir).curated, PUBLISHED_DAYS)
+    return trends.moving_sales(_with_trailing_days(spark, data_dir), PUBLISHED_DAYS)
 
 
 def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a category's sales spike or collapse against the four weeks before."""
-    return trends.sales_anomalies(Dataset(spark, data_dir).curated, PUBLISHED_DAYS)
+    return trends.sales_anomalies(_with_trailing_days(spark, data_dir), PUBLISHED_DAYS)
 
 
 def category_sales_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,6 +252,11 @@ def statement_result_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.result_schemas(Dataset(spark, data_dir).statement_pages)
 
 
+def decode_declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every fetched record, decoded by the column that its page declares."""
+    return statements.decode_fields(Dataset(spark, data_dir).statement_pages)
+
+
 def decode_statement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's tagged records as typed dimension rows."""
     return statements.decode_records(Dataset(spark, data_dir).statement_pages)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DIMENSION_COLUMNS = ("id", "name", "description")
+# The one warehouse type that is read as a number; all others are read as text.
+_INTEGER = "int4"
 
 
 def result_schemas(pages: DataFrame) -> DataFrame:
@@ -21,22 +23,65 @@ def result_schemas(pages: DataFrame) -> DataFrame:
         (F.col("index") + 1).alias("position"),
         F.col("entry.name").alias("column_name"),
         F.col("entry.type_name").alias("type_name"),
-        F.when(F.col("entry.type_name") == "int4", "int").otherwise("string").alias("spark_type"),
+        F.when(F.col("entry.type_name") == _INTEGER, "int").otherwise("string").alias("spark_type"),
     )
 
 
-def _field(column: str) -> Column:
-    field = F.get("record", F.col(f"{column}_index"))
+def _field_at(index: Column | int) -> Column:
+    field = F.get("record", index)
     return F.when(~field["is_null"].eqNullSafe(True), field)
 
 
-def _text(column: str, numbers_as_text: bool) -> Column:
-    field = _field(column)
+def _field(column: str) -> Column:
+    return _field_at(F.col(f"{column}_index"))
+
+
+def _text(field: Column, numbers_as_text: bool = True) -> Column:
     if numbers_as_text:
         return F.coalesce(field["string_value"], field["long_value"].cast("string"))
     return field["string_value"]
 
 
+def _integer(field: Column) -> Column:
+    return field["long_value"].try_cast("int")
+
+
+def decode_fields(pages: DataFrame) -> DataFrame:
+    """One row for each record and each column that its page declares, whatever they are called.
+
+    The value is in `int_value` or `text_value`, by the column's `spark_type`.
+    """
+    keys, is_integer = ["statement_id", "page_no"], F.col("entry.type_name").eqNullSafe(_INTEGER)
+    field = _field_at(F.col("index"))
+    return (
+        pages.select(*keys, "column_metadata", F.posexplode("records").alias("number", "record"))
+        .select(*keys, "number", "record", F.posexplode("column_metadata").alias("index", "entry"))
+        .select(
+            *keys,
+            (F.col("number") + 1).alias("record_no"),
+            (F.col("index") + 1).alias("position"),
+            F.col("entry.name").alias("column_name"),
+            F.when(is_integer, "int").otherwise("string").alias("spark_type"),
+            F.when(is_integer, _integer(field)).alias("int_value"),
+            F.when(~is_integer, _text(field)).alias("text_value"),
+        )
+    )
+
+
+def statement_table(pages: DataFrame, statement_id: str) -> DataFrame:
+    """All pages of one statement as a table with the columns of its first page, typed."""
+    its_pages = pages.where(F.col("statement_id") == statement_id)
+    declared = result_schemas(its_pages).orderBy("position").collect()
+    if not declared:
+        raise ValueError(f"No statement {statement_id!r} declares any columns")
+    columns = []
+    for column in declared:
+        read = _integer if column.spark_type == "int" else _text
+        name = column.column_name or f"column_{column.position}"
+        columns.append(read(_field_at(column.position - 1)).alias(name))
+    return its_pages.select(F.explode("records").alias("record")).select(*columns)
+
+
 def decode_records(pages: DataFrame, numbers_as_text: bool = True) -> DataFrame:
     """One typed dimension row per record, with its statement, page and position in the page.
 
@@ -56,8 +101,8 @@ def decode_records(pages: DataFrame, numbers_as_text: bool = True) -> DataFrame:
         "page_no",
         (F.col("index") + 1).alias("record_no"),
         _field("id")["long_value"].alias("id"),
-        _text("name", numbers_as_text).alias("name"),
-        _text("description", numbers_as_text).alias("description"),
+        _text(_field("name"), numbers_as_text).alias("name"),
+        _text(_field("description"), numbers_as_text).alias("description"),
     )
 
 
