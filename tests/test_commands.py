@@ -35,13 +35,14 @@ class Site:
             "loads_path": root / "categories.csv",
             "table": unique_name("totals"),
         }
-        for name in "raw transactions delivery curated csv table output checkpoint".split():
+        folders = "raw transactions delivery curated csv table output checkpoint malformed"
+        for name in folders.split():
             self.settings[f"{name}_path"] = root / name
 
-    def run(self, command, **settings):
+    def run(self, command, exit_code=0, **settings):
         accepted = inspect.signature(COMMANDS[command]).parameters
         shared = {name: value for name, value in self.settings.items() if name in accepted}
-        assert main([command, *options(**(shared | settings))]) == 0
+        assert main([command, *options(**(shared | settings))]) == exit_code
 
     def load(self, *lines):
         self.settings["loads_path"].write_text("\n".join(["id,name,description", *lines]))
@@ -96,6 +97,7 @@ def test_a_doubled_warehouse_load_is_found_and_repaired(site):
 def test_ingested_files_are_backfilled_and_reported_on(site):
     site.run("stream-ingest")
     site.run("backfill", first_day=MARCH_1, last_day=MARCH_2)
+    site.run("publish")
     site.run("digest", first_day=MARCH_2, last_day=MARCH_2)
     assert_rows(site.stored("report_date", "change"), [(MARCH_2, -15.0)])
     site.run("dashboard")
@@ -145,3 +147,31 @@ def test_streams_follow_the_typed_feed(site):
     assert site.read("once").count() == 3
     run("stream-refunds", output_path=site.root / "matches")
     assert_rows(site.read("matches", "refund_id", "purchase_id"), [("refund", "a")])
+
+
+def test_a_published_range_outlasts_the_catalog_and_a_rebuild(site, capsys):
+    def in_new_session(command, **settings):
+        site.spark.sql(f"DROP DATABASE IF EXISTS {site.settings['database']} CASCADE")
+        site.run(command, **settings)
+
+    days = [date(2025, 3, day) for day in range(1, 31)]
+    lines = [json.dumps({"amount": 1, "date": str(day), "category_id": 1}) for day in days]
+    site.run("curate")
+    site.run("report", name="daily", exit_code=1)
+    site.run("publish", first_day=MARCH_1, last_day=MARCH_2)
+    in_new_session("move-range", first_day=days[0], last_day=days[-1])
+    (site.root / "raw" / "later.json").write_text("\n".join(lines))
+    site.run("curate")
+    in_new_session("publish")
+
+    capsys.readouterr()
+    in_new_session("report", name="daily", csv_path="")
+    assert capsys.readouterr().out.splitlines()[1:] == [f"{day}\t1.0\t0" for day in days]
+    in_new_session("sql", statement="SELECT count(*) FROM curated_transactions")
+    assert site.reported() == [["30"]]
+    in_new_session("dashboard")
+    assert_rows(site.spark.table(site.settings["table"]).select("total_sales"), [(30.0,)] * 4)
+    in_new_session("digest", first_day=days[1], last_day=days[1])
+    site.run("move-range", first_day=MARCH_1, last_day=MARCH_2)
+    site.run("digest", first_day=days[1], last_day=days[1], exit_code=1)
+    assert_rows(site.stored("report_date", "daily_total"), [(days[1], 1.0)])

@@ -1,5 +1,7 @@
 """Opening the inputs of commands and handing over their results."""
 
+import csv
+import sys
 from collections.abc import Mapping
 from typing import TypeVar
 
@@ -7,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.filesystem import require_only
-from tillbook.jobs.publish import CURATED_TABLE, publish
-from tillbook.sinks.csv_files import export_csv
+from tillbook.sinks.csv_files import export_csv, with_plain_decimals
 from tillbook.sinks.curated_folder import stored_days
 from tillbook.sinks.feed_by_day import read_feed_by_day
 
@@ -29,24 +30,18 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path)
 
 
-def published_table(spark: SparkSession, database: str, curated_path: str | None) -> str:
-    """The published table's name. A catalog that has forgotten it gets it from `curated_path`."""
-    table = f"{database}.{CURATED_TABLE}"
-    if curated_path and not spark.catalog.tableExists(table):
-        publish(spark, curated_path, database)
-    return table
-
-
 def deliver(rows: DataFrame, csv_path: str | None) -> None:
-    """Replace `csv_path` with the rows, or show the first of them if there is no path."""
+    """Replace `csv_path` with the rows, or print all of them, tab-separated, if there is none."""
     if csv_path:
         export_csv(rows, csv_path)
     else:
-        rows.show(truncate=False)
+        printer = csv.writer(sys.stdout, dialect="excel-tab", lineterminator="\n")
+        printer.writerow(rows.columns)
+        printer.writerows(with_plain_decimals(rows).toLocalIterator())
 
 
 def store_or_show(rows: DataFrame, parquet_path: str | None) -> None:
-    """Like `deliver`, for results that may be as large as the feed."""
+    """Store a result that may be as large as the feed, or preview it if there is no path."""
     if parquet_path:
         require_only(rows.sparkSession, parquet_path, "part-")
         rows.write.mode("overwrite").parquet(parquet_path)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillbook import schemas
 from tillbook.commands.common import deliver, read_feed
-from tillbook.functions.days import PUBLISHED_DAYS, DayRange
+from tillbook.functions.days import DayRange
 from tillbook.jobs import publish as publishing
 from tillbook.jobs.curate import curate_raw_folder, curate_with_statement
 from tillbook.jobs.dimension import prepare_dimension
@@ -15,6 +15,13 @@ from tillbook.jobs.validate import inspect_folder
 from tillbook.sources.dimension import DEFAULT_SCHEMA
 
 
+def _days_to_publish(
+    spark: SparkSession, curated_path: str, database: str, first: date | None, last: date | None
+) -> DayRange:
+    current = publishing.current_range(spark, curated_path, database)
+    return DayRange(first or current.first, last or current.last)
+
+
 def run(
     spark: SparkSession,
     raw_path: str,
@@ -25,8 +32,8 @@ def run(
     report_path: str,
     dimension_schema: str = DEFAULT_SCHEMA,
     initial_dimension_path: str | None = None,
-    first_day: date = PUBLISHED_DAYS.first,
-    last_day: date = PUBLISHED_DAYS.last,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> None:
     """Load the dimension, curate, validate, publish and report sales by category."""
     settings = RunSettings(
@@ -38,7 +45,7 @@ def run(
         report_path=report_path,
         dimension_schema=dimension_schema,
         initial_dimension_path=initial_dimension_path,
-        published_days=DayRange(first_day, last_day),
+        published_days=_days_to_publish(spark, curated_path, database, first_day, last_day),
     )
     run_all(spark, settings).show(truncate=False)
 
@@ -87,8 +94,21 @@ def publish(
     spark: SparkSession,
     curated_path: str,
     database: str,
-    first_day: date = PUBLISHED_DAYS.first,
-    last_day: date = PUBLISHED_DAYS.last,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> None:
     """Register the curated folder as the external table curated_transactions."""
-    publishing.publish(spark, curated_path, database, DayRange(first_day, last_day))
+    days = _days_to_publish(spark, curated_path, database, first_day, last_day)
+    publishing.publish(spark, curated_path, database, days)
+
+
+def move_range(
+    spark: SparkSession,
+    database: str,
+    first_day: date,
+    last_day: date,
+    curated_path: str | None = None,
+) -> None:
+    """Change for good which days the published table shows, without touching its files."""
+    table = publishing.open_published(spark, database, curated_path)
+    publishing.move_range(spark, table, DayRange(first_day, last_day))

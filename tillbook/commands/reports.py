@@ -5,13 +5,16 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tillbook.commands.common import choose, deliver, published_table, store_or_show
+from tillbook import schemas
+from tillbook.commands.common import choose, deliver, store_or_show
 from tillbook.functions.days import DayRange
 from tillbook.jobs import corrections, reporting
+from tillbook.jobs.publish import declared_range, open_published
 from tillbook.named_queries import named_queries
 from tillbook.plans import sales
 from tillbook.sinks.catalog import overwrite_table
 from tillbook.sinks.snapshots import SnapshotTable
+from tillbook.sources.statements import statement_table
 from tillbook.streaming import sessions
 
 
@@ -32,7 +35,7 @@ def report(
         "rows": sales.curated_rows,
     }
     chosen = choose(reports, name)
-    deliver(chosen(spark.table(published_table(spark, database, curated_path))), csv_path)
+    deliver(chosen(spark.table(open_published(spark, database, curated_path))), csv_path)
 
 
 def sql(
@@ -43,7 +46,7 @@ def sql(
     csv_path: str | None = None,
 ) -> None:
     """Run any SQL statement with the published table's database as the current one."""
-    published_table(spark, database, curated_path)
+    open_published(spark, database, curated_path)
     deliver(reporting.run_statement(spark, statement, database), csv_path)
 
 
@@ -60,17 +63,19 @@ def digest(
     last_day: date,
     curated_path: str | None = None,
 ) -> None:
-    """Store the daily sales digests of a range of days, replacing only those."""
-    published = spark.table(published_table(spark, database, curated_path))
-    digests = SnapshotTable(spark, table_path)
-    reporting.store_digests(published, digests, DayRange(first_day, last_day))
+    """Store the daily sales digests of a range of published days, replacing only those."""
+    table, days = open_published(spark, database, curated_path), DayRange(first_day, last_day)
+    declared = declared_range(spark, table)
+    if days.first < declared.first or days.last > declared.last:
+        raise ValueError(f"{table} shows only the days from {declared.first} to {declared.last}")
+    reporting.store_digests(spark.table(table), SnapshotTable(spark, table_path), days)
 
 
 def dashboard(
     spark: SparkSession, database: str, table: str, curated_path: str | None = None
 ) -> None:
     """Replace a catalog table with the sales by month and category and all their subtotals."""
-    published = spark.table(published_table(spark, database, curated_path))
+    published = spark.table(open_published(spark, database, curated_path))
     overwrite_table(sales.dashboard_totals(published), table)
 
 
@@ -90,6 +95,14 @@ def read_table(
     store_or_show(choose(tables, kind)(spark, table_path).read(), output_path)
 
 
+def read_statement(
+    spark: SparkSession, statements_path: str, statement_id: str, csv_path: str | None = None
+) -> None:
+    """Give one fetched warehouse result as a table with all the columns that it declares."""
+    pages = spark.read.schema(schemas.STATEMENT_PAGES).parquet(statements_path)
+    deliver(statement_table(pages, statement_id), csv_path)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> None:
     """Run a named query on a dataset folder, and show its result or store it as Parquet."""
     store_or_show(choose(named_queries(), name)(spark, data_dir), output_path)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tillbook import schemas
 from tillbook.commands.common import choose, deliver, read_feed
 from tillbook.functions.days import DayRange
-from tillbook.jobs import archive, corrections, incremental, intake, warehouse
+from tillbook.jobs import archive, corrections, incremental, intake, repair, warehouse
 from tillbook.jobs import backfill as backfilling
 from tillbook.plans import reconciliation
 from tillbook.sinks.curated_folder import read_folder
@@ -137,3 +137,9 @@ def archive_lines(spark: SparkSession, raw_path: str, lines_path: str) -> None:
 def parse_lines(spark: SparkSession, lines_path: str, output_path: str) -> None:
     """Parse a table of raw lines into typed rows, keeping the text of malformed ones."""
     intake.store_parsed_lines(spark.read.schema(schemas.RAW_LINES).parquet(lines_path), output_path)
+
+
+def repair_lines(spark: SparkSession, lines_path: str, output_path: str) -> None:
+    """Write raw files in which quoted numbers, other date forms and renamed fields are mended."""
+    lines = spark.read.schema(schemas.RAW_LINES).parquet(lines_path)
+    repair.store_repaired_feed(lines, output_path)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.filesystem import qualified, require_apart
-from tillbook.functions.days import PUBLISHED_DAYS, DayRange
+from tillbook.functions.days import DayRange
 from tillbook.jobs.curate import curate_raw_folder
 from tillbook.jobs.dimension import prepare_dimension
 from tillbook.jobs.publish import publish
@@ -29,7 +29,7 @@ class RunSettings:
         report_path: folder to replace with the CSV report.
         dimension_schema: schema of the category table.
         initial_dimension_path: Parquet table whose rows a new category table starts with.
-        published_days: the days that the published table shows.
+        published_days: the days that the published table shows, if they are to change.
     """
 
     raw_path: str
@@ -40,7 +40,7 @@ class RunSettings:
     report_path: str
     dimension_schema: str = DEFAULT_SCHEMA
     initial_dimension_path: str | None = None
-    published_days: DayRange = PUBLISHED_DAYS
+    published_days: DayRange | None = None
 
     def check(self, spark: SparkSession) -> None:
         """Raise an error that names all missing settings, or two folders that overlap."""

@@ -1,13 +1,18 @@
-"""Publishing the curated folder as an external catalog table for SQL users."""
+"""Publishing the curated folder as an external catalog table for SQL users.
+
+The days that a table declares are stored in `<curated folder>.published`. There they outlast both
+a catalog that ends with its session and a full rebuild of the folder.
+"""
 
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 from tillbook import schemas
-from tillbook.filesystem import qualified
+from tillbook.filesystem import qualified, read_note, write_note
 from tillbook.functions.days import PUBLISHED_DAYS, DayRange
-from tillbook.sinks.catalog import create_database, require_external_within
+from tillbook.sinks.catalog import create_database, describe, require_external_within
 from tillbook.sinks.curated_folder import partition_day
 
 CURATED_TABLE = "curated_transactions"
@@ -26,23 +31,88 @@ def _alter_partitions(spark: SparkSession, table: str, action: str, days: set[da
         spark.sql(f"ALTER TABLE IDENTIFIER(:table) {action} {partitions}", {"table": table})
 
 
-def publish(
-    spark: SparkSession, curated_path: str, database: str, days: DayRange = PUBLISHED_DAYS
-) -> str:
-    """Make the folder's rows within `days` visible by name, and return that name.
+def _range_note(spark: SparkSession, curated_path: str, table: str) -> str:
+    name = table.lower().replace("`", "").removeprefix("spark_catalog.")
+    return f"{qualified(spark, curated_path)}.published/{quote(name, safe='')}.json"
+
+
+def _stored_range(spark: SparkSession, curated_path: str, table: str) -> DayRange | None:
+    note = read_note(spark, _range_note(spark, curated_path, table))
+    return note and DayRange(date.fromisoformat(note["first"]), date.fromisoformat(note["last"]))
 
-    Every declared day is registered as a partition, so a day that is written later shows up
-    without publishing again, while other and undated rows stay in the folder unseen. No file is
-    touched, neither now nor when the table is dropped.
-    """
-    table = f"{database}.{CURATED_TABLE}"
-    create_database(spark, database)
-    spark.sql(_DEFINITION, {"table": table, "location": qualified(spark, curated_path)})
-    require_external_within(spark, table, curated_path)
 
+def _required_range(spark: SparkSession, curated_path: str, table: str) -> DayRange:
+    if days := _stored_range(spark, curated_path, table):
+        return days
+    raise ValueError(f"{curated_path} has not been published as {table}")
+
+
+def _show_only(spark: SparkSession, table: str, days: DayRange) -> None:
     partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table}).collect()
     registered = {partition_day(name) for (name,) in partitions}
     _alter_partitions(spark, table, "ADD", set(days) - registered)
     _alter_partitions(spark, table, "DROP", registered - set(days))
     spark.catalog.refreshTable(table)
+
+
+def _define(spark: SparkSession, curated_path: str, database: str) -> str:
+    table = table_in(database)
+    create_database(spark, database)
+    spark.sql(_DEFINITION, {"table": table, "location": qualified(spark, curated_path)})
+    require_external_within(spark, table, curated_path)
+    return table
+
+
+def _declare(spark: SparkSession, curated_path: str, table: str, days: DayRange) -> None:
+    note = {"first": days.first.isoformat(), "last": days.last.isoformat()}
+    write_note(spark, _range_note(spark, curated_path, table), note)
+    _show_only(spark, table, days)
+
+
+def table_in(database: str) -> str:
+    """The name of a database's published table."""
+    return f"{database}.{CURATED_TABLE}"
+
+
+def current_range(spark: SparkSession, curated_path: str, database: str) -> DayRange:
+    """The days last declared for the folder; `PUBLISHED_DAYS` before its first publication."""
+    return _stored_range(spark, curated_path, table_in(database)) or PUBLISHED_DAYS
+
+
+def publish(
+    spark: SparkSession, curated_path: str, database: str, days: DayRange | None = None
+) -> str:
+    """Make the folder's rows within `days`, else `current_range`, visible by the name returned.
+
+    Every declared day is registered as a partition, so a day that is written later shows up
+    without publishing again, while other and undated rows stay in the folder unseen. No data file
+    is touched, neither now nor when the table is dropped.
+    """
+    table = _define(spark, curated_path, database)
+    _declare(spark, curated_path, table, days or current_range(spark, curated_path, database))
+    return table
+
+
+def declared_range(spark: SparkSession, table: str) -> DayRange:
+    """The stored days of a published table."""
+    return _required_range(spark, describe(spark, table)["location"], table)
+
+
+def move_range(spark: SparkSession, table: str, days: DayRange) -> None:
+    """Replace the days of a published table, for every later reader in any session."""
+    curated_path = describe(spark, table)["location"]
+    _required_range(spark, curated_path, table)
+    _declare(spark, curated_path, table, days)
+
+
+def open_published(spark: SparkSession, database: str, curated_path: str | None = None) -> str:
+    """The name of the published table, which then shows its stored days and never a default.
+
+    A catalog that has forgotten the table gets it back from `curated_path`.
+    """
+    table = table_in(database)
+    if curated_path and not spark.catalog.tableExists(table):
+        _required_range(spark, curated_path, table)
+        _define(spark, curated_path, database)
+    _show_only(spark, table, declared_range(spark, table))
     return table

@@ -9,19 +9,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.days import PUBLISHED_DAYS, landed_before
-from tillbook.jobs import corrections, incremental, intake, reporting, warehouse
+from tillbook.functions.days import PUBLISHED_DAYS, DayRange, landed_before
+from tillbook.jobs import corrections, incremental, intake, repair, reporting, warehouse
 from tillbook.jobs.curate import curate_raw_folder, curate_with_statement
 from tillbook.jobs.dimension import create_dimension, reload_dimension
 from tillbook.jobs.end_to_end import RunSettings, run_all
-from tillbook.jobs.publish import CURATED_TABLE, publish
+from tillbook.jobs.publish import CURATED_TABLE, move_range, open_published, publish
 from tillbook.jobs.validate import inspect_folder
 from tillbook.operators.category_loads import last_valid_loads
-from tillbook.operators.curation import curate
+from tillbook.operators.curation import category_names, curate
 from tillbook.operators.merge import replace_keys
 from tillbook.plans import dimension_history, sales, sketches
 from tillbook.schemas import RECORD_FIELDS
 from tillbook.sinks.catalog import overwrite_table, scratch_database
+from tillbook.sinks.category_record import record_names
 from tillbook.sinks.curated_folder import on_days, read_folder, replace_folder
 from tillbook.sinks.feed_by_day import add_delivery, read_feed_by_day
 from tillbook.sinks.snapshots import scratch_table
@@ -32,10 +33,16 @@ from tillbook.workspace import scratch_path
 
 # Rows that landed on this day or later form the new delivery of the incremental jobs.
 NEW_DELIVERY_FROM = date(2025, 1, 1)
+NEXT_PUBLISHED_DAYS = DayRange(date(2024, 7, 1), date(2025, 6, 30))
+
+
+def _new_curated_path(spark: SparkSession) -> str:
+    """One level down in the working space, as publishing stores its days beside the folder."""
+    return f"{scratch_path(spark, 'site')}/curated"
 
 
 def _curated_folder(data: Dataset) -> str:
-    path = scratch_path(data.spark, "curated")
+    path = _new_curated_path(data.spark)
     replace_folder(data.curated, path)
     return path
 
@@ -92,6 +99,22 @@ def publish_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.curated_rows(spark.table(table))
 
 
+def move_published_range(
+    spark: SparkSession,
+    data_dir: str,
+    earlier_days: DayRange = PUBLISHED_DAYS,
+    later_days: DayRange = NEXT_PUBLISHED_DAYS,
+    new_from: date = NEW_DELIVERY_FROM,
+) -> DataFrame:
+    """Move the published days, rebuild the folder, and sum up by month what a reader then finds."""
+    data, path = Dataset(spark, data_dir), _new_curated_path(spark)
+    database = scratch_database(spark)
+    replace_folder(curate(_deliveries(data, new_from)["earlier"], data.dimension), path)
+    move_range(spark, publish(spark, path, database, earlier_days), later_days)
+    replace_folder(data.curated, path)
+    return reporting.published_months(spark, open_published(spark, database))
+
+
 def validate_curated_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the curated folder's schema and give the rows, sums and files of each partition."""
     return inspect_folder(spark, _curated_folder(Dataset(spark, data_dir))).partitions()
@@ -106,7 +129,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
         initial_dimension_path=data.path_of("dim_category"),
         dimension_database=scratch_path(spark, "warehouse"),
         dimension_schema=scratch_database(spark),
-        curated_path=scratch_path(spark, "curated"),
+        curated_path=_new_curated_path(spark),
         database=scratch_database(spark),
         report_path=scratch_path(spark, "report"),
     )
@@ -218,6 +241,7 @@ def refresh_reloaded_categories(spark: SparkSession, data_dir: str) -> DataFrame
     """Curate with the first dimension, then rewrite only the days that its reloads change."""
     data = Dataset(spark, data_dir)
     path, loaded = _curated_folder(data), last_valid_loads(data.category_loads)
+    record_names(category_names(data.dimension), path)
     reloaded = replace_keys(data.dimension.drop("created_at"), loaded, ["id"])
     incremental.refresh_categories(data.transactions, reloaded, path)
     return read_folder(spark, path)
@@ -250,6 +274,11 @@ def parse_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.sound.unionByName(split.faulty).drop("line_text")
 
 
+def repair_drifted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the raw lines with drifted fields repaired, and list what was repaired."""
+    return repair.store_repaired_feed(Dataset(spark, data_dir).lines, scratch_path(spark, "mended"))
+
+
 def quarantine_bad_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the till feed into sound rows and a quarantine, and return the quarantine."""
     data = Dataset(spark, data_dir)

@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.days import DayRange
+from tillbook.functions.days import DayRange, month_of
+from tillbook.jobs.publish import declared_range
 from tillbook.plans import sales
 from tillbook.session import overriding
 from tillbook.sinks.csv_files import export_csv
@@ -41,6 +42,18 @@ def run_statement(spark: SparkSession, statement: str, database: str) -> DataFra
         spark.catalog.setCurrentDatabase(earlier_database)
 
 
+def published_months(spark: SparkSession, table: str) -> DataFrame:
+    """What a published table holds for each month, beside the days that it declares."""
+    days = declared_range(spark, table)
+    selling_days = F.count_distinct("transaction_date").alias("selling_days")
+    return (
+        spark.table(table)
+        .groupBy(month_of("transaction_date").alias("month"))
+        .agg(selling_days, sales.total_sales(), sales.total_transactions())
+        .withColumns({"range_start": F.lit(days.first), "range_end": F.lit(days.last)})
+    )
+
+
 def analyze_folder(spark: SparkSession, curated_path: str) -> DataFrame:
     """Totals and averages per category over the whole folder, days that are not published too."""
     averages = sales.category_averages(read_folder(spark, curated_path))
