@@ -1,12 +1,15 @@
 """Every named query that SQL can state returns what DuckDB computes from that statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.helpers import assert_matches_sql, plan_of
 from tillbook.expected_sql import expected_statements
 from tillbook.named_queries import named_queries
+from tillbook.session import overriding
 
 QUERIES = named_queries()
 STATEMENTS = expected_statements()
@@ -27,6 +30,26 @@ def check(spark, name, data_dir):
     return plan_of(result)
 
 
+def assert_no_slow_operator(plan):
+    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert slow_operator not in plan
+
+
+@pytest.fixture(scope="module", autouse=True)
+def stored_plans():
+    """The plans of all steps that queries store on their way. Each is checked as it is written."""
+    plans, write = [], DataFrame.write
+
+    def checked_write(rows):
+        plans.append(plan := plan_of(rows))
+        assert_no_slow_operator(plan)
+        return write.fget(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(checked_write))
+        yield plans
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
@@ -44,9 +67,25 @@ def checks_on_odd_rows(spark, awkward_dir, request):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_rows(checks_on_odd_rows, name):
-    plan = checks_on_odd_rows[name].result()
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan
+    assert_no_slow_operator(checks_on_odd_rows[name].result())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_rfm_scores",
+        "daily_sales_anomalies",
+        "forecast_category_sales",
+        "moving_category_sales",
+        "recommend_new_categories",
+    ],
+)
+def test_date_bounds_reach_every_scan_of_the_feed(spark, awkward_dir, stored_plans, name):
+    stored_plans.clear()
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = "\n".join([plan_of(QUERIES[name](spark, awkward_dir)), *stored_plans])
+    pushed = re.findall(r"raw_transactions.parquet.*PushedFilters: (.*)", plans)
+    assert pushed and all("LessThanOrEqual(date," in filters for filters in pushed)
 
 
 @pytest.mark.parametrize(
