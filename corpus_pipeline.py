@@ -36,11 +36,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     report = unique_name("repeats")
     cut = substring_dedup.remove_repeats(docs, window_words=13, report=report)
-    is_whole = F.col(report)["n_removed"] == 0
+    removed, words = F.col(report)["n_removed"], F.col(report)["n_words"]
+    is_whole = removed == 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(is_whole, F.col("n_chars")).otherwise(length))
-    return cut.where(is_whole | (F.col(report)["n_removed"] < F.col(report)["n_words"])).drop(report)
+    return cut.where(is_whole | (removed < words)).drop(report)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
