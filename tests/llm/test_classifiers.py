@@ -61,7 +61,8 @@ def test_quality_is_learnt_and_rests_on_the_whole_text(spark):
 def test_scoring_averages_the_same_rows_that_fitting_does():
     texts = pa.array([prose(0, 50), "é😀 a a a", "ab"])
     logits = np.random.default_rng(0).normal(size=(3, 1_000))
-    means = np.array([logits[:, rows] @ weights for rows, weights in quality._features(texts, 1_000)])
+    features = quality._features(texts, 1_000)
+    means = np.array([logits[:, rows] @ weights for rows, weights in features])
     found = quality.QualityModel(logits, np.zeros(3)).probabilities(texts)
     assert found.T == pytest.approx(np.exp(means) / np.exp(means).sum(axis=1, keepdims=True))
     # The word itself, then <a ab b>, <ab ab> and <ab>.
@@ -83,7 +84,8 @@ def test_grades_are_learnt_and_severity_is_their_expectation(spark):
     labels = columns(spark, doc_id=range(400), grade=[n % 4 for n in range(400)])
     model = toxicity.fit_grades(documents(spark, texts), labels)
     assert (np.diff(model.thresholds) > 0).all()
-    for row in toxicity.score_toxicity(documents(spark, texts).where("doc_id >= 400"), model).collect():
+    unseen = documents(spark, texts).where("doc_id >= 400")
+    for row in toxicity.score_toxicity(unseen, model).collect():
         chances = -np.diff([1, *row.exceedance, 0])
         assert (chances >= 0).all() and row.severity == pytest.approx(chances @ np.arange(4))
         assert row.grade == row.doc_id % 4

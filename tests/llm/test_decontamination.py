@@ -56,5 +56,6 @@ def test_a_document_may_hold_a_whole_benchmark(spark):
 def test_odd_ids_and_clashing_columns(spark, items, kept):
     rows = [(None, "a"), (1, ITEMS[5]), (1, ITEMS[5]), (2, None), (3, ITEMS[6])]
     docs = documents(spark, rows).withColumns({"item_id": F.lit(7), "items": F.lit(8)})
-    clean = drop_contaminated(docs, documents(spark, items, "item_id").withColumn("doc_id", F.lit(3)))
+    benchmark = documents(spark, items, "item_id").withColumn("doc_id", F.lit(3))
+    clean = drop_contaminated(docs, benchmark)
     assert_rows(clean.drop("text"), [(doc_id, 7, 8) for doc_id in kept])

@@ -49,11 +49,12 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, nothing_fits_bro
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(None, "a"), (5, ORIGINAL), (5, ORIGINAL), (7, ORIGINAL + " more"), (8, None), (9, "")]
     docs = documents(spark, rows).select(F.lit(False).alias("kept"), "text", "doc_id")
-    assert_rows(drop_near_duplicates(docs), [(False, ORIGINAL, 5), (False, None, 8), (False, "", 9)])
+    expected = [(False, ORIGINAL, 5), (False, None, 8), (False, "", 9)]
+    assert_rows(drop_near_duplicates(docs), expected)
 
 
 def sketch_pairs(pairs, size, shared):
-    """Sketches of pairs of sets, each of `size` members, `shared` of which the two have in common."""
+    """Sketches of pairs of sets, each of `size` members, with `shared` of them in common."""
     members = np.array([np.arange(size), np.arange(size) + size - shared])
     members = members + 2 * size * np.arange(pairs)[:, None, None]
     owners = np.repeat(np.arange(2 * pairs), size)

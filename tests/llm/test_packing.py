@@ -73,7 +73,8 @@ def test_the_layout_does_not_depend_on_how_a_dominant_length_is_sliced(spark):
     lengths = [700 if n % 3 else 1 + n for n in range(900)]
     pieces = columns(spark, doc_id=range(900), start=[0] * 900, length=lengths)
     usual = packing.pack_pieces(pieces).collect()
-    with overriding(spark, {"spark.tillbook.group_rows": "4", "spark.tillbook.broadcast_bytes": "-1"}):
+    limits = {"spark.tillbook.group_rows": "4", "spark.tillbook.broadcast_bytes": "-1"}
+    with overriding(spark, limits):
         assert_rows(packing.pack_pieces(pieces.repartition(5)), usual)
 
 

@@ -24,8 +24,8 @@ STATED_IN_SQL = [name for name in QUERIES if hasattr(expected_sql, name.upper())
 @pytest.fixture(scope="module")
 def no_corpus_dir(tmp_path_factory, small_dir):
     folder = tmp_path_factory.mktemp("no_corpus")
-    for table in TABLES:
-        pq.write_table(pq.read_table(f"{small_dir}/{table}.parquet")[:0], folder / f"{table}.parquet")
+    for name in (f"{table}.parquet" for table in TABLES):
+        pq.write_table(pq.read_table(f"{small_dir}/{name}")[:0], folder / name)
     return str(folder)
 
 
@@ -68,7 +68,8 @@ def test_each_stage_of_the_pipeline_catches_its_cases_and_nothing_else(spark, tm
         204: f"{text(204)} {item} {text(205)}",
         205: passage,
     }
-    texts = [*(clean | junk | planted).items(), *enumerate(ODD_TEXTS, 300), (None, "a"), (5, clean[5])]
+    texts = [*(clean | junk | planted).items(), *enumerate(ODD_TEXTS, 300)]
+    texts += [(None, "a"), (5, clean[5])]
     tables = {
         "documents": [
             {"score": "own", "doc_id": key, "text": value, "n_chars": value and len(value) or 0}

@@ -80,7 +80,8 @@ def values_from(levels: Sequence[Level], first: int, count: int, depth: int = 0)
     values = chunks.ravel()[first % per_byte :][:count].astype(np.uint32)
 
     bitmap = level.goes_on.view(np.uint8)[first // 8 : end // 8 + 1]
-    longer = np.flatnonzero(np.unpackbits(bitmap, bitorder="little").view(bool)[first % 8 :][:count])
+    goes_on = np.unpackbits(bitmap, bitorder="little").view(bool)
+    longer = np.flatnonzero(goes_on[first % 8 :][:count])
     below = int(level.rank(np.array([first]))[0])
     values[longer] |= values_from(levels, below, len(longer), depth + 1) << bits
     return values

@@ -32,7 +32,7 @@ from tillbook.workspace import materialize, materialize_measured
 
 # A document must hold at least so many of an item's minima, which rules out chance encounters.
 _SURE_MATCHES = 3
-_FILTER_BITS_PER_HASH = 256
+_FILTER_WORDS_PER_HASH = 4
 _MAX_FILTER_WORDS = 1 << 20
 _ITEMS_PER_CHECK = 256
 
@@ -94,7 +94,7 @@ def _partitions(sketches: DataFrame) -> list[_Partition]:
     classes = sketches.groupBy("size_class").agg(F.count("*"), F.max("minimum")).collect()
     partitions = []
     for size_class, hash_count, ceiling in classes:
-        length = min(1 << (hash_count * _FILTER_BITS_PER_HASH // 64).bit_length(), _MAX_FILTER_WORDS)
+        length = min(1 << (hash_count * _FILTER_WORDS_PER_HASH).bit_length(), _MAX_FILTER_WORDS)
         filled = (
             sketches.where(F.col("size_class") == size_class)
             .groupBy(F.shiftright("minimum", 6).bitwiseAND(length - 1).alias("word"))

@@ -68,7 +68,8 @@ class KdTree:
             for leaf in np.unique(nodes[~is_inner]):
                 visitors, rows = active[nodes == leaf], self._members[leaf]
                 merits = queries[visitors] @ points[rows].T - rows.astype(exact)
-                merits[(merits <= to_beat[visitors, None]) | (rows == barred[visitors, None])] = -np.inf
+                is_out = (merits <= to_beat[visitors, None]) | (rows == barred[visitors, None])
+                merits[is_out] = -np.inf
                 best[visitors] = np.sort(np.hstack([best[visitors], merits]))[:, -k:]
                 to_beat[visitors] = np.maximum(to_beat[visitors], best[visitors, 0])
 

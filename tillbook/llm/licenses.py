@@ -89,7 +89,7 @@ def _join_templates(
     listed = F.inline(F.from_json(F.lit(json.dumps(entries)), _INDEX))
     index = F.broadcast(texts.sparkSession.range(1, numPartitions=1).select(listed))
 
-    ranks = F.sort_array(F.transform("tokens", lambda token: -F.array_position(F.lit(order), token)))
+    ranks = F.sort_array(F.transform("tokens", lambda word: -F.array_position(F.lit(order), word)))
     probes = (
         blocks.where(F.size("tokens") >= min(entry["required"] for entry in entries))
         .select("doc_id", "block", ranks.alias("ranks"))
@@ -148,13 +148,15 @@ def _phrase_hits(texts: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
     words = F.col("words")
 
     def hits(phrase: str, label: str) -> Column:
-        places = _places(words, _literal_words(phrase))
-        return F.transform(places, lambda at: F.struct(at.alias("word"), F.lit(label).alias("label")))
+        places, named = _places(words, _literal_words(phrase)), F.lit(label).alias("label")
+        return F.transform(places, lambda at: F.struct(at.alias("word"), named))
 
     none = F.array().cast("array<struct<word:bigint,label:string>>")
     found = F.concat(none, *(hits(phrase, label) for phrase, label in phrases.items()))
     return texts.select("doc_id", _words(F.col("text")).alias("words")).select(
-        "doc_id", F.size(words).cast("bigint").alias("n_words"), F.sort_array(found).alias("phrases")
+        "doc_id",
+        F.size(words).cast("bigint").alias("n_words"),
+        F.sort_array(found).alias("phrases"),
     )
 
 
@@ -179,13 +181,14 @@ def scan_licenses(
     texts = texts_by_id(docs)
     rivals = Window.partitionBy("doc_id", "block", "family")
     standing = F.rank().over(rivals.orderBy(F.desc("containment"), F.desc("shared_words")))
+    notice = F.struct("block", "label", "containment")
     notices = (
         _join_templates(texts, templates, threshold, block_separator)
         .repartition("doc_id")
         .withColumn("standing", standing)
         .where(F.col("standing") == 1)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct("block", "label", "containment"))).alias("notices"))
+        .agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     )
     no_notices = F.array().cast(notices.schema["notices"].dataType)
     labels = F.sort_array(F.array_union("phrases.label", "notices.label"))

@@ -49,7 +49,7 @@ def negative_log_likelihood(
     by_top, by_bottom = 1 - 1 / inside - sigmoid(over_top), 1 / inside - 1 + sigmoid(under_bottom)
 
     by_entry = -(by_top + by_bottom)[features.rows] * features.values
-    by_edge = np.bincount(grades + 1, by_top, len(edges)) + np.bincount(grades, by_bottom, len(edges))
+    by_edge = np.bincount(np.append(grades + 1, grades), np.append(by_top, by_bottom), len(edges))
     by_free = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, sigmoid(free[1:]))
     return loss.sum(), np.append(np.bincount(features.columns, by_entry, len(weights)), by_free)
 

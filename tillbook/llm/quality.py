@@ -125,7 +125,8 @@ def _features(texts: pa.Array, buckets: int) -> list[tuple[np.ndarray, np.ndarra
         parts = _Subwords(texts[part], buckets)
         sizes = parts.sizes[parts.words]
         rows = parts.rows[arrays.ranges(parts.offsets[parts.words], sizes)]
-        cells, cell = np.unique(np.repeat(parts.owners, sizes) * buckets + rows, return_inverse=True)
+        owners = np.repeat(parts.owners, sizes)
+        cells, cell = np.unique(owners * buckets + rows, return_inverse=True)
         weights = np.bincount(cell, np.repeat(parts.shares / sizes, sizes)).astype(np.float32)
         rows = (cells % buckets).astype(np.int32)
         bounds = np.searchsorted(cells, np.arange(part.stop - part.start + 1) * buckets)

@@ -11,7 +11,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
@@ -23,6 +23,7 @@ from tillbook.session import parallelism
 from tillbook.sizing import Measured
 from tillbook.workspace import materialize, materialize_measured
 
+_TILE = ("shard", "block")
 _WAVE_GROWTH = 8
 _NO_FLOOR = np.iinfo(np.int64).min
 # Two vectors whose squared lengths are within this limit have an inner product that fits 64 bits.
@@ -100,10 +101,10 @@ def top_k(
         return _search_shard(shard, block, k, leaf_rows)
 
     def wave(first: int, end: int, with_floors: DataFrame) -> DataFrame:
-        def tiles(rows: DataFrame, across: str, numbers: range):
+        def tiles(rows: DataFrame, across: str, numbers: range) -> GroupedData:
             copies = F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
-            dealt = rows.withColumn(across, copies).repartition(parallelism(spark), "shard", "block")
-            return dealt.groupBy("shard", "block")
+            dealt = rows.withColumn(across, copies).repartition(parallelism(spark), *_TILE)
+            return dealt.groupBy(*_TILE)
 
         in_wave = sharded.where(F.col("shard").between(first, end - 1))
         paired = tiles(in_wave, "block", range(blocks)).cogroup(

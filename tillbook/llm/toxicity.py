@@ -124,7 +124,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def exceed(texts: pa.Array) -> pa.Array:
-        table = np.concatenate([shared.value.exceedance(texts[part]) for part in text_slices(texts)])
+        table = np.vstack([shared.value.exceedance(texts[part]) for part in text_slices(texts)])
         return pa.ListArray.from_arrays(np.arange(0, table.size + 1, table.shape[1]), table.ravel())
 
     # Were it not marked as nondeterministic, a later filter would run the function a second time.

@@ -48,7 +48,9 @@ _DESCRIPTION = [
     *((name, pa.string()) for name in _TEXT_FIELDS),
 ]
 _HEAD = [("record_id", pa.string()), *_DESCRIPTION, ("problem", pa.string())]
-_STORED = pa.schema([*_HEAD, ("block", pa.binary()), ("segment", pa.int64()), ("total", pa.int64())])
+_STORED = pa.schema(
+    [*_HEAD, ("block", pa.binary()), ("segment", pa.int64()), ("total", pa.int64())]
+)
 _DECODED = pa.schema(
     [*_HEAD, ("n_segments", pa.int32()), ("payload", pa.binary()), ("payload_digest", pa.string())]
 )
@@ -91,7 +93,8 @@ class _Writer:
             "WARC-Payload-Digest": f"sha1:{warc_records.payload_digest(payload)}",
         }
         if original is not None:
-            fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": self._record_id(original)}
+            fields["WARC-Profile"] = _REVISIT_PROFILE
+            fields["WARC-Refers-To"] = self._record_id(original)
             yield self._record("revisit", record_id, fields, warc_records.http_head())
             return
 
@@ -205,7 +208,7 @@ def _scan(paths: DataFrame, segments: bool) -> DataFrame:
     """Either the segments or the whole records of the files, streamed."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = (unquote(path) for batch in batches for path in batch["path"].to_pylist())
+        names = (unquote(path) for batch in batches for path in batch["file_path"].to_pylist())
         rows = (row for name in names for row in _stored_rows(name))
         return _in_batches(row for row in rows if (row.get("segment") is not None) == segments)
 
@@ -274,7 +277,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     listed = spark.read.format("binaryFile").load(
         folder, recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
-    paths = listed.select(F.col("_metadata.file_path").alias("path")).repartition(parallelism(spark))
+    paths = listed.select("_metadata.file_path").repartition(parallelism(spark))
     whole = _scan(paths, segments=False).drop("segment", "total").withColumn("n_segments", F.lit(1))
     records = whole.unionByName(_reassemble(_scan(paths, segments=True)))
     decoded = map_batches(records, _decode, from_arrow_schema(_DECODED))

@@ -82,7 +82,8 @@ class Words:
         """The words of each span, joined by one space."""
         lengths = ends - starts
         words = self.strings.take(arrays.ranges(starts, lengths))
-        return pc.binary_join(pa.LargeListArray.from_arrays(arrays.offsets_of(lengths), words), b" ")
+        spans = pa.LargeListArray.from_arrays(arrays.offsets_of(lengths), words)
+        return pc.binary_join(spans, b" ")
 
     def shingles(self, width: int, whole_if_short: bool = False) -> Spans:
         """Every run of `width` words in a text; optionally all words of a text that has fewer."""
