@@ -2,10 +2,13 @@
 
 import os
 from functools import cached_property
+from itertools import compress, islice
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillbook.llm import arrays
@@ -17,6 +20,7 @@ ENCODING_BYTES = 4 << 20
 
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
+_WORDS_PER_CALL = 64
 _PROBE_WORDS = ("It's", "a", "12", "3", "?!", "...", "Straße", "\u0301x", "'s", "end.")
 
 
@@ -47,7 +51,7 @@ class Encoder:
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        alone = b"".join(self._encode_words([word.encode() for word in _PROBE_WORDS]))
+        alone = b"".join(self._encode_text(word.encode()) for word in _PROBE_WORDS)
         spaced = (gap.join(_PROBE_WORDS) + gap for gap in (*" \t\n\v\f\r", " \n "))
         return all(self._encode_text(text.encode()) == alone for text in spaced)
 
@@ -56,33 +60,40 @@ class Encoder:
         return np.array(encoding.ids, TOKEN).tobytes()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(words), 256):
-            some = [word.decode(errors="replace") for word in words[first : first + 256]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            ids = arrays.binary_rows(np.array(encoding.ids, TOKEN), offsets)
-            encoded.extend(ids.to_numpy(zero_copy_only=False))
-        return encoded
-
-    def _recall_words(self, words: list[bytes]) -> list[bytes]:
+        """The tokenizer is fastest on short sentences, whose offsets then tell each id's word."""
+        texts = [word.decode(errors="replace") for word in words]
+        word_starts = arrays.offsets_of(np.fromiter(map(len, texts), np.int64) + 1)
+        ids, starts, counts = [], [], []
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            sentence = " ".join(texts[first : first + _WORDS_PER_CALL])
+            encoding = self._tokenizer.encode(sentence, add_special_tokens=False)
+            ids += encoding.ids
+            starts += map(itemgetter(0), encoding.offsets)
+            counts.append(len(encoding))
+        starts = np.repeat(word_starts[:-1:_WORDS_PER_CALL], counts) + starts
+        by_word = arrays.binary_rows(np.array(ids, TOKEN), np.searchsorted(starts, word_starts))
+        return by_word.to_numpy(zero_copy_only=False).tolist()
+
+    def _recall_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
         if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        known = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing])):
-            known[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._remembered[words[place]] = ids
-        return known
+            # Frequent words turn up early, so the older half is the one to keep.
+            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_WORDS // 2))
+        spellings = words.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._remembered.get, spellings)), pa.large_binary())
+        is_new = known.is_null()
+        new_words = spellings[is_new.to_numpy(zero_copy_only=False)].tolist()
+        new_ids = self._encode_words(new_words)
+        is_short = pc.binary_length(words.filter(is_new)).to_numpy() <= _LONGEST_REMEMBERED
+        self._remembered.update(compress(zip(new_words, new_ids), is_short.tolist()))
+        return pc.replace_with_mask(known, is_new, pa.array(new_ids, pa.large_binary()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
         if self._drops_white_space:
             words = Words(texts)
             coded, bounds = words.strings.dictionary_encode(), words.offsets
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            parts = pa.array(self._recall_words(distinct), pa.large_binary()).take(coded.indices)
+            parts = self._recall_words(coded.dictionary).take(coded.indices)
         else:
             whole = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
             parts = pa.array(map(self._encode_text, whole), pa.large_binary())
