@@ -1,9 +1,13 @@
-"""The record, within a curated folder, of the dimension that all its days were last aligned to."""
+"""The record, within a curated folder, of the dimension that all its days were last aligned to.
+
+It is JSON, so that a tool that reads all Parquet files below the folder does not meet it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.filesystem import read_note, write_note
 
+_COLUMNS = "category_id bigint, category_name string, repeats bigint"
 _NAMES = "_categories/names"
 _STATE = "_categories/state.json"
 
@@ -15,11 +19,13 @@ def withdraw_record(spark: SparkSession, curated_path: str) -> None:
 
 def record_names(names: DataFrame, curated_path: str) -> None:
     """Note that every day of the folder now follows these `category_names`."""
-    names.write.mode("overwrite").parquet(f"{curated_path}/{_NAMES}")
+    names.write.mode("overwrite").json(f"{curated_path}/{_NAMES}")
     write_note(names.sparkSession, f"{curated_path}/{_STATE}", {"is_valid": True})
 
 
 def recorded_names(spark: SparkSession, curated_path: str) -> DataFrame | None:
     """The `category_names` on record, if there is a valid record."""
     state = read_note(spark, f"{curated_path}/{_STATE}")
-    return spark.read.parquet(f"{curated_path}/{_NAMES}") if state and state["is_valid"] else None
+    if not (state and state["is_valid"]):
+        return None
+    return spark.read.schema(_COLUMNS).json(f"{curated_path}/{_NAMES}")
