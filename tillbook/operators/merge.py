@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup_join
 
