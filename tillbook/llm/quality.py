@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
-from tillbook.llm.tasks import ship_library, text_slices
+from tillbook.llm.tasks import text_column, text_slices
 from tillbook.llm.training import SampleBound, labelled_sample
 from tillbook.llm.words import Words
 
@@ -107,15 +107,12 @@ class QualityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that a text is good, to nine places, so that equal texts tie."""
-        ship_library(spark)
         shared = spark.sparkContext.broadcast(self)
 
         def score(texts: pa.Array) -> pa.Array:
-            parts = [shared.value.probabilities(texts[part])[GOOD] for part in text_slices(texts)]
-            return pa.array(np.concatenate(parts).round(9))
+            return pa.array(shared.value.probabilities(texts)[GOOD].round(9))
 
-        # Were it not marked as nondeterministic, a later filter would run it a second time.
-        return F.arrow_udf(score, "double").asNondeterministic()(text.cast("string"))
+        return text_column(spark, score, "double", text)
 
 
 def _features(texts: pa.Array, buckets: int) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -5,16 +5,20 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.filesystem import write_small_file
 from tillbook.workspace import application_folder
 
+Result = TypeVar("Result")
+
 # Arrays derived from a slice of this size stay within the processor's caches.
 SLICE_BYTES = 1 << 20
 
@@ -44,6 +48,21 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)])]
 
 
+def releasing_memory(results: Iterable[Result]) -> Iterator[Result]:
+    """Pass a task's results on, and then hand the memory that it freed back to the system.
+
+    Python workers outlive their tasks, and idle ones would otherwise keep their peak size. While
+    the task runs, Arrow draws on NumPy's allocator, so that each reuses what the other has freed.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield from results
+    finally:
+        shared.release_unused()
+        pa.set_memory_pool(usual)
+
+
 def map_batches(
     rows: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -51,7 +70,7 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that uses this package."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    return rows.mapInArrow(lambda batches: releasing_memory(transform(batches)), schema)
 
 
 def map_texts(
@@ -68,3 +87,22 @@ def map_texts(
                 yield from transform(batch[part])
 
     return map_batches(rows, over_slices, schema)
+
+
+def text_column(
+    spark: SparkSession,
+    compute: Callable[..., pa.Array],
+    result_type: str,
+    text: Column,
+    *further: Column,
+) -> Column:
+    """A column that `compute` derives from bounded slices of the text and of `further` columns."""
+    ship_library(spark)
+
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        slices = (batch[part] for batch in batches for part in text_slices(batch.field(0)))
+        return releasing_memory(compute(*arguments.flatten()) for arguments in slices)
+
+    # Were it not marked as nondeterministic, a later filter would run the function a second time.
+    function = F.arrow_udf(over_slices, result_type).asNondeterministic()
+    return function(F.struct(text.cast("string"), *further))

@@ -1,9 +1,8 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
+from array import array
 from functools import cached_property
-from itertools import compress, islice
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +15,10 @@ from tillbook.llm.words import Words
 
 # Columns named `ids` hold token ids as bytes in this form; `numpy.frombuffer` reads them.
 TOKEN = np.dtype("<u4")
-ENCODING_BYTES = 4 << 20
+ENCODING_BYTES = 2 << 20
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 32
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 64
 _PROBE_WORDS = ("It's", "a", "12", "3", "?!", "...", "Straße", "\u0301x", "'s", "end.")
 
@@ -40,7 +39,7 @@ class Encoder:
     def __init__(self, tokenizer_path: str, end_id: int):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._end_id = end_id
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.RecordBatch.from_pylist([], _WORD_IDS)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -59,34 +58,34 @@ class Encoder:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, TOKEN).tobytes()
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """The tokenizer is fastest on short sentences, whose offsets then tell each id's word."""
-        texts = [word.decode(errors="replace") for word in words]
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         word_starts = arrays.offsets_of(np.fromiter(map(len, texts), np.int64) + 1)
-        ids, starts, counts = [], [], []
+        ids, starts, counts = array("q"), array("q"), []
         for first in range(0, len(texts), _WORDS_PER_CALL):
             sentence = " ".join(texts[first : first + _WORDS_PER_CALL])
             encoding = self._tokenizer.encode(sentence, add_special_tokens=False)
-            ids += encoding.ids
-            starts += map(itemgetter(0), encoding.offsets)
+            ids.fromlist(encoding.ids)
+            starts.fromlist([start for start, _ in encoding.offsets])
             counts.append(len(encoding))
         starts = np.repeat(word_starts[:-1:_WORDS_PER_CALL], counts) + starts
-        by_word = arrays.binary_rows(np.array(ids, TOKEN), np.searchsorted(starts, word_starts))
-        return by_word.to_numpy(zero_copy_only=False).tolist()
+        return arrays.binary_rows(np.array(ids, TOKEN), np.searchsorted(starts, word_starts))
 
     def _recall_words(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words."""
-        if len(self._remembered) > _REMEMBERED_WORDS:
+        while self._remembered.nbytes > _REMEMBERED_BYTES:
             # Frequent words turn up early, so the older half is the one to keep.
-            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_WORDS // 2))
-        spellings = words.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._remembered.get, spellings)), pa.large_binary())
-        is_new = known.is_null()
-        new_words = spellings[is_new.to_numpy(zero_copy_only=False)].tolist()
-        new_ids = self._encode_words(new_words)
-        is_short = pc.binary_length(words.filter(is_new)).to_numpy() <= _LONGEST_REMEMBERED
-        self._remembered.update(compress(zip(new_words, new_ids), is_short.tolist()))
-        return pc.replace_with_mask(known, is_new, pa.array(new_ids, pa.large_binary()))
+            self._remembered = self._remembered[: len(self._remembered) // 2]
+        asked_at = pc.index_in(self._remembered["word"], words)
+        rows = np.full(len(words), -1)
+        rows[asked_at.drop_null()] = pc.indices_nonzero(asked_at.is_valid())
+
+        new_words = words.filter(rows < 0)
+        rows[rows < 0] = len(self._remembered) + np.arange(len(new_words))
+        learnt = pa.record_batch([new_words, self._encode_words(new_words)], _WORD_IDS)
+        self._remembered = pa.concat_batches([self._remembered, learnt])
+        return self._remembered["ids"].take(rows).cast(pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""

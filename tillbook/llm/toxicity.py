@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import arrays, ordinal
 from tillbook.llm.ordinal import SparseRows
-from tillbook.llm.tasks import ship_library, text_slices
+from tillbook.llm.tasks import text_column, text_slices
 from tillbook.llm.training import SampleBound, labelled_sample
 from tillbook.llm.words import NOT_ASCII_PUNCTUATION, Words
 
@@ -120,17 +120,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     whatever its id and however often it is repeated. A null or empty text scores as one without
     any abusive word.
     """
-    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def exceed(texts: pa.Array) -> pa.Array:
-        table = np.vstack([shared.value.exceedance(texts[part]) for part in text_slices(texts)])
+        table = shared.value.exceedance(texts)
         return pa.ListArray.from_arrays(np.arange(0, table.size + 1, table.shape[1]), table.ravel())
 
-    # Were it not marked as nondeterministic, a later filter would run the function a second time.
-    exceedance = F.arrow_udf(exceed, "array<double>").asNondeterministic()
+    exceedance = text_column(docs.sparkSession, exceed, "array<double>", F.col("text"))
     chances = F.col("exceedance")
-    return docs.withColumn("exceedance", exceedance(F.col("text").cast("string"))).withColumns(
+    return docs.withColumn("exceedance", exceedance).withColumns(
         {
             "toxicity": chances[0],
             "severity": F.aggregate(chances, F.lit(0.0), lambda total, chance: total + chance),
