@@ -21,15 +21,15 @@ _FEATURE_BITS = 22
 # A word's stem is a feature too, so that what is learnt carries over to its other forms.
 _STEM_BYTES = 6
 # A word enters the model if it goes with higher grades by this many standard errors.
-_LEAST_EVIDENCE = 3.0
+_LEAST_EVIDENCE = 4.0
 
 
 @dataclass(frozen=True)
 class Training:
     """The penalties on the weights, and the bound on the sample that they are fitted to."""
 
-    l1: float = 0.5
-    l2: float = 0.01
+    l1: float = 0.01
+    l2: float = 0.02
     sample: SampleBound = SampleBound(rows=10_000, text_bytes=24 << 20)
 
 
