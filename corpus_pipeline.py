@@ -7,6 +7,7 @@ like any other and pass the later filters. From the second stage on, rows withou
 that share an id count as one (see `tillbook.llm.inputs`).
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from tillbook.llm import decontamination, near_dedup, packing, quality, substring_dedup
 from tillbook.llm.corpus import VOCABULARY, Corpus
 from tillbook.llm.tokens import tokenizer_file
-from tillbook.workspace import materialize_outcome, unique_name
+from tillbook.session import create_session
+from tillbook.workspace import materialize_outcome, unique_name, working_space
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_outcome(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its result as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_path", help="new folder for the layout of the sequences")
+    options = parser.parse_args()
+    with working_space():
+        run(create_session("corpus pipeline"), options.data_dir).write.parquet(options.output_path)
+
+
+if __name__ == "__main__":
+    main()
