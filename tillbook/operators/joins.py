@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.frequent import SMALLEST_SHARE, frequent_values
 from tillbook.session import parallelism
 from tillbook.sizing import Measured, measure
+from tillbook.workspace import unique_name
 
 Join = Callable[..., DataFrame]
 
@@ -69,12 +70,13 @@ def salted_join(
     """
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in on])
     spread = _spread(facts.select(*on).sample(_HOT_KEY_SAMPLE, seed=0), key_hash)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % spread)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    salt = unique_name("salt")
+    salted = facts.withColumn(salt, F.spark_partition_id() % spread)
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1)))
     # With the hash mixed in, the first key alone orders most rows, which speeds up the sort.
-    mixed = key_hash.bitwiseXOR(F.col("_salt"))
-    sides = (side.withColumn("_salt", mixed) for side in (salted, repeated))
-    return equi_join(*sides, ["_salt", *on], how, nulls_match).drop("_salt")
+    mixed = key_hash.bitwiseXOR(F.col(salt))
+    sides = (side.withColumn(salt, mixed) for side in (salted, repeated))
+    return equi_join(*sides, [salt, *on], how, nulls_match).drop(salt)
 
 
 def join_for(lookup: DataFrame | Measured) -> Join:
