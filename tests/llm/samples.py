@@ -11,8 +11,8 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c ",
     "x",
     "X",
-    "a\x00b \x00 a\x1cb a\xa0b a b",
-    "İ K É é ß 😀 é ́",
+    "a\x00b \x00 a\x1cb a\xa0b a\u2028b",
+    "İ \u212a É é ß 😀 e\u0301 \u0301",
     "w" * 70_000,
     "same " * 3_000,
 ]

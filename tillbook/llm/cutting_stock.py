@@ -6,18 +6,18 @@ sizes; a knapsack then finds patterns whose items are worth more than the one bi
 those enter the program. The work depends on the number of sizes, not of items.
 """
 
-import itertools
 import logging
-from collections import Counter
-from collections.abc import Mapping
+from collections import Counter, deque
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
 # The program ends once it is proven to be within this share of its optimum, or within half a bin.
+# Column generation tails off, so it also ends if so many pricings together have gained no more.
 _GAP = 5e-4
-_MAX_PRICINGS = 2_000
-_EPSILON = 1e-9
+_PATIENCE = 80
+_EPSILON = 1e-12
 
 _log = logging.getLogger(__name__)
 
@@ -46,18 +46,42 @@ def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
     return patterns
 
 
-def _starting_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """One pattern for each size: the largest items that fit, used until a size runs out."""
-    basis, left, is_open = np.zeros((len(sizes), len(sizes))), demand.copy(), demand > 0
-    for pattern in basis:
-        room = capacity
-        while len(fitting := np.flatnonzero(is_open & (sizes <= room))):
-            pattern[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
+class _Basis:
+    """As many `patterns` as sizes, the `bins` with which they meet demand, and their `inverse`.
+
+    The inverse is only ever updated by pivots, because NumPy's threaded inversion has been seen to
+    hang in a process that runs a Spark session.
+    """
+
+    def __init__(self, sizes: np.ndarray, demand: np.ndarray, capacity: int):
+        """Start from the largest items that fit, using each such pattern until a size runs out."""
+        self.patterns, self.inverse = np.eye(len(sizes)), np.eye(len(sizes))
+        self.bins, is_open = demand, np.ones(len(sizes), bool)
+        while is_open.any():
+            pattern, room = np.zeros(len(sizes)), capacity
+            while len(fitting := np.flatnonzero(is_open & (sizes <= room))):
+                pattern[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
+            is_open[self.pivot(pattern)] = False
+
+    def pivot(self, pattern: np.ndarray) -> int:
+        """Use a pattern as often as demand allows, and return the row of the one it displaces."""
         used = np.flatnonzero(pattern)
-        scarcest = used[(left[used] / pattern[used]).argmin()]
-        left -= pattern * left[scarcest] / pattern[scarcest]
-        is_open[scarcest] = False
-    return basis
+        direction = (self.inverse[:, used] * pattern[used]).sum(axis=1)
+        limiting = np.flatnonzero(direction > 1e-6)
+        row = limiting[(self.bins[limiting] / direction[limiting]).argmin()]
+        amount, scaled = self.bins[row] / direction[row], self.inverse[row] / direction[row]
+        touched = np.flatnonzero(np.abs(direction) > _EPSILON)
+        self.inverse[touched] -= np.outer(direction[touched], scaled)
+        self.bins = np.maximum(self.bins - amount * direction, 0)
+        self.patterns[row], self.inverse[row], self.bins[row] = pattern, scaled, amount
+        return row
+
+
+def _times(patterns: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The product with a matrix of patterns, which hold few sizes each."""
+    rows, items = np.nonzero(patterns)
+    copies, firsts = patterns[rows, items], np.flatnonzero(np.diff(rows, prepend=-1))
+    return lambda by_size: np.add.reduceat((by_size[items].T * copies).T, firsts)
 
 
 def solve_relaxation(
@@ -69,36 +93,26 @@ def solve_relaxation(
     """
     # Slightly uneven demands keep the method from circling among equally good solutions.
     uneven = demand * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes)))
-    basis = _starting_basis(sizes, uneven, capacity)
-    lower_bound = sizes @ uneven / capacity
-    for pricing in itertools.count(1):
-        inverse = np.linalg.inv(basis.T)
-        bins, prices = np.maximum(inverse @ uneven, 0), inverse.sum(axis=0)
+    basis, lower_bound = _Basis(sizes, uneven, capacity), sizes @ uneven / capacity
+    totals = deque([np.inf], maxlen=_PATIENCE)
+    while True:
+        prices = basis.inverse.sum(axis=0)
         offered = _best_patterns(sizes, prices, capacity)
-        gains = offered @ prices - 1
-        lower_bound = max(lower_bound, bins.sum() / (1 + gains.max()))
-        if bins.sum() <= lower_bound + max(lower_bound * _GAP, 0.5):
-            break
-        if pricing == _MAX_PRICINGS:
-            _log.warning("Settling for %.0f bins where %.0f might do", bins.sum(), lower_bound)
-            break
+        offered_times = _times(offered)
+        gains = offered_times(prices) - 1
+        totals.append(total := basis.bins.sum())
+        lower_bound = max(lower_bound, total / (1 + gains.max()))
+        if min(total - lower_bound, totals[0] - total) <= max(lower_bound * _GAP, 0.5):
+            _log.info("The patterns fill %.0f bins; %.0f is a lower bound", total, lower_bound)
+            bins = (basis.inverse * demand).sum(axis=1)
+            return basis.patterns.astype(np.int64), np.maximum(bins, 0)
 
         # The steepest edge enters first, until the prices have moved enough to want new patterns.
-        lengths, enough = np.linalg.norm(offered @ inverse.T, axis=1), gains.max() / 4
+        lengths = np.sqrt((offered_times(basis.inverse.T) ** 2).sum(axis=1))
+        enough = gains.max() / 4
         while gains.max() > enough:
             choice = (gains / lengths).argmax()
-            entering = offered[choice]
-            used = np.flatnonzero(entering)
-            direction = inverse[:, used] @ entering[used]
-            limiting = np.flatnonzero(direction > 1e-6)
-            leaving = limiting[(bins[limiting] / direction[limiting]).argmin()]
-            amount, row = bins[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            touched = np.flatnonzero(np.abs(direction) > _EPSILON)
-            inverse[touched] -= np.outer(direction[touched], row)
-            bins = np.maximum(bins - amount * direction, 0)
-            basis[leaving], inverse[leaving], bins[leaving] = entering, row, amount
-            gains -= gains[choice] * (offered @ row)
-    return basis.astype(np.int64), np.maximum(inverse @ demand, 0)
+            gains -= gains[choice] * offered_times(basis.inverse[basis.pivot(offered[choice])])
 
 
 def _largest_first(left: Counter, capacity: int) -> dict[int, int]:
