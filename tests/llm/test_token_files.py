@@ -16,7 +16,7 @@ from tillbook.llm.token_files import TokenFile
 from tillbook.llm.tokens import TOKEN, Encoder, tokenizer_file
 
 TEXTS = shuffled_ids([prose(n, 7 * n) for n in range(60)] + ["<|endoftext|>It's"] + ODD_TEXTS)
-FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0'sStΣİé1.", "́", "the", "'ll", "<|endoftext|>", "😀"]
+FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0'sStΣİé1.,J", "\u030c", "The", "'ll", "<|endoftext|>", "😀"]
 
 
 @pytest.fixture(scope="module", params=[VOCABULARY, "byte_bpe_50k.json"])

@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -15,12 +16,13 @@ from tillbook.llm.words import Words
 
 # Columns named `ids` hold token ids as bytes in this form; `numpy.frombuffer` reads them.
 TOKEN = np.dtype("<u4")
-ENCODING_BYTES = 2 << 20
+ENCODING_BYTES = 4 << 20
 
 _WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 64
-_PROBE_WORDS = ("It's", "a", "12", "3", "?!", "...", "Straße", "\u0301x", "'s", "end.")
+_PROBE = " It's a\t12\n3\v?!\f...\rStra\xdfe \n \u0301x 's, McDuff, e.g. The END. "
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def tokenizer_file(name: str) -> str:
@@ -28,6 +30,24 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between white space, and the number of each text's first one."""
+    words = Words(texts)
+    return words.strings, words.offsets
+
+
+def _folded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Fewer distinct words: `Word.` counts as `word` and `.`, next to ASCII letters only."""
+    words, bounds = _spaced_words(texts)
+    data, offsets = arrays.bytes_of(words)
+    long = np.flatnonzero(np.diff(offsets) > 1)
+    data, firsts, lasts = data.copy(), offsets[long], offsets[long + 1] - 1
+    data[firsts[_IS_LETTER[data[firsts]] & _IS_LETTER[data[firsts + 1]]]] |= ord("a") - ord("A")
+    marks = lasts[np.isin(data[lasts], list(b".,")) & _IS_LETTER[data[lasts - 1]]]
+    finer = np.sort(np.append(offsets, marks), kind="stable")
+    return arrays.binary_rows(data, finer), np.searchsorted(finer, offsets[bounds])
+
+
 class Encoder:
     """Encodes texts without special tokens and ends each with `end_id`. A null text is empty.
 
@@ -49,10 +69,14 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        alone = b"".join(self._encode_text(word.encode()) for word in _PROBE_WORDS)
-        spaced = (gap.join(_PROBE_WORDS) + gap for gap in (*" \t\n\v\f\r", " \n "))
-        return all(self._encode_text(text.encode()) == alone for text in spaced)
+    def _splitter(self) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]] | None:
+        """The finest split of texts into words that leaves this vocabulary's ids unchanged."""
+        for split in (_folded_words, _spaced_words):
+            words, _ = split(pa.array([_PROBE]))
+            by_word = b"".join(map(self._encode_text, words.to_pylist()))
+            if by_word == self._encode_text(_PROBE.encode()):
+                return split
+        return None
 
     def _encode_text(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
@@ -89,9 +113,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
-        if self._drops_white_space:
-            words = Words(texts)
-            coded, bounds = words.strings.dictionary_encode(), words.offsets
+        if self._splitter:
+            words, bounds = self._splitter(texts)
+            coded = words.dictionary_encode()
             parts = self._recall_words(coded.dictionary).take(coded.indices)
         else:
             whole = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
