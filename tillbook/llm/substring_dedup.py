@@ -26,10 +26,11 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm import arrays
 from tillbook.llm.inputs import columns_of, one_per_id
-from tillbook.llm.tasks import map_texts, text_slices
+from tillbook.llm.tasks import map_texts, releasing_memory, text_column, text_slices
 from tillbook.llm.words import Spans, Words
 from tillbook.session import parallelism
 from tillbook.workspace import materialize_measured, unique_name
@@ -45,10 +46,9 @@ _LANES = 32
 _SETTLING_BYTES = 128 << 20
 
 _SPAN_COLUMNS = ["doc_id", "start", "end"]
-_PARCELS = (
-    "bucket int, doc_id array<bigint>, start array<int>, end array<int>, lane array<tinyint>, "
-    "words binary"
-)
+_PARCELS = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "words": pa.binary()})
+_PLACE_BYTES = 32
+_ZSTD_LEVEL = 5
 _CUT = "struct<text:string,n_words:bigint,n_removed:bigint,spans:array<struct<start:int,end:int>>>"
 
 
@@ -149,25 +149,39 @@ def _pack(kmers: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
 
     lane, bucket = np.divmod(kmers["route"].to_numpy() % (buckets * _LANES), buckets)
     order = np.argsort(bucket, kind="stable")
-    kmers = kmers.append_column("lane", pa.array(lane.astype(np.int8))).take(order)
+    doc_ids, starts, ends = (kmers[name].to_numpy() for name in _SPAN_COLUMNS)
+    # The numbers compress best as planes of their first bytes, their second bytes, and so on.
+    places = np.column_stack([doc_ids, starts, ends - starts, lane.view(np.int64)])
+    planes = places[order].view(np.uint8).T
+    lines = pc.binary_join_element_wise(kmers["words"].take(order), b"", b"\n")
+    lines, offsets = arrays.bytes_of(lines)
+
     numbers, sizes = np.unique(bucket, return_counts=True)
-    bounds = arrays.offsets_of(sizes)
-    lines, offsets = arrays.bytes_of(pc.binary_join_element_wise(kmers["words"], b"", b"\n"))
-    compress = zstandard.ZstdCompressor().compress
-    packed = [compress(lines[first : end - 1]) for first, end in pairwise(offsets[bounds])]
-    lists = {
-        name: pa.ListArray.from_arrays(bounds, kmers[name]) for name in [*_SPAN_COLUMNS, "lane"]
-    }
+    bounds, compress = arrays.offsets_of(sizes), zstandard.ZstdCompressor(_ZSTD_LEVEL).compress
     return pa.record_batch(
-        {"bucket": numbers.astype(np.int32), **lists, "words": pa.array(packed, pa.binary())}
+        [
+            numbers.astype(np.int32),
+            [compress(planes[:, first:end].tobytes()) for first, end in pairwise(bounds)],
+            [compress(lines[first : end - 1]) for first, end in pairwise(offsets[bounds])],
+        ],
+        _PARCELS,
     )
 
 
 def _unpack(parcels: pa.RecordBatch) -> pa.RecordBatch:
     decompress = zstandard.ZstdDecompressor().decompress
-    lines = pa.array(map(decompress, parcels["words"].to_pylist()), pa.large_binary())
-    columns = {name: parcels[name].flatten() for name in [*_SPAN_COLUMNS, "lane"]}
-    return pa.record_batch({**columns, "words": pc.split_pattern(lines, b"\n").flatten()})
+    places, lines = (map(decompress, parcels[name].to_pylist()) for name in ("places", "words"))
+    planes = np.hstack([np.frombuffer(some, np.uint8).reshape(_PLACE_BYTES, -1) for some in places])
+    doc_ids, starts, lengths, lanes = np.ascontiguousarray(planes.T).view(np.int64).T
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids,
+            "start": starts.astype(np.int32),
+            "end": (starts + lengths).astype(np.int32),
+            "lane": lanes.astype(np.int8),
+            "words": pc.split_pattern(pa.array(lines, pa.large_binary()), b"\n").flatten(),
+        }
+    )
 
 
 def _repeated_windows(kmers: pa.Table, width: int) -> pa.RecordBatch:
@@ -221,14 +235,15 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     routing = spark.sparkContext.broadcast(_plan_routing(texts, width))
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        kmers = _super_kmers(batch, width, routing.value.hot_minimisers)
+        hot, parts = routing.value.hot_minimisers, text_slices(batch["text"])
+        kmers = pa.concat_batches([_super_kmers(batch[part], width, hot) for part in parts])
         yield _pack(kmers, routing.value.buckets)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _judge_bucket(batches, width)
+        yield from releasing_memory(_judge_bucket(batches, width))
 
     return (
-        map_texts(texts, send, _PARCELS, _PACKING_BYTES)
+        map_texts(texts, send, from_arrow_schema(_PARCELS), _PACKING_BYTES)
         .repartitionById(parallelism(spark), "bucket")
         .groupBy("bucket")
         .applyInArrow(judge, "doc_id bigint, start int, end int")
@@ -257,10 +272,6 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_cut_spans(texts[part], spans[part]) for part in text_slices(texts)])
-
-
 def remove_repeats(docs: DataFrame, window_words: int = 13, report: str = "repeats") -> DataFrame:
     """Cut out of each `text` the windows that also occur in a document with a smaller `doc_id`.
 
@@ -281,9 +292,8 @@ def remove_repeats(docs: DataFrame, window_words: int = 13, report: str = "repea
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias(work))
     )
-    # Were it not marked as nondeterministic, a later filter would run the function a second time.
-    cut = F.arrow_udf(_cut, _CUT).asNondeterministic()
     result = F.col(work)
+    cut = text_column(docs.sparkSession, _cut_spans, _CUT, text, result)
     outputs = {"text": F.when(text.isNotNull(), result["text"]), report: result.dropFields("text")}
     joined = docs.join(spans, "doc_id", "left").select(*columns_of(docs), work)
-    return joined.withColumn(work, cut(text, result)).withColumns(outputs).drop(work)
+    return joined.withColumn(work, cut).withColumns(outputs).drop(work)
