@@ -3,7 +3,7 @@
 A block contains a template if it holds at least a given share of the template's distinct words.
 The join follows PPJoin (Xiao et al., 2008). With words ordered from rarest to most frequent in the
 corpus, a block that meets the share must hold one of the template's first few words, so only
-those are indexed. Everything runs in Spark's own functions, and no text is shuffled.
+those are indexed. Everything runs in Spark's own functions; texts are read once, and not shuffled.
 """
 
 import json
@@ -13,11 +13,11 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import and_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.expressions import evaluated_once
 from tillbook.llm.inputs import texts_by_id
 from tillbook.llm.license_templates import PHRASES, TEMPLATES, Template
 from tillbook.workspace import materialize
@@ -25,18 +25,19 @@ from tillbook.workspace import materialize
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_HITS = "array<struct<word:bigint,label:string>>"
 _INDEX = (
     "array<struct<rank:bigint,template_at:int,template:int,label:string,family:string,"
     "template_ranks:array<bigint>,required:int>>"
 )
 
 
-def _words(text: Column) -> Column:
-    """The words of a text, with only A to Z lowered."""
-    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    is_ascii = F.length(text) == F.octet_length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, letters, letters.lower()))
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+def _block_words(separator: str) -> Column:
+    """The words of each block of a `text`, with only A to Z lowered."""
+    is_ascii = F.length("text") == F.octet_length("text")
+    any_text = F.translate("text", ascii_uppercase, ascii_lowercase)
+    blocks = F.split(F.when(is_ascii, F.lower("text")).otherwise(any_text), separator)
+    return F.transform(blocks, lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
 
 
 def _literal_words(text: str) -> list[str]:
@@ -46,12 +47,44 @@ def _literal_words(text: str) -> list[str]:
     return words
 
 
-def _block_tokens(texts: DataFrame, vocabulary: list[str], separator: str) -> DataFrame:
-    """The distinct template words of each block that has any; other words cannot add overlap."""
-    blocks = texts.select("doc_id", F.posexplode(F.split("text", separator)).alias("block", "text"))
-    tokens = F.array_distinct(F.filter(_words(F.col("text")), lambda word: word.isin(vocabulary)))
-    blocks = blocks.select("doc_id", "block", evaluated_once(tokens).alias("tokens"))
-    return blocks.where(F.size("tokens") > 0)
+def _vocabulary(templates: Sequence[Template]) -> list[str]:
+    return sorted({word for template in templates for word in _literal_words(template.text)})
+
+
+def _hits(words: Column, phrase: list[str], label: str) -> Column:
+    """The `word`, from 0, and the `label` of each place where a phrase's words stand in a row."""
+
+    def hit_if_start(_: Column, at: Column) -> Column:
+        matches = (F.get(words, at + step) == word for step, word in enumerate(phrase))
+        hit = F.struct(at.alias("word"), F.lit(label).alias("label"))
+        return F.when(reduce(and_, matches), hit)
+
+    is_possible = reduce(and_, (F.array_contains(words, word) for word in phrase))
+    found = F.array_compact(F.transform(words, hit_if_start))
+    return F.when(is_possible, found).otherwise(F.array().cast(_HITS))
+
+
+def _digest(
+    docs: DataFrame, templates: Sequence[Template], phrases: Mapping[str, str], separator: str
+) -> DataFrame:
+    """All that is needed of the texts, stored after one pass: `n_words`, `phrases` and `blocks`.
+
+    A block is reduced to its distinct template words, as no others can add to an overlap.
+    """
+    words, vocabulary = F.col("words"), _vocabulary(templates)
+    found = (_hits(words, _literal_words(phrase), label) for phrase, label in phrases.items())
+
+    def template_words(block: Column) -> Column:
+        return F.array_distinct(F.filter(block, lambda word: word.isin(vocabulary)))
+
+    split = texts_by_id(docs).select("doc_id", _block_words(separator).alias("blocks"))
+    digest = split.withColumn("words", F.flatten("blocks")).select(
+        "doc_id",
+        F.size(words).cast("bigint").alias("n_words"),
+        F.sort_array(F.concat(F.array().cast(_HITS), *found)).alias("phrases"),
+        F.transform("blocks", template_words).alias("blocks"),
+    )
+    return materialize(digest, "digest")
 
 
 def _most_frequent_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
@@ -77,17 +110,16 @@ def _prefix_index(
 
 
 def _join_templates(
-    texts: DataFrame, templates: Sequence[Template], threshold: float, separator: str
+    digest: DataFrame, templates: Sequence[Template], threshold: float
 ) -> DataFrame:
     if not templates or not 0 < threshold <= 1:
         raise ValueError("Give at least one template, and a threshold above 0 and at most 1")
-    vocabulary = sorted({word for template in templates for word in _literal_words(template.text)})
-    blocks = materialize(_block_tokens(texts, vocabulary, separator), "blocks")
-    order = _most_frequent_first(blocks, vocabulary)
+    blocks = digest.select("doc_id", F.posexplode("blocks").alias("block", "tokens"))
+    order = _most_frequent_first(blocks, _vocabulary(templates))
     entries = _prefix_index(templates, order, Fraction(threshold).limit_denominator())
     # The index has fewer rows than the templates have words, whatever the size of the corpus.
     listed = F.inline(F.from_json(F.lit(json.dumps(entries)), _INDEX))
-    index = F.broadcast(texts.sparkSession.range(1, numPartitions=1).select(listed))
+    index = F.broadcast(digest.sparkSession.range(1, numPartitions=1).select(listed))
 
     ranks = F.sort_array(F.transform("tokens", lambda word: -F.array_position(F.lit(order), word)))
     probes = (
@@ -125,39 +157,11 @@ def template_matches(
 ) -> DataFrame:
     """Every pair of a text block and a template of whose words it holds `threshold` or more.
 
-    Blocks are lines, unless the regular expression `block_separator` says otherwise; blank lines
-    suit source code. Returns `doc_id`, `block` and `template` (both counted from 0), `label`,
-    `family`, `shared_words` and `containment`. Odd rows are treated as in `scan_licenses`.
+    Blocks are lines, unless `block_separator`, a regular expression for white space or punctuation,
+    says otherwise; blank lines suit source code. Returns `doc_id`, `block` and `template` (both
+    from 0), `label`, `family`, `shared_words` and `containment`. For odd rows see `scan_licenses`.
     """
-    return _join_templates(texts_by_id(docs), templates, threshold, block_separator)
-
-
-def _places(words: Column, phrase: list[str]) -> Column:
-    """The positions, from 0, at which the phrase's words stand in a row."""
-
-    def place_if_start(_: Column, at: Column) -> Column:
-        matches = (F.get(words, at + step) == word for step, word in enumerate(phrase))
-        return F.when(reduce(and_, matches), at)
-
-    is_possible = reduce(and_, (F.array_contains(words, word) for word in phrase))
-    places = F.array_compact(F.transform(words, place_if_start))
-    return F.when(is_possible, places).otherwise(F.array().cast("array<int>"))
-
-
-def _phrase_hits(texts: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
-    words = F.col("words")
-
-    def hits(phrase: str, label: str) -> Column:
-        places, named = _places(words, _literal_words(phrase)), F.lit(label).alias("label")
-        return F.transform(places, lambda at: F.struct(at.alias("word"), named))
-
-    none = F.array().cast("array<struct<word:bigint,label:string>>")
-    found = F.concat(none, *(hits(phrase, label) for phrase, label in phrases.items()))
-    return texts.select("doc_id", _words(F.col("text")).alias("words")).select(
-        "doc_id",
-        F.size(words).cast("bigint").alias("n_words"),
-        F.sort_array(found).alias("phrases"),
-    )
+    return _join_templates(_digest(docs, templates, {}, block_separator), templates, threshold)
 
 
 def scan_licenses(
@@ -178,12 +182,12 @@ def scan_licenses(
     A null text is empty and has no words. Other columns are ignored; missing and repeated ids
     follow the rule in `inputs`.
     """
-    texts = texts_by_id(docs)
+    digest = _digest(docs, templates, phrases, block_separator)
     rivals = Window.partitionBy("doc_id", "block", "family")
     standing = F.rank().over(rivals.orderBy(F.desc("containment"), F.desc("shared_words")))
     notice = F.struct("block", "label", "containment")
     notices = (
-        _join_templates(texts, templates, threshold, block_separator)
+        _join_templates(digest, templates, threshold)
         .repartition("doc_id")
         .withColumn("standing", standing)
         .where(F.col("standing") == 1)
@@ -194,7 +198,7 @@ def scan_licenses(
     labels = F.sort_array(F.array_union("phrases.label", "notices.label"))
     score = F.greatest(F.array_max("notices.containment"), (F.size("phrases") > 0).cast("double"))
     return (
-        _phrase_hits(texts, phrases)
+        digest.drop("blocks")
         .join(notices, "doc_id", "left")
         .withColumn("notices", F.coalesce("notices", no_notices))
         .withColumns({"labels": labels, "score": score})
