@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, runs, shuffled_ids, split
-from tillbook.llm import arrays, hyperminhash
+from tillbook.llm import arrays, hyperminhash, near_dedup
 from tillbook.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 
 ORIGINAL, TEMPLATE = prose("original", 120), prose("template", 50)
@@ -46,6 +46,26 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, nothing_fits_bro
     assert_rows(found, groups(TEXTS, 2, 80))
 
 
+def test_pages_of_one_template_are_not_all_compared_with_one_another(spark, monkeypatch):
+    def page(name, own_words):
+        return " ".join([*CHAIN[:81], *(f"{name}-{n}" for n in range(own_words))])
+
+    # Two pages are near duplicates if their own words add up to 20 at most, or are the same ones.
+    pages = [page(n, 11 + n % 15) for n in range(300)]
+    texts = shuffled_ids([*pages, page("short", 8), page(14, 26), page(7, 19)])
+    tile_rows, links = [], near_dedup._Linker._links
+
+    def counting(linker, members, tiles, side):
+        tile_rows.append(members.select(F.explode(tiles)).count())
+        return links(linker, members, tiles, side)
+
+    monkeypatch.setattr(near_dedup._Linker, "_links", counting)
+    found = near_duplicate_groups(documents(spark, texts), 2, 0.8, block_shingles=2_000)
+    assert_rows(found, groups(texts, 2, 80))
+    assert found.where("NOT kept").count() == 42
+    assert sum(tile_rows) < 4 * len(texts)
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(None, "a"), (5, ORIGINAL), (5, ORIGINAL), (7, ORIGINAL + " more"), (8, None), (9, "")]
     docs = documents(spark, rows).select(F.lit(False).alias("kept"), "text", "doc_id")

@@ -8,14 +8,18 @@ rules out most pairs, the rest are verified, and only the links that join two co
 A neighbourhood too large for one tile is cut into blocks and handled in two passes. The first
 compares each block with the next, which already joins a mass of near copies into one component.
 The second completes the search in the buckets that still hold several components, and leaves out
-the blocks that lie within one. So its cost follows the documents that share a bucket without
-being near duplicates, and not the number of copies.
+the blocks that lie within one. So its cost does not follow the number of copies.
+
+Pages made from one template share buckets without being near duplicates. What tells them apart is
+their private shingles, which no other page holds. Where many such pages meet, those are counted
+before the second pass, and the pairs that they rule out for certain are never formed.
 """
 
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +38,27 @@ from tillbook.workspace import materialize, materialize_measured, materialize_ou
 
 # What a document's sketch adds to a block, counted in shingles.
 _SKETCH_WEIGHT = 256
+# Up to so many blocks, comparing each with all others is cheaper than counting private shingles.
+_UNSIEVED_BLOCKS = 2
+
+Counts = TypeVar("Counts", np.ndarray, Column)
+
+
+def _reaches(part: Counts, whole: Counts, threshold: Fraction) -> Counts:
+    return part * threshold.denominator >= whole * threshold.numerator
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    words = Words(texts, fold_case=True)
+    owners, starts, ends = words.shingles(shingle_words, whole_if_short=True)
+    return owners, words.span_hashes(starts, ends)
 
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each document's set of shingles as `n_shingles`, a `digest` of it all, and `registers`."""
 
     def describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = Words(batch["text"], fold_case=True)
-        owners, starts, ends = words.shingles(shingle_words, whole_if_short=True)
-        hashes = words.span_hashes(starts, ends)
+        owners, hashes = _shingle_hashes(batch["text"], shingle_words)
         rows = np.arange(len(batch) + 1)
         ordered = (np.sort(hashes[a:b]) for a, b in pairwise(np.searchsorted(owners, rows)))
         sets = [members[arrays.opens_run(members)] for members in ordered]
@@ -93,6 +109,32 @@ def _shared_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
     return _with_earliest(entries, "bucket").withColumn("neighbour", neighbour).drop("earliest")
 
 
+def _private_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """How many `private` shingles each document has, if any. A hash collision only lowers it."""
+
+    def holders(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        owners, hashes = _shingle_hashes(batch["text"], shingle_words)
+        doc_ids = batch["doc_id"].to_numpy()[owners]
+        order = np.lexsort((doc_ids, hashes))
+        opens = arrays.opens_run(hashes[order])
+        yield pa.record_batch(
+            {
+                "shingle": hashes[order[opens]].view(np.int64),
+                "earliest": doc_ids[order[opens]],
+                "latest": doc_ids[order[np.roll(opens, -1)]],
+            }
+        )
+
+    return (
+        map_texts(texts, holders, "shingle bigint, earliest bigint, latest bigint")
+        .groupBy("shingle")
+        .agg(F.min("earliest").alias("doc_id"), F.max("latest").alias("latest"))
+        .where(F.col("doc_id") == F.col("latest"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("private"))
+    )
+
+
 def _link_tile(tile: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Table:
     """Links that join the components which near duplicates of different `side` connect."""
     tile = tile.sort_by("side")
@@ -101,13 +143,10 @@ def _link_tile(tile: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Ta
     registers, sizes = _registers(tile["registers"].combine_chunks()), sets.sizes
     sides, before = tile["side"].to_numpy(), tile["component"].to_numpy()
 
-    def reaches(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part * threshold.denominator >= whole * threshold.numerator
-
     components = before.copy()
     for one, rest in enumerate(np.searchsorted(sides, sides, "right")):
-        size = sizes[one]
-        fits = reaches(np.minimum(sizes[rest:], size), np.maximum(sizes[rest:], size))
+        size, at_most = sizes[one], np.minimum(sets.common[one], sets.common[rest:])
+        fits = _reaches(at_most, size + sizes[rest:] - at_most, threshold)
         others = rest + np.flatnonzero(fits & (components[rest:] != components[one]))
         if not len(others):
             continue
@@ -116,7 +155,8 @@ def _link_tile(tile: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Ta
         )
         others = others[hyperminhash.may_reach(*estimates, float(threshold))]
         shared = sets.shared(one, others)
-        joined = components[np.append(others[reaches(shared, size + sizes[others] - shared)], one)]
+        is_near = _reaches(shared, size + sizes[others] - shared, threshold)
+        joined = components[np.append(others[is_near], one)]
         components[np.isin(components, joined)] = joined.min()
     moved = components != before
     return pa.table({"node": before[moved], "component": components[moved]})
@@ -159,9 +199,13 @@ class _Linker:
         tiles = F.when(blocks.isNull(), F.array(F.lit(0))).otherwise(ring)
         return self._links(members.withColumn("component", F.col("doc_id")), tiles, F.col("doc_id"))
 
-    def _link_remaining(self, entries: DataFrame, known: Measured) -> DataFrame:
-        """Compare every document outside a bucket's largest component with all of the bucket."""
-        docs = entries.groupBy("doc_id", "n_shingles").agg(F.collect_list("bucket").alias("bucket"))
+    def _unsettled_members(self, entries: DataFrame, known: Measured) -> DataFrame:
+        """The members of buckets with several components, around the largest one as `centre`.
+
+        Members that are marked `is_inner` need no comparison with one another.
+        """
+        own = ["doc_id", "n_shingles", "neighbour"]
+        docs = entries.groupBy(*own).agg(F.collect_list("bucket").alias("bucket"))
         docs = lookup_join(docs.withColumn("node", F.col("doc_id")), known, ["node"], "left")
         docs = materialize(docs.withColumn("component", F.coalesce("component", "node")), "placed")
         entries = docs.withColumn("bucket", F.explode("bucket"))
@@ -174,18 +218,62 @@ class _Linker:
             .select("bucket", F.col("most.component").alias("centre"))
         )
         members = lookup_join(entries, materialize_measured(mixed, "mixed"), ["bucket"])
-        members = members.select("centre", "doc_id", "n_shingles", "component").distinct()
-        members = materialize(members, "members")
+        members = members.select("centre", *own, "component").distinct()
+        is_inner = F.col("component") == F.col("centre")
+        return materialize(members.withColumn("is_inner", is_inner), "members")
 
-        is_inside = F.col("component") == F.col("centre")
+    def _blocks(self, members: DataFrame) -> Measured:
+        """How many `outer` and `inner` blocks there are around each centre that has work left."""
         counts = members.groupBy("centre").agg(
-            self._block_count(~is_inside).alias("outer"),
-            self._block_count(is_inside).alias("inner"),
+            self._block_count(~F.col("is_inner")).alias("outer"),
+            self._block_count(F.col("is_inner")).alias("inner"),
+        )
+        busy = F.count_if(F.col("outer") > _UNSIEVED_BLOCKS)
+        return materialize_measured(counts.where(F.col("outer") > 0), "blocks", busy=busy)
+
+    def _sieve(self, members: DataFrame) -> DataFrame:
+        """The members that can have a near duplicate among these, and whether each `is_fringe`.
+
+        A set of n shingles, p of them private, has a similarity of at most (n - p) / (n + q) to
+        one with q private shingles. A member that misses the threshold even for q = 0 is left out.
+        Those that miss it for q = p are the fringe, in which no two are near duplicates.
+        """
+        shingle_words, threshold = self._criteria
+        size, private = F.col("n_shingles"), F.zeroifnull("private")
+        texts = self._candidates.select("doc_id", "text").join(members, "doc_id", "left_semi")
+        sieved = (
+            members.join(_private_shingles(texts, shingle_words), "doc_id", "left")
+            .where(_reaches(size - private, size, threshold))
+            .withColumn("is_fringe", ~_reaches(size - private, size + private, threshold))
         )
-        members = lookup_join(members, materialize_measured(counts, "blocks"), ["centre"])
+        return materialize(sieved, "sieved")
+
+    def _link_remaining(self, entries: DataFrame, known: Measured) -> DataFrame:
+        """Complete the search, after sieving if some centre has many outer blocks."""
+        members = self._unsettled_members(entries, known)
+        blocks = self._blocks(members)
+        if not blocks.figures["busy"]:
+            return self._link_outer(members, blocks)
+
+        sieved = self._sieve(members)
+        # Where the fringe outweighs the centre's component, it becomes the inner part. The many
+        # buckets of one template then gather around their earliest neighbour.
+        is_template = F.count_if("is_fringe") > F.count_if("is_inner")
+        moves = sieved.groupBy("centre").agg(F.when(is_template, F.min("neighbour")).alias("to"))
+        sieved = lookup_join(sieved, materialize_measured(moves, "moves"), ["centre"])
+        gathered = sieved.withColumns({"centre": F.col("to"), "is_inner": F.col("is_fringe")})
+        gathered = gathered.where(F.col("to").isNotNull()).select(members.columns).distinct()
+        staying = sieved.where(F.col("to").isNull()).select(members.columns)
+        parts = [materialize(part, "members") for part in (gathered, staying)]
+        by_fringe, by_component = (self._link_outer(part, self._blocks(part)) for part in parts)
+        return by_fringe.unionByName(by_component)
+
+    def _link_outer(self, members: DataFrame, blocks: Measured) -> DataFrame:
+        """Compare each outer member around a centre with all the others there."""
+        members, is_inner = lookup_join(members, blocks, ["centre"]), F.col("is_inner")
         outer, inner, dealt = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
-        block = F.when(is_inside, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer))
-        partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
+        block = F.when(is_inner, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer))
+        partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
         tiles = F.transform(partners, lambda to: F.greatest(block, to) * outer + F.least(block, to))
         is_own_tile = F.col("tile") == block * outer + block
         side = F.when(is_own_tile, F.col("doc_id")).otherwise(block)

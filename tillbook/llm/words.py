@@ -94,7 +94,12 @@ class Words:
 
 
 class ShingleSets:
-    """The distinct shingles of some texts, compared by their words and not by hashes."""
+    """The distinct shingles of some texts, compared by their words and not by hashes.
+
+    Attributes:
+        sizes: how many each text has.
+        common: how many of those another of the texts has too, which bounds any overlap.
+    """
 
     def __init__(self, words: Words, shingles: Spans):
         encoded = words.span_strings(shingles.starts, shingles.ends).dictionary_encode()
@@ -102,6 +107,8 @@ class ShingleSets:
             shingles.owners, encoded.indices.to_numpy()
         )
         self.sizes = np.bincount(owners, minlength=len(words.counts))
+        is_common = np.bincount(self._members)[self._members] > 1
+        self.common = np.bincount(owners[is_common], minlength=len(words.counts))
         self._offsets = arrays.offsets_of(self.sizes)
         self._marked = np.zeros(len(encoded.dictionary), bool)
 
